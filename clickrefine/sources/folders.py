@@ -1,0 +1,22 @@
+"""Folders on whichever file system Spark is set up to reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(path)
+        self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
+        if not self._file_system.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+
+    def touch(self, name: str) -> None:
+        """Create an empty file in the folder. Fails if the file is there already."""
+        self._file_system.create(self._hadoop_path(self._path, name), False).close()
