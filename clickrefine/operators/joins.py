@@ -1,45 +1,58 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.functions.times import time_slot
 from clickrefine.operators.running import TIME_SLICE, running
 from clickrefine.scratch import Staged, stage
 
-# A key is hot if it holds more than 1/HOT_KEYS of the rows, so there are fewer than HOT_KEYS of them.
+# A key is hot if it holds more than HOT_ROWS rows and more than 1/HOT_KEYS of all rows.
+HOT_ROWS = 100_000
 HOT_KEYS = 1000
 SALTS = 512
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of each hot key, found in one pass by a frequent-items sketch."""
-    found = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .agg(F.expr(f"approx_top_k(key, {HOT_KEYS})").alias("top"), F.count("*").alias("total"))
-        .first()
-    )
-    return [key for key, count in found["top"] if count * HOT_KEYS > found["total"]]
+@dataclass(frozen=True)
+class Salting:
+    """Prepares both sides of a shuffle join so that the facts of each hot key spread over many tasks.
 
+    The salt is a fact's input partition. Unlike a random number it comes out the same when a lost task
+    is run again, and unlike a hash of the row it separates identical rows.
+    """
 
-def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
-) -> DataFrame:
-    """Shuffle join in which the facts of each `hot` key spread over up to `SALTS` tasks.
+    keys: Sequence[str]
+    hot_hashes: Sequence[int]
 
-    The salt is the fact's input partition. Unlike a random number it comes out the same when a lost
-    task is run again, and unlike a hash of the row it separates identical rows.
-    """
-    if not hot:
-        return facts.join(dimension, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    one_salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    copies = dimension.withColumn("_salt", every_salt)
-    return facts.withColumn("_salt", one_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str]) -> "Salting":
+        """Find the hot keys of `facts`, in one pass of a frequent-items sketch."""
+        hashes = facts.select(F.xxhash64(*keys).alias("key"))
+        frequent, total = hashes.agg(F.expr(f"approx_top_k(key, {HOT_KEYS})"), F.count("*")).first()
+        return cls(keys, [key for key, count in frequent if count > max(HOT_ROWS, total / HOT_KEYS)])
+
+    @property
+    def join_keys(self) -> list[str]:
+        return [*self.keys, "_salt"] if self.hot_hashes else list(self.keys)
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Give each fact one salt."""
+        if not self.hot_hashes:
+            return facts
+        return facts.withColumn("_salt", F.spark_partition_id() % self._salts())
+
+    def replicate(self, dimension: DataFrame) -> DataFrame:
+        """Give each dimension row every salt of its key."""
+        if not self.hot_hashes:
+            return dimension
+        return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+
+    def _salts(self) -> Column:
+        return F.when(F.xxhash64(*self.keys).isin(list(self.hot_hashes)), SALTS).otherwise(1)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,7 +65,8 @@ def lookup(facts: DataFrame, dimension: DataFrame | Staged, keys: Sequence[str],
     staged = dimension if isinstance(dimension, Staged) else stage(dimension)
     if staged.fits_broadcast:
         return facts.join(staged.join_side(), list(keys), how)
-    return salted_join(facts, staged.rows, keys, hot_key_hashes(facts, keys), how)
+    salting = Salting.of(facts, keys)
+    return salting.spread(facts).join(salting.replicate(staged.rows), salting.join_keys, how).drop("_salt")
 
 
 def asof_join(

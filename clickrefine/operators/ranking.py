@@ -1,16 +1,28 @@
-"""Top-k reports."""
+"""Ranking rows without sorting a whole group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrefine.operators.running import running
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows of each group, numbered from 1 in `rank_no`.
+_TIE_BUCKETS = 64
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank_no"
+) -> DataFrame:
+    """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
     Spark applies the limit in each input partition before the shuffle (for a `count` up to
     `spark.sql.optimizer.windowGroupLimitThreshold`), so a large group never meets in one task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank_no", position).where(F.col("rank_no") <= count)
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
+
+def number_by_frequency(counts: DataFrame, key: str, frequency: str, number: str) -> DataFrame:
+    """Number all rows from 1 without gaps, the most frequent `key` first. Ties fall in a fixed order."""
+    slice_no = F.struct(-F.col(frequency), F.pmod(F.xxhash64(key), F.lit(_TIE_BUCKETS)))
+    return running(counts.withColumn(number, F.lit(1)), [], slice_no, [key], {number: F.sum})

@@ -52,6 +52,10 @@ class Staged:
         """The same rows under other column names."""
         return replace(self, rows=self.rows.toDF(*names))
 
+    def narrowed(self, *names: str) -> "Staged":
+        """Some of the columns. The measured size remains an upper bound."""
+        return replace(self, rows=self.rows.select(*names))
+
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast only if their measured size allows it."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows

@@ -57,5 +57,5 @@ class KeyedTable:
         return rows.withColumns({"_version": F.lit(self._log.version() + 1), "_deleted": deleted})
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        latest = top_per_group(changes, self.keys, [F.desc("_version")], 1)
+        latest = top_per_group(changes, self.keys, [F.desc("_version")], 1, rank="_rank")
         return latest.where(~F.col("_deleted")).select(*self.columns)
