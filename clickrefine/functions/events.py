@@ -1,7 +1,5 @@
 """What the columns of an event mean. These expressions work on raw and on silver rows alike."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,36 +8,37 @@ from clickrefine.schema import ACTIONS
 
 def action() -> Column:
     """The event type in lower case. Padding is kept, so ' view' is not a view."""
-    return F.lower("event_type")
+    # Nearly all events are in lower case already, and comparing is much cheaper than converting.
+    return F.expr(f"if(event_type IN {ACTIONS}, event_type, lower(event_type))")
 
 
 def is_action(*names: str) -> Column:
     return action().isin(*names)
 
 
-def is_valid(actions: Sequence[str] = ACTIONS) -> Column:
+def is_valid() -> Column:
     """Whether the event has a time, a product and an accepted type. Never null."""
-    present = [F.col(name).isNotNull() for name in ("event_time", "product_id", "event_type")]
-    return present[0] & present[1] & present[2] & is_action(*actions)
+    present = F.expr("event_time IS NOT NULL AND product_id IS NOT NULL AND event_type IS NOT NULL")
+    return present & is_action(*ACTIONS)
 
 
 def session_key() -> Column:
     """The session that an event counts towards: all events without one share the key ''."""
-    return F.coalesce("user_session", F.lit(""))
+    return F.expr("coalesce(user_session, '')")
 
 
 def has_session() -> Column:
-    return F.col("user_session") != ""
+    return F.expr("user_session != ''")
 
 
 def has_user() -> Column:
     """Whether the visitor is known. Null, 0 and negative ids are placeholders."""
-    return F.col("user_id") > 0
+    return F.expr("user_id > 0")
 
 
 def has_price() -> Column:
     """Whether the price is finite and positive. Spark sorts NaN above infinity, so it fails too."""
-    return (F.col("price") > 0) & (F.col("price") < float("inf"))
+    return F.expr("price > 0 AND price < double('Infinity')")
 
 
 def count_action(name: str) -> Column:

@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The date leads the order because the writer of date folders needs it to, and would otherwise sort again.
 SILVER_ORDER = ("event_date", "event_time", "product_id")
 
 
+def dated_layout(events: DataFrame) -> DataFrame:
+    """Add `event_date` and gather each date's events. Spark splits busy dates by size and packs quiet ones."""
+    return events.withColumn("event_date", F.col("event_time").cast("date")).hint("rebalance", "event_date")
+
+
 def sorted_layout(silver: DataFrame) -> DataFrame:
-    """Order silver by time, then product, so that each file covers a narrow range of its own.
+    """Order each file by time, then product. The files of a date that needs several may overlap in time."""
+    return dated_layout(silver).sortWithinPartitions(*SILVER_ORDER)
+
 
-    The date leads the order because the writer needs it to, and would otherwise sort again. The input
-    partition breaks ties, which lets a flood of identical events spread over several tasks.
+def ranged_layout(silver: DataFrame) -> DataFrame:
+    """Like `sorted_layout`, but each file covers a range of its own. Finding the ranges costs one more scan.
+
+    The input partition breaks ties, which lets a flood of identical events spread over several tasks.
     """
     return (
         silver.withColumn("_origin", F.spark_partition_id())
@@ -18,8 +28,3 @@ def sorted_layout(silver: DataFrame) -> DataFrame:
         .drop("_origin")
         .sortWithinPartitions(*SILVER_ORDER)
     )
-
-
-def dated_layout(raw: DataFrame) -> DataFrame:
-    """Add `event_date` and gather each date's events, splitting busy dates and packing quiet ones."""
-    return raw.withColumn("event_date", F.col("event_time").cast("date")).hint("rebalance", "event_date")

@@ -1,11 +1,13 @@
 """Keeping the stored tables in order: count checks, backfills, compaction and a fresh start."""
 
+import dataclasses
 import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrefine.operators.layout import ranged_layout
 from clickrefine.operators.multiset import missing_rows
 from clickrefine.operators.refine import refine
 from clickrefine.schema import RAW_COLUMNS, RAW_SCHEMA, SESSION_CAP, SILVER_SCHEMA
@@ -67,15 +69,15 @@ def _daily_checksums(silver: DataFrame) -> DataFrame:
     return silver.groupBy("event_date").agg(F.count("*"), checksum)
 
 
-def compact(table: ParquetTable, mark: Mark | None = None) -> None:
-    """Rewrite a table of many appends in one go. The new files take over only if their count is right.
+def compact(silver: ParquetTable, mark: Mark | None = None) -> None:
+    """Rewrite many appends in one order. The new files take over only if their count is right.
 
     Pass the `mark` of the load that feeds the table, so that a batch awaiting its restart is noticed.
     """
-    if mark and table.has_batch(mark.next_batch):
+    if mark and silver.has_batch(mark.next_batch):
         raise RuntimeError(f"Batch {mark.next_batch} is unfinished; repeat that load before compacting.")
-    rows = table.read()
-    table.replace(rows, expected_rows=rows.count())
+    rows = silver.read()
+    dataclasses.replace(silver, layout=ranged_layout).replace(rows, expected_rows=rows.count())
 
 
 def layout_report(silver: ParquetTable) -> DataFrame:

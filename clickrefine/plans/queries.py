@@ -13,6 +13,7 @@ from clickrefine.plans.ingest import QUARANTINE_SCHEMA, load_leniently
 from clickrefine.plans.loads import load_silver
 from clickrefine.plans.maintenance import backfill, layout_report, reconcile
 from clickrefine.scratch import new_folder
+from clickrefine.sources.csv import EventFiles
 from clickrefine.sources.cursor import Mark
 from clickrefine.sources.datasets import csv_lines, raw_events, refined_events, saved_marks
 from clickrefine.sources.deliveries import deliveries, snapshots
@@ -23,7 +24,8 @@ from clickrefine.sources.tables import ParquetTable, literal_rows, raw_table, si
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound records of every event file, and return the lines set aside with their reason."""
     quarantine = ParquetTable(spark, new_folder(spark, "quarantine"), QUARANTINE_SCHEMA)
-    load_leniently(csv_lines(spark, data_dir), raw_table(spark, new_folder(spark, "raw")), quarantine)
+    files = EventFiles.from_lines(csv_lines(spark, data_dir))
+    load_leniently(files, raw_table(spark, new_folder(spark, "raw")), quarantine)
     return quarantine.read()
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from clickrefine.plans.ingest import CheckedFiles
 from clickrefine.plans.loads import load_silver
 from clickrefine.plans.maintenance import Counts, reconcile, reset
-from clickrefine.sources.csv import read_lines
+from clickrefine.sources.csv import EventFiles
 from clickrefine.sources.marks import MarkStore
 from clickrefine.sources.tables import Table
 
@@ -16,7 +16,7 @@ def rehearse(files: str | Sequence[str], raw: Table, silver: Table, marks: MarkS
     The counts that it returns differ by the rows that were rejected or came late.
     """
     reset(raw, silver, marks)
-    checked = CheckedFiles(read_lines(marks.spark, files))
+    checked = CheckedFiles(EventFiles.read(marks.spark, files))
     half = checked.record_count // 2
     raw.replace(checked.records(limit=half, per_file=False))
     load_silver(raw, silver, marks, full=True)

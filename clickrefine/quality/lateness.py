@@ -62,7 +62,8 @@ def mark_backlog(raw: DataFrame, history: DataFrame) -> DataFrame:
     The marks are slotted into a timeline of row counts, which is summed from its end. The timeline
     has one point per date, and single times only on the dates on which a mark lies.
     """
-    marks = marks_in_force(history.where(F.col("hwm_expression") == "event_time"))
+    on_time = history.where(F.col("hwm_expression") == "event_time")
+    marks = marks_in_force(on_time).withColumn("hwm_value", F.col("hwm_value").cast("timestamp_ntz"))
     marked_dates = marks.select(_date("hwm_value"), F.lit(True).alias("marked")).distinct()
     points = (
         lookup(require_time(raw).select("event_time", _date("event_time")), marked_dates, ["event_date"], "left")

@@ -12,7 +12,7 @@ from clickrefine.sources.tables import publish
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of each event file, and whether a strict load would accept it."""
-    return EventFiles.of(csv_lines(spark, data_dir)).audit()
+    return EventFiles.from_lines(csv_lines(spark, data_dir)).audit()
 
 
 def session_counts(spark: SparkSession, data_dir: str) -> DataFrame:

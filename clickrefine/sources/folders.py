@@ -1,4 +1,6 @@
-"""Folders on whichever file system Spark is set up to reach."""
+"""Small bookkeeping files, on whichever file system Spark is set up to reach."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -7,16 +9,31 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
+        """The names of the folder's entries, sorted, without those that Spark treats as hidden."""
         if not self._file_system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def read(self, name: str) -> str:
+        stream = self._file_system.open(self._hadoop_path(self._path, name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in the folder. Fails if the file is there already."""
-        self._file_system.create(self._hadoop_path(self._path, name), False).close()
+    def create(self, name: str, text: str = "") -> None:
+        """Add a new file. It is written under a hidden name first, so that it appears whole or not at all."""
+        draft, file = (self._hadoop_path(self._path, part) for part in (f"_{uuid.uuid4().hex}", name))
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._file_system.exists(file) or not self._file_system.rename(draft, file):
+            raise FileExistsError(f"Could not create {file.toString()}; is another writer at work?")

@@ -1,5 +1,6 @@
 """Keeping high-water marks between runs."""
 
+import json
 from dataclasses import astuple, dataclass
 from urllib.parse import quote
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import LongType, StringType
 from clickrefine.operators.ranking import top_per_group
 from clickrefine.schema import struct_of
 from clickrefine.sources.cursor import MARK_NAME, Mark
-from clickrefine.sources.tables import ParquetTable, literal_rows
+from clickrefine.sources.folders import Folder
 
 _SCHEMA = struct_of(
     hwm_name=StringType(), hwm_expression=StringType(), hwm_value=StringType(), batch_id=LongType()
@@ -24,10 +25,10 @@ def marks_in_force(history: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MarkStore:
-    """One single-row table per mark, below `path`.
+    """A JSON table below `path` with one single-row file per save.
 
-    `inherited` is a history of marks kept elsewhere, with the columns hwm_name, hwm_expression,
-    hwm_value and batch_id. It supplies the marks that this store has not saved yet and is only read.
+    `inherited` is a history of marks that is kept elsewhere, with the columns of `history`. It supplies
+    the marks that this store has not saved yet, and is only read.
     """
 
     spark: SparkSession
@@ -36,15 +37,24 @@ class MarkStore:
 
     def get(self, name: str = MARK_NAME) -> Mark | None:
         """The mark in force, or None if it was never saved."""
-        table = self._table(name)
-        history = table.read() if table.exists() else self.inherited
-        if history is None:
-            return None
-        row = history.where(F.col("hwm_name") == name).orderBy(F.desc("batch_id")).to(_SCHEMA).first()
-        return None if row is None else Mark(*row)
+        folder = self._folder(name)
+        if saves := folder.names():
+            saved = json.loads(folder.read(saves[-1]))
+        elif self.inherited is not None:
+            saves_elsewhere = self.inherited.where(F.col("hwm_name") == name).to(_SCHEMA)
+            saved = saves_elsewhere.orderBy(F.desc("batch_id")).first()
+        else:
+            saved = None
+        return Mark(*(saved[column] for column in _SCHEMA.names)) if saved else None
 
     def save(self, mark: Mark) -> None:
-        self._table(mark.name).replace(literal_rows(self.spark, [astuple(mark)], _SCHEMA))
+        """Put `mark` in force. Fails if its batch was saved already."""
+        row = json.dumps(dict(zip(_SCHEMA.names, astuple(mark))))
+        self._folder(mark.name).create(f"{mark.batch_id:019d}.json", f"{row}\n")
 
-    def _table(self, name: str) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/mark-{quote(name, safe='')}", _SCHEMA)
+    def history(self) -> DataFrame:
+        """Every save in this store: hwm_name, hwm_expression, hwm_value (as text) and batch_id."""
+        return self.spark.read.json(self.path, _SCHEMA, recursiveFileLookup=True)
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/mark-{quote(name, safe='')}")

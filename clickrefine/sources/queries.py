@@ -18,13 +18,13 @@ from clickrefine.sources.tables import raw_table, silver_table
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each CSV record, as written and in UTC."""
     text = F.col("event_time")
-    fields = EventFiles.of(csv_lines(spark, data_dir)).fields()
+    fields = EventFiles.from_lines(csv_lines(spark, data_dir)).fields()
     return fields.select("file_name", "line_no", text.alias("time_text"), to_event_time(text).alias("event_time"))
 
 
 def coerced_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV record in the raw table's types, and whether it holds a number that cannot be read."""
-    records = EventFiles.of(csv_lines(spark, data_dir)).records()
+    records = EventFiles.from_lines(csv_lines(spark, data_dir)).records()
     return records.select("file_name", "line_no", *RAW_COLUMNS, "bad_number")
 
 

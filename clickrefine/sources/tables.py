@@ -136,7 +136,7 @@ class ParquetTable:
         counted.write.partitionBy(*self.partition_by).parquet(self._folder(name))
         if expected_rows is not None and (stored := self._scan([self._folder(name)]).count()) != expected_rows:
             raise RowCountMismatch(f"{self.path} is unchanged: wrote {stored} rows, not {expected_rows}.")
-        self._markers().touch(f"{name}.{mode}.{quote(batch, safe='')}")
+        self._markers().create(f"{name}.{mode}.{quote(batch, safe='')}")
         return written.get["rows"]
 
     def _in_date_folders(self, condition: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from clickrefine.operators.refine import refine, valid_events
 from clickrefine.plans.ingest import CheckedFiles
 from clickrefine.schema import RAW_SCHEMA, SESSION_CAP, extended
-from clickrefine.sources.csv import locate_lines, number_lines
+from clickrefine.sources.csv import EventFiles, locate_lines
 from clickrefine.sources.tables import raw_table, silver_table
 from clickrefine.streaming.job import StreamJob
 
@@ -24,7 +24,7 @@ class FileIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         if not self.raw.has_batch(batch):
-            records = CheckedFiles(number_lines(rows)).records()
+            records = CheckedFiles(EventFiles.from_scan(rows)).records()
             self.raw.append(records.withColumn("file_name", F.substring_index("file_name", "/", -1)), batch)
 
     def read(self) -> DataFrame:
