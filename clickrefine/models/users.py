@@ -36,13 +36,13 @@ def segments(events: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
         _daily_activity(events).groupBy("user_id").agg(*(F.sum(name).alias(name) for name in _ACTIVITY)),
         **{name: F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in _ACTIVITY},
     )
-    if not users.row_count:
+    points = stage(users.rows.groupBy(*_ACTIVITY).count().sortWithinPartitions(*_ACTIVITY))
+    if points.row_count < 2:
         return users.rows.withColumn("segment", F.lit(0))
     scaled = [(F.log1p(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in users.measures.items()]
     point = array_to_vector(F.array(*scaled)).alias("features")
-    points = stage(users.rows.groupBy(*_ACTIVITY).count().sortWithinPartitions(*_ACTIVITY)).rows
     clustering = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, weightCol="count", predictionCol="segment")
-    return clustering.fit(points.select(point, "count")).transform(users.rows.select("*", point)).drop("features")
+    return clustering.fit(points.rows.select(point, "count")).transform(users.rows.select("*", point)).drop("features")
 
 
 def _daily_activity(events: DataFrame) -> DataFrame:

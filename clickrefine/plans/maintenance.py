@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickrefine.operators.layout import ranged_layout
 from clickrefine.operators.multiset import missing_rows
 from clickrefine.operators.refine import refine
-from clickrefine.schema import RAW_COLUMNS, RAW_SCHEMA, SESSION_CAP, SILVER_SCHEMA
+from clickrefine.schema import RAW_COLUMNS, SESSION_CAP
 from clickrefine.scratch import Staged, stage
 from clickrefine.sources.cursor import MARK_NAME, Mark
 from clickrefine.sources.marks import MarkStore
@@ -38,9 +38,9 @@ def reconcile(source: Table | DataFrame, target: Table) -> Counts:
 
 def reset(raw: Table, silver: Table, marks: MarkStore, mark_name: str = MARK_NAME) -> None:
     """Empty those of the two tables that exist, and clear the mark."""
-    for table, schema in ((raw, RAW_SCHEMA), (silver, SILVER_SCHEMA)):
+    for table in (raw, silver):
         if table.exists():
-            table.replace(literal_rows(marks.spark, [], schema))
+            table.replace(literal_rows(marks.spark, [], table.schema))
     if mark := marks.get(mark_name):
         marks.save(mark.moved_to(None))
 

@@ -30,6 +30,8 @@ from clickrefine.sources.folders import Folder
 class Table(Protocol):
     """What the loads need of a source or target. Writes return the number of rows written."""
 
+    schema: StructType
+
     def exists(self) -> bool: ...
 
     def count(self) -> int: ...

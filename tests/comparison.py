@@ -1,14 +1,18 @@
 """Comparing a Spark result with SQL that DuckDB runs over the same files."""
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from clickrefine.statements import statement
+
 _TABLES = ("raw_events", "csv_lines", "hwm_store", "session_labels")
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -48,3 +52,23 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows the same number of times, in any order."""
     assert Counter(map(tuple, result.collect())) == Counter(map(tuple, expected))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join of every row with every other, and no Python called row by row."""
+    plan = plan_of(result)
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+
+
+def ask(data_dir: str, sql: str, **frames: pd.DataFrame) -> pd.DataFrame:
+    """Run `sql` in DuckDB, where it can use the views `valid` and `refined`, and `frames` by their names."""
+    connection = connect(data_dir)
+    for name, rows in frames.items():
+        connection.register(name, rows)
+    return connection.sql(f"WITH {statement('event_views')} FROM ({sql})").df()
