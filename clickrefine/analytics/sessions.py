@@ -19,24 +19,15 @@ ACTION_COUNTS = {"views": "view", "carts": "cart", "removals": "remove_from_cart
 
 def summarise(events: DataFrame) -> DataFrame:
     """One row per session: its span, actions, products, first and last product, and revenue."""
-    products = (
-        events.where(has_session())
-        .groupBy("user_session", "product_id")
-        .agg(
-            F.min("event_time").alias("first_at"),
-            F.max("event_time").alias("last_at"),
-            *(count_action(kind).alias(name) for name, kind in ACTION_COUNTS.items()),
-            revenue().alias("revenue"),
-        )
-    )
-    return products.groupBy("user_session").agg(
-        F.min("first_at").alias("started_at"),
-        F.max("last_at").alias("ended_at"),
-        *(F.sum(name).alias(name) for name in ACTION_COUNTS),
-        F.count("*").alias("products"),
-        F.min_by("product_id", F.struct("first_at", "product_id")).alias("entry_product"),
-        F.max_by("product_id", F.struct("last_at", F.bitwise_not("product_id"))).alias("exit_product"),
-        F.sum("revenue").alias("revenue"),
+    sessions = events.where(has_session()).groupBy("user_session")
+    return sessions.agg(
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        *(count_action(kind).alias(name) for name, kind in ACTION_COUNTS.items()),
+        F.size(F.collect_set("product_id")).cast("long").alias("products"),
+        F.min_by("product_id", F.struct("event_time", "product_id")).alias("entry_product"),
+        F.max_by("product_id", F.struct("event_time", F.bitwise_not("product_id"))).alias("exit_product"),
+        revenue().alias("revenue"),
     )
 
 

@@ -9,6 +9,11 @@ from clickrefine.scratch import Staged, stage
 
 SWEEPS_PER_LEVEL = 4
 
+# A node joins a community only if it is tied to it this many times as strongly as chance would have it.
+# A hub that everything links to beats chance, but by less than a factor of two. With a lower bar, all
+# nodes would move to the hub in the same sweep and form a single community.
+RESOLUTION = 2.0
+
 
 def find_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each `node` of the undirected links (a, b, weight), with its weighted `degree` and its `community`.
@@ -68,7 +73,7 @@ def _best_moves(graph: Staged, members: Staged) -> DataFrame:
     others_volume = F.col("option_volume") - F.when(stays, F.col("degree")).otherwise(0)
     return (
         options.where("(option_volume, option) >= (volume, community)")
-        .withColumn("fit", 2 / total * (F.col("weight") - F.col("degree") * (others_volume / total)))
+        .withColumn("fit", 2 / total * (F.col("weight") - RESOLUTION * F.col("degree") * others_volume / total))
         .groupBy("node", "degree")
         .agg(
             F.max_by("option", F.struct("fit", stays, "option")).alias("community"),

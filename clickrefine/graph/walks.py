@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.operators.joins import Salting, lookup
-from clickrefine.scratch import stage
+from clickrefine.scratch import Staged, stage
 
 STEPS_PER_CHECK = 6
 MAX_CHECKS = 500
@@ -26,12 +26,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     within that tolerance of the solution, however small it is.
     """
     outgoing = links.select(F.col("source").alias("node"), "weight").unionByName(nodes, allowMissingColumns=True)
-    totals = stage(outgoing.groupBy("node").agg(F.sum("weight").alias("total")))
-    terms = lookup(links, totals.renamed("source", "total"), ["source"]).select(
+    start = stage(outgoing.groupBy("node").agg(F.sum("weight").alias("total"), F.lit(1.0).alias("value")))
+    terms = lookup(links, start.narrowed("node", "total").renamed("source", "total"), ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("weight")
     )
-    values, jump = totals.rows.select("node", F.lit(1.0).alias("value")), 1 - damping
-    with _affine_map(terms, constants=values) as advance:
+    values, jump = start.rows, 1 - damping
+    with _affine_map(terms, constants=start) as advance:
         for _ in range(MAX_CHECKS):
             state = stage(advance(values, jump), change=_greatest_change(), mass=F.sum("value"), before=F.sum("previous"))
             values, seen = state.rows, state.measures
@@ -53,7 +53,7 @@ def absorption_chances(states: DataFrame, steps: DataFrame, tolerance: float = 1
     if start.row_count <= DIRECT_STATES:
         return _solved_directly(terms, start.rows)
     values = start.rows
-    with _affine_map(terms, constants=start.rows) as advance:
+    with _affine_map(terms, constants=start) as advance:
         for _ in range(MAX_CHECKS):
             state = stage(advance(values, 1.0), change=_greatest_change())
             values = state.rows
@@ -63,22 +63,27 @@ def absorption_chances(states: DataFrame, steps: DataFrame, tolerance: float = 1
 
 
 @contextmanager
-def _affine_map(terms: DataFrame, constants: DataFrame) -> Iterator[Callable[[DataFrame, float], DataFrame]]:
+def _affine_map(terms: DataFrame, constants: Staged) -> Iterator[Callable[[DataFrame, float], DataFrame]]:
     """A function that takes several steps of x[target] = scale * constant + sum(weight * x[source]).
 
-    The terms are partitioned once, hubs salted, so a step shuffles only partial sums. A node's constant
-    travels on a term to itself, which also yields its `previous` value without another join.
+    The terms never move between steps. The values are broadcast if their measured size allows. Otherwise
+    the terms are partitioned by source once, hubs salted, and the values meet them there. A node's
+    constant travels on a term to itself, which also yields its `previous` value without another join.
     """
-    own_terms = constants.selectExpr("node AS source", "node AS target", "0d AS weight", "value AS constant")
-    salting = Salting.of(terms, ["source"])
-    spread = salting.spread(terms.unionByName(own_terms, allowMissingColumns=True))
-    matrix = spread.repartition(*salting.join_keys).persist()
+    own_terms = constants.rows.selectExpr("node AS source", "node AS target", "value AS constant")
+    matrix = terms.unionByName(own_terms, allowMissingColumns=True)
+    if constants.fits_broadcast:
+        salting, strategy = Salting(["source"], hot_hashes=[]), "broadcast"
+    else:
+        salting, strategy = Salting.of(terms, ["source"]), "shuffle_hash"
+        matrix = salting.spread(matrix).repartition(*salting.join_keys)
+    matrix.persist()
 
     def advance(values: DataFrame, scale: float) -> DataFrame:
         value = F.sum(F.coalesce(scale * F.col("constant"), F.col("weight") * F.col("value"))).alias("value")
         previous = F.max(F.when(F.col("constant").isNotNull(), F.col("value"))).alias("previous")
         for _ in range(STEPS_PER_CHECK):
-            sources = salting.replicate(values.selectExpr("node AS source", "value")).hint("shuffle_hash")
+            sources = salting.replicate(values.selectExpr("node AS source", "value")).hint(strategy)
             values = matrix.join(sources, salting.join_keys).groupBy(F.col("target").alias("node")).agg(value, previous)
         return values
 

@@ -76,6 +76,13 @@ def test_cliques_in_a_ring_are_its_communities(spark, at_any_size):
     assert groups_of(find_communities(frame(spark, "a bigint, b bigint, weight bigint", links)), "community") == cliques
 
 
+def test_a_hub_that_everything_links_to_does_not_swallow_the_communities(spark):
+    cliques = [list(range(start, start + 12)) for start in range(0, 72, 12)]
+    links = [(*pair, 1) for clique in cliques for pair in combinations(clique, 2)] + [(99, n, 8) for n in range(72)]
+    found = find_communities(frame(spark, "a bigint, b bigint, weight bigint", links))
+    assert groups_of(found, "community") == [*cliques, [99]]
+
+
 def test_product_communities_are_at_least_as_modular_as_the_categories(spark, shop_dir):
     steps = ask(shop_dir, VIEW_STEPS)
     links = steps[steps.source != steps.target]
