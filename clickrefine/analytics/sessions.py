@@ -34,10 +34,12 @@ def summarise(events: DataFrame) -> DataFrame:
 def transitions(events: DataFrame) -> DataFrame:
     """How often each action follows each other, from 'start' to 'end', and the exact median wait."""
     keys = ["from_type", "to_type"]
-    in_order = Window.partitionBy("user_session").orderBy("event_time", F.array_position(F.lit(list(ACTIONS)), F.col("type")))
+    shopping_order = F.array_position(F.lit(list(ACTIONS)), F.col("type"))
+    in_order = Window.partitionBy("user_session").orderBy("event_time", "tie_break")
     steps = (
         events.where(has_session())
         .select("user_session", "event_time", action().alias("type"))
+        .withColumn("tie_break", shopping_order)
         .withColumns(
             {
                 "opening": F.when(F.row_number().over(in_order) == 1, "start"),

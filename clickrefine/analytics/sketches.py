@@ -35,15 +35,19 @@ def users_by_period(sketches: DataFrame) -> DataFrame:
 def price_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Price quantiles per top category and action. Their ranks are off by at most 1/`accuracy` of the rows."""
     estimates = F.percentile_approx("price", list(PRICE_QUANTILES.values()), accuracy)
+    quantiles = [estimates[index].alias(name) for index, name in enumerate(PRICE_QUANTILES)]
     return (
         events.where(has_price())
         .groupBy("top_category", action().alias("event_type"))
-        .agg(F.count("*").alias("events"), *(estimates[index].alias(name) for index, name in enumerate(PRICE_QUANTILES)))
+        .agg(F.count("*").alias("events"), *quantiles)
     )
 
 
 def audience_overlap(events: DataFrame) -> DataFrame:
-    """For each two top categories, the users in either and in both, from one Theta sketch per category."""
+    """For each two top categories, the users in either and in both, from one Theta sketch per category.
+
+    The categories are numbered, and each is joined with the smaller numbers: one row per row of the result.
+    """
     audiences = stage(
         events.where(has_user() & (F.col("top_category") != ""))
         .groupBy("top_category")
@@ -57,5 +61,5 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         ["position_a"],
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return pairs.select("category_a", "category_b", either.alias("users_either"), F.least(both, either).alias("users_both"))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
+    return pairs.select("category_a", "category_b", either.alias("users_either"), both.alias("users_both"))

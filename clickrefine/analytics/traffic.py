@@ -43,7 +43,8 @@ def weekly_rhythm(events: DataFrame) -> DataFrame:
     cells = events.groupBy(*clock, "user_id", "user_session").agg(
         *(count_action(name).alias(name) for name in ACTIONS), F.count("*").alias("all")
     )
-    subsets = [[who, *dimensions] for who in ("user_id", "user_session") for dimensions in (clock, clock[:1], clock[1:], [])]
+    clock_subsets = (clock, ["day_of_week"], ["event_hour"], [])
+    subsets = [[who, *dimensions] for who in ("user_id", "user_session") for dimensions in clock_subsets]
     members = cells.groupingSets(subsets, "user_id", "user_session", *clock).agg(
         *(F.sum(name).alias(name) for name in types)
     )

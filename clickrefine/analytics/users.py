@@ -20,8 +20,9 @@ def visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     cells = stage(
         events.where(has_user())
+        .withColumns({"started_at": F.col("event_time"), "ended_at": F.col("event_time")})
         .groupBy("user_id", visit_slot(gap), "user_session")
-        .agg(F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), F.count("*").alias("events"))
+        .agg(*span, F.count("*").alias("events"))
     ).rows
     slots = number_visits(cells.groupBy("user_id", "slot").agg(*span), gap)
     return (

@@ -18,6 +18,7 @@ from clickrefine.plans import maintenance
 from clickrefine.plans.ingest import Extent, load_csv
 from clickrefine.plans.loads import load_silver
 from clickrefine.quality import queries as quality
+from clickrefine.scratch import temporary_stages
 from clickrefine.session import build_session
 from clickrefine.settings import Installation
 from clickrefine.sources.cursor import Mark
@@ -31,6 +32,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+@temporary_stages()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its outcome as JSON."""
     arguments = vars(_parser().parse_args(argv))

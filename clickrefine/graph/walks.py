@@ -33,7 +33,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     values, jump = start.rows, 1 - damping
     with _affine_map(terms, constants=start) as advance:
         for _ in range(MAX_CHECKS):
-            state = stage(advance(values, jump), change=_greatest_change(), mass=F.sum("value"), before=F.sum("previous"))
+            masses = {"mass": F.sum("value"), "before": F.sum("previous")}
+            state = stage(advance(values, jump), change=_greatest_change(), **masses)
             values, seen = state.rows, state.measures
             if not state.row_count or seen["change"] <= tolerance * jump:
                 return values.select("node", (F.col("value") / F.lit(seen["mass"])).alias("score"))
@@ -49,7 +50,7 @@ def absorption_chances(states: DataFrame, steps: DataFrame, tolerance: float = 1
     chance) the other steps. With the remaining chance a walk ends short of the goal.
     """
     start = stage(states)
-    terms = steps.select(F.col("next_node").alias("source"), F.col("node").alias("target"), F.col("chance").alias("weight"))
+    terms = steps.selectExpr("next_node AS source", "node AS target", "chance AS weight")
     if start.row_count <= DIRECT_STATES:
         return _solved_directly(terms, start.rows)
     values = start.rows

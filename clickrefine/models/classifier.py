@@ -24,5 +24,6 @@ def with_probability(rows: DataFrame, name: str, examples: DataFrame, features:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = LogisticRegression(regParam=REGULARISATION).fit(assembler.transform(training.rows))
     # Scored by a plain expression, which stays in generated code and builds no vector per row.
-    log_odds = sum((F.col(feature) * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
+    weights = zip(features, model.coefficients.toArray().tolist())
+    log_odds = sum((F.col(feature) * weight for feature, weight in weights), model.intercept)
     return rows.withColumn(name, 1 / (1 + F.exp(-log_odds)))

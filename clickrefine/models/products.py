@@ -22,7 +22,8 @@ def predict_categories(events: DataFrame, held_out: Column) -> DataFrame:
     of the known products in it. The categories of `held_out` products are shown but never used.
     """
     products = stage(_known_categories(events).withColumn("held_out", held_out)).rows
-    examples = stage(products.where(~F.col("held_out")).select("product_id", F.col("known_category").alias("category")).dropna())
+    shown = products.where(~F.col("held_out") & F.col("known_category").isNotNull())
+    examples = stage(shown.select("product_id", F.col("known_category").alias("category")))
     contexts = stage(_contexts(events)).rows
     tallies = lookup(contexts, examples, ["product_id"]).groupBy("context", "votes", "category").count()
     # The window holds a row per category. Adding one makes a context of few products count for less.
@@ -43,7 +44,8 @@ def predict_categories(events: DataFrame, held_out: Column) -> DataFrame:
 def _known_categories(events: DataFrame) -> DataFrame:
     commonest = F.nullif(F.max_by("top_category", "count"), F.lit(""))
     counts = events.groupBy("product_id", "top_category").count()
-    return counts.groupBy("product_id").agg(F.when(2 * F.max("count") > F.sum("count"), commonest).alias("known_category"))
+    is_majority = 2 * F.max("count") > F.sum("count")
+    return counts.groupBy("product_id").agg(F.when(is_majority, commonest).alias("known_category"))
 
 
 def _contexts(events: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ def _contexts(events: DataFrame) -> DataFrame:
     return events.select("product_id", F.inline(F.array(*contexts))).dropna().distinct()
 
 
-def embed_products(events: DataFrame, dimensions: int = 32, reach: int = 3, iterations: int = 5, seed: int = 0) -> DataFrame:
+def embed_products(
+    events: DataFrame, dimensions: int = 32, reach: int = 3, iterations: int = 5, seed: int = 0
+) -> DataFrame:
     """A `vector` of length 1 for each viewed product. Products viewed in similar company get close vectors.
 
     It factorises how often two products are viewed within `reach` views of each other. ALS keeps the
@@ -69,7 +73,8 @@ def embed_products(events: DataFrame, dimensions: int = 32, reach: int = 3, iter
     A product never viewed near another has only zeros.
     """
     steps = stage(view_steps(events, reach)).rows
-    viewed = steps.groupBy(F.col("source").alias("product_id")).agg((F.sum("weight") / reach).cast("long").alias("views"))
+    views = (F.sum("weight") / reach).cast("long")
+    viewed = steps.groupBy(F.col("source").alias("product_id")).agg(views.alias("views"))
     # ALS takes 32-bit ids only, so the products are numbered.
     products = stage(number_by_frequency(viewed, "product_id", "views", "id"))
     company = (
@@ -84,10 +89,12 @@ def embed_products(events: DataFrame, dimensions: int = 32, reach: int = 3, iter
         return products.rows.select("product_id", "views", zeros.alias("vector"))
 
     blocks = events.sparkSession.sparkContext.defaultParallelism
-    model = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, seed=seed).setNumBlocks(blocks).fit(ratings.rows)
+    factorisation = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
+    model = factorisation.fit(ratings.rows)
     vectors = model.userFactors.withColumn("length", F.sqrt(_dot(F.col("features"), F.col("features"))))
     unit = F.when(F.col("length") > 0, F.transform("features", lambda value: value / F.col("length")))
-    return products.rows.join(vectors, "id", "left").select("product_id", "views", F.coalesce(unit, zeros).alias("vector"))
+    embedded = products.rows.join(vectors, "id", "left")
+    return embedded.select("product_id", "views", F.coalesce(unit, zeros).alias("vector"))
 
 
 def similar_products(embeddings: DataFrame, product_id: int, count: int = 10) -> DataFrame:

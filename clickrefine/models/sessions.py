@@ -58,7 +58,8 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
 def bot_scores(events: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """Each session's chance of being a bot's. Verdicts on `held_out` sessions are shown but not learned from."""
     described = behaviour(events)
-    sessions = stage(described.join(latest_verdicts(labels), "user_session", "left").withColumn("held_out", held_out)).rows
+    labelled = described.join(latest_verdicts(labels), "user_session", "left")
+    sessions = stage(labelled.withColumn("held_out", held_out)).rows
     examples = sessions.where(F.col("is_bot").isNotNull() & ~F.col("held_out"))
     scored = with_probability(sessions, "bot_score", examples, _features(described), "is_bot")
     return scored.select(*_IDENTITY, "is_bot", "held_out", "bot_score")

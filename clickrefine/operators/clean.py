@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.functions.events import is_action, session_key
+from clickrefine.operators.joins import lookup
 from clickrefine.schema import ACTIONS, SESSION_CAP
-from clickrefine.scratch import stage
+from clickrefine.scratch import Staged, stage
 
-# At most this many heavy sessions are written into the plan as literals.
-INLINE_SESSIONS = 1000
+# Heavy sessions that take up no more than this are written into the plan, which saves the join.
+INLINE_BYTES = 16 * 1024
 
 
 def require_time(events: DataFrame) -> DataFrame:
@@ -26,45 +27,28 @@ def allow_event_types(events: DataFrame, actions: Sequence[str] = ACTIONS) -> Da
     return events.where(is_action(*actions))
 
 
-def session_sizes(events: DataFrame, cap: int = SESSION_CAP, key: Column | None = None) -> DataFrame:
-    """Count the events of each session and say whether they exceed `cap`."""
-    key = session_key() if key is None else key
-    sizes = events.groupBy(key.alias("user_session")).agg(F.count("*").alias("events"))
+def session_sizes(events: DataFrame, cap: int = SESSION_CAP, within: Sequence[str] = ()) -> DataFrame:
+    """Count the events of each session, apart for each value of the columns `within`, against `cap`."""
+    sizes = events.groupBy(*within, session_key().alias("user_session")).agg(F.count("*").alias("events"))
     return sizes.withColumn("over_cap", F.col("events") > cap)
 
 
-def flag_heavy_sessions(
-    events: DataFrame,
-    cap: int = SESSION_CAP,
-    *,
-    flag: str = "heavy",
-    batch: Column | None = None,
-    counted: Column | None = None,
-) -> DataFrame:
-    """Add the column `flag`: whether the event's session has more than `cap` events.
+def heavy_sessions(events: DataFrame, cap: int = SESSION_CAP, within: Sequence[str] = ()) -> Staged:
+    """The `session_key` of each session with more than `cap` events, after one partially aggregated pass."""
+    over_cap = session_sizes(events, cap, within).where("over_cap")
+    return stage(over_cap.select(*within, F.col("user_session").alias("session_key"), "over_cap"))
 
-    `batch`, a number, makes each batch count on its own. `counted` limits which events count.
 
-    The sessions are counted at once, in one partially aggregated pass, and the events are then
-    flagged where they lie. The heaviest sessions go into the plan as literals. Any further ones are
-    joined: by broadcast if their measured size allows, else by a shuffle that the heaviest sessions
-    stay out of, so that no key in it holds more than 1/`INLINE_SESSIONS` of the counted events.
+def drop_heavy_sessions(events: DataFrame, cap: int = SESSION_CAP, within: Sequence[str] = ()) -> DataFrame:
+    """Remove, whole, every session with more than `cap` events. One with exactly `cap` stays.
+
+    The events are matched with the few sessions to drop, not with the many to keep. So they are filtered
+    where they lie, and are shuffled only if even those few prove too large to broadcast.
     """
-    key = session_key() if batch is None else F.concat_ws(":", batch.cast("string"), session_key())
-    sizes = session_sizes(events if counted is None else events.where(counted), cap, key)
-    heavy = sizes.where("over_cap").select(F.col("user_session").alias("_session"), "events")
-    heaviest = [row["_session"] for row in heavy.orderBy(F.desc("events")).take(INLINE_SESSIONS)]
-    is_heaviest = key.isin(heaviest)
-    if len(heaviest) < INLINE_SESSIONS:
-        return events.withColumn(flag, is_heaviest)
-
-    sessions = stage(heavy.select("_session")).join_side()
-    joined = events.where(~is_heaviest).join(sessions, key == F.col("_session"), "left")
-    others = joined.withColumn(flag, F.col("_session").isNotNull()).drop("_session")
-    return others.unionByName(events.where(is_heaviest).withColumn(flag, F.lit(True)))
-
-
-def drop_heavy_sessions(events: DataFrame, cap: int = SESSION_CAP, batch: Column | None = None) -> DataFrame:
-    """Remove, whole, every session with more than `cap` events. One with exactly `cap` stays."""
-    flagged = flag_heavy_sessions(events, cap, flag="_heavy", batch=batch)
-    return flagged.where(~F.col("_heavy")).drop("_heavy")
+    heavy = heavy_sessions(events, cap, within)
+    if not heavy.row_count:
+        return events
+    if heavy.size_bytes <= INLINE_BYTES and not within:
+        return events.where(~session_key().isin([row["session_key"] for row in heavy.rows.collect()]))
+    keyed = events.withColumn("session_key", session_key())
+    return lookup(keyed, heavy, [*within, "session_key"], "left_anti").select(*events.columns)

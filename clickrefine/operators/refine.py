@@ -1,6 +1,8 @@
 """Raw events to silver events."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from clickrefine.operators import clean, enrich
 from clickrefine.schema import SESSION_CAP
@@ -11,15 +13,16 @@ def valid_events(raw: DataFrame) -> DataFrame:
     return raw.transform(clean.require_time).transform(clean.require_product).transform(clean.allow_event_types)
 
 
-def refine(raw: DataFrame, session_cap: int | None = SESSION_CAP, batch: Column | None = None) -> DataFrame:
+def refine(raw: DataFrame, session_cap: int | None = SESSION_CAP, cap_within: Sequence[str] = ()) -> DataFrame:
     """Drop invalid events and oversized sessions, and give the rest their silver columns.
 
-    Only valid events count towards `session_cap`. All of `raw` is one batch unless `batch` numbers
-    several. Without a cap every session stays, and `raw` may be a stream. Repeated events stay.
+    Only valid events count towards `session_cap`. All of `raw` is one batch, unless the columns
+    `cap_within` tell several apart. Without a cap every session stays, and `raw` may be a stream.
+    Repeated events stay.
     """
     events = valid_events(raw)
     if session_cap is not None:
-        events = clean.drop_heavy_sessions(events, session_cap, batch)
+        events = clean.drop_heavy_sessions(events, session_cap, cap_within)
     return (
         events.transform(enrich.split_category)
         .transform(enrich.time_features)

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType
 from clickrefine.functions.events import count_action, has_session, has_user, revenue, session_key
 from clickrefine.operators.refine import valid_events
 from clickrefine.schema import RAW_SCHEMA, TEXT_COLUMNS, struct_of
-from clickrefine.scratch import stage
+from clickrefine.scratch import stage, temporary_stages
 from clickrefine.sources.keyed import KeyedTable
 from clickrefine.sources.tables import ParquetTable
 
@@ -31,6 +31,7 @@ class ProductDimension:
         )
         self._table = KeyedTable(spark, path, f"product_id bigint, {_SEEN_COLUMNS}, {dated}", ["product_id"])
 
+    @temporary_stages()
     def merge(self, raw: DataFrame) -> None:
         sightings = valid_events(raw).select(
             "product_id",
@@ -64,6 +65,7 @@ class UserProfiles:
             spark, f"{path}/counted_sessions", struct_of(user_id=LongType(), user_session=StringType())
         )
 
+    @temporary_stages()
     def merge(self, raw: DataFrame, batch: str) -> None:
         """Add a batch. If this fails, repeat it before merging another."""
         if self._counted.has_batch(batch):

@@ -15,7 +15,7 @@ from clickrefine.plans.maintenance import backfill, layout_report, reconcile
 from clickrefine.scratch import new_folder
 from clickrefine.sources.csv import EventFiles
 from clickrefine.sources.cursor import Mark
-from clickrefine.sources.datasets import csv_lines, raw_events, refined_events, saved_marks
+from clickrefine.sources.datasets import csv_lines, raw_events, refined_events, saved_time_marks
 from clickrefine.sources.deliveries import deliveries, snapshots
 from clickrefine.sources.marks import MarkStore
 from clickrefine.sources.tables import ParquetTable, literal_rows, raw_table, silver_table
@@ -38,7 +38,7 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume from the saved mark into a new silver table. The second run finds nothing to do."""
-    silver, marks = _new_target(spark, saved_marks(spark, data_dir))
+    silver, marks = _new_target(spark, saved_time_marks(spark, data_dir))
     for _ in range(2):
         load_silver(raw_events(spark, data_dir), silver, marks)
     return silver.read()

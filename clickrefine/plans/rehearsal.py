@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from clickrefine.plans.ingest import CheckedFiles
 from clickrefine.plans.loads import load_silver
 from clickrefine.plans.maintenance import Counts, reconcile, reset
+from clickrefine.scratch import temporary_stages
 from clickrefine.sources.csv import EventFiles
 from clickrefine.sources.marks import MarkStore
 from clickrefine.sources.tables import Table
 
 
+@temporary_stages()
 def rehearse(files: str | Sequence[str], raw: Table, silver: Table, marks: MarkStore) -> Counts:
     """Empty the tables, then take `files` to silver: half by a full load, half by an incremental one.
 

@@ -58,7 +58,7 @@ def collapse_copies(raw: DataFrame) -> DataFrame:
 def conflicting_attributes(raw: DataFrame) -> DataFrame:
     """The ids that break one of `CATALOG_RULES`, each with its commonest value (ties to the least text)."""
     claims = [
-        F.struct(F.lit(check).alias("check_name"), F.col(key).alias("entity_id"), F.col(value).cast("string").alias("value"))
+        F.expr(f"struct('{check}' AS check_name, {key} AS entity_id, string({value}) AS value)")
         for check, (key, value) in CATALOG_RULES.items()
     ]
     values = (
@@ -86,7 +86,8 @@ def mix_drift(raw: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFra
         .agg(F.count("*").alias("load_rows"))
         .withColumns({"previous": F.lag("load_no").over(in_order), "next": F.lead("load_no").over(in_order)})
     )
-    counts = raw.unpivot("load_no", list(columns), "column_name", "value").groupBy("load_no", "column_name", "value").count()
+    cells = raw.unpivot("load_no", list(columns), "column_name", "value")
+    counts = cells.groupBy(*cells.columns).count()
     # A load's shares take part in two comparisons: as the later side, and as the earlier one.
     sides = lookup(counts, loads, ["load_no"]).selectExpr(
         "column_name",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickrefine.functions.events import count_action, is_valid, session_key
 from clickrefine.functions.times import second_fraction, utc
-from clickrefine.operators.clean import flag_heavy_sessions
+from clickrefine.operators.clean import heavy_sessions
+from clickrefine.operators.joins import lookup
 from clickrefine.operators.refine import valid_events
 from clickrefine.schema import ID_COLUMNS, RAW_COLUMNS, SESSION_CAP
 
@@ -23,9 +24,10 @@ def rejections(raw: DataFrame, session_cap: int = SESSION_CAP) -> DataFrame:
         F.when(F.col("event_time").isNull(), "no_time")
         .when(F.col("product_id").isNull(), "no_product")
         .when(~is_valid(), "bad_type")
-        .when(F.col("heavy"), "heavy_session")
+        .when(F.col("over_cap"), "heavy_session")
     )
-    flagged = flag_heavy_sessions(raw, session_cap, counted=is_valid())
+    heavy = heavy_sessions(valid_events(raw), session_cap)
+    flagged = lookup(raw.withColumn("session_key", session_key()), heavy, ["session_key"], "left")
     return flagged.select(*RAW_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

@@ -6,6 +6,9 @@ lineage, survives the loss of any executor, and gives the result a measured size
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,9 +16,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from clickrefine.folders import Folder
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 _WORD_BYTES = 8
 
+_staged_in_block: ContextVar[list[Folder] | None] = ContextVar("staged_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -73,6 +80,8 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
         F.sum(F.lit(row_bytes)).alias("_bytes"),
         *(measure.alias(name) for name, measure in measures.items()),
     ).write.parquet(folder)
+    if (block := _staged_in_block.get()) is not None:
+        block.append(Folder(spark, folder))
     seen = observation.get
     return Staged(
         rows=spark.read.schema(rows.schema).parquet(folder),
@@ -82,6 +91,22 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     )
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the folders that `stage` wrote within this block when it ends. Also usable as a decorator.
+
+    It is for jobs that store their result: a DataFrame that reads staged rows cannot outlive the block.
+    """
+    block: list[Folder] = []
+    token = _staged_in_block.set(block)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in block:
+            folder.file_system.delete(folder.path, True)
+
+
 def _bytes(value: Column, data_type: DataType) -> Column | int:
     """The uncompressed size of a value: one word, plus its contents where their length varies."""
     if isinstance(data_type, StructType):

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each at `<folder>/<name>.parquet` and read with a fixed schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrefine.operators.refine import refine
@@ -28,6 +29,11 @@ def saved_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "hwm_store", schema)
 
 
+def saved_time_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`saved_marks`, each taken as a mark on event_time, the only raw column that holds a time."""
+    return saved_marks(spark, data_dir).withColumn("hwm_expression", F.lit("event_time"))
+
+
 def session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manual verdicts on whether a session was a bot's."""
     schema = "user_session string, is_bot boolean, reviewed_at timestamp_ntz"

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from clickrefine.folders import Folder
 from clickrefine.operators.ranking import top_per_group
 from clickrefine.schema import struct_of
 from clickrefine.sources.cursor import MARK_NAME, Mark
-from clickrefine.sources.folders import Folder
 
 _SCHEMA = struct_of(
     hwm_name=StringType(), hwm_expression=StringType(), hwm_value=StringType(), batch_id=LongType()

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickrefine.folders import Folder
 from clickrefine.operators.layout import dated_layout, sorted_layout
 from clickrefine.schema import RAW_SCHEMA, SILVER_SCHEMA
 from clickrefine.scratch import new_folder
 from clickrefine.sources.cursor import Mark
-from clickrefine.sources.folders import Folder
 
 
 class Table(Protocol):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickrefine.schema import ARRIVAL_SCHEMA
+from clickrefine.scratch import temporary_stages
 
 
 def arriving_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +55,7 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    @temporary_stages()
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # The query id lasts as long as the checkpoint, within which the batch ids are unique.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

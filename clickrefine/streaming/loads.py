@@ -48,7 +48,7 @@ class SilverFeed(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         if not self.silver.has_batch(batch):
-            self.silver.append(refine(rows, self.session_cap, batch=F.col("load_no")), batch)
+            self.silver.append(refine(rows, self.session_cap, cap_within=["load_no"]), batch)
 
     def read(self) -> DataFrame:
         return self.silver.read()

@@ -34,14 +34,14 @@ class HourlyTraffic(StreamJob):
         seconds = F.greatest((time - utc("1970-01-01")).cast("long"), F.lit(0))
         return (
             valid_events(stream)
-            .select(F.timestamp_seconds(seconds).alias("instant"), hour_start.alias("hour_start"), action().alias("event_type"), "price")
+            .withColumns({"instant": F.timestamp_seconds(seconds), "hour_start": hour_start, "event_type": action()})
             .withWatermark("instant", self.lateness)
             .groupBy(F.window("instant", "1 hour"), "hour_start", "event_type")
             .agg(F.count("*").alias("events"), amount().alias("amount"))
         )
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        changed = stage(rows.drop("window").hint("rebalance"))
+        changed = stage(rows.drop("window"))
         if changed.row_count:
             self._counts.upsert(changed.rows)
 
@@ -58,7 +58,9 @@ class TrendingProducts(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, count: int = 5, length: str = "24 hours", slide: str = "6 hours"):
+    def __init__(
+        self, spark: SparkSession, folder: str, count: int = 5, length: str = "24 hours", slide: str = "6 hours"
+    ):
         super().__init__(spark, folder)
         self.count, self.length, self.slide = count, length, slide
         columns = "window_start timestamp_ntz, rank_no int, product_id bigint, views bigint"

@@ -33,7 +33,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     Floats may differ by as much as another order of summing explains.
     """
     relation = connect(data_dir).sql(sql)
-    columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind in zip(relation.columns, relation.types)]
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+    columns = list(zip(relation.columns, types))
     assert result.dtypes == columns, (result.dtypes, columns)
 
     order = [(name, "ascending") for name, kind in sorted(columns, key=lambda column: column[1] == "double")]

@@ -69,7 +69,7 @@ def configure(spark):
 def as_if_huge(monkeypatch, configure):
     """Lowers every size limit, so that small inputs take the paths that are meant for large ones."""
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(clean, "INLINE_SESSIONS", 1)
+    monkeypatch.setattr(clean, "INLINE_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_ROWS", 2)
     monkeypatch.setattr(joins, "HOT_KEYS", 20)
     monkeypatch.setattr(joins, "SALTS", 4)

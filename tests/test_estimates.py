@@ -31,7 +31,9 @@ def test_active_users_are_close_for_every_period(spark, shop_dir):
 
 
 def test_price_quantiles_are_prices_at_nearly_the_right_rank(spark, shop_dir):
-    groups = ask(shop_dir, "SELECT top_category, kind, list(amount ORDER BY amount) FROM refined WHERE amount > 0 GROUP BY ALL")
+    groups = ask(
+        shop_dir, "SELECT top_category, kind, list(amount ORDER BY amount) FROM refined WHERE amount > 0 GROUP BY ALL"
+    )
     prices = {(category, kind): amounts for category, kind, amounts in groups.values}
     rows = queries.approx_price_quantiles(spark, shop_dir).collect()
     assert {row[:2]: row.events for row in rows} == {key: len(amounts) for key, amounts in prices.items()}
@@ -42,7 +44,9 @@ def test_price_quantiles_are_prices_at_nearly_the_right_rank(spark, shop_dir):
 
 
 def test_audience_overlaps_are_close_for_every_pair(spark, shop_dir):
-    groups = ask(shop_dir, "SELECT top_category, list(user_id) FROM refined WHERE user_id > 0 AND top_category <> '' GROUP BY 1")
+    groups = ask(
+        shop_dir, "SELECT top_category, list(user_id) FROM refined WHERE user_id > 0 AND top_category <> '' GROUP BY 1"
+    )
     audiences = {category: set(users) for category, users in groups.values}
     result = queries.approx_audience_overlap(spark, shop_dir)
     assert_scalable_plan(result)

@@ -54,7 +54,8 @@ def test_components_with_a_salted_hub(spark, as_if_huge):
 def test_page_rank_with_a_salted_hub_dead_ends_and_a_loner(spark, as_if_huge):
     draw = random.Random(3)
     nodes = list(range(21))
-    links = [(0, n, 1) for n in range(1, 20)] + [(n, draw.randrange(20), draw.randint(1, 5)) for n in [*range(1, 15)] * 2]
+    links = [(0, n, 1) for n in range(1, 20)]
+    links += [(n, draw.randrange(20), draw.randint(1, 5)) for n in [*range(1, 15)] * 2]
     scores = page_rank(spark.range(21).toDF("node"), frame(spark, "source bigint, target bigint, weight bigint", links))
     assert dict(scores.collect()) == pytest.approx(exact_page_rank(nodes, links), rel=1e-3)
 
@@ -123,6 +124,8 @@ def test_each_purchase_chance_is_the_mean_over_its_moves(spark, shop_dir):
     pd.testing.assert_frame_equal(*(rows.set_index("category_id").sort_index() for rows in (chances, means)), rtol=1e-9)
 
 
-@pytest.mark.parametrize("job", [shop.user_groups, shop.central_products, shop.browsing_communities, shop.purchase_chances])
+@pytest.mark.parametrize(
+    "job", [shop.user_groups, shop.central_products, shop.browsing_communities, shop.purchase_chances]
+)
 def test_no_events_give_no_rows(spark, job):
     assert job(silver_frame(spark, [])).collect() == []

@@ -45,7 +45,7 @@ def test_bots_are_recognised_among_held_out_sessions(spark, shop_dir):
     scored = queries.bot_session_scores(spark, shop_dir).toPandas()
     sizes = "SELECT user_session, count(*) AS events, user_session[1] IN '0123' AS held_out FROM valid"
     assert_same_frames(scored, ask(shop_dir, f"{sizes} WHERE user_session <> '' GROUP BY 1"))
-    assert_same_frames(scored.dropna(), ask(shop_dir, f"FROM ({VERDICTS}) SEMI JOIN scored USING (user_session)", scored=scored))
+    assert_same_frames(scored.dropna(), ask(shop_dir, VERDICTS).merge(scored.user_session))
     assert scored.bot_score.between(0, 1).all()
     tested = scored[scored.held_out].dropna()
     assert area_under_curve(tested.is_bot, tested.bot_score) >= 0.85
@@ -59,7 +59,8 @@ def test_held_out_verdicts_do_not_move_any_score(spark, awkward_silver, awkward_
 
 
 def test_the_latest_decided_verdict_holds_and_bot_wins_a_tie(spark):
-    labels = [("a", True, at()), ("a", False, at(days=1)), ("a", None, at(days=2)), ("b", False, at()), ("b", True, at())]
+    labels = [("a", True, at()), ("a", False, at(days=1)), ("a", None, at(days=2))]
+    labels += [("b", False, at()), ("b", True, at())]
     assert_rows(sessions.latest_verdicts(frame(spark, LABELS, labels)), [("a", False), ("b", True)])
 
 
@@ -136,7 +137,8 @@ def test_recommendations_run_out_only_with_the_catalogue(spark, at_any_size):
 
 
 def test_the_forecast_beats_the_flat_baseline(spark, shop_dir):
-    rows = queries.demand_forecast(spark, shop_dir).withColumn("day", F.datediff("event_date", F.lit(CUTOFF))).toPandas()
+    forecast = queries.demand_forecast(spark, shop_dir)
+    rows = forecast.withColumn("day", F.datediff("event_date", F.lit(CUTOFF))).toPandas()
     facts = f"""
         SELECT top_category, day, count(*) FILTER (age = -day) AS actual_views,
                count(*) FILTER (age BETWEEN 1 AND 28) / 28 AS baseline_views
@@ -167,8 +169,8 @@ def test_held_out_categories_are_recovered(spark, shop_dir):
 def test_held_out_categories_do_not_move_any_prediction(awkward_silver):
     held_out = F.col("product_id") % 5 == 0
     masked = awkward_silver.withColumn("top_category", F.when(held_out, "masked").otherwise(F.col("top_category")))
-    results = (products.predict_categories(events, held_out).drop("known_category") for events in (awkward_silver, masked))
-    assert_same_frames(*(rows.toPandas() for rows in results))
+    results = (products.predict_categories(events, held_out) for events in (awkward_silver, masked))
+    assert_same_frames(*(rows.drop("known_category").toPandas() for rows in results))
 
 
 def test_nearest_embeddings_share_a_category_that_training_never_saw(spark, shop_dir):

@@ -2,7 +2,6 @@ import math
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickrefine.operators import clean, enrich
 from clickrefine.operators.refine import refine
@@ -38,7 +37,7 @@ def test_invalid_events_do_not_count_towards_the_cap(spark):
 
 def test_each_batch_has_its_own_cap(spark, at_any_size):
     events = [event(load_no=load, product_id=load) for load in (1, 1, 2, 2, 2, 3)]
-    assert values(refine(raw_frame(spark, events), 2, batch=F.col("load_no")), "product_id") == [1, 1, 3]
+    assert values(refine(raw_frame(spark, events), 2, cap_within=["load_no"]), "product_id") == [1, 1, 3]
 
 
 @pytest.mark.parametrize(

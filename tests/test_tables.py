@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickrefine.plans.maintenance import compact, layout_report
 from clickrefine.schema import SILVER_SCHEMA
-from clickrefine.scratch import shared_folder, stage
+from clickrefine.scratch import shared_folder, stage, temporary_stages
 from clickrefine.sources import keyed
 from clickrefine.sources.cursor import Mark
 from clickrefine.sources.keyed import KeyedTable
@@ -129,6 +129,16 @@ def test_staged_rows_lie_in_the_configured_folder_with_their_size(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in staged.rows.inputFiles())
 
 
+def test_a_block_removes_what_it_staged_and_nothing_else(spark):
+    shared = Path(shared_folder(spark))
+    outside = stage(spark.range(3))
+    before = set(shared.iterdir())
+    with temporary_stages():
+        assert stage(outside.rows).rows.count() == 3
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
