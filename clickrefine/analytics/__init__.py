@@ -1,6 +1,7 @@
 """Reports on shoppers, products and traffic.
 
 Unless a function says otherwise, its `events` are silver rows. Some reports order the events of a
-session in one task, which the session cap makes safe. Users, products, categories and dates have no
-such bound, and are aggregated or sliced before anything is ordered.
+session in one task, which the session cap makes safe; pass a table that was loaded in many batches
+through `drop_heavy_sessions` first. Users, products, categories and dates have no such bound, and are
+aggregated or sliced before anything is ordered.
 """

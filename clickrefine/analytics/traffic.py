@@ -24,6 +24,7 @@ def daily_figures(events: DataFrame) -> DataFrame:
         F.count_distinct(F.when(bought, F.col("session"))).alias("buying_sessions"),
         F.sum("revenue").alias("revenue"),
     )
+    # The running total is taken over one row per date.
     return days.select(
         *days.columns[:-1],
         F.try_divide("buying_sessions", "sessions").alias("conversion_rate"),

@@ -101,9 +101,8 @@ def rate_buyers(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows_at"))
     )
     score = F.expr(f"int(1 + {SCORE_LEVELS} * rows_below div {buyers.row_count})")
-    thresholds = (
-        with_rows_below(histograms, ["measure"], "value").groupBy("measure", score).agg(F.min("value")).collect()
-    )
+    # One row per measure and score, so fifteen at most.
+    thresholds = with_rows_below(histograms, ["measure"], "value").groupBy("measure", score).min("value").collect()
 
     def rating(measure: str) -> Column:
         reached = [F.when(F.col(name) >= least, level) for name, level, least in thresholds if name == measure]

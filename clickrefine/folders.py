@@ -20,7 +20,7 @@ class Folder:
             return []
         # Fetched as one string, as every call into the JVM costs a round trip.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.path))
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith((".", "_")))
 

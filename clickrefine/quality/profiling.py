@@ -80,6 +80,7 @@ def conflicting_attributes(raw: DataFrame) -> DataFrame:
 
 def mix_drift(raw: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """Per load and text column: the total variation distance from the load before, and values won and lost."""
+    # This window sees one row per load.
     in_order = Window.orderBy("load_no")
     loads = (
         raw.groupBy("load_no")
