@@ -48,6 +48,7 @@ def _with_popularity(pairs: DataFrame, baskets: Staged) -> DataFrame:
     """Add the number of baskets that hold each side of a pair."""
     items = stage(baskets.rows.select(F.explode("items").alias("item")).groupBy("item").count())
     if not items.fits_broadcast:
+        # Each join would otherwise count the pairs again, to look for hot keys.
         pairs = stage(pairs).rows
     for side in ("item", "other"):
         pairs = lookup(pairs, items.renamed(side, f"{side}_baskets"), [side])

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.functions.events import count_action, has_session, has_user, is_action
@@ -17,13 +17,14 @@ WEEK = timedelta(days=7)
 
 def funnel(events: DataFrame) -> DataFrame:
     """Per day of first view, the pairs of session and product that were viewed, then carted, then bought."""
-    first_view = F.min(_time_of("view")).over(Window.partitionBy("user_session", "product_id"))
+    keys, in_sessions = ["user_session", "product_id"], events.where(has_session())
+    carts = in_sessions.where(is_action("cart")).groupBy(*keys).agg(F.collect_set("event_time").alias("carts"))
     journeys = (
-        events.where(has_session() & is_action("view", "cart", "purchase"))
-        .withColumn("viewed_at", first_view)
-        .where(F.col("event_time") >= F.col("viewed_at"))
-        .groupBy("user_session", "product_id", "viewed_at")
-        .agg(F.min(_time_of("cart")).alias("carted_at"), F.max(_time_of("purchase")).alias("purchased_at"))
+        in_sessions.groupBy(*keys)
+        .agg(F.min(_time_of("view")).alias("viewed_at"), F.max(_time_of("purchase")).alias("purchased_at"))
+        .where(F.col("viewed_at").isNotNull())
+        .join(carts, keys, "left")
+        .withColumn("carted_at", F.array_min(F.filter("carts", lambda time: time >= F.col("viewed_at"))))
     )
     days = journeys.groupBy(F.col("viewed_at").cast("date").alias("event_date")).agg(
         F.count("*").alias("viewed"),

@@ -66,6 +66,9 @@ def _best_moves(graph: Staged, members: Staged) -> DataFrame:
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
+    if not members.fits_broadcast:
+        # Each of the next joins would otherwise compute the ties again, to look for hot keys.
+        ties = stage(ties).rows
     options = lookup(lookup(ties, members, ["node"]), volumes, ["community"])
     options = lookup(options, volumes.renamed("option", "option_volume"), ["option"])
 

@@ -14,6 +14,9 @@ from clickrefine.scratch import stage
 # The votes that each context of a product casts. Whole numbers, so that sums are the same in every run.
 SESSION_VOTES, BRAND_VOTES, PRICE_BAND_VOTES = 10_000, 20_000, 1_000
 
+MIN_BLOCKS = 8
+RATINGS_PER_BLOCK = 2_000_000
+
 
 def predict_categories(events: DataFrame, held_out: Column) -> DataFrame:
     """Each product's known top category, if it has one on most of its events, and a predicted one.
@@ -88,7 +91,7 @@ def embed_products(
     if not ratings.row_count:
         return products.rows.select("product_id", "views", zeros.alias("vector"))
 
-    blocks = events.sparkSession.sparkContext.defaultParallelism
+    blocks = MIN_BLOCKS + ratings.row_count // RATINGS_PER_BLOCK
     factorisation = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
     model = factorisation.fit(ratings.rows)
     vectors = model.userFactors.withColumn("length", F.sqrt(_dot(F.col("features"), F.col("features"))))

@@ -33,10 +33,12 @@ class ProductDimension:
 
     @temporary_stages()
     def merge(self, raw: DataFrame) -> None:
-        sightings = valid_events(raw).select(
-            "product_id",
-            *(F.col("event_time").alias(name) for name in _SEEN),
-            *(_dated(name).alias(name) for name in self.ATTRIBUTES),
+        # Reduced to the few variants of each product first, as comparing dated values takes a sort.
+        sightings = (
+            valid_events(raw)
+            .groupBy("product_id", *self.ATTRIBUTES)
+            .agg(*(extreme("event_time").alias(name) for name, extreme in _SEEN.items()))
+            .withColumns({name: _dated(name) for name in self.ATTRIBUTES})
         )
         self._table.accumulate(sightings, {**_SEEN, **dict.fromkeys(self.ATTRIBUTES, F.max)})
 
@@ -46,7 +48,7 @@ class ProductDimension:
 
 def _dated(name: str) -> Column:
     known = F.col(name) != "" if name in TEXT_COLUMNS else F.col(name).isNotNull()
-    return F.when(known, F.struct(F.col("event_time").alias("seen_at"), F.col(name).alias("value")))
+    return F.when(known, F.struct(F.col("last_seen").alias("seen_at"), F.col(name).alias("value")))
 
 
 class UserProfiles:
