@@ -35,10 +35,10 @@ def burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.bursts(refined_events(spark, data_dir, session_cap=None))
 
 
-def session_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def session_sample(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Store the events of a repeatable tenth of the sessions, and say for each session if it is among them."""
     events = refined_events(spark, data_dir).where(has_session())
-    publish(events.where(sessions.in_sample()), "sampled_events", output_dir)
+    publish(events.where(sessions.in_sample()), "sampled_events", tables_dir)
     return events.groupBy("user_session").agg(F.count("*").alias("events"), sessions.in_sample().alias("sampled"))
 
 
@@ -77,9 +77,9 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.rate_buyers(refined_events(spark, data_dir))
 
 
-def daily_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_kpis(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Publish the shop's daily figures, replacing an earlier version."""
-    return publish(traffic.daily_figures(refined_events(spark, data_dir)), "daily_kpis", output_dir)
+    return publish(traffic.daily_figures(refined_events(spark, data_dir)), "daily_kpis", tables_dir)
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +132,10 @@ def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.viewed_together(refined_events(spark, data_dir))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Store a sketch of each top category's daily users, and estimate longer periods from those alone."""
     daily = sketches.daily_user_sketches(refined_events(spark, data_dir))
-    return sketches.users_by_period(publish(daily, "daily_user_sketches", output_dir))
+    return sketches.users_by_period(publish(daily, "daily_user_sketches", tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

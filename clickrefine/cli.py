@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from fractions import Fraction
 from functools import partial
 
@@ -24,7 +25,7 @@ from clickrefine.settings import Installation
 from clickrefine.sources.cursor import Mark
 from clickrefine.sources.tables import ParquetTable
 
-REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (quality, analytics, graph, models)
     for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -93,9 +94,12 @@ def _reset(site: Installation) -> dict:
     return {"reset": True}
 
 
-def _report(spark: SparkSession, name: str, data_dir: str, output: str) -> dict:
+def _report(spark: SparkSession, name: str, data_dir: str, output: str, **options: object) -> dict:
     """Run a quality check, report, graph job or model, and write its result to a new Parquet folder."""
-    REPORTS[name](spark, data_dir).write.parquet(output)
+    given = {option: value for option, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(REPORTS[name]).parameters.keys():
+        raise SystemExit(f"{name} takes no {', '.join(sorted(unknown))}.")
+    REPORTS[name](spark, data_dir, **given).write.parquet(output)
     return {"output": output}
 
 
@@ -129,4 +133,6 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name")
     report.add_argument("data_dir", help="folder that holds raw_events.parquet and the other input tables")
     report.add_argument("output", help="folder to create")
+    report.add_argument("--tables-dir", help="where a report that maintains a table keeps it")
+    report.add_argument("--cutoff", type=date.fromisoformat, help="the first date that a model predicts")
     return parser

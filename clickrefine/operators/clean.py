@@ -39,16 +39,20 @@ def heavy_sessions(events: DataFrame, cap: int = SESSION_CAP, within: Sequence[s
     return stage(over_cap.select(*within, F.col("user_session").alias("session_key"), "over_cap"))
 
 
-def drop_heavy_sessions(events: DataFrame, cap: int = SESSION_CAP, within: Sequence[str] = ()) -> DataFrame:
-    """Remove, whole, every session with more than `cap` events. One with exactly `cap` stays.
+def without_sessions(events: DataFrame, heavy: Staged, within: Sequence[str] = ()) -> DataFrame:
+    """Remove the events of the sessions that `heavy_sessions` found.
 
     The events are matched with the few sessions to drop, not with the many to keep. So they are filtered
     where they lie, and are shuffled only if even those few prove too large to broadcast.
     """
-    heavy = heavy_sessions(events, cap, within)
     if not heavy.row_count:
         return events
     if heavy.size_bytes <= INLINE_BYTES and not within:
         return events.where(~session_key().isin([row["session_key"] for row in heavy.rows.collect()]))
     keyed = events.withColumn("session_key", session_key())
     return lookup(keyed, heavy, [*within, "session_key"], "left_anti").select(*events.columns)
+
+
+def drop_heavy_sessions(events: DataFrame, cap: int = SESSION_CAP, within: Sequence[str] = ()) -> DataFrame:
+    """Remove, whole, every session with more than `cap` events. One with exactly `cap` stays."""
+    return without_sessions(events, heavy_sessions(events, cap, within), within)

@@ -12,9 +12,14 @@ def dated_layout(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", F.col("event_time").cast("date")).hint("rebalance", "event_date")
 
 
+def sorted_in_place(silver: DataFrame) -> DataFrame:
+    """Order each file by time, then product, without moving rows between tasks."""
+    return silver.sortWithinPartitions(*SILVER_ORDER)
+
+
 def sorted_layout(silver: DataFrame) -> DataFrame:
-    """Order each file by time, then product. The files of a date that needs several may overlap in time."""
-    return dated_layout(silver).sortWithinPartitions(*SILVER_ORDER)
+    """Gather each date, then order each file. The files of a date that needs several may overlap in time."""
+    return sorted_in_place(dated_layout(silver))
 
 
 def ranged_layout(silver: DataFrame) -> DataFrame:
@@ -22,9 +27,5 @@ def ranged_layout(silver: DataFrame) -> DataFrame:
 
     The input partition breaks ties, which lets a flood of identical events spread over several tasks.
     """
-    return (
-        silver.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*SILVER_ORDER, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*SILVER_ORDER)
-    )
+    ranges = silver.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*SILVER_ORDER, "_origin")
+    return sorted_in_place(ranges.drop("_origin"))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrefine.operators.clean import heavy_sessions, without_sessions
 from clickrefine.operators.layout import ranged_layout
 from clickrefine.operators.multiset import missing_rows
 from clickrefine.operators.refine import refine
@@ -53,7 +54,10 @@ def backfill(raw: DataFrame, silver: Table, mark: Mark, session_cap: int = SESSI
     """
     if mark.expression != "event_time":
         raise ValueError(f"A backfill needs a mark on event_time, not on {mark.expression}.")
-    wanted, stored = mark.rows_not_above(refine(raw, session_cap)), silver.read()
+    # Heavy sessions that earlier batches let in are set aside too, or their dates would always differ.
+    valid = refine(raw, session_cap=None)
+    heavy = heavy_sessions(valid, session_cap)
+    wanted, stored = (mark.rows_not_above(without_sessions(rows, heavy)) for rows in (valid, silver.read()))
     differing = _daily_checksums(wanted).subtract(_daily_checksums(stored))
     on_those_dates = F.col("event_date").isin([day["event_date"] for day in differing.collect()])
     lacking = missing_rows(*(rows.where(on_those_dates).select(*RAW_COLUMNS) for rows in (wanted, stored)))

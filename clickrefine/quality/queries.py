@@ -25,9 +25,9 @@ def session_cap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections.cap_sweep(raw_events(spark, data_dir))
 
 
-def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_events(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Put the events that a full load drops into a quarantine table, with the reason."""
-    return publish(rejections.rejections(raw_events(spark, data_dir)), "rejected_events", output_dir)
+    return publish(rejections.rejections(raw_events(spark, data_dir)), "rejected_events", tables_dir)
 
 
 def silver_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(raw_events(spark, data_dir))
 
 
-def dedupe_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dedupe_events(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Store each distinct raw event once, with its number of copies."""
-    return publish(profiling.collapse_copies(raw_events(spark, data_dir)), "distinct_events", output_dir)
+    return publish(profiling.collapse_copies(raw_events(spark, data_dir)), "distinct_events", tables_dir)
 
 
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The input tables of a data folder, each at `<folder>/<name>.parquet` and read with a fixed schema."""
+"""The input tables of a data folder, read with fixed schemas.
+
+Each lies at `<folder>/<name>.parquet`, as a Parquet file, a folder of them, or a `ParquetTable`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from clickrefine.operators.refine import refine
 from clickrefine.schema import ARRIVAL_SCHEMA, SESSION_CAP
+from clickrefine.sources.tables import ParquetTable
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +45,6 @@ def session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = ParquetTable(spark, f"{data_dir}/{name}.parquet", schema)
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(table.path)

@@ -181,13 +181,13 @@ def silver_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, SILVER_SCHEMA, ("event_date",), sorted_layout)
 
 
-def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
+def publish(rows: DataFrame, name: str, tables_dir: str | None = None) -> DataFrame:
     """Store `rows` as the table `name`, replacing an earlier version, and read them back.
 
-    The table lies in `output_dir`, by default a new folder below the shared checkpoint folder.
+    The table lies in `tables_dir`, by default a new folder below the shared checkpoint folder.
     """
     spark = rows.sparkSession
-    table = ParquetTable(spark, f"{output_dir or new_folder(spark, 'output')}/{name}", rows.schema.toNullable())
+    table = ParquetTable(spark, f"{tables_dir or new_folder(spark, 'output')}/{name}", rows.schema.toNullable())
     table.replace(rows)
     return table.read()
 

@@ -1,4 +1,5 @@
 import json
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from clickrefine.cli import main
 from clickrefine.settings import Installation
 from clickrefine.sources.marks import MarkStore
-from tests.builders import HEADER, at, record
+from tests.builders import HEADER, at, record, values
 
 
 @pytest.fixture
@@ -18,11 +19,13 @@ def run(spark, capsys):
     return command
 
 
-def test_from_files_to_silver(run, tmp_path):
+def test_from_files_to_silver(spark, run, tmp_path):
     file, config = tmp_path / "events.csv", tmp_path / "site.toml"
     file.write_text("\n".join([HEADER, *(record(1, at(hours=hour)) for hour in (1, 2, 3, 0))]))
     config.write_text(
-        f"raw.path = '{tmp_path}/raw'\nsilver.path = '{tmp_path}/silver'\nload.state_dir = '{tmp_path}/state'"
+        f"raw.path = '{tmp_path}/raw_events.parquet'\n"
+        f"silver.path = '{tmp_path}/silver'\n"
+        f"load.state_dir = '{tmp_path}/state'"
     )
     site = ("--config", config)
 
@@ -42,10 +45,16 @@ def test_from_files_to_silver(run, tmp_path):
     run("reset", *site)
     assert run("counts", *site) == {"source_rows": 0, "target_rows": 0, "difference": 0}
 
+    run("load-csv", *site, file, "--limit", 3)
+    run("report", "session_counts", tmp_path, tmp_path / "sessions")
+    assert spark.read.parquet(str(tmp_path / "sessions")).collect() == [("s1", 3, False)]
 
-def test_a_report_is_written_to_a_new_folder(spark, run, shop_dir, tmp_path):
-    run("report", "session_cap_sweep", shop_dir, tmp_path / "sweep")
-    assert spark.read.parquet(str(tmp_path / "sweep")).count() == 7
+
+def test_a_model_takes_its_cutoff_from_the_command_line(spark, run, shop_dir, tmp_path):
+    run("report", "demand_forecast", shop_dir, tmp_path / "forecast", "--cutoff", "2024-04-01")
+    assert values(spark.read.parquet(str(tmp_path / "forecast")), "event_date")[0] == date(2024, 4, 1)
+    with pytest.raises(SystemExit, match="takes no cutoff"):
+        run("report", "top_products", shop_dir, tmp_path / "top", "--cutoff", "2024-04-01")
 
 
 def test_database_secrets_come_from_the_environment_and_are_not_shown(spark, tmp_path, monkeypatch):

@@ -154,6 +154,30 @@ def test_values_survive_a_database_round_trip(spark, in_database):
     assert_rows(raw.read(), events.collect())
 
 
+def test_rows_that_a_rerun_task_stored_twice_never_reach_a_database_table(spark, database, in_database):
+    raw, _ = in_database
+    insert, reruns = JdbcTable.insert, [True]
+
+    def insert_twice_once(table, rows, mode="append"):
+        written = insert(table, rows, mode)
+        if written and reruns and reruns.pop():
+            insert(table, rows)
+        return written
+
+    with patch.object(JdbcTable, "insert", insert_twice_once):
+        assert raw.append(views_at(spark, 0, 1)) == raw.count() == 2
+    assert_rows(database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'"), [["EVENTS"]])
+
+
+def test_a_replacement_that_the_database_refuses_leaves_the_old_rows(spark, database, in_database):
+    raw, _ = in_database
+    raw.replace(views_at(spark, 0))
+    database.execute('ALTER TABLE events ADD CHECK ("product_id" > 0)')
+    with pytest.raises(Exception, match="check constraint"):
+        raw.replace(views_at(spark, 1, 2, product_id=-1))
+    assert values(raw.read(), "event_time") == [at()]
+
+
 def test_a_database_read_is_balanced_despite_a_stray_clock(spark, in_database):
     raw, _ = in_database
     raw.replace(views_at(spark, -200_000, *range(200)))
