@@ -70,16 +70,23 @@ def browsing_communities(events: DataFrame) -> DataFrame:
 
 
 def purchase_chances(events: DataFrame) -> DataFrame:
-    """Per category, the chance that browsing on from it ends in a purchase, taking sessions as a Markov chain."""
+    """Per category, the chance that browsing on from it ends in a purchase, taking sessions as a Markov chain.
+
+    Moves within a category only delay the outcome. They are left out of the chain, where a long session
+    in one category would take thousands of iterations to settle.
+    """
     moves = stage(_category_moves(events)).rows
     totals = stage(
         moves.groupBy("node").agg(
-            F.sum("count").alias("moves"), F.sum(F.when(F.col("buys"), F.col("count")).otherwise(0)).alias("purchases")
+            F.sum("count").alias("moves"),
+            F.expr("sum(if(next_node <=> node, 0, count)) AS exits"),
+            F.expr("sum(if(buys, count, 0)) AS purchases"),
         )
     )
+    onward = lookup(moves.where(F.col("next_node") != F.col("node")), totals, ["node"])
     chances = absorption_chances(
-        states=totals.rows.select("node", (F.col("purchases") / F.col("moves")).alias("value")),
-        steps=lookup(moves.dropna(), totals, ["node"]).withColumn("chance", F.col("count") / F.col("moves")),
+        states=totals.rows.select("node", (F.col("purchases") / F.col("exits")).alias("value")),
+        steps=onward.withColumn("chance", F.col("count") / F.col("exits")),
     )
     return totals.rows.join(chances, "node").select(
         F.col("node").alias("category_id"), "moves", F.col("chance").alias("purchase_chance")

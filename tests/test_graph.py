@@ -96,6 +96,7 @@ def test_product_communities_are_at_least_as_modular_as_the_categories(spark, sh
 
 def test_purchase_chances_of_a_small_chain(spark, at_any_size):
     sessions = {"a": [1, 1, 2, "purchase", 3], "b": [2, 1], "c": ["purchase", 4], "d": [None]}
+    sessions["lingering"] = [9] * 4000 + ["purchase"]
     events = [
         event("purchase", at(minutes=minute), user_session=name)
         if step == "purchase"
@@ -104,7 +105,7 @@ def test_purchase_chances_of_a_small_chain(spark, at_any_size):
         for minute, step in enumerate(steps)
     ]
     chances = sorted(shop.purchase_chances(silver_frame(spark, events)).collect())
-    assert chances == [(0, 1, 0), (1, 3, pytest.approx(1 / 3)), (2, 2, pytest.approx(2 / 3))]
+    assert chances == [(0, 1, 0), (1, 3, pytest.approx(1 / 3)), (2, 2, pytest.approx(2 / 3)), (9, 4000, 1)]
 
 
 def test_each_purchase_chance_is_the_mean_over_its_moves(spark, shop_dir):
