@@ -106,7 +106,7 @@ def frequent_sequences(events: DataFrame, min_support: float = 0.01, max_length:
     in_time_order = F.sort_array(F.collect_list(F.struct("event_time", "categories")))["categories"]
     sequences = stage(moments.groupBy("user_session").agg(in_time_order.alias("sequence")).select("sequence"))
 
-    # A hair below the threshold, because the miner rounds it up in floating point.
+    # A hair below the threshold, because the miner turns it into a count in floating point.
     miner = PrefixSpan(minSupport=min_support * (1 - 1e-9), maxPatternLength=max_length)
     items = F.flatten("sequence")
     return (

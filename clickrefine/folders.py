@@ -18,7 +18,7 @@ class Folder:
         """The names of the folder's entries, sorted, without those that Spark treats as hidden."""
         if not self.file_system.exists(self.path):
             return []
-        # Fetched as one string, as every call into the JVM costs a round trip.
+        # Fetched as one string, as every call into the JVM is slow.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.path))
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)

@@ -42,8 +42,8 @@ def reset(raw: Table, silver: Table, marks: MarkStore, mark_name: str = MARK_NAM
     for table in (raw, silver):
         if table.exists():
             table.replace(literal_rows(marks.spark, [], table.schema))
-    if mark := marks.get(mark_name):
-        marks.save(mark.moved_to(None))
+    mark = marks.get(mark_name) or Mark(mark_name)
+    marks.save(mark.moved_to(None))
 
 
 def backfill(raw: DataFrame, silver: Table, mark: Mark, session_cap: int = SESSION_CAP) -> Staged:

@@ -24,7 +24,7 @@ from clickrefine.sources.tables import ParquetTable, literal_rows, raw_table, si
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound records of every event file, and return the lines set aside with their reason."""
     quarantine = ParquetTable(spark, new_folder(spark, "quarantine"), QUARANTINE_SCHEMA)
-    files = EventFiles.from_lines(csv_lines(spark, data_dir))
+    files = EventFiles.from_lines(csv_lines(spark, data_dir)).staged()
     load_leniently(files, raw_table(spark, new_folder(spark, "raw")), quarantine)
     return quarantine.read()
 

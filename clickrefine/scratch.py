@@ -112,7 +112,10 @@ def _bytes(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in data_type), _WORD_BYTES)
     if isinstance(data_type, ArrayType):
-        value = value.cast("string")
-    elif not isinstance(data_type, (StringType, BinaryType)):
+        nothing = F.lit(0).cast("long")
+        contents = F.aggregate(value, nothing, lambda total, item: total + _bytes(item, data_type.elementType))
+    elif isinstance(data_type, (StringType, BinaryType)):
+        contents = F.octet_length(value)
+    else:
         return _WORD_BYTES
-    return F.coalesce(F.octet_length(value), F.lit(0)) + _WORD_BYTES
+    return F.coalesce(contents, F.lit(0)) + _WORD_BYTES

@@ -7,7 +7,7 @@ from clickrefine.functions.coercion import to_event_time
 from clickrefine.operators.refine import refine
 from clickrefine.schema import RAW_COLUMNS
 from clickrefine.scratch import new_folder
-from clickrefine.sources.csv import EventFiles
+from clickrefine.sources.csv import EventFiles, record_texts
 from clickrefine.sources.cursor import Mark
 from clickrefine.sources.datasets import csv_lines, raw_events, refined_events, saved_time_marks
 from clickrefine.sources.deliveries import deliveries
@@ -18,13 +18,13 @@ from clickrefine.sources.tables import raw_table, silver_table
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each CSV record, as written and in UTC."""
     text = F.col("event_time")
-    fields = EventFiles.from_lines(csv_lines(spark, data_dir)).fields()
+    fields = record_texts(csv_lines(spark, data_dir))
     return fields.select("file_name", "line_no", text.alias("time_text"), to_event_time(text).alias("event_time"))
 
 
 def coerced_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV record in the raw table's types, and whether it holds a number that cannot be read."""
-    records = EventFiles.from_lines(csv_lines(spark, data_dir)).records()
+    records = EventFiles.from_lines(csv_lines(spark, data_dir)).records
     return records.select("file_name", "line_no", *RAW_COLUMNS, "bad_number")
 
 
