@@ -1,6 +1,5 @@
 """A lasting record of the loads that ran, failed ones included."""
 
-import uuid
 from collections.abc import Callable
 from dataclasses import asdict
 from datetime import UTC, datetime
@@ -13,7 +12,7 @@ from clickrefine.sources.keyed import KeyedTable
 from clickrefine.sources.tables import literal_rows
 
 _COLUMNS = (
-    "run_id string, started_at timestamp_ntz, status string, error string, write_mode string, "
+    "run_no int, started_at timestamp_ntz, status string, error string, write_mode string, "
     "rows_read bigint, rows_written bigint, rows_untimed bigint, seconds double"
 )
 
@@ -23,11 +22,12 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._runs = KeyedTable(spark, path, _COLUMNS, ["run_id"])
+        self._runs = KeyedTable(spark, path, _COLUMNS, ["run_no"])
 
     def record(self, load: Callable[[], RunMetrics]) -> RunMetrics:
         """Run `load`, and record its metrics or its error. An error is raised again."""
-        run = {"run_id": str(uuid.uuid4()), "started_at": datetime.now(UTC).replace(tzinfo=None).isoformat()}
+        now = datetime.now(UTC).replace(tzinfo=None)
+        run = {"run_no": self._runs.read().count() + 1, "started_at": now.isoformat()}
         self._save(**run, status="running")
         try:
             metrics = load()
@@ -39,7 +39,7 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """The runs, newest first."""
-        return self._runs.read().orderBy(F.desc("started_at"))
+        return self._runs.read().orderBy(F.desc("run_no"))
 
     def _save(self, **values: object) -> None:
         row = [values.get(name) for name in self._runs.columns]

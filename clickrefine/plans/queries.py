@@ -9,6 +9,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrefine.plans.dimensions import ProductDimension, UserProfiles
+from clickrefine.plans.history import RunLog
 from clickrefine.plans.ingest import QUARANTINE_SCHEMA, load_leniently
 from clickrefine.plans.loads import load_silver
 from clickrefine.plans.maintenance import backfill, layout_report, reconcile
@@ -49,7 +50,7 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, marks = _new_target(spark)
     first, second, third = snapshots(raw_events(spark, data_dir))
     load_silver(first, silver, marks)
-    with suppress(_DrillStop):
+    with suppress(DrillStop):
         load_silver(second, silver, _StoppingMarkStore(spark, marks.path))
     for visible in (second, third):
         load_silver(visible, silver_table(spark, silver.path), MarkStore(spark, marks.path))
@@ -77,6 +78,18 @@ def idle_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report_runs(spark, [(raw, True), (raw, False), (raw.limit(0), True)]).drop("seconds")
 
 
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after a full load, an incremental load that is stopped before its mark, and its repeat."""
+    silver, marks = _new_target(spark)
+    runs = RunLog(spark, new_folder(spark, "runs"))
+    earlier, now = snapshots(raw_events(spark, data_dir))[-2:]
+    runs.record(lambda: load_silver(earlier, silver, marks, full=True))
+    with suppress(DrillStop):
+        runs.record(lambda: load_silver(now, silver, _StoppingMarkStore(spark, marks.path)))
+    runs.record(lambda: load_silver(now, silver, marks))
+    return runs.read().select("run_no", "status", "error", "write_mode", "rows_read", "rows_written")
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of raw and silver, before silver exists and after a full load."""
     raw = raw_events(spark, data_dir)
@@ -121,13 +134,13 @@ def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.read()
 
 
-class _DrillStop(Exception):
+class DrillStop(Exception):
     """Ends a load on purpose."""
 
 
 class _StoppingMarkStore(MarkStore):
     def save(self, mark: Mark) -> None:
-        raise _DrillStop
+        raise DrillStop("stopped before saving the mark")
 
 
 def _new_target(spark: SparkSession, inherited_marks: DataFrame | None = None) -> tuple[ParquetTable, MarkStore]:

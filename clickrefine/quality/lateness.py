@@ -1,9 +1,11 @@
 """What a mark on event_time reads, misses and still has ahead of it."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrefine.functions.events import session_key
+from clickrefine.functions.events import count_action, revenue, session_key
 from clickrefine.functions.times import seconds_between, time_slot
 from clickrefine.operators.clean import require_time
 from clickrefine.operators.joins import lookup
@@ -30,6 +32,24 @@ def mark_trace(raw: DataFrame) -> DataFrame:
     )
 
 
+def delay_distribution(raw: DataFrame) -> DataFrame:
+    """The valid events that a time mark misses, by how many whole days they lie behind it on arrival.
+
+    `share_recovered` is the share of them that looking back to the end of that day would recover, which
+    is what to choose a watermark or a backfill interval by.
+    """
+    delay = seconds_between(F.col("event_time"), F.col("hwm_before"))
+    days = (
+        lookup(valid_events(raw), _marks_before(raw), ["load_no"])
+        .where(F.col("event_time") <= F.col("hwm_before"))
+        .groupBy(F.floor(delay / timedelta(days=1).total_seconds()).alias("days_late"))
+        .agg(F.count("*").alias("events"), count_action("purchase").alias("purchases"), revenue().alias("revenue"))
+    )
+    # These windows see one row per day of delay.
+    so_far, total = (F.sum("events").over(window) for window in (Window.orderBy("days_late"), Window.partitionBy()))
+    return days.withColumn("share_recovered", so_far / total)
+
+
 def incremental_drift(raw: DataFrame, session_cap: int = SESSION_CAP) -> DataFrame:
     """Per date, the valid rows kept by one full load against those kept by a run after every load.
 

@@ -40,6 +40,11 @@ def hwm_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.mark_trace(raw_events(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the events are that a time mark misses, and what revenue they carry."""
+    return lateness.delay_distribution(raw_events(spark, data_dir))
+
+
 def hwm_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows wait above each saved mark."""
     return lateness.mark_backlog(raw_events(spark, data_dir), saved_marks(spark, data_dir))

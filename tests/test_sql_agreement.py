@@ -26,6 +26,7 @@ NAMESAKES = (
     sources.events_above_mark,
     plans.csv_quarantine,
     plans.idle_load_metrics,
+    plans.run_history,
     plans.reconcile_counts,
     plans.late_events_backfill,
     plans.silver_layout,
@@ -37,6 +38,7 @@ NAMESAKES = (
     quality.rejected_events,
     quality.silver_type_violations,
     quality.hwm_advance,
+    quality.arrival_delays,
     quality.hwm_backlog,
     quality.full_vs_incremental_diff,
     quality.raw_column_profile,
