@@ -9,6 +9,7 @@ from dataclasses import asdict
 from datetime import date
 from fractions import Fraction
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,13 @@ from clickrefine.analytics import queries as analytics
 from clickrefine.graph import queries as graph
 from clickrefine.models import queries as models
 from clickrefine.plans import maintenance
-from clickrefine.plans.ingest import Extent, load_csv
+from clickrefine.plans.ingest import Extent, load_csv, load_leniently
 from clickrefine.plans.loads import load_silver
 from clickrefine.quality import queries as quality
 from clickrefine.scratch import temporary_stages
 from clickrefine.session import build_session
 from clickrefine.settings import Installation
+from clickrefine.sources.csv import EventFiles
 from clickrefine.sources.cursor import Mark
 from clickrefine.sources.tables import ParquetTable
 
@@ -44,9 +46,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(json.dumps(command(subject, **arguments), default=str))
 
 
-def _load_csv(site: Installation, files: list[str], offset: Extent, limit: Extent | None, append: bool) -> dict:
-    """Load event files into the raw table."""
-    return asdict(load_csv(site.spark, files, site.raw, offset=offset, limit=limit, append=append))
+def _load_csv(site: Installation, files: list[str], **options: Any) -> dict:
+    """Load event files into the raw table, refusing faulty files whole."""
+    return asdict(load_csv(site.spark, files, site.raw, **options))
+
+
+def _salvage_csv(site: Installation, files: list[str], load_no: int | None) -> dict:
+    """Append the sound records of event files to the raw table, and quarantine the other lines."""
+    report = load_leniently(EventFiles.read(site.spark, files), site.raw, site.quarantine, load_no)
+    return {**asdict(report), "quarantine": site.quarantine.path}
 
 
 def _full(site: Installation) -> dict:
@@ -119,11 +127,15 @@ def _parser() -> argparse.ArgumentParser:
     configured = argparse.ArgumentParser(add_help=False)
     configured.add_argument("--config", required=True, help="TOML file that describes the tables")
 
-    ingest = add("load-csv", _load_csv, parents=[configured])
-    ingest.add_argument("files", nargs="+", help="files, folders or patterns")
+    from_files = argparse.ArgumentParser(add_help=False, parents=[configured])
+    from_files.add_argument("files", nargs="+", help="files, folders or patterns")
+    from_files.add_argument("--load-no", type=int, help="arrival number, for a raw table with the column load_no")
+
+    ingest = add("load-csv", _load_csv, parents=[from_files])
     ingest.add_argument("--offset", type=_extent, default=0, help="records to skip in each file, or a share like 1/4")
     ingest.add_argument("--limit", type=_extent, help="records to take from each file, or a share like 1/2")
     ingest.add_argument("--append", action="store_true", help="keep the rows that the table has")
+    add("salvage-csv", _salvage_csv, parents=[from_files])
     for command in (_full, _incremental, _counts, _backfill, _compact, _reset):
         add(command.__name__.lstrip("_"), command, parents=[configured])
     add("history", _history, parents=[configured]).add_argument("--last", type=int, default=100)

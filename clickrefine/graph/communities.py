@@ -26,7 +26,7 @@ def find_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     result = singletons = _singletons(graph)
     while graph.row_count and (members := _move_nodes(graph, singletons, min_gain)):
         mapping = members.narrowed("node", "community")
-        result = stage(relabel(result.rows, mapping, "community"))
+        result = result.bounding(relabel(result.rows, mapping, "community"))
         graph = _merged_links(relabel(graph.rows, mapping, "node", "neighbour"))
         singletons = _singletons(graph)
     return result.rows
@@ -57,7 +57,7 @@ def _best_moves(graph: Staged, members: Staged) -> DataFrame:
     All nodes move at once. They may only move to a larger community, so no two can swap places.
     """
     total = float(graph.measures["total"])
-    volumes = stage(members.rows.groupBy("community").agg(F.sum("degree").alias("volume")))
+    volumes = members.bounding(members.rows.groupBy("community").agg(F.sum("degree").alias("volume")))
     outward = graph.rows.where(F.col("node") != F.col("neighbour"))
     ties = (
         lookup(outward, members.narrowed("node", "community").renamed("neighbour", "option"), ["neighbour"])

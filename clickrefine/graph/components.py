@@ -19,15 +19,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining.row_count:
         ends = remaining.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
         lot = F.xxhash64(F.lit(len(merges)), "candidate")
-        merges.append(stage(ends.groupBy("node").agg(F.min_by("candidate", lot).alias("component"))))
+        choices = ends.groupBy("node").agg(F.min_by("candidate", lot).alias("component"))
+        merges.append(remaining.bounding(choices, factor=2))
         remaining = _simplified(relabel(remaining.rows, merges[-1], "a", "b"))
 
     if not merges:
         return remaining.rows.toDF("node", "component")
     # Composed from the last and smallest backwards, so the work shrinks as the graph did.
     components = merges.pop()
-    while merges:
-        components = stage(relabel(merges.pop().rows, components, "component"))
+    for merge in reversed(merges):
+        components = merge.bounding(relabel(merge.rows, components, "component"))
     return components.rows
 
 

@@ -37,9 +37,10 @@ def user_groups(events: DataFrame) -> DataFrame:
     members = stage(events.where(has_user()).select("user_session", "user_id").distinct()).rows
     # Linking everyone to the session's least user connects the same people as linking all pairs would.
     least_user = F.min("user_id").over(Window.partitionBy("user_session"))
-    components = connected_components(members.where(has_session()).select("user_id", least_user).toDF("a", "b"))
-    groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = lookup(components, groups, ["component"]).withColumnRenamed("node", "user_id")
+    links = members.where(has_session()).select("user_id", least_user).toDF("a", "b")
+    found = stage(connected_components(links))
+    groups = found.rows.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    linked = lookup(found.rows, found.bounding(groups, factor=2), ["component"]).withColumnRenamed("node", "user_id")
     return (
         members.select("user_id")
         .distinct()
@@ -63,9 +64,9 @@ def central_products(events: DataFrame) -> DataFrame:
 
 def browsing_communities(events: DataFrame) -> DataFrame:
     """Groups of products between which shoppers move, each named by its least product id."""
-    members = find_communities(between_products(view_steps(events)).toDF("a", "b", "weight"))
-    names = members.groupBy("community").agg(F.min("node").alias("community_id"))
-    named = lookup(members, names, ["community"])
+    members = stage(find_communities(between_products(view_steps(events)).toDF("a", "b", "weight")))
+    names = members.rows.groupBy("community").agg(F.min("node").alias("community_id"))
+    named = lookup(members.rows, members.bounding(names), ["community"])
     return named.select(F.col("node").alias("product_id"), F.col("degree").alias("link_weight"), "community_id")
 
 

@@ -63,6 +63,14 @@ class Staged:
         """Some of the columns. The measured size remains an upper bound."""
         return replace(self, rows=self.rows.select(*names))
 
+    def bounding(self, rows: DataFrame, factor: int = 1) -> "Staged":
+        """`rows` that are computed from these and known to be at most `factor` times as many and as large.
+
+        If that bound already allows a broadcast, they are not written, and carry the bound as their size.
+        """
+        bounded = Staged(rows, self.row_count * factor, self.size_bytes * factor, {})
+        return bounded if bounded.fits_broadcast else stage(rows)
+
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast only if their measured size allows it."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows

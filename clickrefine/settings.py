@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from clickrefine.operators.enrich import truncate_times
 from clickrefine.plans.history import RunLog
+from clickrefine.plans.ingest import QUARANTINE_SCHEMA
 from clickrefine.schema import RAW_SCHEMA, SESSION_CAP, SILVER_SCHEMA
 from clickrefine.sources.cursor import MARK_EXPRESSION, MARK_NAME, Mark
 from clickrefine.sources.jdbc import Database, JdbcTable
 from clickrefine.sources.marks import MarkStore
-from clickrefine.sources.tables import Table, raw_table, silver_table
+from clickrefine.sources.tables import ParquetTable, Table, raw_table, silver_table
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,10 @@ class Installation:
     def runs(self) -> RunLog:
         return RunLog(self.spark, f"{self.state_dir}/runs")
 
+    @property
+    def quarantine(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.state_dir}/quarantine", QUARANTINE_SCHEMA)
+
     def current_mark(self) -> Mark:
         return self.marks.get(self.mark_name) or Mark(self.mark_name, self.mark_expression)
 

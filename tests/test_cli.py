@@ -50,6 +50,25 @@ def test_from_files_to_silver(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "sessions")).collect() == [("s1", 3, False)]
 
 
+def test_a_salvaged_late_record_reaches_silver_by_its_arrival_number(run, tmp_path):
+    punctual, late, config = (tmp_path / name for name in ("punctual.csv", "late.csv", "site.toml"))
+    punctual.write_text("\n".join([HEADER, record(1)]))
+    late.write_text("\n".join([HEADER, record(2, at(days=-9)), record("made-up fault")]))
+    config.write_text(
+        f"raw = {{ path = '{tmp_path}/raw', extra_columns = 'load_no int' }}\n"
+        f"silver = {{ path = '{tmp_path}/silver' }}\n"
+        f"load = {{ state_dir = '{tmp_path}/state', mark_expression = 'load_no' }}"
+    )
+    site = ("--config", config)
+
+    run("load-csv", *site, punctual, "--load-no", 1)
+    run("incremental", *site)
+    with pytest.raises(ValueError, match="load number"):
+        run("salvage-csv", *site, late)
+    assert run("salvage-csv", *site, late, "--load-no", 2)["rows_quarantined"] == 1
+    assert run("incremental", *site)["rows_written"] == 1
+
+
 def test_a_model_takes_its_cutoff_from_the_command_line(spark, run, shop_dir, tmp_path):
     run("report", "demand_forecast", shop_dir, tmp_path / "forecast", "--cutoff", "2024-04-01")
     assert values(spark.read.parquet(str(tmp_path / "forecast")), "event_date")[0] == date(2024, 4, 1)
