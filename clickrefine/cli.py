@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 from functools import partial
 from typing import Any
@@ -24,7 +24,6 @@ from clickrefine.scratch import temporary_stages
 from clickrefine.session import build_session
 from clickrefine.settings import Installation
 from clickrefine.sources.csv import EventFiles
-from clickrefine.sources.cursor import Mark
 from clickrefine.sources.tables import ParquetTable
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -82,9 +81,10 @@ def _counts(site: Installation) -> dict:
     return maintenance.reconcile(site.raw, site.silver)._asdict()
 
 
-def _backfill(site: Installation) -> dict:
+def _backfill(site: Installation, days: int | None) -> dict:
     """Add the late events that the mark has missed."""
-    added = maintenance.backfill(site.raw.read_above(Mark()), site.silver, site.current_mark(), site.session_cap)
+    lookback = None if days is None else timedelta(days=days)
+    added = maintenance.backfill(site.raw, site.silver, site.current_mark(), site.session_cap, lookback)
     return {"rows_added": added.row_count}
 
 
@@ -136,8 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--limit", type=_extent, help="records to take from each file, or a share like 1/2")
     ingest.add_argument("--append", action="store_true", help="keep the rows that the table has")
     add("salvage-csv", _salvage_csv, parents=[from_files])
-    for command in (_full, _incremental, _counts, _backfill, _compact, _reset):
+    for command in (_full, _incremental, _counts, _compact, _reset):
         add(command.__name__.lstrip("_"), command, parents=[configured])
+    add("backfill", _backfill, parents=[configured]).add_argument("--days", type=int, help="how far to look back")
     add("history", _history, parents=[configured]).add_argument("--last", type=int, default=100)
 
     listing = "\n".join(f"  {name}: {function.__doc__}" for name, function in REPORTS.items())

@@ -2,6 +2,7 @@
 
 import dataclasses
 import logging
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,7 @@ from clickrefine.schema import RAW_COLUMNS, SESSION_CAP
 from clickrefine.scratch import Staged, stage
 from clickrefine.sources.cursor import MARK_NAME, Mark
 from clickrefine.sources.marks import MarkStore
-from clickrefine.sources.tables import ParquetTable, Table, literal_rows
+from clickrefine.sources.tables import ParquetTable, Table, literal_rows, read_above
 
 log = logging.getLogger(__name__)
 
@@ -46,18 +47,29 @@ def reset(raw: Table, silver: Table, marks: MarkStore, mark_name: str = MARK_NAM
     marks.save(mark.moved_to(None))
 
 
-def backfill(raw: DataFrame, silver: Table, mark: Mark, session_cap: int = SESSION_CAP) -> Staged:
+def backfill(
+    raw: Table | DataFrame,
+    silver: Table,
+    mark: Mark,
+    session_cap: int = SESSION_CAP,
+    lookback: timedelta | None = None,
+) -> Staged:
     """Append the rows that a full load would store and `silver` lacks, and return them.
 
     Rows above `mark` are left to the next incremental load, which would otherwise double them.
-    Nothing is removed. Only the dates whose checksums differ are compared row by row.
+    Nothing is removed. Only the dates whose checksums differ are compared row by row. With a `lookback`,
+    events further than that below the mark are not read at all, and do not count towards the cap.
     """
     if mark.expression != "event_time":
         raise ValueError(f"A backfill needs a mark on event_time, not on {mark.expression}.")
+    start = Mark()
+    if lookback is not None and mark.value is not None:
+        start = Mark(value=str(datetime.fromisoformat(mark.value) - lookback))
+    valid, stored = refine(read_above(raw, start), session_cap=None), silver.read_above(start)
+
     # Heavy sessions that earlier batches let in are set aside too, or their dates would always differ.
-    valid = refine(raw, session_cap=None)
     heavy = heavy_sessions(valid, session_cap)
-    wanted, stored = (mark.rows_not_above(without_sessions(rows, heavy)) for rows in (valid, silver.read()))
+    wanted, stored = (mark.rows_not_above(without_sessions(rows, heavy)) for rows in (valid, stored))
     differing = _daily_checksums(wanted).subtract(_daily_checksums(stored))
     on_those_dates = F.col("event_date").isin([day["event_date"] for day in differing.collect()])
     lacking = missing_rows(*(rows.where(on_those_dates).select(*RAW_COLUMNS) for rows in (wanted, stored)))

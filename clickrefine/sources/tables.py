@@ -171,6 +171,11 @@ class ParquetTable:
         return f"{self.path}/write={name}"
 
 
+def read_above(source: Table | DataFrame, mark: Mark) -> DataFrame:
+    """The rows above `mark`, whether `source` is a table or has been read already."""
+    return mark.rows_above(source) if isinstance(source, DataFrame) else source.read_above(mark)
+
+
 def raw_table(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> ParquetTable:
     """A table of raw events, kept in date folders so that an incremental load reads only recent ones."""
     return ParquetTable(spark, path, schema, ("event_date",), dated_layout)

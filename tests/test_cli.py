@@ -36,7 +36,7 @@ def test_from_files_to_silver(spark, run, tmp_path):
         run("incremental", *site)
     assert run("incremental", *site)["rows_written"] == 1
     assert run("counts", *site) == {"source_rows": 4, "target_rows": 3, "difference": 1}
-    assert run("backfill", *site) == {"rows_added": 1}
+    assert run("backfill", *site, "--days", 7) == {"rows_added": 1}
     assert len(run("compact", *site)["unused_folders"]) == 4
     assert [(entry["status"], entry["error"]) for entry in run("history", *site, "--last", 2)] == [
         ("success", None),

@@ -4,8 +4,9 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pytest
 
-from clickrefine.analytics import queries
+from clickrefine.analytics import queries, sketches
 from clickrefine.analytics.sessions import in_sample
 from clickrefine.quality.queries import approx_hot_keys
 from clickrefine.schema import SILVER_SCHEMA
@@ -14,9 +15,28 @@ from tests.builders import event, silver_frame, values
 from tests.comparison import ask, assert_rows, assert_scalable_plan
 
 
-def test_active_users_are_close_for_every_period(spark, shop_dir):
+@pytest.fixture(params=["shop_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_sketches_stay_small_and_close_for_audiences_far_beyond_their_size(spark):
+    spans = {"a": (1, 300_001), "b": (200_001, 600_001)}
+    first, second = (
+        spark.range(*span).selectExpr("id AS user_id", f"'{name}' AS top_category", "date'2024-03-04' AS event_date")
+        for name, span in spans.items()
+    )
+    events = first.union(second)
+    (overlap,) = sketches.audience_overlap(events).collect()
+    assert overlap[2:] == pytest.approx((600_000, 100_000), abs=0.03 * 600_000)
+    daily = sketches.daily_user_sketches(events)
+    assert max(map(len, values(daily, "sketch"))) < 20_000
+    assert values(sketches.users_by_period(daily), "users") == pytest.approx([300_000] * 3 + [400_000] * 3, rel=0.03)
+
+
+def test_active_users_are_close_for_every_period(spark, data_dir):
     exact = ask(
-        shop_dir,
+        data_dir,
         """SELECT grain, start::DATE::VARCHAR, top_category, count(DISTINCT user_id)
            FROM (SELECT *, unnest(['day', 'week', 'all']) AS grain,
                         unnest([event_date, date_trunc('week', event_date), DATE '1970-01-01']) AS start
@@ -24,18 +44,18 @@ def test_active_users_are_close_for_every_period(spark, shop_dir):
            GROUP BY ALL""",
     )
     exact = {tuple(key): users for *key, users in exact.values}
-    rows = queries.approx_active_users(spark, shop_dir).collect()
+    rows = queries.approx_active_users(spark, data_dir).collect()
     estimates = {(row.grain, str(row.period_start), row.top_category): row.users for row in rows}
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[key] - users) <= max(0.05 * users, 2) for key, users in exact.items())
 
 
-def test_price_quantiles_are_prices_at_nearly_the_right_rank(spark, shop_dir):
+def test_price_quantiles_are_prices_at_nearly_the_right_rank(spark, data_dir):
     groups = ask(
-        shop_dir, "SELECT top_category, kind, list(amount ORDER BY amount) FROM refined WHERE amount > 0 GROUP BY ALL"
+        data_dir, "SELECT top_category, kind, list(amount ORDER BY amount) FROM refined WHERE amount > 0 GROUP BY ALL"
     )
     prices = {(category, kind): amounts for category, kind, amounts in groups.values}
-    rows = queries.approx_price_quantiles(spark, shop_dir).collect()
+    rows = queries.approx_price_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.events for row in rows} == {key: len(amounts) for key, amounts in prices.items()}
     for row in rows:
         for quantile, estimate in zip((0.25, 0.5, 0.9, 0.99), row[3:], strict=True):
@@ -43,12 +63,12 @@ def test_price_quantiles_are_prices_at_nearly_the_right_rank(spark, shop_dir):
             assert np.abs(positions - quantile * row.events).min() <= 0.001 * row.events + 1
 
 
-def test_audience_overlaps_are_close_for_every_pair(spark, shop_dir):
+def test_audience_overlaps_are_close_for_every_pair(spark, data_dir):
     groups = ask(
-        shop_dir, "SELECT top_category, list(user_id) FROM refined WHERE user_id > 0 AND top_category <> '' GROUP BY 1"
+        data_dir, "SELECT top_category, list(user_id) FROM refined WHERE user_id > 0 AND top_category <> '' GROUP BY 1"
     )
     audiences = {category: set(users) for category, users in groups.values}
-    result = queries.approx_audience_overlap(spark, shop_dir)
+    result = queries.approx_audience_overlap(spark, data_dir)
     assert_scalable_plan(result)
     rows = result.collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(audiences), 2))
@@ -58,9 +78,9 @@ def test_audience_overlaps_are_close_for_every_pair(spark, shop_dir):
         assert 0 <= both <= either
 
 
-def test_hot_keys_are_all_found_and_cold_ones_are_not(spark, shop_dir):
+def test_hot_keys_are_all_found_and_cold_ones_are_not(spark, data_dir):
     counts = ask(
-        shop_dir,
+        data_dir,
         """SELECT name, key, count(*)
            FROM (SELECT coalesce(user_session, '') AS user_session, coalesce(user_id, 0)::VARCHAR AS user_id,
                         coalesce(product_id, 0)::VARCHAR AS product_id FROM raw_events)
@@ -69,16 +89,16 @@ def test_hot_keys_are_all_found_and_cold_ones_are_not(spark, shop_dir):
     )
     exact = {(name, key): count for name, key, count in counts.values}
     total = sum(exact.values()) // 3
-    rows = approx_hot_keys(spark, shop_dir).collect()
+    rows = approx_hot_keys(spark, data_dir).collect()
     assert {row[:2] for row in rows} >= {key for key, count in exact.items() if count >= 0.005 * total}
     for row in rows:
         assert row.total_rows == total
         assert abs(row.estimated_rows - exact[row[:2]]) <= 0.0025 * total <= exact[row[:2]]
 
 
-def test_the_sample_is_a_tenth_of_the_sessions_each_whole(spark, shop_dir, tmp_path):
-    result = queries.session_sample(spark, shop_dir, str(tmp_path))
-    sizes = ask(shop_dir, "SELECT user_session, count(*) FROM refined WHERE user_session <> '' GROUP BY 1")
+def test_the_sample_is_a_tenth_of_the_sessions_each_whole(spark, data_dir, tmp_path):
+    result = queries.session_sample(spark, data_dir, str(tmp_path))
+    sizes = ask(data_dir, "SELECT user_session, count(*) FROM refined WHERE user_session <> '' GROUP BY 1")
     assert_rows(result.drop("sampled"), sizes.values)
     sampled = result.where("sampled").drop("sampled").collect()
     assert abs(len(sampled) - len(sizes) / 10) <= 1 + 1.2 * math.sqrt(len(sizes))

@@ -60,10 +60,10 @@ def test_page_rank_with_a_salted_hub_dead_ends_and_a_loner(spark, as_if_huge):
     assert dict(scores.collect()) == pytest.approx(exact_page_rank(nodes, links), rel=1e-3)
 
 
-def test_product_rank_matches_a_direct_solution(spark, shop_dir):
-    steps = ask(shop_dir, VIEW_STEPS)
+def test_product_rank_matches_a_direct_solution(spark, awkward_dir):
+    steps = ask(awkward_dir, VIEW_STEPS)
     links = steps[steps.source != steps.target]
-    ranks = queries.product_rank(spark, shop_dir).toPandas().set_index("product_id")
+    ranks = queries.product_rank(spark, awkward_dir).toPandas().set_index("product_id")
     exact = exact_page_rank(steps.source.unique(), [(*pair, 1) for pair in zip(links.source, links.target)])
     assert ranks.score.to_dict() == pytest.approx(exact, rel=1e-3)
     assert ranks.score.sum() == pytest.approx(1)
@@ -108,10 +108,10 @@ def test_purchase_chances_of_a_small_chain(spark, at_any_size):
     assert chances == [(0, 1, 0), (1, 3, pytest.approx(1 / 3)), (2, 2, pytest.approx(2 / 3)), (9, 4000, 1)]
 
 
-def test_each_purchase_chance_is_the_mean_over_its_moves(spark, shop_dir):
-    chances = queries.category_purchase_chance(spark, shop_dir).toPandas()
+def test_each_purchase_chance_is_the_mean_over_its_moves(spark, awkward_dir):
+    chances = queries.category_purchase_chance(spark, awkward_dir).toPandas()
     means = ask(
-        shop_dir,
+        awkward_dir,
         """SELECT here AS category_id, count(*) AS moves,
                   avg(CASE WHEN next_kind = 'purchase' THEN 1 ELSE coalesce(purchase_chance, 0) END) AS purchase_chance
            FROM (SELECT category_id AS here, lead(category_id) OVER walk AS there, lead(kind) OVER walk AS next_kind

@@ -2,6 +2,7 @@
 
 import dataclasses
 import uuid
+from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
@@ -132,7 +133,9 @@ def test_a_backfill_adds_missed_copies_once_and_leaves_new_rows_to_the_next_load
     _, silver = tables
     load_silver(views_at(spark, -48, 0, 2), silver, marks)
     source = views_at(spark, -48, -24, 0, 0, 2, 2, 3)
-    assert values(backfill(source, silver, marks.get()).rows, "event_time") == [at(hours=h) for h in (-24, 0, 2)]
+    recent = backfill(source, silver, marks.get(), lookback=timedelta(days=1))
+    assert values(recent.rows, "event_time") == [at(), at(hours=2)]
+    assert values(backfill(source, silver, marks.get()).rows, "event_time") == [at(hours=-24)]
     assert backfill(source, silver, marks.get()).row_count == 0
     load_silver(source, silver, marks)
     assert values(silver.read(), "event_time") == values(source, "event_time")
