@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrefine.functions.times import time_slot
+from clickrefine.functions.times import time_slot, utc
 from clickrefine.operators.running import TIME_SLICE, running
 from clickrefine.scratch import Staged, stage
 
@@ -89,19 +89,22 @@ def asof_join(
     No pairs are formed. The distinct times of both sides are merged and scanned once, in slices.
     """
     values = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
-    offers = (
-        right.where(F.col(right_time).isNotNull())
-        .groupBy(*keys, F.col(right_time).alias(left_time))
-        .agg(F.max(F.struct(*values)).alias("_match"), F.lit(False).alias("_asks"))
-    )
-    questions = left.select(*keys, left_time).distinct().withColumn("_asks", F.lit(True))
-    slot = time_slot(F.col(left_time), slice_width)
+    offers = right.where(F.col(right_time).isNotNull()).withColumn(left_time, F.col(right_time))
+    moments = offers.unionByName(left.select(*keys, left_time), allowMissingColumns=True).distinct()
+
+    # To look forward is to look back on a clock that runs backwards.
+    clock, slot = F.col(left_time), time_slot(F.col(left_time), slice_width)
+    if forward:
+        clock, slot = utc("1970-01-01") - clock, -slot
+    asks = F.col(right_time).isNull()
     scanned = running(
-        offers.unionByName(questions, allowMissingColumns=True),
+        moments.select(*keys, left_time, asks.alias("_asks"), F.when(~asks, F.struct(clock, *values)).alias("_match")),
         keys,
-        slice_no=-slot if forward else slot,
-        order=[F.desc(left_time) if forward else left_time, F.desc("_asks") if strict else "_asks"],
-        totals={"_match": F.min if forward else F.max},
+        slice_no=slot,
+        order=[clock, F.desc("_asks") if strict else "_asks"],
+        totals={"_match": F.max},
+    )
+    answers = scanned.where("_asks AND _match IS NOT NULL").select(
+        *keys, left_time, *(f"_match.{name}" for name in values)
     )
-    answers = scanned.where(F.col("_asks") & F.col("_match").isNotNull()).select(*keys, left_time, "_match.*")
     return lookup(left, answers, [*keys, left_time], "left").select(*left.columns, *values)

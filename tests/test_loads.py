@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrefine.operators.enrich import truncate_times
+from clickrefine.operators.refine import refine
 from clickrefine.plans.dimensions import ProductDimension, UserProfiles
 from clickrefine.plans.loads import load_silver
-from clickrefine.plans.maintenance import backfill, compact, reconcile, reset
+from clickrefine.plans.maintenance import backfill, compact, layout_report, reconcile, reset
 from clickrefine.plans.rehearsal import rehearse
 from clickrefine.schema import ARRIVAL_SCHEMA, SILVER_SCHEMA
+from clickrefine.sources.datasets import raw_events
 from clickrefine.sources.jdbc import Database, JdbcTable
 from clickrefine.sources.marks import MarkStore
 from clickrefine.sources.tables import ParquetTable, raw_table, silver_table
@@ -129,6 +131,16 @@ def test_the_cap_counts_within_a_batch_only(spark, in_files, marks):
     assert load_silver(raw, silver, marks, session_cap=2, full=True).rows_written == silver.count() == 0
 
 
+def test_punctual_batches_add_up_to_a_full_load(spark, in_files, marks, data_root):
+    raw, silver = in_files
+    events = raw_events(spark, str(data_root / "sf0.001"))
+    for month in (1, 2, 3):
+        raw.append(events.where(F.month("event_time") == month).repartition(month))
+        load_silver(raw, silver, marks)
+    assert_rows(silver.read(), refine(events).collect())
+    assert set(values(layout_report(silver), "out_of_order")) == {0}
+
+
 def test_a_backfill_adds_missed_copies_once_and_leaves_new_rows_to_the_next_load(spark, tables, marks):
     _, silver = tables
     load_silver(views_at(spark, -48, 0, 2), silver, marks)
