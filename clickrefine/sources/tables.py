@@ -125,6 +125,8 @@ class ParquetTable:
         return self._write(rows, "append", batch)
 
     def append_after(self, rows: DataFrame, mark: Mark) -> int:
+        if self.has_batch(mark.moved_to(None).next_batch):
+            raise RuntimeError(f"Mark {mark.name} is several batches behind {self.path}; restore its store.")
         return self.append(rows, mark.next_batch)
 
     def _write(self, rows: DataFrame, mode: str, batch: str, expected_rows: int | None = None) -> int:

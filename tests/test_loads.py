@@ -122,6 +122,15 @@ def test_an_unfinished_full_load_must_be_repeated_before_anything_else(spark, in
     assert silver.count() == 2
 
 
+def test_a_lost_mark_store_is_noticed_before_rows_are_doubled(spark, in_files, marks, tmp_path):
+    _, silver = in_files
+    for hours in ([0], [0, 1]):
+        load_silver(views_at(spark, *hours), silver, marks)
+    with pytest.raises(RuntimeError, match="behind"):
+        load_silver(views_at(spark, 0, 1, 2), silver, MarkStore(spark, str(tmp_path / "elsewhere")))
+    assert silver.count() == 2
+
+
 def test_the_cap_counts_within_a_batch_only(spark, in_files, marks):
     raw, silver = in_files
     for hours in ((0, 1), (2, 3)):
