@@ -9,6 +9,9 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Earlier than any event, so that cutting a duration toward zero always moves a time down.
+_ORIGIN = "0001-01-01"
+
 
 def utc(text: str) -> Column:
     """A time literal."""
@@ -17,8 +20,7 @@ def utc(text: str) -> Column:
 
 def time_slot(time: Column, width: timedelta) -> Column:
     """The number of the slot that holds `time`, when the clock is cut into slots of `width`."""
-    seconds = (time - utc("0001-01-01")).cast("long")
-    return F.floor(seconds / width.total_seconds())
+    return F.floor(_seconds_since_origin(time) / width.total_seconds())
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -26,15 +28,15 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double")
 
 
-def second_fraction(time: Column) -> Column:
-    return F.extract(F.lit("SECOND"), time) % 1
-
-
 def whole_seconds(time: Column) -> Column:
     """`time` without its fraction of a second."""
-    return time - F.make_dt_interval(secs=second_fraction(time))
+    return utc(_ORIGIN) + _seconds_since_origin(time).cast("interval second")
 
 
 def week_start(date: Column) -> Column:
     """The Monday on or before `date`."""
     return F.trunc(date, "week")
+
+
+def _seconds_since_origin(time: Column) -> Column:
+    return (time - utc(_ORIGIN)).cast("long")

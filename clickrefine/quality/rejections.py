@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.functions.events import count_action, is_valid, session_key
-from clickrefine.functions.times import second_fraction, utc
+from clickrefine.functions.times import utc, whole_seconds
 from clickrefine.operators.clean import heavy_sessions
 from clickrefine.operators.joins import lookup
 from clickrefine.operators.refine import valid_events
@@ -62,9 +62,10 @@ def type_violations(silver: DataFrame) -> DataFrame:
     earliest, too_late = map(utc, WAREHOUSE_TIMES)
     problems = {
         **{f"negative_{name}": F.col(name) < 0 for name in ID_COLUMNS},
-        "fractional_second": second_fraction(time) != 0,
+        "fractional_second": whole_seconds(time) != time,
         "time_out_of_range": (time < earliest) | (time >= too_late),
     }
     found = F.explode(F.array(*(F.when(applies, name) for name, applies in problems.items())))
-    listed = silver.select("event_time", *ID_COLUMNS, "user_session", found.alias("problem"))
+    violating = silver.where(F.greatest(*problems.values()))
+    listed = violating.select("event_time", *ID_COLUMNS, "user_session", found.alias("problem"))
     return listed.where(F.col("problem").isNotNull())
