@@ -13,6 +13,8 @@ from clickrefine.scratch import stage
 
 # The votes that each context of a product casts. Whole numbers, so that sums are the same in every run.
 SESSION_VOTES, BRAND_VOTES, PRICE_BAND_VOTES = 10_000, 20_000, 1_000
+# About one product's say abstains in every context, so that a context of few products counts for less.
+ABSTAINING_SAY = 8
 
 MIN_BLOCKS = 8
 RATINGS_PER_BLOCK = 2_000_000
@@ -22,15 +24,21 @@ def predict_categories(events: DataFrame, held_out: Column) -> DataFrame:
     """Each product's known top category, if it has one on most of its events, and a predicted one.
 
     Each session, brand and price band that a product occurs in casts votes, shared out by the categories
-    of the known products in it. The categories of `held_out` products are shown but never used.
+    of the known products in it. A product has the less say the commoner it is, as a best seller turns up
+    in any company. The categories of `held_out` products are shown but never used.
     """
-    products = stage(_known_categories(events).withColumn("held_out", held_out)).rows
-    shown = products.where(~F.col("held_out") & F.col("known_category").isNotNull())
-    examples = stage(shown.select("product_id", F.col("known_category").alias("category")))
+    products = stage(_known_categories(events).withColumn("held_out", held_out), events=F.sum("events"))
+    shown = products.rows.where(~F.col("held_out") & F.col("known_category").isNotNull())
+    say = F.floor(F.log2(F.lit(products.measures["events"]) / F.col("events")))
+    examples = stage(shown.select("product_id", F.col("known_category").alias("category"), say.alias("say")))
     contexts = stage(_contexts(events)).rows
-    tallies = lookup(contexts, examples, ["product_id"]).groupBy("context", "votes", "category").count()
-    # The window holds a row per category. Adding one makes a context of few products count for less.
-    share = F.col("count") / (F.sum("count").over(Window.partitionBy("context")) + 1)
+    tallies = (
+        lookup(contexts, examples, ["product_id"])
+        .groupBy("context", "votes", "category")
+        .agg(F.sum("say").alias("say"))
+    )
+    # The window holds one row per category.
+    share = F.col("say") / (F.sum("say").over(Window.partitionBy("context")) + ABSTAINING_SAY)
     ballots = tallies.select("context", "category", F.ceil(F.col("votes") * share).alias("votes"))
     predictions = (
         lookup(contexts.drop("votes"), ballots, ["context"])
@@ -40,7 +48,7 @@ def predict_categories(events: DataFrame, held_out: Column) -> DataFrame:
         .agg(F.max_by("category", F.struct("votes", "category")).alias("predicted_category"))
     )
     commonest = examples.rows.agg(F.mode("category", deterministic=True)).scalar()
-    predicted = products.join(predictions, "product_id", "left")
+    predicted = products.rows.drop("events").join(predictions, "product_id", "left")
     return predicted.withColumn("predicted_category", F.coalesce("predicted_category", commonest))
 
 
@@ -48,7 +56,9 @@ def _known_categories(events: DataFrame) -> DataFrame:
     commonest = F.nullif(F.max_by("top_category", "count"), F.lit(""))
     counts = events.groupBy("product_id", "top_category").count()
     is_majority = 2 * F.max("count") > F.sum("count")
-    return counts.groupBy("product_id").agg(F.when(is_majority, commonest).alias("known_category"))
+    return counts.groupBy("product_id").agg(
+        F.when(is_majority, commonest).alias("known_category"), F.sum("count").alias("events")
+    )
 
 
 def _contexts(events: DataFrame) -> DataFrame:

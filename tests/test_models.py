@@ -166,6 +166,16 @@ def test_held_out_categories_are_recovered(spark, shop_dir):
     assert (tested.predicted_category == tested.known_category).mean() >= 0.9
 
 
+def test_a_product_in_every_session_does_not_outvote_a_telling_one(spark):
+    def view(product, session, category):
+        return event(product_id=product, user_session=session, category_code=category, brand=None, price=None)
+
+    events = [view(1, session, "zoo") for session in "abcdefghijklmnop"]
+    events += [view(2, "a", "garden"), view(3, "a", None), view(3, "b", None)]
+    found = products.predict_categories(silver_frame(spark, events), F.lit(False))
+    assert values(found.where("product_id = 3"), "predicted_category") == ["garden"]
+
+
 def test_held_out_categories_do_not_move_any_prediction(awkward_silver):
     held_out = F.col("product_id") % 5 == 0
     masked = awkward_silver.withColumn("top_category", F.when(held_out, "masked").otherwise(F.col("top_category")))
