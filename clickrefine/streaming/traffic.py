@@ -16,7 +16,8 @@ class HourlyTraffic(StreamJob):
     """Events and their summed prices per UTC hour and action.
 
     An hour closes once an earlier micro-batch has held an event `lateness` past its end. Its state is
-    then released, and events for it are dropped.
+    then released, and events for it are dropped. Spark applies a new watermark one micro-batch late;
+    `catch_up` ends with an empty one, so the next run already sees the hour closed.
     """
 
     output_mode = "update"
