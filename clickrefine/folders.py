@@ -31,12 +31,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: str | bytes = "") -> None:
         """Add a new file. It is written under a hidden name first, so that it appears whole or not at all."""
         draft, file = (self._hadoop_path(self.path, part) for part in (f"_{uuid.uuid4().hex}", name))
         stream = self.file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.file_system.exists(file) or not self.file_system.rename(draft, file):

@@ -6,7 +6,7 @@ lineage, survives the loss of any executor, and gives the result a measured size
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -80,7 +80,8 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     """Compute `rows` once into the shared folder, taking the aggregates in `measures` on the way."""
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
-    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), _WORD_BYTES)
+    columns = (F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns)
+    row_bytes = sum((_bytes(column, field.dataType) for column, field in zip(columns, rows.schema)), _WORD_BYTES)
     observation = Observation()
     rows.observe(
         observation,
@@ -115,11 +116,23 @@ def temporary_stages() -> Iterator[None]:
             folder.file_system.delete(folder.path, True)
 
 
+def stage_outcome(build: Callable[[], DataFrame]) -> Staged:
+    """Stage the rows that `build` returns, and remove whatever it staged on the way to them."""
+    with temporary_stages():
+        outcome = stage(build())
+        folder = _staged_in_block.get().pop()
+    if (block := _staged_in_block.get()) is not None:
+        block.append(folder)
+    return outcome
+
+
 def _bytes(value: Column, data_type: DataType) -> Column | int:
     """The uncompressed size of a value: one word, plus its contents where their length varies."""
     if isinstance(data_type, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in data_type), _WORD_BYTES)
-    if isinstance(data_type, ArrayType):
+    if isinstance(data_type, ArrayType) and isinstance(width := _bytes(value[0], data_type.elementType), int):
+        contents = F.array_size(value).cast("long") * width
+    elif isinstance(data_type, ArrayType):
         nothing = F.lit(0).cast("long")
         contents = F.aggregate(value, nothing, lambda total, item: total + _bytes(item, data_type.elementType))
     elif isinstance(data_type, (StringType, BinaryType)):
