@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickrefine.llm.bpe import broadcast_tokenizer
 from clickrefine.llm.kernels.arrays import to_binary
-from clickrefine.llm.tasks import Columns, map_batches, whole_text
+from clickrefine.llm.tasks import Batches, Columns, map_batches, whole_text
 from clickrefine.scratch import stage
 
 ID_BYTES = 4
@@ -55,18 +55,18 @@ def pack(
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     end, slack = end_id.to_bytes(ID_BYTES, "little"), int(length * max_padding)
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    def documents(batches: Batches) -> Iterator[Piece]:
         for batch in batches:
             encoded = to_binary(*tokenizer.value.encode(batch["text"]))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded.to_pylist()):
                 yield Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + end)
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def pack_partition(batches: Batches) -> Iterator[Columns]:
         packer, numbers = Packer(length, open_windows, slack), _sequence_ids(phase=0)
         yield from _as_rows(packer.place_all(documents(batches)), numbers)
         yield from _as_rows(packer.open, numbers, is_open=True)
 
-    def merge_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def merge_leftovers(batches: Batches) -> Iterator[Columns]:
         packer, numbers = Packer(length, open_windows, slack), _sequence_ids(phase=1)
         yield from _as_rows(packer.place_all(Piece(**row) for batch in batches for row in batch.to_pylist()), numbers)
         yield from _as_rows(packer.close_all(), numbers)

@@ -1,22 +1,35 @@
 """The operators with their production settings, over the tables of a data folder.
 
 Where an operator's output is bulky (ids, texts), the query reports a digest of it, by which two runs or two
-tools can be compared.
+tools can be compared. Where it learns from labels, a fixed part of the documents is `held_out` of the learning,
+so that its accuracy can be read from the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrefine.llm import bpe, packing
+from clickrefine.llm.examples import in_fold
+from clickrefine.llm.language import fit_languages, identify_languages
+from clickrefine.llm.near_duplicates import near_duplicates
+from clickrefine.llm.neighbours import nearest_neighbours
+from clickrefine.llm.quality_classifier import fit_quality, score_quality
+from clickrefine.llm.quality_rules import judge_quality
+from clickrefine.llm.substrings import remove_repeats
 from clickrefine.llm.token_counts import count_tokens
+from clickrefine.llm.toxicity import fit_toxicity, score_toxicity
 
 END_OF_DOCUMENT_ID = 1
 TOKEN_LIMIT = 512
+# Toxic examples are graded mild, moderate from the first of these numbers of abusive terms, and then severe.
+SEVERITY_STEPS = (6, 15)
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the text that they spell."""
-    coded = bpe.decode(bpe.encode(table(spark, data_dir, "documents")))
+    coded = bpe.decode(bpe.encode(_texts(spark, data_dir)))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -25,10 +38,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes and tokens of every document, and whether it exceeds `TOKEN_LIMIT`."""
-    counts = count_tokens(table(spark, data_dir, "documents"))
-    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, by the vote of its nearest labelled neighbours."""
+    docs, held_out = _texts(spark, data_dir), in_fold(3, 1)
+    model = fit_quality(docs, table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +57,55 @@ def packing_report(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, and the number of its spans of one language."""
+    held_out = in_fold(4, 2)
+    model = fit_languages(table(spark, data_dir, "documents").where(~held_out))
+    found = identify_languages(_texts(spark, data_dir), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier occurrences, and a digest of the words that it keeps."""
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " "))
+    cut = remove_repeats(_texts(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of every document, and whether it passes the fixed rules and resembles its peers."""
+    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *statistics, "base_failed", "kept", "distance")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it exceeds `TOKEN_LIMIT`."""
+    return count_tokens(_texts(spark, data_dir)).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, and its expected severity from 0 to 3."""
+    docs, held_out = _texts(spark, data_dir), in_fold(10, 0)
+    model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out), severe_from=SEVERITY_STEPS)
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", "toxic", "score", "severity", "grade", held_out.alias("held_out"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates(_texts(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `NEIGHBOURS` nearest of all embeddings to each whose id is divisible by `QUERY_EVERY`."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "documents").select("doc_id", "text")

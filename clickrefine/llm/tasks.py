@@ -23,6 +23,7 @@ BATCH_BYTES = 2 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parents[1]
 
+Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -49,20 +50,18 @@ def with_computed(rows: DataFrame, compute: Callable[..., Columns], schema: str,
     return rows.withColumn(holder, result).withColumns(columns).drop(holder)
 
 
-def map_batches(
-    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Replace each partition by the batches of columns that `transform` makes of its batches."""
     _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def transformed(batches: Batches) -> Batches:
         return (_batch(columns, arrow_schema) for columns in transform(batches))
 
     return rows.mapInArrow(transformed, schema)
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def sorted_groups(batches: Batches, keys: Sequence[str]) -> Batches:
     """The groups of a partition that is sorted by the integer columns `keys`, one at a time.
 
     Unlike `applyInArrow`, this takes thousands of small groups from the JVM in one batch.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickrefine.llm.bpe import broadcast_tokenizer
 from clickrefine.llm.kernels.arrays import list_sums, owners_of, to_lists
-from clickrefine.llm.tasks import Columns, map_batches, whole_text, with_computed
+from clickrefine.llm.tasks import Batches, Columns, map_batches, whole_text, with_computed
 from clickrefine.scratch import BROADCAST_BYTES, Staged, stage
 
 _ENTRY_BYTES = 8
@@ -51,7 +51,7 @@ def count_tokens(
 def _vocabulary(texts: DataFrame, tokenizer: Broadcast) -> Staged:
     """Each distinct `pretoken`, with its `frequency` in the corpus and the number of its `pieces`."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def tally(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             words = tokenizer.value.split(batch["text"])
             yield words.distinct, np.bincount(words.codes)
