@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,13 @@ class Salting:
         frequent, total = hashes.agg(F.expr(f"approx_top_k(key, {HOT_KEYS})"), F.count("*")).first()
         return cls(keys, [key for key, count in frequent if count > max(HOT_ROWS, total / HOT_KEYS)])
 
+    @classmethod
+    def of_counts(cls, counts: Staged, keys: Sequence[str], count: str) -> "Salting":
+        """Find the hot keys in a table of each key's `count`, which was staged with `count_measures`."""
+        bar = max(HOT_ROWS, (counts.measures["total"] or 0) / HOT_KEYS)
+        hot = counts.rows.where(F.col(count) > bar).select(F.xxhash64(*keys))
+        return cls(keys, [row[0] for row in hot.collect()] if (counts.measures["greatest"] or 0) > bar else [])
+
     @property
     def join_keys(self) -> list[str]:
         return [*self.keys, "_salt"] if self.hot_hashes else list(self.keys)
@@ -51,22 +58,42 @@ class Salting:
             return dimension
         return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.hot_hashes))
+
     def _salts(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(list(self.hot_hashes)), SALTS).otherwise(1)
+        return F.when(self.is_hot(), SALTS).otherwise(1)
+
+
+def count_measures(count: str) -> dict[str, Column]:
+    return {"total": F.sum(count), "greatest": F.max(count)}
 
 
-def lookup(facts: DataFrame, dimension: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame | Staged,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_keys: Callable[[], Salting] | None = None,
+) -> DataFrame:
     """Join `facts`, which may be skewed, to a `dimension` with few rows per key.
 
-    The dimension is broadcast if its measured size allows. Otherwise the hot keys of the facts are
-    found and salted. `how` is any join that does not keep unmatched dimension rows. The key columns
-    must have the same types on both sides.
+    The dimension is broadcast if its measured size allows. Otherwise the hot keys of the facts are salted.
+    Finding them costs a pass over the facts, unless `hot_keys` knows a cheaper way. `how` is any join that does
+    not keep unmatched dimension rows. The key columns must have the same types on both sides.
     """
     staged = dimension if isinstance(dimension, Staged) else stage(dimension)
     if staged.fits_broadcast:
-        return facts.join(staged.join_side(), list(keys), how)
-    salting = Salting.of(facts, keys)
-    return salting.spread(facts).join(salting.replicate(staged.rows), salting.join_keys, how).drop("_salt")
+        return facts.join(F.broadcast(staged.rows), list(keys), how)
+    salting = hot_keys() if hot_keys else Salting.of(facts, keys)
+    join_keys = replace(salting, keys=keys).join_keys
+    return salting.spread(facts).join(salting.replicate(staged.rows), join_keys, how).drop("_salt")
+
+
+def lookup_counted(facts: DataFrame, counts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup` in an aggregate of the facts themselves, whose column `count` shows the hot keys."""
+    staged = stage(counts, **count_measures("count"))
+    return lookup(facts, staged, keys, how, lambda: Salting.of_counts(staged, keys, "count"))
 
 
 def asof_join(

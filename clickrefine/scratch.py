@@ -20,6 +20,7 @@ from clickrefine.folders import Folder
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _WORD_BYTES = 8
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staged_in_block: ContextVar[list[Folder] | None] = ContextVar("staged_in_block", default=None)
 
@@ -42,6 +43,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`BROADCAST_BYTES`, or less if the session sets a lower threshold for broadcast joins."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return BROADCAST_BYTES
+    return min(BROADCAST_BYTES, spark._jconf.autoBroadcastJoinThreshold())
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows read back from the shared folder, with what was measured while they were written."""
@@ -53,7 +61,7 @@ class Staged:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size_bytes <= BROADCAST_BYTES
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def renamed(self, *names: str) -> "Staged":
         """The same rows under other column names."""
@@ -83,12 +91,14 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     columns = (F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns)
     row_bytes = sum((_bytes(column, field.dataType) for column, field in zip(columns, rows.schema)), _WORD_BYTES)
     observation = Observation()
-    rows.observe(
+    observed = rows.observe(
         observation,
         F.count("*").alias("_rows"),
         F.sum(F.lit(row_bytes)).alias("_bytes"),
         *(measure.alias(name) for name, measure in measures.items()),
-    ).write.parquet(folder)
+    )
+    with _releasing_shuffles(spark):
+        observed.write.parquet(folder)
     if (block := _staged_in_block.get()) is not None:
         block.append(Folder(spark, folder))
     seen = observation.get
@@ -126,6 +136,19 @@ def stage_outcome(build: Callable[[], DataFrame]) -> Staged:
     return outcome
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, have Spark free a query's shuffle files as soon as it ends."""
+    if spark.conf.get(_RELEASE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_RELEASE_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RELEASE_SETTING)
+
+
 def _bytes(value: Column, data_type: DataType) -> Column | int:
     """The uncompressed size of a value: one word, plus its contents where their length varies."""
     if isinstance(data_type, StructType):
