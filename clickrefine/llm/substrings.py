@@ -32,8 +32,8 @@ from clickrefine.llm.kernels.arrays import (
 )
 from clickrefine.llm.kernels.text import Texts, window_hashes
 from clickrefine.llm.tasks import Batches, Columns, map_batches, unused_name, whole_text, with_computed
-from clickrefine.operators.joins import lookup
-from clickrefine.scratch import stage, stage_outcome
+from clickrefine.operators.joins import Salting, lookup, lookup_counted
+from clickrefine.scratch import Staged, stage, stage_outcome
 
 WINDOW_WORDS = 20
 _SPANS = "array<struct<start: int, end: int>>"
@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     removals = stage_outcome(lambda: _removals(docs, window))
     keys = [unused_name(docs, "id_hash"), unused_name(docs, "text_hash")]
     keyed = docs.drop("removed").withColumns(dict(zip(keys, _identity())))
-    marked = lookup(keyed, removals.renamed(*keys, "removed"), keys, "left").drop(*keys)
+    marked = _joined(keyed, removals.renamed(*keys, "removed"), keys, "left").drop(*keys)
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
 
     rest = unused_name(docs, "rest")
@@ -67,6 +67,11 @@ def _identity() -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
 
 
+def _joined(docs: DataFrame, findings: Staged, identity: list[str], how: str) -> DataFrame:
+    """A document can only be a hot key if its id is, which shows without reading the texts."""
+    return lookup(docs, findings, identity, how, hot_keys=lambda: Salting.of(docs, identity[:1]))
+
+
 def _removals(docs: DataFrame, window: int) -> DataFrame:
     """(id_hash, text_hash, removed) of the documents that lose words."""
     texts = docs.select("doc_id", *_identity(), whole_text().alias("text"))
@@ -92,7 +97,7 @@ def _removals(docs: DataFrame, window: int) -> DataFrame:
         spans = {"start": first & 0xFFFFFFFF, "end": (last & 0xFFFFFFFF) + window}
         return [to_lists(np.searchsorted(first >> 32, np.arange(len(stretches) + 1)), spans)]
 
-    examined = lookup(texts, suspects, ["id_hash", "text_hash"]).select("rank", "stretches", "text")
+    examined = _joined(texts, suspects, ["id_hash", "text_hash"], "inner").select("rank", "stretches", "text")
     originals = (
         map_batches(examined, fingerprints, "high long, low long, rank long, start int")
         .groupBy("high", "low")
@@ -122,12 +127,13 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
         return [to_lists(np.searchsorted(owners[bounds[:-1]], np.arange(len(stretches) + 1)), entries)]
 
     anchored = with_computed(texts, anchor, "anchors array<struct<anchor: long, start: int, windows: int>>", "text")
-    anchors = stage(anchored.drop("text")).rows.select("doc_id", "id_hash", "text_hash", F.inline("anchors"))
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    numbered = stage(anchored.drop("text").withColumn("row_no", F.monotonically_increasing_id())).rows
+    anchors = numbered.select("row_no", F.inline("anchors"))
     gathered = (
-        lookup(anchors, shared, ["anchor"], "left_semi")
-        .groupBy("doc_id", "id_hash", "text_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("stretches"))
+        lookup_counted(anchors, anchors.groupBy("anchor").count().where("count > 1"), ["anchor"], "left_semi")
+        .groupBy("row_no")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("stretches"))
+        .join(numbered.groupBy("doc_id", "id_hash", "text_hash").agg(F.min("row_no").alias("row_no")), "row_no")
     )
     joined = stage(with_computed(gathered, join_up, "stretches array<struct<start: int, windows: int>>", "stretches"))
     ordered = joined.rows.orderBy(F.asc_nulls_last("doc_id"), "text_hash")
