@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ HOT_ROWS = 100_000
 HOT_KEYS = 1000
 SALTS = 512
 
+# A sieve is a table of at most this many 64-bit words. It stops 97% of strangers with 8 keys to a word, and
+# too few to be worth having beyond 32.
+SIEVE_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -74,26 +79,47 @@ def lookup(
     dimension: DataFrame | Staged,
     keys: Sequence[str],
     how: str = "inner",
+    *,
     hot_keys: Callable[[], Salting] | None = None,
+    rarely_found: bool = False,
 ) -> DataFrame:
     """Join `facts`, which may be skewed, to a `dimension` with few rows per key.
 
     The dimension is broadcast if its measured size allows. Otherwise the hot keys of the facts are salted.
     Finding them costs a pass over the facts, unless `hot_keys` knows a cheaper way. `how` is any join that does
     not keep unmatched dimension rows. The key columns must have the same types on both sides.
+
+    For an inner or semi join in which facts are `rarely_found`, most others are sieved out before the shuffle.
     """
     staged = dimension if isinstance(dimension, Staged) else stage(dimension)
     if staged.fits_broadcast:
         return facts.join(F.broadcast(staged.rows), list(keys), how)
     salting = hot_keys() if hot_keys else Salting.of(facts, keys)
+    if rarely_found and how in ("inner", "left_semi"):
+        facts = _sieved(facts, staged, keys)
     join_keys = replace(salting, keys=keys).join_keys
     return salting.spread(facts).join(salting.replicate(staged.rows), join_keys, how).drop("_salt")
 
 
-def lookup_counted(facts: DataFrame, counts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_counted(
+    facts: DataFrame, counts: DataFrame, keys: Sequence[str], how: str = "inner", *, rarely_found: bool = False
+) -> DataFrame:
     """`lookup` in an aggregate of the facts themselves, whose column `count` shows the hot keys."""
     staged = stage(counts, **count_measures("count"))
-    return lookup(facts, staged, keys, how, lambda: Salting.of_counts(staged, keys, "count"))
+    hot_keys = partial(Salting.of_counts, staged, keys, "count")
+    return lookup(facts, staged, keys, how, hot_keys=hot_keys, rarely_found=rarely_found)
+
+
+def _sieved(facts: DataFrame, dimension: Staged, keys: Sequence[str]) -> DataFrame:
+    """All facts whose keys are in `dimension`, and few others, by a Bloom filter with a key's bits in one word."""
+    if dimension.row_count > 32 * SIEVE_WORDS:
+        return facts
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"({hashed} >>> 24) % {min(dimension.row_count // 8 + 1, SIEVE_WORDS)}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12, 18)))
+    sieve = dimension.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
+    return facts.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def asof_join(
