@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickrefine.graph.components import relabel
 from clickrefine.llm.kernels.arrays import combine
 from clickrefine.llm.tasks import Batches, Columns, map_batches, sorted_groups, with_computed
-from clickrefine.operators.joins import lookup
+from clickrefine.operators.joins import Salting, lookup, lookup_counted
 from clickrefine.scratch import Staged, stage
 
 # One side of a tile holds about this many bytes of payload, or this many documents, whichever is less.
@@ -44,23 +44,24 @@ def link_within_groups(members: DataFrame, documents: Staged, similarity: Simila
     """
     weight = F.sum(F.greatest(F.octet_length("payload") / TILE_BYTES, F.lit(1 / TILE_DOCUMENTS)))
     traits = documents.rows.groupBy("doc_id").agg(F.max("standing").alias("standing"), weight.alias("weight"))
-    weighed = lookup(members, traits, ["doc_id"])
+    weighed = members.join(traits, "doc_id")
     groups = weighed.groupBy("group").agg(
         F.max_by("doc_id", "standing").alias("pivot"),
-        F.count("*").alias("size"),
+        F.count("*").alias("count"),
         F.ceil(F.sum("weight")).alias("columns"),
     )
-    placed = stage(lookup(weighed.drop("standing"), groups, ["group"])).rows.where("doc_id != pivot")
+    placed = stage(lookup_counted(weighed.drop("standing"), groups, ["group"]).where("doc_id != pivot")).rows
 
-    payloads = documents.narrowed("doc_id", "payload")
-    pairs = lookup(placed.select("doc_id", "pivot").distinct(), payloads, ["doc_id"])
-    pairs = lookup(pairs, payloads.renamed("pivot", "other"), ["pivot"])
+    payloads, asked = documents.narrowed("doc_id", "payload"), placed.select("doc_id", "pivot")
+    pairs = asked.repartition("doc_id").distinct().join(payloads.rows, "doc_id")
+    pairs = lookup(pairs, payloads.renamed("pivot", "other"), ["pivot"], hot_keys=lambda: Salting.of(asked, ["pivot"]))
     compared = with_computed(pairs, lambda *sides: [similarity.of_pairs(*sides)], "near boolean", "payload", "other")
     spokes = stage(compared.where("near").select("doc_id", "pivot", "near"))
 
-    # A pair has been settled by the comparison with its pivot.
-    others = lookup(placed.where("size > 2"), spokes, ["doc_id", "pivot"], "left")
-    tiled = lookup(_tiled(others.withColumn("is_stray", F.col("near").isNull())), payloads, ["doc_id"])
+    # A group of two has been settled by the comparison with its pivot.
+    others = placed.where("count > 2").join(spokes.join_side(), ["doc_id", "pivot"], "left")
+    judged = others.select("group", "doc_id", "weight", "columns", F.col("near").isNull().alias("is_stray"))
+    tiled = _tiled(judged).join(payloads.rows, "doc_id")
     tiles = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile")
     forests = map_batches(tiles, partial(_span_tiles, similarity), "a long, b long")
     return spokes.rows.select("doc_id", "pivot").toDF("a", "b").unionByName(forests)
@@ -85,8 +86,8 @@ def components(links: DataFrame) -> DataFrame:
     roots = merges.pop()
     for merge in reversed(merges):
         roots = stage(relabel(merge.rows, roots, "root"))
-    least = roots.rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return lookup(roots.rows, roots.bounding(least), ["root"]).select("doc_id", "component_id")
+    least = roots.rows.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("count"))
+    return lookup_counted(roots.rows, least, ["root"]).select("doc_id", "component_id")
 
 
 def _tiled(members: DataFrame) -> DataFrame:
@@ -94,12 +95,13 @@ def _tiled(members: DataFrame) -> DataFrame:
 
     A group's tiles form a grid. Its strays are dealt over the rows and all its members over the columns.
     """
-    grids = members.where("is_stray").groupBy("group").agg(F.ceil(F.sum("weight")).alias("rows"))
+    rows = F.ceil(F.sum(F.when(F.col("is_stray"), F.col("weight"))))
+    grids = members.groupBy("group").agg(rows.alias("rows"), F.count("*").alias("count")).where("rows > 0")
     row, column = F.pmod(F.xxhash64("doc_id", F.lit("row")), "rows"), F.pmod(F.xxhash64("doc_id"), "columns")
     down = F.sequence(column, (F.col("rows") - 1) * F.col("columns") + column, F.col("columns"))
     across = F.sequence(row * F.col("columns"), (row + 1) * F.col("columns") - 1)
     tiles = F.when(F.col("is_stray"), F.array_union(down, across)).otherwise(down)
-    spread = lookup(members, grids, ["group"]).withColumn("tile", F.explode(tiles))
+    spread = lookup_counted(members, grids, ["group"]).withColumn("tile", F.explode(tiles))
     in_own_row = F.col("is_stray") & (F.expr("tile div columns") == row)
     return spread.select("group", "tile", "doc_id", in_own_row.alias("asks"))
 

@@ -21,7 +21,7 @@ from clickrefine.llm.kernels.arrays import from_binary, to_binary
 from clickrefine.llm.kernels.shingles import intersection_sizes, shingle_sets
 from clickrefine.llm.linking import components, link_within_groups
 from clickrefine.llm.tasks import Columns, unused_name, whole_text, with_computed
-from clickrefine.operators.joins import lookup
+from clickrefine.operators.joins import lookup, lookup_counted
 from clickrefine.scratch import Staged, stage, stage_outcome
 
 # An estimate may lie this many standard deviations below the threshold and still be verified.
@@ -75,10 +75,11 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         sketched = with_computed(texts, sketch, "n_shingles long, digest binary, sketch binary", "text")
         documents = stage(sketched.drop("text")).rows
         linkable = documents.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        sets = stage(linkable.groupBy("digest", "sketch").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
+        first_and_count = F.min("doc_id").alias("doc_id"), F.count("*").alias("count")
+        sets = stage(linkable.groupBy("digest", "sketch").agg(*first_and_count))
 
-        originals = sets.rows.where("n > 1").select("digest", F.col("doc_id").alias("b"))
-        copies = lookup(linkable.select("digest", F.col("doc_id").alias("a")), originals, ["digest"]).drop("digest")
+        originals = sets.rows.where("count > 1").selectExpr("digest", "doc_id AS b", "count")
+        copies = lookup_counted(linkable.selectExpr("digest", "doc_id AS a"), originals, ["digest"]).select("a", "b")
         clusters = stage_outcome(lambda: _clusters(sets.rows.select("doc_id", "sketch"), settings))
         reached = components(copies.unionByName(_verified_links(texts, clusters, settings)))
         joined = lookup(documents.select("doc_id", "n_shingles"), reached, ["doc_id"], "left")
@@ -91,9 +92,11 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     """The rows that `near_duplicates` keeps, unchanged. Of rows that repeat both an id and a text, one stays."""
     verdicts = near_duplicates(docs, settings).groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
     repeats = unused_name(docs, "repeats")
-    marked = lookup(docs, verdicts.select("doc_id", F.col("kept").alias(repeats)), ["doc_id"], "left")
+    doc_id = F.col("doc_id").cast(docs.select("doc_id").schema[0].dataType).alias("doc_id")
+    exceptions = stage(verdicts.select(doc_id, F.col("kept").alias(repeats)), repeats=F.count_if(repeats))
+    marked = lookup(docs, exceptions, ["doc_id"], "left")
     single = marked.where(F.col(repeats).isNull())
-    if not verdicts.where("kept").isEmpty():
+    if exceptions.measures["repeats"]:
         single = single.unionByName(marked.where(repeats).dropDuplicates(["doc_id", "text"]))
     return single.drop(repeats).to(docs.schema.toNullable())
 
@@ -104,21 +107,22 @@ def _clusters(sketches: DataFrame, settings: Settings) -> DataFrame:
     bands = [f"xxhash64({n}, substring(sketch, {1 + n * band_bytes}, {band_bytes}))" for n in range(settings.bands)]
     entries = sketches.selectExpr("doc_id", f"explode(array({', '.join(bands)})) AS group")
     buckets = entries.groupBy("group").count().where("count > 1")
-    members = stage(lookup(entries, buckets, ["group"])).rows
+    members = stage(lookup_counted(entries, buckets, ["group"], rarely_found=True)).rows
 
     # A document in many large buckets is near the middle of its cluster. The fraction breaks ties alike everywhere.
     standing = F.sum("count") + F.xxhash64("doc_id") / 2.0**64
     standings = stage(members.groupBy("doc_id").agg(standing.alias("standing")))
-    documents = stage(lookup(sketches.withColumnRenamed("sketch", "payload"), standings, ["doc_id"]))
+    payloads = sketches.withColumnRenamed("sketch", "payload")
+    documents = stage(lookup(payloads, standings, ["doc_id"], rarely_found=True))
     links = link_within_groups(members.select("group", "doc_id"), documents, _BySketch(settings))
-    return lookup(components(links).withColumnRenamed("component_id", "group"), standings, ["doc_id"])
+    return components(links).withColumnRenamed("component_id", "group").join(standings.join_side(), "doc_id")
 
 
 def _verified_links(texts: DataFrame, clusters: Staged, settings: Settings) -> DataFrame:
     def full_sets(column: pa.Array) -> Columns:
         return [to_binary(*shingle_sets(column, settings.shingle_words))]
 
-    clustered = lookup(texts, clusters.narrowed("doc_id", "standing"), ["doc_id"]).distinct()
+    clustered = lookup(texts, clusters.narrowed("doc_id", "standing"), ["doc_id"], rarely_found=True).distinct()
     documents = stage(with_computed(clustered, full_sets, "payload binary", "text").drop("text"))
     return link_within_groups(clusters.rows.select("group", "doc_id"), documents, _BySet(settings.min_percent))
 
