@@ -19,7 +19,7 @@ from clickrefine.scratch import Staged, stage
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-CONFIDENCE = 0.9999
+CONFIDENCE = 0.999_999
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals")
 
 # The transformed statistics, each with the deviation that is harmless however alike the peers are. Most of them

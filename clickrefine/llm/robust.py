@@ -34,13 +34,13 @@ _QUARTILE_SPREAD = 1.349
 class Estimator:
     """`tolerances` are the least standard deviations of the coordinates, which the added diagonal ensures.
 
-    Each group is joined by `prior_rows` imagined rows with the median and spread of its family of groups. They
-    give a group that is too small to speak for itself its family's estimate, and mean nothing to a large one.
+    A group of fewer than `least_rows` cannot speak for itself. It is filled up with imagined rows that have the
+    median and spread of its family of groups.
     """
 
     tolerances: Sequence[float]
     coverage: float = 0.7
-    prior_rows: int = 20
+    least_rows: int = 30
 
     def fit(self, points: DataFrame) -> Staged:
         """(group, estimate) for the `points` (group, family, vector), in which nothing may be null."""
@@ -101,12 +101,14 @@ class Estimator:
 
 def _concentrate(estimator: Estimator, shells: pa.ListArray, prior: pa.StructArray, old: pa.StructArray) -> Columns:
     """One step for a batch of groups. A group whose determinant would not fall keeps its estimate."""
-    size, imagined = len(estimator.tolerances), estimator.prior_rows
+    size = len(estimator.tolerances)
     offsets, entries = from_lists(shells)
     rows, owners = entries.field("rows").to_numpy(), owners_of(offsets)
     before = offsets_of(rows)
-    support = np.maximum(estimator.coverage * (np.diff(before[offsets]) + imagined) - imagined, 1e-6)
-    shares = ((support[owners] + before[offsets][owners] - before[:-1]) / rows).clip(0, 1)
+    real = np.diff(before[offsets])
+    imagined = np.maximum(estimator.least_rows - real, 0)
+    support = np.maximum(estimator.coverage * (real + imagined) - imagined, 1e-6)
+    shares = ((before[offsets][owners] - before[:-1] + support[owners]) / rows).clip(0, 1)
     taken = np.add.reduceat(rows * shares, offsets[:-1])
     moments = np.add.reduceat(_matrix(entries.field("moments")) * shares[:, None], offsets[:-1]) / taken[:, None]
 
