@@ -1,5 +1,7 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,24 +9,20 @@ from clickrefine.graph.components import relabel
 from clickrefine.operators.joins import lookup
 from clickrefine.scratch import Staged, stage
 
-SWEEPS_PER_LEVEL = 4
-
-# A node joins a community only if it is tied to it this many times as strongly as chance would have it.
-# A hub that everything links to beats chance, but by less than a factor of two. With a lower bar, all
-# nodes would move to the hub in the same sweep and form a single community.
-RESOLUTION = 2.0
+# The share of the nodes with a better community that move in one sweep. Were it all, two could swap for ever.
+MOVING_SHARE = 0.8
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
+def find_communities(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each `node` of the undirected links (a, b, weight), with its weighted `degree` and its `community`.
 
-    Nodes move between communities for a few sweeps. Each community then becomes one node of a smaller
-    graph, and so on until the moves promise less than `min_gain` of modularity.
+    Nodes move between communities until their moves together promise less than `tolerance` of modularity.
+    Each community then becomes one node of a smaller graph, and so on until there is nothing left to gain.
     """
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     graph = _merged_links(both_ways)
     result = singletons = _singletons(graph)
-    while graph.row_count and (members := _move_nodes(graph, singletons, min_gain)):
+    while graph.row_count and (members := _move_nodes(graph, singletons, tolerance)):
         mapping = members.narrowed("node", "community")
         result = result.bounding(relabel(result.rows, mapping, "community"))
         graph = _merged_links(relabel(graph.rows, mapping, "node", "neighbour"))
@@ -40,29 +38,58 @@ def _singletons(graph: Staged) -> Staged:
     return stage(graph.rows.groupBy("node").agg(F.col("node").alias("community"), F.sum("weight").alias("degree")))
 
 
-def _move_nodes(graph: Staged, members: Staged, min_gain: float) -> Staged | None:
-    """The members after one level's sweeps, or None if not even the first is worth making."""
-    moved = None
-    for _ in range(SWEEPS_PER_LEVEL):
-        proposal = stage(_best_moves(graph, members), gain=F.sum("gain"))
-        if proposal.measures["gain"] <= min_gain:
-            break
-        moved = members = proposal.narrowed("node", "community", "degree")
-    return moved
+def _move_nodes(graph: Staged, members: Staged, tolerance: float) -> Staged | None:
+    """The members after one level's sweeps, or None if none raised the modularity.
+
+    Moves that are each good can be bad together. So a sweep is kept only if the modularity measured after it is
+    higher, and is otherwise tried again with half as many nodes, down to the `keenest` one alone.
+    """
+
+    def assessed(rows: Staged) -> Staged:
+        keenest = F.max_by("node", F.struct("gain", "node"))
+        return stage(_best_moves(graph, rows), modularity=F.sum("fit") / 2, promise=F.sum("gain"), keenest=keenest)
+
+    first = best = assessed(members)
+    share, sweeps = MOVING_SHARE, count()
+    while best.measures["promise"] > tolerance and share * best.row_count > 0.01:
+        trial = assessed(best.bounding(_moved(best, graph.measures["total"], share, next(sweeps))))
+        if trial.measures["modularity"] > best.measures["modularity"] + 1e-12:
+            best, share = trial, min(2 * share, MOVING_SHARE)
+        else:
+            share /= 2
+    return None if best is first else best
+
+
+def _moved(moves: Staged, total: int, share: float, sweep: int) -> DataFrame:
+    """The members after a hashed `share` of the nodes have made their best move.
+
+    A community loses its appeal as it grows. Where more nodes are drawn to one than would still want to join it,
+    as to a hub that everything links to, correspondingly fewer move.
+    """
+    drawn = F.sum(F.when(F.col("gain") > 0, F.col("degree"))).alias("drawn")
+    demand = moves.bounding(moves.rows.groupBy("option").agg(drawn))
+    room = F.col("gain") * float(total) ** 2 / (2 * F.col("degree"))
+    chance = share * F.least(F.lit(1.0), (room / 2 + F.col("degree")) / F.col("drawn"))
+    lot = F.xxhash64("node", F.lit(sweep)) / 2.0**64 + 0.5
+    moving = (F.col("gain") > 0) & (lot < chance) | (F.col("node") == moves.measures["keenest"])
+    community = F.when(moving, F.col("option")).otherwise(F.col("community"))
+    return lookup(moves.rows, demand, ["option"]).select("node", community.alias("community"), "degree")
 
 
 def _best_moves(graph: Staged, members: Staged) -> DataFrame:
-    """Each node in the community that suits it best, with the modularity that its move alone would gain.
+    """Each member with its `fit` to its community, its best `option`, and the modularity that moving would `gain`.
 
-    All nodes move at once. They may only move to a larger community, so no two can swap places.
+    Half the sum of the fits differs from the modularity by a constant. A node may always return to the community
+    that it started in, which may stand empty. Of two lone nodes only the smaller may join the other.
     """
     total = float(graph.measures["total"])
-    volumes = members.bounding(members.rows.groupBy("community").agg(F.sum("degree").alias("volume")))
+    sizes = members.rows.groupBy("community").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
+    volumes = members.bounding(sizes)
     outward = graph.rows.where(F.col("node") != F.col("neighbour"))
     ties = (
         lookup(outward, members.narrowed("node", "community").renamed("neighbour", "option"), ["neighbour"])
         .select("node", "option", "weight")
-        .union(members.rows.select("node", "community", F.lit(0)))
+        .union(members.rows.select("node", F.explode(F.array("community", "node")), F.lit(0)))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -70,16 +97,19 @@ def _best_moves(graph: Staged, members: Staged) -> DataFrame:
         # Each of the next joins would otherwise compute the ties again, to look for hot keys.
         ties = stage(ties).rows
     options = lookup(lookup(ties, members, ["node"]), volumes, ["community"])
-    options = lookup(options, volumes.renamed("option", "option_volume"), ["option"])
+    options = lookup(options, volumes.renamed("option", "option_volume", "option_size"), ["option"], "left")
+    options = options.fillna(0, ["option_volume", "option_size"])
 
     stays = F.col("option") == F.col("community")
     others_volume = F.col("option_volume") - F.when(stays, F.col("degree")).otherwise(0)
+    both_alone = F.expr("volume = degree AND option_size = 1")
     return (
-        options.where("(option_volume, option) >= (volume, community)")
-        .withColumn("fit", 2 / total * (F.col("weight") - RESOLUTION * F.col("degree") * others_volume / total))
-        .groupBy("node", "degree")
+        options.where(~both_alone | F.expr("(option_volume, option) >= (volume, community)"))
+        .withColumn("fit", 2 / total * (F.col("weight") - F.col("degree") * (others_volume / total)))
+        .groupBy("node", "community", "degree")
         .agg(
-            F.max_by("option", F.struct("fit", stays, "option")).alias("community"),
+            F.max(F.when(stays, F.col("fit"))).alias("fit"),
+            F.max_by("option", F.struct("fit", stays, "option")).alias("option"),
             (F.max("fit") - F.max(F.when(stays, F.col("fit")))).alias("gain"),
         )
     )

@@ -73,8 +73,7 @@ def browsing_communities(events: DataFrame) -> DataFrame:
 def purchase_chances(events: DataFrame) -> DataFrame:
     """Per category, the chance that browsing on from it ends in a purchase, taking sessions as a Markov chain.
 
-    Moves within a category only delay the outcome. They are left out of the chain, where a long session
-    in one category would take thousands of iterations to settle.
+    Moves within a category only delay the outcome, so they are left out of the chain.
     """
     moves = stage(_category_moves(events)).rows
     totals = stage(

@@ -1,10 +1,10 @@
 """Random walks on a weighted graph: where they spend their time, and where they end."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +14,13 @@ from clickrefine.scratch import Staged, stage
 STEPS_PER_CHECK = 6
 MAX_CHECKS = 500
 
-# Up to this many states, a chain is a matrix of 32 MB at most and is solved directly.
-DIRECT_STATES = 2000
+# The directions that the linear solver keeps before it restarts. It takes more whenever these prove too few.
+DIRECTIONS = 40
+# Rounding ends the progress of one run at about this share of its first residual.
+_RUN_REDUCTION = 1e-7
+
+# Joins a matrix's rows to the `value` of their source among some rows (node, value).
+Meeting = Callable[[DataFrame], DataFrame]
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -44,65 +49,114 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
 
 def absorption_chances(states: DataFrame, steps: DataFrame, tolerance: float = 1e-13) -> DataFrame:
-    """For each `node`, the `chance` that a walk from it reaches the goal.
+    """For each `node`, the `chance` that a walk from it reaches the goal, after however many steps.
 
     `states` (node, value) gives each node's chance to reach it in one step, and `steps` (node, next_node,
     chance) the other steps. With the remaining chance a walk ends short of the goal.
+
+    The chances solve x = value + P x. Following the walks step by step would take as many iterations as they
+    linger, so the system is solved by restarted GMRES (Saad and Schultz, 1986), for which a nearly closed cycle
+    is just one more direction. It stops when the residual is within `tolerance` of the solution's length.
     """
-    start = stage(states)
+    start = states.select("node", F.col("value").alias("constant"), F.lit(0.0).alias("chance"), "value")
+    state = stage(start, residual=_length("value"), solution=_length("chance"))
     terms = steps.selectExpr("next_node AS source", "node AS target", "chance AS weight")
-    if start.row_count <= DIRECT_STATES:
-        return _solved_directly(terms, start.rows)
-    values = start.rows
-    with _affine_map(terms, constants=start) as advance:
-        for _ in range(MAX_CHECKS):
-            state = stage(advance(values, 1.0), change=_greatest_change())
-            values = state.rows
-            if state.measures["change"] <= tolerance:
-                return values.select("node", F.col("value").alias("chance"))
-    raise RuntimeError("The absorption chances did not converge.")
+    directions = DIRECTIONS
+    with _stationary(terms, terms, state) as meet:
+        while state.row_count and (residual := state.measures["residual"]) > tolerance * state.measures["solution"]:
+            goal = max(residual * _RUN_REDUCTION, tolerance * state.measures["solution"] / 2)
+            improved = _reduce_residual(state, meet, directions, goal).withColumn("value", F.col("chance"))
+            rest = F.col("constant") + F.col("value") - F.col("chance")
+            checked = _multiplied(improved, meet).withColumn("value", rest)
+            state = stage(checked, residual=_length("value"), solution=_length("chance"))
+            if state.measures["residual"] > residual / 10:
+                directions *= 2
+    chance = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("chance") + F.col("value")))
+    return state.rows.select("node", chance.alias("chance"))
+
+
+def _reduce_residual(state: Staged, meet: Meeting, directions: int, goal: float) -> DataFrame:
+    """Improve `chance`, whose residual is `value`, within the space that P spans from that residual.
+
+    Each row holds its own entries of the space's orthonormal `basis`. Only inner products leave Spark.
+    """
+    rows, length = state.rows.withColumn("basis", F.array().cast("array<double>")), state.measures["residual"]
+    overlaps, projected = [], np.zeros((directions + 1, directions))
+    for size in range(1, directions + 1):
+        extended = rows.withColumn("value", (F.col("value") - _combination(overlaps)) / length)
+        extended = _multiplied(extended.withColumn("basis", F.array_append("basis", F.col("value"))), meet)
+        products = F.expr(f"array({', '.join(f'sum(basis[{index}] * value)' for index in range(size))})")
+        step = stage(extended, overlaps=products, length=_length("value"))
+        rows, overlaps = step.rows, step.measures["overlaps"]
+        length = math.sqrt(max(step.measures["length"] ** 2 - np.square(overlaps).sum(), 0))
+        projected[: size + 1, size - 1] = [*overlaps, length]
+
+        system = np.eye(size + 1, size) - projected[: size + 1, :size]
+        wanted = np.eye(size + 1)[0] * state.measures["residual"]
+        weights = np.linalg.lstsq(system, wanted, rcond=None)[0]
+        if np.linalg.norm(system @ weights - wanted) <= goal or length <= 10 * _RUN_REDUCTION * step.measures["length"]:
+            break
+    return rows.select("node", "constant", (F.col("chance") + _combination(weights.tolist())).alias("chance"))
+
+
+def _multiplied(rows: DataFrame, meet: Meeting) -> DataFrame:
+    """Replace `value` by the matrix times it."""
+    products = meet(rows).groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight * value) AS value"))
+    return rows.drop("value").join(products, "node", "left").fillna(0.0, ["value"])
+
+
+def _combination(weights: list[float]) -> Column:
+    factors = ", ".join(f"{weight!r}D" for weight in weights)
+    terms = f"zip_with(basis, cast(array({factors}) AS array<double>), (entry, factor) -> entry * factor)"
+    return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+
+
+def _length(name: str) -> Column:
+    return F.sqrt(F.sum(F.col(name) * F.col(name)))
 
 
 @contextmanager
-def _affine_map(terms: DataFrame, constants: Staged) -> Iterator[Callable[[DataFrame, float], DataFrame]]:
-    """A function that takes several steps of x[target] = scale * constant + sum(weight * x[source]).
+def _stationary(matrix: DataFrame, terms: DataFrame, values: Staged) -> Iterator[Meeting]:
+    """Keep `matrix`, which consists mostly of `terms`, in place for many multiplications.
 
-    The terms never move between steps. The values are broadcast if their measured size allows. Otherwise
-    the terms are partitioned by source once, hubs salted, and the values meet them there. A node's
-    constant travels on a term to itself, which also yields its `previous` value without another join.
+    Rows like `values` are broadcast to it if their measured size allows. Otherwise the matrix is partitioned
+    by source once, hubs salted, and the values meet it there.
     """
-    own_terms = constants.rows.selectExpr("node AS source", "node AS target", "value AS constant")
-    matrix = terms.unionByName(own_terms, allowMissingColumns=True)
-    if constants.fits_broadcast:
+    if values.fits_broadcast:
         salting, strategy = Salting(["source"], hot_hashes=[]), "broadcast"
     else:
         salting, strategy = Salting.of(terms, ["source"]), "shuffle_hash"
         matrix = salting.spread(matrix).repartition(*salting.join_keys)
-    matrix.persist()
 
-    def advance(values: DataFrame, scale: float) -> DataFrame:
-        value = F.sum(F.coalesce(scale * F.col("constant"), F.col("weight") * F.col("value"))).alias("value")
-        previous = F.max(F.when(F.col("constant").isNotNull(), F.col("value"))).alias("previous")
-        for _ in range(STEPS_PER_CHECK):
-            sources = salting.replicate(values.selectExpr("node AS source", "value")).hint(strategy)
-            values = matrix.join(sources, salting.join_keys).groupBy(F.col("target").alias("node")).agg(value, previous)
-        return values
+    def meet(rows: DataFrame) -> DataFrame:
+        sources = salting.replicate(rows.selectExpr("node AS source", "value"))
+        return matrix.join(sources.hint(strategy), salting.join_keys)
 
+    matrix.persist()
     try:
-        yield advance
+        yield meet
     finally:
         matrix.unpersist()
 
 
-def _greatest_change() -> Column:
-    return F.max(F.abs(F.col("value") - F.col("previous")))
+@contextmanager
+def _affine_map(terms: DataFrame, constants: Staged) -> Iterator[Callable[[DataFrame, float], DataFrame]]:
+    """A function that takes several steps of x[target] = scale * constant + sum(weight * x[source]).
 
+    A node's constant travels on a term to itself, which also yields its `previous` value without another join.
+    """
+    own_terms = constants.rows.selectExpr("node AS source", "node AS target", "value AS constant")
+    with _stationary(terms.unionByName(own_terms, allowMissingColumns=True), terms, constants) as meet:
+
+        def advance(values: DataFrame, scale: float) -> DataFrame:
+            value = F.sum(F.coalesce(scale * F.col("constant"), F.col("weight") * F.col("value"))).alias("value")
+            previous = F.max(F.when(F.col("constant").isNotNull(), F.col("value"))).alias("previous")
+            for _ in range(STEPS_PER_CHECK):
+                values = meet(values).groupBy(F.col("target").alias("node")).agg(value, previous)
+            return values
+
+        yield advance
 
-def _solved_directly(terms: DataFrame, constants: DataFrame) -> DataFrame:
-    known, entries = constants.toArrow().sort_by("node"), terms.toArrow()
-    nodes = known["node"].to_numpy()
-    system = np.eye(len(nodes))
-    rows, columns = (np.searchsorted(nodes, entries[end].to_numpy()) for end in ("target", "source"))
-    np.subtract.at(system, (rows, columns), entries["weight"].to_numpy())
-    chances = np.linalg.solve(system, known["value"].to_numpy()).clip(0, 1)
-    return terms.sparkSession.createDataFrame(pa.table({"node": known["node"], "chance": chances}))
+
+def _greatest_change() -> Column:
+    return F.max(F.abs(F.col("value") - F.col("previous")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from clickrefine.statements import statement
 
-_TABLES = ("raw_events", "csv_lines", "hwm_store", "session_labels")
+_TABLES = ("raw_events", "csv_lines", "hwm_store", "session_labels", "documents", "labels", "embeddings")
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -61,10 +61,10 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-def assert_scalable_plan(result: DataFrame) -> None:
+def assert_scalable_plan(result: DataFrame, earlier_plans: Iterable[str] = ()) -> None:
     """No join of every row with every other, and no Python called row by row."""
-    plan = plan_of(result)
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    plans = "".join([plan_of(result), *earlier_plans])
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plans]
 
 
 def ask(data_dir: str, sql: str, **frames: pd.DataFrame) -> pd.DataFrame:

@@ -2,13 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from clickrefine import scratch
-from clickrefine.graph import walks
 from clickrefine.operators import clean, cooccurrence, joins, multiset
 from clickrefine.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.comparison import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -58,12 +58,28 @@ def configure(spark):
     before = {}
 
     def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the plan of everything that is staged or stored, as a job's result often only reads that back."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
 
 
 @pytest.fixture
@@ -76,7 +92,6 @@ def as_if_huge(monkeypatch, configure):
     monkeypatch.setattr(joins, "SALTS", 4)
     monkeypatch.setattr(multiset, "COPIES_PER_PIECE", 3)
     monkeypatch.setattr(cooccurrence, "STRIPE_ITEMS", 4)
-    monkeypatch.setattr(walks, "DIRECT_STATES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)

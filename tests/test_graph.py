@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickrefine.graph import queries, shop
 from clickrefine.graph.communities import find_communities
 from clickrefine.graph.components import connected_components
-from clickrefine.graph.walks import page_rank
+from clickrefine.graph.walks import absorption_chances, page_rank
 from tests.builders import at, event, frame, silver_frame
 from tests.comparison import ask
 
@@ -81,7 +81,19 @@ def test_a_hub_that_everything_links_to_does_not_swallow_the_communities(spark):
     cliques = [list(range(start, start + 12)) for start in range(0, 72, 12)]
     links = [(*pair, 1) for clique in cliques for pair in combinations(clique, 2)] + [(99, n, 8) for n in range(72)]
     found = find_communities(frame(spark, "a bigint, b bigint, weight bigint", links))
-    assert groups_of(found, "community") == [*cliques, [99]]
+    groups = groups_of(found, "community")
+    moves = pd.DataFrame([pair for *pair, weight in links for _ in range(weight)], columns=["source", "target"])
+    communities = dict(found.select("node", "community").collect())
+    assert modularity(moves, communities) >= modularity(moves, lambda node: node // 12)
+    assert all(any(set(clique) <= set(group) for group in groups) for clique in cliques)
+
+
+def test_a_community_may_hold_most_of_the_links(spark):
+    draw = random.Random(2)
+    homes = draw.choices(range(0, 200, 40), [6, 1, 1, 1, 1], k=6000)
+    links = [(*draw.sample(range(home, home + 40), 2), 1) for home in homes]
+    found = find_communities(frame(spark, "a bigint, b bigint, weight bigint", links))
+    assert groups_of(found, "community") == [list(range(home, home + 40)) for home in range(0, 200, 40)]
 
 
 def test_product_communities_are_at_least_as_modular_as_the_categories(spark, shop_dir):
@@ -108,6 +120,21 @@ def test_purchase_chances_of_a_small_chain(spark, at_any_size):
     assert chances == [(0, 1, 0), (1, 3, pytest.approx(1 / 3)), (2, 2, pytest.approx(2 / 3)), (9, 4000, 1)]
 
 
+def test_chances_in_a_large_chain_with_a_nearly_closed_cycle(spark):
+    draw, size = random.Random(4), 2500
+    steps = [(0, 1, 1.0), (1, 0, 0.9996)]
+    steps += [(node, draw.choice([0, draw.randrange(size)]), 0.15) for node in [*range(2, size)] * 5]
+    direct = [0.0, 0.0004, *(draw.random() / 4 for _ in range(2, size))]
+    system = np.eye(size)
+    for node, next_node, chance in steps:
+        system[node, next_node] -= chance
+    chances = absorption_chances(
+        frame(spark, "node bigint, value double", enumerate(direct)),
+        frame(spark, "node bigint, next_node bigint, chance double", steps),
+    )
+    assert dict(chances.collect()) == pytest.approx(dict(enumerate(np.linalg.solve(system, direct))), rel=1e-9)
+
+
 def test_each_purchase_chance_is_the_mean_over_its_moves(spark, awkward_dir):
     chances = queries.category_purchase_chance(spark, awkward_dir).toPandas()
     means = ask(
