@@ -2,45 +2,41 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.functions.events import is_action
 from clickrefine.scratch import stage
 
 BASELINE_DAYS = 28
-TRAINING_DAYS = 35
+# A day of this age counts half as much as yesterday. Older ones count ever less, but never nothing.
+HALF_WEIGHT_DAYS = 28
 
 
 def forecast_views(events: DataFrame, cutoff: date, horizon_days: int = 7) -> DataFrame:
     """Each top category's daily views from `cutoff` on: the actual ones, a flat baseline and the forecast.
 
-    The forecast is the whole shop's median for that weekday, times the category's share of the views.
-    The median ignores a sale or an outage, and pooling gives small categories a steady weekly rhythm.
+    The forecast is the whole shop's median for that weekday, times the category's share of the views. Both are
+    taken over all earlier days, weighted by age. The median ignores a sale or an outage, and pooling gives
+    small categories a steady weekly rhythm.
     """
     age = F.datediff(F.lit(cutoff), "event_date")
-
-    def views_in_last(days: int) -> Column:
-        return F.sum(F.when(age.between(1, days), F.col("views")).otherwise(0))
-
+    weight = F.when(age > 0, F.ceil(1e6 / (1 + (age / HALF_WEIGHT_DAYS) ** 2)))
+    weighted_views = F.sum(weight.cast("double") * F.col("views"))
     daily = stage(
         events.where(is_action("view")).groupBy("top_category", "event_date").agg(F.count("*").alias("views")),
-        training_views=views_in_last(TRAINING_DAYS),
+        weighted_views=weighted_views,
     )
-    categories = (
-        daily.rows.where(age > 0)
-        .groupBy("top_category")
-        .agg(
-            (views_in_last(BASELINE_DAYS) / BASELINE_DAYS).alias("baseline_views"),
-            (views_in_last(TRAINING_DAYS) / (daily.measures["training_views"] or 1)).alias("share"),
-        )
+    history = daily.rows.where(age > 0)
+    categories = history.groupBy("top_category").agg(
+        (F.sum(F.when(age <= BASELINE_DAYS, F.col("views")).otherwise(0)) / BASELINE_DAYS).alias("baseline_views"),
+        (weighted_views / (daily.measures["weighted_views"] or 1)).alias("share"),
     )
     seven_weekdays = (
-        daily.rows.where(age.between(1, TRAINING_DAYS))
-        .groupBy("event_date")
+        history.groupBy("event_date")
         .agg(F.sum("views").alias("views"))
         .groupBy(F.dayofweek("event_date").alias("weekday"))
-        .agg(F.median("views").alias("usual_views"))
+        .agg(F.percentile("views", 0.5, weight).alias("usual_views"))
     )
     dates = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=horizon_days - 1)))
     return (

@@ -9,60 +9,66 @@ from clickrefine.functions.events import has_user, is_action
 from clickrefine.graph.shop import between_products, view_steps
 from clickrefine.operators.joins import lookup
 from clickrefine.operators.multiset import numbered_copies
-from clickrefine.operators.ranking import number_by_frequency, top_per_group
+from clickrefine.operators.ranking import number_by_frequency, tie_order, top_per_group
 from clickrefine.scratch import Staged, stage
 
 ACTION_WEIGHTS = {"view": 1.0, "cart": 3.0, "purchase": 5.0}
 HALF_LIFE_DAYS = 14
-POPULARITY_WEIGHT = 3.0
+POPULARITY_WEIGHT = 10.0
 
 
-def recommend(events: DataFrame, cutoff: date, count: int = 10, neighbours: int = 10) -> DataFrame:
+def recommend(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The `count` best new products for each user, learned from the events before `cutoff`.
 
-    An item-based nearest-neighbour model: a user's interest in a product passes on to the `neighbours`
-    that shoppers most often view next to it. Popular products add a small score of their own, and fill
-    each list for as long as the catalogue has a product that the user has not met.
+    A product scores by the best reason to recommend it. One reason is its popularity. The others are its links:
+    the user's interest in a product, times the share of shoppers' moves from that product that lead to it.
+
+    Every link counts, yet a hub's links are not all sent to every user who met it. Each list of reasons is in
+    order of score, and its first `count` entries beyond the number of products that the user has met include
+    `count` new ones. No later entry could displace those.
     """
     history = events.where(has_user() & (F.col("event_date") < cutoff))
     weight = F.coalesce(*(F.when(is_action(name), value) for name, value in ACTION_WEIGHTS.items()), F.lit(0.0))
     fading = F.pow(0.5, F.datediff(F.lit(cutoff), "event_date") / HALF_LIFE_DAYS)
     interests = stage(history.groupBy("user_id", "product_id").agg(F.log1p(F.sum(weight * fading)).alias("interest")))
 
-    related = lookup(interests.rows, _neighbours(history, neighbours), ["product_id"]).select(
-        "user_id", F.col("neighbour").alias("product_id"), (F.col("interest") * F.col("affinity")).alias("score")
-    )
-    already_met = interests.rows.select("user_id", "product_id", F.lit(float("-inf")).alias("score"))
+    depths = interests.bounding(interests.rows.groupBy("user_id").agg((F.count("*") + count).alias("depth")))
+    already_met = interests.rows.select("user_id", "product_id", F.lit(float("inf")).alias("score"))
     candidates = (
-        related.unionByName(_popular_products(interests, count))
+        _linked_products(history, interests, depths)
+        .unionByName(_popular_products(interests, depths))
         .unionByName(already_met)
         .groupBy("user_id", "product_id")
-        .agg(F.sum("score").alias("score"))
-        .where(F.col("score") >= 0)
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") < float("inf"))
         # Single precision hides the order of summing, so that equal scores tie in every run.
         .withColumn("score", F.col("score").cast("float").cast("double"))
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], count)
+    best = top_per_group(candidates, ["user_id"], [F.desc("score"), *tie_order("product_id")], count)
     return best.select("user_id", "rank_no", "product_id", "score")
 
 
-def _neighbours(history: DataFrame, count: int) -> DataFrame:
-    """Each product's closest neighbours, with the share of its moves that lead to or from them."""
+def _linked_products(history: DataFrame, interests: Staged, depths: Staged) -> DataFrame:
+    """For each user and product of interest, the user's `depth` strongest links of that product."""
     moves = stage(
         between_products(view_steps(history))
         .selectExpr("stack(2, source, target, target, source) AS (product_id, neighbour)", "weight")
         .groupBy("product_id", "neighbour")
         .agg(F.sum("weight").alias("weight"))
-    ).rows
-    totals = moves.groupBy("product_id").agg(F.sum("weight").alias("total"))
-    closest = top_per_group(moves, ["product_id"], [F.desc("weight"), "neighbour"], count).join(totals, "product_id")
-    return closest.select("product_id", "neighbour", (F.col("weight") / F.col("total")).alias("affinity"))
+    )
+    totals = moves.rows.groupBy("product_id").agg(F.sum("weight").alias("total"), F.count("*").alias("links"))
+    sources = lookup(lookup(interests.rows, depths, ["user_id"]), moves.bounding(totals), ["product_id"])
+    places = numbered_copies(sources, F.least("depth", "links"), "place")
+    ranked = number_by_frequency(moves.rows, "neighbour", "weight", "place", within=["product_id"])
+    score = F.col("interest") * F.col("weight") / F.col("total")
+    linked = lookup(places, ranked, ["product_id", "place"])
+    return linked.select("user_id", F.col("neighbour").alias("product_id"), score.alias("score"))
 
 
-def _popular_products(interests: Staged, count: int) -> DataFrame:
-    """For each user, as many of the most popular products as are sure to include `count` unmet ones."""
+def _popular_products(interests: Staged, depths: Staged) -> DataFrame:
+    """For each user, the `depth` most popular products."""
     audiences = stage(interests.rows.groupBy("product_id").agg(F.count("*").alias("users")))
     chart = number_by_frequency(audiences.rows, "product_id", "users", "place")
-    places = numbered_copies(interests.rows.groupBy("user_id").count(), F.col("count") + count, "place")
+    places = numbered_copies(depths.rows, F.col("depth"), "place")
     score = POPULARITY_WEIGHT * F.col("users") / interests.row_count
     return lookup(places, chart, ["place"]).select("user_id", "product_id", score.alias("score"))

@@ -22,7 +22,17 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def number_by_frequency(counts: DataFrame, key: str, frequency: str, number: str) -> DataFrame:
-    """Number all rows from 1 without gaps, the most frequent `key` first. Ties fall in a fixed order."""
-    slice_no = F.struct(-F.col(frequency), F.pmod(F.xxhash64(key), F.lit(_TIE_BUCKETS)))
-    return running(counts.withColumn(number, F.lit(1)), [], slice_no, [key], {number: F.sum})
+def number_by_frequency(
+    counts: DataFrame, key: str, frequency: str, number: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows, or those of each group `within`, from 1 without gaps, the most frequent `key` first.
+
+    Ties fall in `tie_order`.
+    """
+    slice_no = F.struct(-F.col(frequency), tie_order(key)[0])
+    return running(counts.withColumn(number, F.lit(1)), within, slice_no, [key], {number: F.sum})
+
+
+def tie_order(key: str) -> list[Column]:
+    """A fixed order of keys, in which many tied rows can be numbered by several tasks."""
+    return [F.pmod(F.xxhash64(key), F.lit(_TIE_BUCKETS)), F.col(key)]

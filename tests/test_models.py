@@ -1,6 +1,9 @@
 """The models: their accuracy on what they were not shown, and that what is held out cannot leak in."""
 
+import random
+from collections import Counter
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -81,7 +84,7 @@ def test_anomaly_scores_cover_every_session_and_favour_bots(spark, shop_dir):
     assert_same_frames(scores, ask(shop_dir, "SELECT DISTINCT user_session FROM valid WHERE user_session <> ''"))
     assert scores.anomaly_score[scores.events.idxmax()] > scores.anomaly_score.quantile(0.99)
     labelled = scores.merge(ask(shop_dir, VERDICTS))
-    assert area_under_curve(labelled.is_bot, labelled.anomaly_score) > 0.5
+    assert area_under_curve(labelled.is_bot, labelled.anomaly_score) > 0.6
 
 
 def test_buyers_of_the_coming_week_score_higher(spark, shop_dir):
@@ -136,6 +139,33 @@ def test_recommendations_run_out_only_with_the_catalogue(spark, at_any_size):
     assert_rows(lists.groupBy("user_id").count(), [(2, 3), (3, 10)])
 
 
+def test_recommendations_are_the_best_over_all_links_however_weak(spark):
+    draw = random.Random(8)
+    walks = [[draw.choice([0, draw.randrange(60)]) for _ in range(draw.choice([2, 5, 40]))] for _ in range(80)]
+    events = [
+        event("view", at(minutes=minute), user_id=user, user_session=str(user), product_id=item)
+        for user, walk in enumerate(walks, 1)
+        for minute, item in enumerate(walk)
+    ]
+    links = Counter(pair for walk in walks for a, b in pairwise(walk) if a != b for pair in ((a, b), (b, a)))
+    moves, audiences = Counter(a for a, _ in links.elements()), Counter(item for walk in walks for item in set(walk))
+    fading = 0.5 ** ((CUTOFF - at().date()).days / recommendations.HALF_LIFE_DAYS)
+
+    def score(walk, item):
+        by_link = (np.log1p(walk.count(met) * fading) * links[met, item] / max(moves[met], 1) for met in walk)
+        return max(*by_link, recommendations.POPULARITY_WEIGHT * audiences[item] / audiences.total())
+
+    found = recommendations.recommend(silver_frame(spark, events), CUTOFF).toPandas().sort_values("rank_no")
+    for user, walk in enumerate(walks, 1):
+        best = sorted((score(walk, item) for item in audiences if item not in walk), reverse=True)[:10]
+        assert found.score[found.user_id == user].tolist() == pytest.approx(best)
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    years_ago = [event("view", at(weeks=-100 - week)) for week in range(3)] * 4
+    assert values(demand.forecast_views(silver_frame(spark, years_ago), CUTOFF), "forecast_views") == [0] * 6 + [4]
+
+
 def test_the_forecast_beats_the_flat_baseline(spark, shop_dir):
     forecast = queries.demand_forecast(spark, shop_dir)
     rows = forecast.withColumn("day", F.datediff("event_date", F.lit(CUTOFF))).toPandas()
