@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from clickrefine.functions.events import has_session, is_action
 from clickrefine.operators.cooccurrence import shared_baskets
-from clickrefine.operators.joins import lookup
 from clickrefine.scratch import Staged, stage
 
 
 def bought_together(events: DataFrame) -> DataFrame:
     """Each pair of products bought in one session, with support, confidence both ways, and lift."""
     baskets = _baskets(events, "purchase")
-    pairs = shared_baskets(baskets.rows).where(F.col("item") < F.col("other"))
+    pairs = shared_baskets(baskets.rows, ascending=True)
     shared, with_a, with_b = F.col("shared"), F.col("item_baskets"), F.col("other_baskets")
-    return _with_popularity(pairs, baskets).select(
+    return pairs.select(
         F.col("item").alias("product_a"),
         F.col("other").alias("product_b"),
         shared.alias("baskets"),
@@ -27,10 +26,9 @@ def bought_together(events: DataFrame) -> DataFrame:
 
 def viewed_together(events: DataFrame, count: int = 10, min_sessions: int = 2) -> DataFrame:
     """For each product, those most often viewed in the same sessions, with their cosine similarity."""
-    baskets = _baskets(events, "view")
-    neighbours = shared_baskets(baskets.rows, min_sessions, top=count)
+    neighbours = shared_baskets(_baskets(events, "view").rows, min_sessions, top=count)
     similarity = F.col("shared") / F.sqrt(F.col("item_baskets").cast("double") * F.col("other_baskets"))
-    return _with_popularity(neighbours, baskets).select(
+    return neighbours.select(
         F.col("item").alias("product_id"),
         "rank_no",
         F.col("other").alias("other_product_id"),
@@ -42,14 +40,3 @@ def viewed_together(events: DataFrame, count: int = 10, min_sessions: int = 2) -
 def _baskets(events: DataFrame, action: str) -> Staged:
     sessions = events.where(is_action(action) & has_session()).groupBy("user_session")
     return stage(sessions.agg(F.collect_set("product_id").alias("items")).select("items"))
-
-
-def _with_popularity(pairs: DataFrame, baskets: Staged) -> DataFrame:
-    """Add the number of baskets that hold each side of a pair."""
-    items = stage(baskets.rows.select(F.explode("items").alias("item")).groupBy("item").count())
-    if not items.fits_broadcast:
-        # Each join would otherwise count the pairs again, to look for hot keys.
-        pairs = stage(pairs).rows
-    for side in ("item", "other"):
-        pairs = lookup(pairs, items.renamed(side, f"{side}_baskets"), [side])
-    return pairs

@@ -1,12 +1,13 @@
 """Estimates from sketches of bounded size. Only the sketches are shuffled, never the events."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.functions.events import action, has_price, has_user
 from clickrefine.functions.times import week_start
 from clickrefine.operators.joins import lookup
 from clickrefine.operators.multiset import numbered_copies
+from clickrefine.operators.ranking import number_by_frequency
 from clickrefine.scratch import stage
 
 # Sketches of 2**14 entries have a relative standard error of about 0.8%.
@@ -46,20 +47,22 @@ def price_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def audience_overlap(events: DataFrame) -> DataFrame:
     """For each two top categories, the users in either and in both, from one Theta sketch per category.
 
-    The categories are numbered, and each is joined with the smaller numbers: one row per row of the result.
+    The result has a row for every pair. Only names are paired, and the sketches are attached afterwards.
     """
     audiences = stage(
         events.where(has_user() & (F.col("top_category") != ""))
         .groupBy("top_category")
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
-        .withColumn("position", F.row_number().over(Window.orderBy("top_category")).cast("long"))
     )
-    later = audiences.rows.toDF("category_b", "b", "position_b")
-    pairs = lookup(
-        numbered_copies(later, F.col("position_b") - 1, "position_a"),
-        audiences.renamed("category_a", "a", "position_a"),
-        ["position_a"],
+    names = audiences.rows.select("top_category", F.lit(1).alias("once"))
+    numbered = stage(number_by_frequency(names, "top_category", "once", "number").drop("once"))
+    partners = numbered_copies(numbered.rows, F.col("number") - 1, "earlier")
+    pairs = lookup(partners, numbered.renamed("partner", "earlier"), ["earlier"]).select(
+        F.least("top_category", "partner").alias("category_a"),
+        F.greatest("top_category", "partner").alias("category_b"),
     )
+    for side in "ab":
+        pairs = lookup(pairs, audiences.renamed(f"category_{side}", side), [f"category_{side}"])
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return pairs.select("category_a", "category_b", either.alias("users_either"), both.alias("users_both"))

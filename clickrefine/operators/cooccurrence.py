@@ -11,33 +11,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrefine.operators.joins import Salting, count_measures, lookup
 from clickrefine.operators.ranking import top_per_group
+from clickrefine.scratch import Staged, stage
 
 # A long basket travels in pieces of at most this many items, which bounds the size of an Arrow batch.
 STRIPE_ITEMS = 256
 
 
-def shared_baskets(baskets: DataFrame, min_shared: int = 1, top: int | None = None) -> DataFrame:
-    """Exact counts of the baskets `shared` by `item` and `other`, in both directions.
+def shared_baskets(
+    baskets: DataFrame, min_shared: int = 1, top: int | None = None, ascending: bool = False
+) -> DataFrame:
+    """Exact counts of the baskets `shared` by `item` and `other`, and of `item_baskets` and `other_baskets`.
 
-    `baskets` has a column `items` of distinct bigint ids. With `top`, each item keeps its most
-    frequent partners (ties to the smaller id), numbered in `rank_no`.
+    `baskets` has a column `items` of distinct bigint ids. Pairs come in both directions, or only with the
+    smaller id first if `ascending`. With `top`, each item keeps its most frequent partners (ties to the
+    smaller id), numbered in `rank_no`.
 
-    The stripes are partitioned by range, so a hot item spreads over many tasks. An item that lies
-    inside one batch is complete there and is cut to `top` on the spot. Only the first and last item
-    of a batch may go on elsewhere; their counts are passed on in full and summed by Spark.
+    An item whose stripes lie inside one batch is complete there and is cut to `top` on the spot. The counts of
+    the others, which are the hot items that many tasks share and the first and last of each batch, are passed
+    on in full and summed by Spark.
     """
 
     def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stripes = batch["stripe"]
-            items, row_of = np.unique(batch["item"].to_numpy(), return_inverse=True)
-            others, column_of = np.unique(stripes.flatten().to_numpy(), return_inverse=True)
-            cells = np.repeat(row_of, stripes.value_lengths().to_numpy()) * len(others) + column_of
-            cells, shared = np.unique(cells, return_counts=True)
+            lengths = batch["stripe"].value_lengths().to_numpy()
+            items, firsts, row_of = np.unique(batch["item"].to_numpy(), return_index=True, return_inverse=True)
+            others, column_of = np.unique(batch["stripe"].flatten().to_numpy(), return_inverse=True)
+            cells, cell_of = np.unique(np.repeat(row_of, lengths) * len(others) + column_of, return_inverse=True)
+            shared = np.bincount(cell_of, np.repeat(batch["copies"].to_numpy(), lengths)).astype(np.int64)
             row, column = np.divmod(cells, len(others))
 
-            unfinished = (row == 0) | (row == len(items) - 1)
+            is_hot = batch["is_hot"].to_numpy(zero_copy_only=False)[firsts]
+            unfinished = (row == 0) | (row == len(items) - 1) | is_hot[row]
             keep = np.flatnonzero((items[row] != others[column]) & (unfinished | (shared >= min_shared)))
             if top is not None:
                 keep = keep[np.lexsort((-shared[keep], row[keep]))]
@@ -45,21 +51,48 @@ def shared_baskets(baskets: DataFrame, min_shared: int = 1, top: int | None = No
                 keep = keep[unfinished[keep] | (place < top)]
             yield pa.record_batch({"item": items[row[keep]], "other": others[column[keep]], "shared": shared[keep]})
 
-    starts = F.sequence(F.lit(1), F.size("items"), F.lit(STRIPE_ITEMS))
-    stripes = (
-        baskets.where(F.size("items") > 1)
-        .select("items", F.explode(starts).alias("start"))
-        .select("items", F.slice("items", F.col("start"), STRIPE_ITEMS).alias("stripe"))
-        .select(F.explode("items").alias("item"), "stripe")
-        .withColumn("origin", F.spark_partition_id())
-    )
+    entries = baskets.select(F.explode("items").alias("item"), F.size("items").alias("partners"))
+    tallies = entries.groupBy("item").agg(F.count("*").alias("baskets"), F.sum("partners").alias("work"))
+    items = stage(tallies, **count_measures("work"))
+    salting = Salting.of_counts(items, ["item"], "work")
     counts = (
-        stripes.repartitionByRange("item", "origin")
-        .select("item", "stripe")
+        salting.spread(stripes(baskets, items, min_shared, ascending))
+        .repartition(*salting.join_keys)
+        .select("item", "stripe", "copies", salting.is_hot().alias("is_hot"))
         .sortWithinPartitions("item")
         .mapInArrow(count_partners, "item bigint, other bigint, shared bigint")
         .groupBy("item", "other")
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
-    return counts if top is None else top_per_group(counts, ["item"], [F.desc("shared"), "other"], top)
+    pairs = counts if top is None else top_per_group(counts, ["item"], [F.desc("shared"), "other"], top)
+    if not items.fits_broadcast:
+        # Each join would otherwise count the pairs again, to look for hot keys.
+        pairs = stage(pairs).rows
+    for side in ("item", "other"):
+        sizes = items.narrowed("item", "baskets").renamed(side, f"{side}_baskets")
+        pairs = lookup(pairs, sizes, [side]).select(*pairs.columns, f"{side}_baskets")
+    return pairs
+
+
+def stripes(baskets: DataFrame, items: Staged, min_shared: int, ascending: bool) -> DataFrame:
+    """(item, stripe, copies): each basket for each of its items, given the number of `baskets` of all `items`.
+
+    Items that are in fewer than `min_shared` baskets can share no more, so they are left out first. Baskets
+    that are then equal travel once.
+    """
+    if min_shared > 1:
+        numbered = stage(baskets.where(F.size("items") > 1).withColumn("basket", F.monotonically_increasing_id()))
+        frequent = items.bounding(items.rows.where(F.col("baskets") >= min_shared).select("item"))
+        entries = numbered.rows.select("basket", F.explode("items").alias("item"))
+        baskets = lookup(entries, frequent, ["item"]).groupBy("basket").agg(F.collect_list("item").alias("items"))
+    distinct = baskets.where(F.size("items") > 1).groupBy(F.sort_array("items").alias("items")).count()
+    pieces = (
+        distinct.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("items") - 1, F.lit(STRIPE_ITEMS))))
+        .withColumn("stripe", F.slice("items", F.col("start") + 1, STRIPE_ITEMS))
+        .select(F.posexplode("items").alias("place", "item"), "start", "stripe", F.col("count").alias("copies"))
+    )
+    if ascending:
+        behind_item = F.slice("stripe", F.greatest(F.col("place") - F.col("start") + 2, F.lit(1)), STRIPE_ITEMS)
+        pieces = pieces.where("place + 1 < start + size(stripe)").withColumn("stripe", behind_item)
+    return pieces.select("item", "stripe", "copies")

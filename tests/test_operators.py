@@ -7,11 +7,12 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from clickrefine.operators.cooccurrence import shared_baskets
+from clickrefine.operators.cooccurrence import shared_baskets, stripes
 from clickrefine.operators.joins import Salting, asof_join, lookup
 from clickrefine.operators.multiset import missing_rows, numbered_copies
 from clickrefine.operators.ranking import number_by_frequency, top_per_group
 from clickrefine.operators.running import running, with_rows_below
+from clickrefine.scratch import stage
 from tests.builders import at, frame
 from tests.comparison import assert_rows, plan_of
 
@@ -76,12 +77,18 @@ def test_lookup_equals_a_plain_join(spark, at_any_size, how):
 
 
 def test_lookup_broadcasts_only_what_it_measured_as_small(spark, request, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", 64)
     assert "BroadcastHashJoin" in plan_of(lookup(spark.range(9), spark.range(3), ["id"]))
     request.getfixturevalue("as_if_huge")
     assert "Broadcast" not in plan_of(lookup(spark.range(9), spark.range(3), ["id"]))
 
 
+def test_lookup_respects_a_lower_threshold_of_the_session(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 100)
+    assert "BroadcastHashJoin" in plan_of(lookup(spark.range(999), spark.range(3), ["id"]))
+    assert "Broadcast" not in plan_of(lookup(spark.range(999), spark.range(30), ["id"]))
+
+
 def test_salting_spreads_identical_rows_of_a_hot_key_and_no_others(spark, as_if_huge):
     facts = spark.range(0, 300, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS key")
     salts = Salting.of(facts, ["key"]).spread(facts).groupBy(F.col("key") == 0).agg(F.count_distinct("_salt"))
@@ -101,16 +108,27 @@ def test_missing_rows_counts_copies_and_equates_nulls(spark, draw, at_any_size):
 
 def test_shared_baskets_are_counted_exactly(spark, draw, at_any_size):
     catalogue = [-(2**63), 2**63 - 1, *range(1, 25)]
-    baskets = [[0, *draw.sample(catalogue, draw.randrange(12))] for _ in range(60)] + [[], [77]]
+    baskets = [[0, *draw.sample(catalogue, draw.randrange(12))] for _ in range(60)] + [[], [77], [3, 0], [0, 3]]
     pairs = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     table = frame(spark, "items array<bigint>", [[basket] for basket in baskets])
-    assert_rows(shared_baskets(table), [(*pair, shared) for pair, shared in pairs.items()])
+    sizes = Counter(item for basket in baskets for item in basket)
+    expected = [(one, other, shared, sizes[one], sizes[other]) for (one, other), shared in pairs.items()]
+    assert_rows(shared_baskets(table), expected)
+    assert_rows(shared_baskets(table, ascending=True), [row for row in expected if row[0] < row[1]])
 
     def best_of(item):
         partners = sorted((-shared, other) for (one, other), shared in pairs.items() if one == item and shared >= 4)
         return [(item, other, -shared, rank) for rank, (shared, other) in enumerate(partners[:3], start=1)]
 
-    assert_rows(shared_baskets(table, min_shared=4, top=3), [row for item in [0, *catalogue] for row in best_of(item)])
+    best = shared_baskets(table, min_shared=4, top=3).select("item", "other", "shared", "rank_no")
+    assert_rows(best, [row for item in [0, *catalogue] for row in best_of(item)])
+
+
+def test_only_items_that_could_be_shared_enough_travel_and_equal_baskets_once(spark):
+    large = [[[1, 2, *range(start, start + 4998)]] for start in range(10_000, 50_000, 10_000)]
+    baskets = frame(spark, "items array<bigint>", large)
+    items = stage(baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets")))
+    assert sorted(stripes(baskets, items, min_shared=2, ascending=False).collect()) == [(1, [1, 2], 4), (2, [1, 2], 4)]
 
 
 def test_top_per_group_limits_rows_before_the_shuffle(spark):
