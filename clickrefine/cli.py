@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrefine.analytics import queries as analytics
 from clickrefine.graph import queries as graph
 from clickrefine.models import queries as models
-from clickrefine.plans import maintenance
-from clickrefine.plans.ingest import Extent, load_csv, load_leniently
-from clickrefine.plans.loads import load_silver
+from clickrefine.plans import maintenance, retention
+from clickrefine.plans.ingest import Extent, load_csv, load_leniently, skipped_files
+from clickrefine.plans.loads import load_silver, load_with_lookback
 from clickrefine.quality import queries as quality
 from clickrefine.scratch import temporary_stages
 from clickrefine.session import build_session
 from clickrefine.settings import Installation
-from clickrefine.sources.csv import EventFiles
-from clickrefine.sources.tables import ParquetTable
+from clickrefine.sources.csv import CsvFormat, EventFiles
+from clickrefine.sources.tables import ParquetTable, Table
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -45,15 +45,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(json.dumps(command(subject, **arguments), default=str))
 
 
-def _load_csv(site: Installation, files: list[str], **options: Any) -> dict:
+def _load_csv(site: Installation, files: list[str], multiline: bool, dates_alone: bool, **options: Any) -> dict:
     """Load event files into the raw table, refusing faulty files whole."""
-    return asdict(load_csv(site.spark, files, site.raw, **options))
+    csv = CsvFormat(quoted_line_breaks=multiline, dates_alone=dates_alone)
+    return asdict(load_csv(site.spark, files, site.raw, csv=csv, **options))
 
 
-def _salvage_csv(site: Installation, files: list[str], load_no: int | None) -> dict:
+def _salvage_csv(site: Installation, files: list[str], multiline: bool, dates_alone: bool, **options: Any) -> dict:
     """Append the sound records of event files to the raw table, and quarantine the other lines."""
-    report = load_leniently(EventFiles.read(site.spark, files), site.raw, site.quarantine, load_no)
-    return {**asdict(report), "quarantine": site.quarantine.path}
+    read = EventFiles.read(site.spark, files, CsvFormat(quoted_line_breaks=multiline, dates_alone=dates_alone))
+    report = load_leniently(read, site.raw, site.quarantine, **options)
+    return {**asdict(report), "skipped_files": skipped_files(site.spark, files), "quarantine": site.quarantine.path}
 
 
 def _full(site: Installation) -> dict:
@@ -61,9 +63,15 @@ def _full(site: Installation) -> dict:
     return _load(site, full=True)
 
 
-def _incremental(site: Installation) -> dict:
-    """Append the raw events above the mark to silver."""
-    return _load(site, full=False)
+def _incremental(site: Installation, lookback_hours: float | None) -> dict:
+    """Append the raw events above the mark to silver, and the late ones within a lookback below it."""
+    if lookback_hours is None:
+        return _load(site, full=False)
+    if site.mark_expression != "event_time":
+        raise SystemExit("A lookback needs a mark on event_time.")
+    state = site.raw, site.silver, site.marks, site.dropped_sessions, timedelta(hours=lookback_hours)
+    load = partial(load_with_lookback, *state, session_cap=site.session_cap, mark_name=site.mark_name)
+    return asdict(site.runs.record(load))
 
 
 def _load(site: Installation, full: bool) -> dict:
@@ -90,10 +98,27 @@ def _backfill(site: Installation, days: int | None) -> dict:
 
 def _compact(site: Installation) -> dict:
     """Rewrite a Parquet silver table in one piece, and list the folders that are no longer used."""
-    if not isinstance(site.silver, ParquetTable):
-        raise SystemExit("Only a Parquet table can be compacted.")
-    maintenance.compact(site.silver, site.current_mark())
-    return {"unused_folders": site.silver.unused_folders()}
+    silver = _in_files(site.silver)
+    maintenance.compact(silver, site.current_mark())
+    return {"unused_folders": silver.unused_folders()}
+
+
+def _expire(site: Installation, before: date) -> dict:
+    """Move the silver events before a date into daily totals per product."""
+    silver = _in_files(site.silver)
+    retention.expire(silver, site.summary, before)
+    return {"unused_folders": silver.unused_folders()}
+
+
+def _erase(site: Installation, requests: str) -> dict:
+    """Erase users from raw and silver, and list the folders that must be removed for that to be final."""
+    return asdict(retention.erase_users(_in_files(site.raw), _in_files(site.silver), site.spark.read.parquet(requests)))
+
+
+def _in_files(table: Table) -> ParquetTable:
+    if not isinstance(table, ParquetTable):
+        raise SystemExit("This command works on plain Parquet tables only.")
+    return table
 
 
 def _reset(site: Installation) -> dict:
@@ -130,14 +155,20 @@ def _parser() -> argparse.ArgumentParser:
     from_files = argparse.ArgumentParser(add_help=False, parents=[configured])
     from_files.add_argument("files", nargs="+", help="files, folders or patterns")
     from_files.add_argument("--load-no", type=int, help="arrival number, for a raw table with the column load_no")
+    from_files.add_argument("--multiline", action="store_true", help="let quoted values hold line breaks")
+    from_files.add_argument("--dates-alone", action="store_true", help="take a date without a time as midnight")
 
     ingest = add("load-csv", _load_csv, parents=[from_files])
     ingest.add_argument("--offset", type=_extent, default=0, help="records to skip in each file, or a share like 1/4")
     ingest.add_argument("--limit", type=_extent, help="records to take from each file, or a share like 1/2")
     ingest.add_argument("--append", action="store_true", help="keep the rows that the table has")
-    add("salvage-csv", _salvage_csv, parents=[from_files])
-    for command in (_full, _incremental, _counts, _compact, _reset):
+    salvage = add("salvage-csv", _salvage_csv, parents=[from_files])
+    salvage.add_argument("--batch", default="", help="label under which the records are stored once")
+    for command in (_full, _counts, _compact, _reset):
         add(command.__name__.lstrip("_"), command, parents=[configured])
+    add("incremental", _incremental, parents=[configured]).add_argument("--lookback-hours", type=float)
+    add("expire", _expire, parents=[configured]).add_argument("before", type=date.fromisoformat)
+    add("erase", _erase, parents=[configured]).add_argument("requests", help="Parquet table with a column user_id")
     add("backfill", _backfill, parents=[configured]).add_argument("--days", type=int, help="how far to look back")
     add("history", _history, parents=[configured]).add_argument("--last", type=int, default=100)
 

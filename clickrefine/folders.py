@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 class Folder:
     """A folder, which need not exist yet."""
@@ -18,11 +20,14 @@ class Folder:
         """The names of the folder's entries, sorted, without those that Spark treats as hidden."""
         if not self.file_system.exists(self.path):
             return []
-        # Fetched as one string, as every call into the JVM is slow.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.path))
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        names = (path.rpartition("/")[2] for path in self._paths(self.file_system.listStatus(self.path)))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def hidden_paths(self) -> list[str]:
+        """What Spark's readers pass over in this folder, or in whatever it matches as a pattern."""
+        patterns = (self.path, self._hadoop_path(self.path, "*"))
+        paths = (path for pattern in patterns for path in self._paths(self.file_system.globStatus(pattern)))
+        return sorted(path for path in paths if path.rpartition("/")[2].startswith(_HIDDEN))
 
     def read(self, name: str) -> str:
         stream = self.file_system.open(self._hadoop_path(self.path, name))
@@ -41,3 +46,11 @@ class Folder:
             stream.close()
         if self.file_system.exists(file) or not self.file_system.rename(draft, file):
             raise FileExistsError(f"Could not create {file.toString()}; is another writer at work?")
+
+    def _paths(self, statuses: object) -> list[str]:
+        if statuses is None:
+            return []
+        # Fetched as one string, as every call into the JVM is slow.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path for path in listing.split("\0") if path]

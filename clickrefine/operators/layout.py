@@ -1,31 +1,72 @@
 """How rows are spread over the files of the raw and silver tables."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The date leads the order because the writer of date folders needs it to, and would otherwise sort again.
 SILVER_ORDER = ("event_date", "event_time", "product_id")
 
+_QUANTILES = 1024
+_SECONDS = "double(bigint(event_time - TIMESTAMP_NTZ '0001-01-01'))"
+_ROW_BYTES = 100
+_ROWS_WORTH_A_TASK = 20_000
+
 
 def dated_layout(events: DataFrame) -> DataFrame:
     """Add `event_date` and gather each date's events. Spark splits busy dates by size and packs quiet ones."""
     return events.withColumn("event_date", F.col("event_time").cast("date")).hint("rebalance", "event_date")
 
 
-def sorted_in_place(silver: DataFrame) -> DataFrame:
-    """Order each file by time, then product, without moving rows between tasks."""
-    return silver.sortWithinPartitions(*SILVER_ORDER)
-
-
 def sorted_layout(silver: DataFrame) -> DataFrame:
-    """Gather each date, then order each file. The files of a date that needs several may overlap in time."""
-    return sorted_in_place(dated_layout(silver))
-
-
-def ranged_layout(silver: DataFrame) -> DataFrame:
-    """Like `sorted_layout`, but each file covers a range of its own. Finding the ranges costs one more scan.
+    """Order by time, then product, within files and across them. Spark scans once more to find the ranges.
 
     The input partition breaks ties, which lets a flood of identical events spread over several tasks.
     """
     ranges = silver.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*SILVER_ORDER, "_origin")
-    return sorted_in_place(ranges.drop("_origin"))
+    return ranges.drop("_origin").sortWithinPartitions(*SILVER_ORDER)
+
+
+@dataclass(frozen=True)
+class TimeRanges:
+    """`sorted_layout` without its extra scan, for `row_count` rows whose time `quantiles` are known."""
+
+    quantiles: Sequence[float]
+    row_count: int
+
+    @staticmethod
+    def measure() -> Column:
+        """The aggregate that gives the quantiles."""
+        shares = f"from_json('{np.linspace(0, 1, _QUANTILES + 1).tolist()}', 'array<double>')"
+        return F.expr(f"percentile_approx({_SECONDS}, {shares}, {8 * _QUANTILES})")
+
+    def __call__(self, silver: DataFrame) -> DataFrame:
+        """Send each row to the task for its share of the way through the rows, which is interpolated from its time.
+
+        A second that spans several quantiles is a flood. Its rows are spread over that span by input partition.
+        """
+        times, firsts, repeats = np.unique(self.quantiles, return_index=True, return_counts=True)
+        steps = len(times).bit_length()
+        padded = np.append(times, np.full(2**steps - len(times), times[-1] + 1))
+        time, first, flood = (f"from_json('{row.tolist()}', 'array<double>')" for row in (padded, firsts, repeats - 1))
+
+        placed = silver.selectExpr("*", f"least(greatest({_SECONDS}, {times[0]}D), {times[-1]}D) AS _time", "0 AS _at")
+        for step in (2**power for power in reversed(range(steps))):
+            placed = placed.withColumn("_at", F.expr(f"if(_time >= {time}[_at + {step}], _at + {step}, _at)"))
+        origin = "pmod(spark_partition_id() * 0.618034D, 1)"
+        onward = f"{flood}[_at] + (_time - {time}[_at]) / ({time}[_at + 1] - {time}[_at])"
+        position = f"{first}[_at] + if(_time = {time}[_at], {flood}[_at] * {origin}, {onward})"
+        tasks = self._tasks(silver.sparkSession)
+        task = F.expr(f"least(int(({position}) * {tasks} / {_QUANTILES}), {tasks - 1})")
+        dealt = placed.select(*silver.columns, task.alias("_task")).repartitionById(tasks, "_task")
+        return dealt.drop("_task").sortWithinPartitions(*SILVER_ORDER)
+
+    def _tasks(self, spark: SparkSession) -> int:
+        size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        task_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+        to_fill_the_cores = min(spark.sparkContext.defaultParallelism, self.row_count / _ROWS_WORTH_A_TASK)
+        return math.ceil(max(self.row_count * _ROW_BYTES / task_bytes, to_fill_the_cores))

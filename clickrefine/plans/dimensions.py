@@ -2,14 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
 from clickrefine.functions.events import count_action, has_session, has_user, revenue, session_key
 from clickrefine.operators.refine import valid_events
-from clickrefine.schema import RAW_SCHEMA, TEXT_COLUMNS, struct_of
+from clickrefine.schema import RAW_SCHEMA, TEXT_COLUMNS
 from clickrefine.scratch import stage, temporary_stages
 from clickrefine.sources.keyed import KeyedTable
-from clickrefine.sources.tables import ParquetTable
 
 _SEEN = {"first_seen": F.min, "last_seen": F.max}
 _SEEN_COLUMNS = "first_seen timestamp_ntz, last_seen timestamp_ntz"
@@ -63,8 +61,8 @@ class UserProfiles:
         self._profiles = KeyedTable(
             spark, f"{path}/profiles", f"user_id bigint, {_SEEN_COLUMNS}, {totals}", ["user_id"]
         )
-        self._counted = ParquetTable(
-            spark, f"{path}/counted_sessions", struct_of(user_id=LongType(), user_session=StringType())
+        self._counted = KeyedTable(
+            spark, f"{path}/counted_sessions", "user_id bigint, user_session string", ["user_id", "user_session"]
         )
 
     @temporary_stages()
@@ -72,7 +70,7 @@ class UserProfiles:
         """Add a batch. If this fails, repeat it before merging another."""
         if self._counted.has_batch(batch):
             return
-        sessions = stage(
+        fresh = stage(
             valid_events(raw)
             .where(has_user())
             .groupBy("user_id", session_key().alias("user_session"))
@@ -82,13 +80,14 @@ class UserProfiles:
                 count_action("purchase").alias("purchases"),
                 revenue().alias("revenue"),
             )
-            .join(self._counted.read().withColumn("counted", F.lit(True)), ["user_id", "user_session"], "left")
-            .withColumn("sessions", (has_session() & F.col("counted").isNull()).cast("long"))
-        ).rows
+        )
+        counted = self._counted.read_matching(fresh, self._counted.keys).withColumn("counted", F.lit(True))
+        is_new = (has_session() & F.col("counted").isNull()).cast("long")
+        sessions = stage(fresh.rows.join(counted, self._counted.keys, "left").withColumn("sessions", is_new)).rows
         if not self._profiles.has_batch(batch):
             sums = dict.fromkeys(("events", "sessions", "purchases", "revenue"), F.sum)
             self._profiles.accumulate(sessions, {**_SEEN, **sums}, batch)
-        self._counted.append(sessions.where(F.col("sessions") == 1), batch)
+        self._counted.upsert(sessions.where(F.col("sessions") == 1), batch)
 
     def read(self) -> DataFrame:
         return self._profiles.read()

@@ -22,7 +22,7 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._runs = KeyedTable(spark, path, _COLUMNS, ["run_no"])
+        self._runs = KeyedTable(spark, path, _COLUMNS, ["run_no"], shard=F.expr("run_no div 1000"))
 
     def record(self, load: Callable[[], RunMetrics]) -> RunMetrics:
         """Run `load`, and record its metrics or its error. An error is raised again."""

@@ -1,17 +1,15 @@
 """Keeping the stored tables in order: count checks, backfills, compaction and a fresh start."""
 
-import dataclasses
 import logging
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrefine.operators.clean import heavy_sessions, without_sessions
-from clickrefine.operators.layout import ranged_layout
 from clickrefine.operators.multiset import missing_rows
-from clickrefine.operators.refine import refine
+from clickrefine.operators.refine import refine, valid_events
 from clickrefine.schema import RAW_COLUMNS, SESSION_CAP
 from clickrefine.scratch import Staged, stage
 from clickrefine.sources.cursor import MARK_NAME, Mark
@@ -57,19 +55,18 @@ def backfill(
     """Append the rows that a full load would store and `silver` lacks, and return them.
 
     Rows above `mark` are left to the next incremental load, which would otherwise double them.
-    Nothing is removed. Only the dates whose checksums differ are compared row by row. With a `lookback`,
-    events further than that below the mark are not read at all, and do not count towards the cap.
+    Nothing is removed. Only the dates whose checksums differ are compared row by row. A `lookback` limits
+    the comparison to that long before the mark. Sessions are always counted over all raw rows.
     """
     if mark.expression != "event_time":
         raise ValueError(f"A backfill needs a mark on event_time, not on {mark.expression}.")
-    start = Mark()
-    if lookback is not None and mark.value is not None:
-        start = Mark(value=str(datetime.fromisoformat(mark.value) - lookback))
-    valid, stored = refine(read_above(raw, start), session_cap=None), silver.read_above(start)
+    start = Mark() if lookback is None else mark.moved_back(lookback)
+    loaded = silver.as_stored(refine(mark.rows_not_above(read_above(raw, start)), session_cap=None))
 
     # Heavy sessions that earlier batches let in are set aside too, or their dates would always differ.
-    heavy = heavy_sessions(valid, session_cap)
-    wanted, stored = (mark.rows_not_above(without_sessions(rows, heavy)) for rows in (valid, stored))
+    heavy = heavy_sessions(valid_events(read_above(raw, Mark())), session_cap)
+    wanted = without_sessions(start.rows_above(loaded), heavy)
+    stored = without_sessions(mark.rows_not_above(silver.read_above(start)), heavy)
     differing = _daily_checksums(wanted).subtract(_daily_checksums(stored))
     on_those_dates = F.col("event_date").isin([day["event_date"] for day in differing.collect()])
     lacking = missing_rows(*(rows.where(on_those_dates).select(*RAW_COLUMNS) for rows in (wanted, stored)))
@@ -93,7 +90,7 @@ def compact(silver: ParquetTable, mark: Mark | None = None) -> None:
     if mark and silver.has_batch(mark.next_batch):
         raise RuntimeError(f"Batch {mark.next_batch} is unfinished; repeat that load before compacting.")
     rows = silver.read()
-    dataclasses.replace(silver, layout=ranged_layout).replace(rows, expected_rows=rows.count())
+    silver.replace(rows, expected_rows=rows.count())
 
 
 def layout_report(silver: ParquetTable) -> DataFrame:

@@ -5,21 +5,25 @@ back from them. Jobs that work batch by batch replay the raw table's past by its
 """
 
 from contextlib import suppress
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrefine.plans.dimensions import ProductDimension, UserProfiles
 from clickrefine.plans.history import RunLog
 from clickrefine.plans.ingest import QUARANTINE_SCHEMA, load_leniently
-from clickrefine.plans.loads import load_silver
+from clickrefine.plans.loads import dropped_sessions, load_silver, load_with_lookback
 from clickrefine.plans.maintenance import backfill, layout_report, reconcile
 from clickrefine.scratch import new_folder
 from clickrefine.sources.csv import EventFiles
 from clickrefine.sources.cursor import Mark
-from clickrefine.sources.datasets import csv_lines, raw_events, refined_events, saved_time_marks
+from clickrefine.sources.datasets import csv_lines, raw_events, raw_source, refined_events, saved_time_marks
 from clickrefine.sources.deliveries import deliveries, snapshots
 from clickrefine.sources.marks import MarkStore
 from clickrefine.sources.tables import ParquetTable, literal_rows, raw_table, silver_table
+from clickrefine.sources.warehouse import Warehouse
+
+LOOKBACK = timedelta(hours=72)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +45,14 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume from the saved mark into a new silver table. The second run finds nothing to do."""
     silver, marks = _new_target(spark, saved_time_marks(spark, data_dir))
     for _ in range(2):
-        load_silver(raw_events(spark, data_dir), silver, marks)
+        load_silver(raw_source(spark, data_dir), silver, marks)
     return silver.read()
 
 
 def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the second of three loads stops between its write and its mark, and is rerun."""
     silver, marks = _new_target(spark)
-    first, second, third = snapshots(raw_events(spark, data_dir))
+    first, second, third = snapshots(raw_source(spark, data_dir))
     load_silver(first, silver, marks)
     with suppress(DrillStop):
         load_silver(second, silver, _StoppingMarkStore(spark, marks.path))
@@ -60,21 +64,40 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load incrementally with the load number as the mark, so that late events reach silver too."""
     silver, marks = _new_target(spark)
-    for visible in snapshots(raw_events(spark, data_dir)):
+    for visible in snapshots(raw_source(spark, data_dir)):
         load_silver(visible, silver, marks, mark_expression="load_no")
     return silver.read()
 
 
+def incremental_load_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three incremental loads that each read `LOOKBACK` below the mark, and so pick up recent late events."""
+    silver, marks = _new_target(spark)
+    dropped = dropped_sessions(spark, new_folder(spark, "dropped"))
+    for visible in snapshots(raw_source(spark, data_dir), stops=[38, 40]):
+        load_with_lookback(visible, silver, marks, dropped, LOOKBACK)
+    return silver.read()
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full and an incremental load into a table with a warehouse's types, and the events set aside as unfit."""
+    silver, marks = _new_target(spark)
+    warehouse = Warehouse.around(spark, silver, new_folder(spark, "unfit"))
+    earlier, now = snapshots(raw_source(spark, data_dir), stops=[28])
+    load_silver(earlier, warehouse, marks, full=True)
+    load_silver(now, warehouse, marks)
+    return warehouse.read_outcomes()
+
+
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of five loads: full, incremental, an idle repeat, incremental, and full from nothing."""
-    first, second, third = snapshots(raw_events(spark, data_dir))
+    first, second, third = snapshots(raw_source(spark, data_dir))
     runs = [(first, True), (second, False), (second, False), (third, False), (third.limit(0), True)]
     return _report_runs(spark, runs)
 
 
 def idle_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that after a full load, empty batches of either mode leave silver and the mark alone."""
-    raw = raw_events(spark, data_dir)
+    raw = raw_source(spark, data_dir)
     return _report_runs(spark, [(raw, True), (raw, False), (raw.limit(0), True)]).drop("seconds")
 
 
@@ -82,7 +105,7 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after a full load, an incremental load that is stopped before its mark, and its repeat."""
     silver, marks = _new_target(spark)
     runs = RunLog(spark, new_folder(spark, "runs"))
-    earlier, now = snapshots(raw_events(spark, data_dir))[-2:]
+    earlier, now = snapshots(raw_source(spark, data_dir))[-2:]
     runs.record(lambda: load_silver(earlier, silver, marks, full=True))
     with suppress(DrillStop):
         runs.record(lambda: load_silver(now, silver, _StoppingMarkStore(spark, marks.path)))
@@ -102,7 +125,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that two backfills add after three incremental loads. The first one adds them all."""
-    raw = raw_events(spark, data_dir)
+    raw = raw_source(spark, data_dir)
     silver, marks = _new_target(spark)
     for visible in snapshots(raw):
         load_silver(visible, silver, marks)

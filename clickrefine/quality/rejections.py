@@ -6,17 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.functions.events import count_action, is_valid, session_key
-from clickrefine.functions.times import utc, whole_seconds
+from clickrefine.functions.times import whole_seconds
 from clickrefine.operators.clean import heavy_sessions
 from clickrefine.operators.joins import lookup
 from clickrefine.operators.refine import valid_events
 from clickrefine.schema import ID_COLUMNS, RAW_COLUMNS, SESSION_CAP
+from clickrefine.sources.warehouse import misfits
 
 CANDIDATE_CAPS = (10, 50, 100, 500, 1000, 5000, 10000)
 
-# An unsigned 32-bit count of seconds holds the times from the first of these until just before the second.
-WAREHOUSE_TIMES = ("1970-01-01 00:00:00", "2106-02-07 06:28:16")
-
 
 def rejections(raw: DataFrame, session_cap: int = SESSION_CAP) -> DataFrame:
     """The raw events that a full load drops, unchanged, with the first `reason` that applies."""
@@ -59,12 +57,7 @@ def _sum_if(condition: Column, name: str) -> Column:
 def type_violations(silver: DataFrame) -> DataFrame:
     """One row per event and `problem` that keeps it out of a table of unsigned ids and whole seconds."""
     time = F.col("event_time")
-    earliest, too_late = map(utc, WAREHOUSE_TIMES)
-    problems = {
-        **{f"negative_{name}": F.col(name) < 0 for name in ID_COLUMNS},
-        "fractional_second": whole_seconds(time) != time,
-        "time_out_of_range": (time < earliest) | (time >= too_late),
-    }
+    problems = {**misfits(), "fractional_second": whole_seconds(time) != time}
     found = F.explode(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     violating = silver.where(F.greatest(*problems.values()))
     listed = violating.select("event_time", *ID_COLUMNS, "user_session", found.alias("problem"))

@@ -3,7 +3,7 @@
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
 
@@ -13,11 +13,15 @@ from pyspark.sql.types import StructType
 from clickrefine.operators.enrich import truncate_times
 from clickrefine.plans.history import RunLog
 from clickrefine.plans.ingest import QUARANTINE_SCHEMA
+from clickrefine.plans.loads import dropped_sessions
+from clickrefine.plans.retention import summary_table
 from clickrefine.schema import RAW_SCHEMA, SESSION_CAP, SILVER_SCHEMA
 from clickrefine.sources.cursor import MARK_EXPRESSION, MARK_NAME, Mark
 from clickrefine.sources.jdbc import Database, JdbcTable
+from clickrefine.sources.keyed import KeyedTable
 from clickrefine.sources.marks import MarkStore
 from clickrefine.sources.tables import ParquetTable, Table, raw_table, silver_table
+from clickrefine.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class Installation:
         return cls(
             spark,
             raw=_database_table(spark, schema, **raw) if "url" in raw else raw_table(spark, schema=schema, **raw),
-            silver=_silver(spark, sections["silver"]),
+            silver=_silver(spark, **sections["silver"]),
             **sections["load"],
         )
 
@@ -58,12 +62,24 @@ class Installation:
     def quarantine(self) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.state_dir}/quarantine", QUARANTINE_SCHEMA)
 
+    @property
+    def dropped_sessions(self) -> ParquetTable:
+        return dropped_sessions(self.spark, f"{self.state_dir}/dropped_sessions")
+
+    @property
+    def summary(self) -> KeyedTable:
+        return summary_table(self.spark, f"{self.state_dir}/summary")
+
     def current_mark(self) -> Mark:
         return self.marks.get(self.mark_name) or Mark(self.mark_name, self.mark_expression)
 
 
-def _silver(spark: SparkSession, section: Mapping[str, Any]) -> Table:
-    return _database_table(spark, SILVER_SCHEMA, **section) if "url" in section else silver_table(spark, **section)
+def _silver(spark: SparkSession, *, whole_seconds: bool = False, unfit_path: str = "", **place: Any) -> Table:
+    """With `unfit_path`, the table has a warehouse's types, and the events that those cannot hold go there."""
+    table = _database_table(spark, SILVER_SCHEMA, **place) if "url" in place else silver_table(spark, **place)
+    if unfit_path:
+        return Warehouse.around(spark, table, unfit_path)
+    return replace(table, conversion=truncate_times) if whole_seconds else table
 
 
 def _database_table(
@@ -73,7 +89,7 @@ def _database_table(
     url: str,
     table: str,
     create_options: str = "",
-    whole_seconds: bool = False,
+    column_types: Mapping[str, str] | None = None,
     options: Mapping[str, object] | None = None,
     secrets: Mapping[str, str] | None = None,
     **connection: Any,
@@ -85,4 +101,4 @@ def _database_table(
             raise ValueError(f"Set the environment variable {variable}: it holds the {option} for {table}.")
         properties[option] = os.environ[variable]
     database = Database(spark, url, properties, **connection)
-    return JdbcTable(database, table, schema, create_options, truncate_times if whole_seconds else None)
+    return JdbcTable(database, table, schema, create_options, column_types=column_types)

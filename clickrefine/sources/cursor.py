@@ -1,6 +1,7 @@
 """The high-water mark: how far a reader has come in a table."""
 
 from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,20 @@ class Mark:
     def moved_to(self, value: str | None) -> "Mark":
         return replace(self, value=value, batch_id=self.batch_id + 1)
 
+    def moved_back(self, lookback: timedelta) -> "Mark":
+        """The same save of a mark on a time, with an earlier value."""
+        if self.value is None:
+            return self
+        value = datetime.fromisoformat(self.value)
+        return replace(self, value=str(value - lookback) if value - datetime.min >= lookback else None)
+
     def rows_above(self, rows: DataFrame) -> DataFrame:
         """The rows strictly above the mark, or all rows if it has no value."""
         if self.value is None:
             return rows
+        if self.expression == "event_time" and "event_date" in rows.columns:
+            # Spark skips no row groups by a zoneless time, but it does skip date folders.
+            rows = rows.where(F.col("event_date") >= F.lit(self.value).cast("date"))
         return rows.where(F.expr(self.expression) > self._literal(rows))
 
     def rows_not_above(self, rows: DataFrame) -> DataFrame:

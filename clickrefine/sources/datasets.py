@@ -17,6 +17,11 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "raw_events", ARRIVAL_SCHEMA)
 
 
+def raw_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`raw_events` for reading above a mark: with `event_date`, if they are stored in date folders."""
+    return _scan(spark, data_dir, "raw_events", ARRIVAL_SCHEMA)
+
+
 def refined_events(spark: SparkSession, data_dir: str, session_cap: int | None = SESSION_CAP) -> DataFrame:
     """The silver rows that a full load of the raw events would store."""
     return refine(raw_events(spark, data_dir), session_cap)
@@ -46,5 +51,9 @@ def session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _scan(spark, data_dir, name, schema).select(*schema.names)
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     table = ParquetTable(spark, f"{data_dir}/{name}.parquet", schema)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(table.path)
+    return table.scan() if table.exists() else spark.read.schema(schema).parquet(table.path)

@@ -12,39 +12,60 @@ from clickrefine.schema import extended
 from clickrefine.scratch import Staged, stage
 from clickrefine.sources.tables import ParquetTable
 
-# After this many writes the changes are folded into one, so a key never has more versions.
+# A table must be read with the number of shards that it was written with.
+HASH_SHARDS = 32
+# A shard that this many writes have touched is folded into one, so a key never has more versions.
 FOLD_AFTER = 16
 
 
+def hash_shard(keys: Sequence[str], shards: int = HASH_SHARDS) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(shards))
+
+
 class KeyedTable:
     """A change log in Parquet, read as the latest version of each key.
 
-    A write costs as much as its changes, not as much as the table, and takes effect whole.
+    The rows lie in a folder for each `shard`, sorted by key. The shard is a function of the key, by default its hash.
+    A batch reads, writes and folds only the shards that it touches, and takes effect whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], shard: Column | None = None):
         schema = StructType.fromDDL(columns)
         self.columns = schema.names
         self.keys = list(keys)
-        self._log = ParquetTable(spark, path, extended(schema, _version=LongType(), _deleted=BooleanType()))
+        self._shard = hash_shard(keys) if shard is None else shard
+        logged = extended(schema, _version=LongType(), _deleted=BooleanType())
+        self._log = ParquetTable(spark, path, logged, ["shard"], self._arranged)
 
     def has_batch(self, batch: str) -> bool:
         """Whether changes with this label were applied already."""
         return self._log.has_batch(batch)
 
+    def last_batch(self) -> str:
+        """The latest label that changes were applied with, or ''."""
+        return next((marker.batch for marker in reversed(self._log.history()) if marker.batch), "")
+
     def read(self) -> DataFrame:
         return self._latest(self._log.read())
 
-    def read_matching(self, touched: Staged, on: Sequence[str]) -> DataFrame:
-        """The rows that agree with a row of `touched` in the key columns `on`."""
-        return self._latest(self._log.read().join(touched.join_side(), list(on), "left_semi"))
+    def read_matching(self, touched: Staged, on: Sequence[str], shards: Column | None = None) -> DataFrame:
+        """The rows that agree with a row of `touched` in the key columns `on`.
+
+        They are sought in that row's own shard, or in the array `shards` that is computed from it.
+        """
+        if not self._log.exists():
+            return self.read()
+        reached = touched.rows.select(self._shard if shards is None else F.explode(shards)).distinct()
+        changes = self._log.read_partitions([row[0] for row in reached.collect()])
+        return self._latest(changes.join(touched.join_side(), list(on), "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: str = "", delete_where: Column | None = None) -> None:
         """Insert or update `rows`, one per key. Those that meet `delete_where` delete their key."""
         deleted = F.lit(False) if delete_where is None else delete_where
         self._log.append(self._versioned(rows, deleted), batch)
-        if len(self._log.folders()) >= FOLD_AFTER:
-            self._log.replace(self._versioned(self.read(), F.lit(False)))
+        if crowded := [shard for shard, writes in self._log.writes_by_partition().items() if writes >= FOLD_AFTER]:
+            latest = self._latest(self._log.read_partitions(crowded))
+            self._log.replace_partitions(crowded, self._versioned(latest, F.lit(False)))
 
     def accumulate(self, rows: DataFrame, totals: Mapping[str, Aggregate], batch: str = "") -> None:
         """Fold `rows` into the stored row of their key, each column by its aggregate in `totals`."""
@@ -53,6 +74,10 @@ class KeyedTable:
         both = changes.rows.unionByName(self.read_matching(changes, self.keys))
         self.upsert(both.groupBy(*self.keys).agg(*aggregates), batch)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        sharded = rows.withColumn("shard", self._shard).hint("rebalance", "shard")
+        return sharded.sortWithinPartitions("shard", *self.keys)
+
     def _versioned(self, rows: DataFrame, deleted: Column) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self._log.version() + 1), "_deleted": deleted})
 

@@ -9,7 +9,7 @@ from clickrefine.schema import RAW_COLUMNS
 from clickrefine.scratch import new_folder
 from clickrefine.sources.csv import EventFiles, record_texts
 from clickrefine.sources.cursor import Mark
-from clickrefine.sources.datasets import csv_lines, raw_events, refined_events, saved_time_marks
+from clickrefine.sources.datasets import csv_lines, raw_events, raw_source, refined_events, saved_time_marks
 from clickrefine.sources.deliveries import deliveries
 from clickrefine.sources.marks import MarkStore
 from clickrefine.sources.tables import raw_table, silver_table
@@ -31,7 +31,7 @@ def coerced_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_above_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events strictly above the saved mark of the silver load."""
     mark = MarkStore(spark, new_folder(spark, "marks"), saved_time_marks(spark, data_dir)).get() or Mark()
-    return mark.rows_above(raw_events(spark, data_dir))
+    return mark.rows_above(raw_source(spark, data_dir)).select(*RAW_COLUMNS, "load_no")
 
 
 def replaced_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:

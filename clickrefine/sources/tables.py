@@ -1,22 +1,24 @@
 """Parquet tables whose writes take effect whole or not at all.
 
 Spark's overwrite mode clears the target before it writes, and its append mode doubles a batch that
-is run twice. So each write goes to a new folder, and an empty marker file then publishes it:
+is run twice. So each write goes to a new folder, and a marker file then publishes it:
 
     silver/write=000001-3f9c1a2b/event_date=2024-03-01/part-....parquet
     silver/_published/000001-3f9c1a2b.replace.events_hwm-1
 
-A table has one writer at a time. Nothing is ever deleted: `unused_folders` lists what may go.
+The latest marker lists the folders that make up the table. A table has one writer at a time. Nothing is
+ever deleted: `unused_folders` lists what may go.
 """
 
+import dataclasses
+import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple, Protocol
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,12 +28,20 @@ from clickrefine.schema import RAW_SCHEMA, SILVER_SCHEMA
 from clickrefine.scratch import new_folder
 from clickrefine.sources.cursor import Mark
 
+Step = Callable[[DataFrame], DataFrame]
+
+# Spark's name for the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Table(Protocol):
     """What the loads need of a source or target. Writes return the number of rows written."""
 
     schema: StructType
 
+    def check(self) -> None:
+        """Raise `ConnectionError` if the table's store cannot be reached."""
+
     def exists(self) -> bool: ...
 
     def count(self) -> int: ...
@@ -41,130 +51,206 @@ class Table(Protocol):
     def read_above(self, mark: Mark) -> DataFrame:
         """The rows above `mark`. They stay the same however often they are evaluated."""
 
-    def replace(self, rows: DataFrame, batch: str = "") -> int:
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """What would be read back after writing `rows`."""
+
+    def ordered_by(self, layout: Step) -> "Table":
+        """The same table, using `layout` if it keeps its rows in order of time."""
+
+    def replace(self, rows: DataFrame) -> int:
         """Create the table if it is absent, and make `rows` its only rows."""
 
-    def append(self, rows: DataFrame) -> int:
-        """Create the table if it is absent, and add `rows`."""
+    def append(self, rows: DataFrame, batch: str = "") -> int:
+        """Create the table if it is absent, and add `rows`. Those of one `batch` label are stored once."""
+
+    def store_batch(self, rows: DataFrame, start: Mark, end: Mark, full: bool) -> int:
+        """Store the batch between two marks, in place of all rows if `full`, without doubling an earlier attempt."""
 
-    def append_after(self, rows: DataFrame, mark: Mark) -> int:
-        """Add the batch that starts at `mark`, without doubling what an earlier attempt stored."""
+    def resumed(self, mark: Mark) -> Mark:
+        """Where a load must go on: at `mark`, unless the next batch is stored already and cannot be redone."""
 
 
 class RowCountMismatch(RuntimeError):
     """A write stored another number of rows than it should have."""
 
 
+class Marker(NamedTuple):
+    """The name of a published write, whether it was an 'append', a 'replace' or a 'patch', and its label."""
+
+    name: str
+    mode: str
+    batch: str
+
+    @property
+    def file_name(self) -> str:
+        return f"{self.name}.{self.mode}.{quote(self.batch, safe='')}"
+
+
 class _Write(NamedTuple):
+    """What is in force of a write: its `partitions`, and whether those are still `whole`."""
+
     name: str
     mode: str
     batch: str
+    partitions: list[str]
+    whole: bool = True
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class ParquetTable:
-    """A `Table` below `path`. `layout` arranges the rows of each write before they are stored."""
+    """A `Table` below `path`. Before rows are stored, `conversion` changes their values and `layout` arranges them.
+
+    A partition is the rows of one value of the first column in `partition_by`.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    layout: Callable[[DataFrame], DataFrame] | None = None
+    layout: Step | None = None
+    conversion: Step | None = None
+
+    def check(self) -> None:
+        self.history()
 
     def exists(self) -> bool:
         return self.version() > 0
 
+    def history(self) -> list[Marker]:
+        """The writes published so far, oldest first."""
+        markers = (Marker(*unquote(name).split(".", 2)) for name in self._markers().names())
+        return sorted(markers, key=lambda marker: _version_of(marker.name))
+
     def version(self) -> int:
-        """The number of writes published so far."""
-        return len(self._published())
+        return len(self.history())
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this label was ever published."""
-        return any(write.batch == batch for write in self._published())
+        return any(marker.batch == batch for marker in self.history())
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows."""
-        return [self._folder(write.name) for write in self._in_force()]
+        return [folder for write in self._in_force(self.history()) for folder in self._folders_of(write)]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, for a retention job to remove."""
-        names = Folder(self.spark, self.path).names()
-        stored = {f"{self.path}/{name}" for name in names if name.startswith("write=")}
-        return sorted(stored - set(self.folders()))
+        in_force, unused = {write.name: write for write in self._in_force(self.history())}, []
+        for entry in Folder(self.spark, self.path).names():
+            folder, write = f"{self.path}/{entry}", in_force.get(entry.removeprefix("write="))
+            if write and not write.whole:
+                unused += [f"{folder}/{name}" for name in self._partitions_in(folder) if name not in write.partitions]
+            elif not write and entry.startswith("write="):
+                unused.append(folder)
+        return unused
+
+    def writes_by_partition(self) -> Counter[str]:
+        """For each partition value, as text, the number of writes that hold some of its rows."""
+        writes = self._in_force(self.history())
+        return Counter(name.partition("=")[2] for write in writes for name in write.partitions)
 
     def count(self) -> int:
         return self.read().count()
 
     def read(self) -> DataFrame:
         """The table's rows as of now; none if it does not exist."""
-        return self._scan(self.folders()).select(*self.schema.names)
+        return self.scan().select(*self.schema.names)
 
-    def read_dates(self, dates: Collection[date]) -> DataFrame:
-        """The rows in some of the table's date folders."""
-        return self._in_date_folders(F.col("event_date").isin(list(dates)))
+    def scan(self) -> DataFrame:
+        """Like `read`, with the partition columns too, so that a filter on them skips folders."""
+        return self._scan(self.folders()).drop("write")
+
+    def read_partitions(self, values: Collection[object]) -> DataFrame:
+        """The rows of some partitions. No other folder is even listed."""
+        wanted, writes = self._partition_names(values), self._in_force(self.history())
+        folders = [f"{self._folder(write.name)}/{name}" for write in writes for name in wanted & set(write.partitions)]
+        return self._scan(sorted(folders)).select(*self.schema.names)
 
     def read_located(self) -> DataFrame:
         """The rows of an existing table, each with its `file_path` and its `row_index` in that file."""
         return self._scan(self.folders()).select(*self.schema.names, "_metadata.file_path", "_metadata.row_index")
 
     def read_above(self, mark: Mark) -> DataFrame:
-        if mark.value is None or mark.expression != "event_time":
-            return mark.rows_above(self.read())
-        # Spark skips no row groups by a zoneless time, but it does skip date folders.
-        return mark.rows_above(self._in_date_folders(F.col("event_date") >= F.lit(mark.value).cast("date")))
+        return mark.rows_above(self.scan()).select(*self.schema.names)
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.schema.names).to(self.schema)
+        return self.conversion(rows) if self.conversion else rows
+
+    def ordered_by(self, layout: Step) -> "ParquetTable":
+        return dataclasses.replace(self, layout=layout) if self.layout is sorted_layout else self
 
     def replace(self, rows: DataFrame, batch: str = "", expected_rows: int | None = None) -> int:
         """Make `rows` the only rows. With `expected_rows`, the new files are counted first."""
-        return self._write(rows, "replace", batch, expected_rows)
+        return self._write(rows, self.history(), "replace", batch, [], expected_rows)
 
     def append(self, rows: DataFrame, batch: str = "") -> int:
         """Add `rows`. They take the place of an earlier append with the same `batch` label."""
-        if batch and self.has_batch(batch):
-            if ("append", batch) not in {(write.mode, write.batch) for write in self._in_force()}:
-                raise RuntimeError(f"Batch {batch} is part of a rewrite of {self.path}; run a full load.")
-        return self._write(rows, "append", batch)
-
-    def append_after(self, rows: DataFrame, mark: Mark) -> int:
-        if self.has_batch(mark.moved_to(None).next_batch):
-            raise RuntimeError(f"Mark {mark.name} is several batches behind {self.path}; restore its store.")
-        return self.append(rows, mark.next_batch)
-
-    def _write(self, rows: DataFrame, mode: str, batch: str, expected_rows: int | None = None) -> int:
-        name = f"{self.version() + 1:06d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.select(*self.schema.names).to(self.schema)
+        history = self.history()
+        writes = self._in_force(history)
+        kept = [w for w in writes if not (batch and (w.batch, w.mode, w.whole) == (batch, "append", True))]
+        if batch and kept == writes and any(marker.batch == batch for marker in history):
+            raise RuntimeError(f"Batch {batch} is part of a rewrite of {self.path}; only a full load can repeat it.")
+        return self._write(rows, history, "append", batch, kept)
+
+    def replace_partitions(
+        self, values: Collection[object], rows: DataFrame, batch: str = "", as_of: int | None = None
+    ) -> int:
+        """Put `rows` in place of some partitions, or of what those held in version `as_of`. Others are untouched."""
+        history, replaced, kept = self.history(), self._partition_names(values), []
+        for write in self._in_force(history):
+            rest = [name for name in write.partitions if name not in replaced]
+            if rest == write.partitions or (as_of is not None and _version_of(write.name) > as_of):
+                kept.append(write)
+            elif rest:
+                kept.append(write._replace(partitions=rest, whole=False))
+        return self._write(rows, history, "patch", batch, kept)
+
+    def store_batch(self, rows: DataFrame, start: Mark, end: Mark, full: bool) -> int:
+        if not full and self.has_batch(end.next_batch):
+            raise RuntimeError(f"Mark {start.name} is several batches behind {self.path}; restore its store.")
+        return (self.replace if full else self.append)(rows, start.next_batch)
+
+    def resumed(self, mark: Mark) -> Mark:
+        return mark
+
+    def _write(
+        self,
+        rows: DataFrame,
+        history: list[Marker],
+        mode: str,
+        batch: str,
+        kept: list[_Write],
+        expected_rows: int | None = None,
+    ) -> int:
+        marker = Marker(f"{len(history) + 1:06d}-{uuid.uuid4().hex[:8]}", mode, batch)
+        folder, rows = self._folder(marker.name), self.as_stored(rows)
         if self.layout:
             rows = self.layout(rows)
         # Counted last: earlier, the sampling pass of a range layout would be counted as well.
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*self.partition_by).parquet(self._folder(name))
-        if expected_rows is not None and (stored := self._scan([self._folder(name)]).count()) != expected_rows:
+        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by).parquet(folder)
+        if expected_rows is not None and (stored := self._scan([folder]).count()) != expected_rows:
             raise RowCountMismatch(f"{self.path} is unchanged: wrote {stored} rows, not {expected_rows}.")
-        self._markers().create(f"{name}.{mode}.{quote(batch, safe='')}")
+        self._markers().create(marker.file_name, json.dumps([*kept, _Write(*marker, self._partitions_in(folder))]))
         return written.get["rows"]
 
-    def _in_date_folders(self, condition: Column) -> DataFrame:
-        rows = self._scan(self.folders())
-        has_folders = "event_date" in rows.columns
-        return (rows.where(condition) if has_folders else rows).select(*self.schema.names)
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
-    def _published(self) -> list[_Write]:
-        writes = (_Write(*unquote(marker).split(".", 2)) for marker in self._markers().names())
-        return sorted(writes, key=lambda write: int(write.name.partition("-")[0]))
+    def _in_force(self, history: list[Marker]) -> list[_Write]:
+        return [_Write(*write) for write in json.loads(self._markers().read(history[-1].file_name))] if history else []
+
+    def _folders_of(self, write: _Write) -> list[str]:
+        folder = self._folder(write.name)
+        return [folder] if write.whole else [f"{folder}/{name}" for name in write.partitions]
 
-    def _in_force(self) -> list[_Write]:
-        """The last replacement and the appends since, each batch in its latest attempt."""
-        writes: dict[str, _Write] = {}
-        for write in self._published():
-            if write.mode == "replace":
-                writes.clear()
-            writes[write.batch or write.name] = write
-        return list(writes.values())
+    def _partitions_in(self, folder: str) -> list[str]:
+        return Folder(self.spark, folder).names() if self.partition_by else []
+
+    def _partition_names(self, values: Collection[object]) -> set[str]:
+        return {f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
 
     def _markers(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_published")
@@ -173,14 +259,19 @@ class ParquetTable:
         return f"{self.path}/write={name}"
 
 
+def _version_of(write_name: str) -> int:
+    return int(write_name.partition("-")[0])
+
+
 def read_above(source: Table | DataFrame, mark: Mark) -> DataFrame:
     """The rows above `mark`, whether `source` is a table or has been read already."""
     return mark.rows_above(source) if isinstance(source, DataFrame) else source.read_above(mark)
 
 
 def raw_table(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> ParquetTable:
-    """A table of raw events, kept in date folders so that an incremental load reads only recent ones."""
-    return ParquetTable(spark, path, schema, ("event_date",), dated_layout)
+    """A table of raw events, in folders by date and by any load number, so that an increment reads only its own."""
+    folders = ("event_date", "load_no") if "load_no" in schema.names else ("event_date",)
+    return ParquetTable(spark, path, schema, folders, dated_layout)
 
 
 def silver_table(spark: SparkSession, path: str) -> ParquetTable:

@@ -10,8 +10,8 @@ from clickrefine.functions.events import action, has_session, has_user, is_actio
 from clickrefine.functions.times import time_slot
 from clickrefine.operators.joins import lookup
 from clickrefine.operators.refine import valid_events
-from clickrefine.scratch import stage
-from clickrefine.sources.keyed import KeyedTable
+from clickrefine.scratch import Staged, stage
+from clickrefine.sources.keyed import KeyedTable, hash_shard
 from clickrefine.sources.tables import ParquetTable
 from clickrefine.streaming.job import StreamJob
 from clickrefine.streaming.ledger import EventLedger
@@ -20,17 +20,18 @@ from clickrefine.streaming.ledger import EventLedger
 class OpenCarts(StreamJob):
     """The products that each known user has added and not since removed or bought, across sessions.
 
-    A late removal can fall between any two additions, so the moves are kept. A micro-batch works out
-    afresh the cart lines that it touches, and inserts, updates or deletes them.
+    A late removal can fall between any two additions, so the moves that may still matter are kept: a line's last
+    removal or purchase, and the additions after it. A micro-batch works out afresh the cart lines that it
+    touches, and inserts, updates or deletes them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        line = "user_id bigint, product_id bigint"
-        move = StructType.fromDDL(f"{line}, event_time timestamp_ntz, adds boolean")
-        self._moves = ParquetTable(spark, f"{folder}/moves", move)
+        line, keys = "user_id bigint, product_id bigint", ["user_id", "product_id"]
+        move = f"{line}, event_time timestamp_ntz, adds boolean"
+        self._moves = KeyedTable(spark, f"{folder}/moves", move, [*keys, "event_time", "adds"], hash_shard(keys))
         columns = f"{line}, open_adds bigint, first_added_at timestamp_ntz, last_added_at timestamp_ntz"
-        self._carts = KeyedTable(spark, f"{folder}/carts", columns, ["user_id", "product_id"])
+        self._carts = KeyedTable(spark, f"{folder}/carts", columns, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         moves = valid_events(stream).where(has_user() & ~is_action("view"))
@@ -41,22 +42,21 @@ class OpenCarts(StreamJob):
             return
         line, time = self._carts.keys, F.col("event_time")
         fresh = stage(rows.distinct())
-        self._moves.append(fresh.rows, batch)
-        moves = self._moves.read()
-        cleared = (
-            lookup(moves, fresh.rows.select(*line).distinct(), line, "left_semi")
-            .groupBy(*line)
-            .agg(F.max(F.when(~F.col("adds"), time)).alias("cleared_at"))
-        )
-        open_add = F.when(F.col("cleared_at").isNull() | (time > F.col("cleared_at")), time)
-        lines = (
-            lookup(moves, cleared, line)
-            .groupBy(*line)
-            .agg(
-                F.count_distinct(open_add).alias("open_adds"),
-                F.min(open_add).alias("first_added_at"),
-                F.max(open_add).alias("last_added_at"),
-            )
+        stored = self._moves.read_matching(fresh, line).withColumn("is_stored", F.lit(True))
+        both = fresh.rows.withColumn("is_stored", F.lit(False)).unionByName(stored)
+        moves = stage(both.groupBy(*self._moves.keys).agg(F.bool_or("is_stored").alias("is_stored")))
+        cleared = moves.rows.where("NOT adds").groupBy(*line).agg(F.max(time).alias("cleared_at"))
+        matters = F.when(F.col("adds"), time > F.col("cleared_at")).otherwise(time == F.col("cleared_at"))
+        judged = lookup(moves.rows, moves.bounding(cleared), line, "left")
+        judged = judged.withColumn("matters", F.coalesce(matters, F.lit(True)))
+        if not self._moves.has_batch(batch):
+            self._moves.upsert(judged.where("matters != is_stored"), batch, delete_where=~F.col("matters"))
+
+        open_add = F.when(F.col("adds") & F.col("matters"), time)
+        lines = judged.groupBy(*line).agg(
+            F.count(open_add).alias("open_adds"),
+            F.min(open_add).alias("first_added_at"),
+            F.max(open_add).alias("last_added_at"),
         )
         self._carts.upsert(lines, batch, delete_where=F.col("open_adds") == 0)
 
@@ -86,23 +86,27 @@ class CartConversions(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         if self._events.has_batch(batch):
             return
-        events = stage(self._events.compare(rows, margin=self.within)).rows
+        events = stage(self._events.compare(rows, margin=self.within))
         # The ledger goes last: until it has the batch, a repeat finds the same matches in their place.
         self._matches.append(self._new_matches(events), batch)
-        self._events.record(events, batch)
+        self._events.record(events.rows, batch)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
-    def _new_matches(self, events: DataFrame) -> DataFrame:
-        """Joins on time slots too, so that a long session spreads out and far events never meet."""
-        keys = ["user_session", "product_id", "slot"]
-        slotted = events.withColumn("slot", time_slot(F.col("event_time"), self.within))
-        carts = (
-            slotted.where(is_action("cart"))
-            .withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-            .select(*keys, F.col("event_time").alias("carted_at"), F.col("is_new").alias("new_cart"))
+    def _new_matches(self, events: Staged) -> DataFrame:
+        """New carts meet all purchases, and old carts the new ones.
+
+        They are joined on time slots too, so that a long session spreads out and far events never meet.
+        """
+        keys = ["user_session", "product_id", "slot", "is_new"]
+        slotted = events.rows.withColumn("slot", time_slot(F.col("event_time"), self.within))
+        carts = slotted.where(is_action("cart")).select(*keys, F.col("event_time").alias("carted_at"))
+        purchases = (
+            slotted.where(is_action("purchase"))
+            .withColumn("slot", F.explode(F.array("slot", F.col("slot") - 1)))
+            .withColumn("is_new", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))))
+            .select(*keys, F.col("event_time").alias("purchased_at"))
         )
-        purchases = slotted.where(is_action("purchase")).withColumnRenamed("event_time", "purchased_at")
         in_time = F.col("purchased_at").between(F.col("carted_at"), F.col("carted_at") + self.within)
-        return carts.join(purchases, keys).where(in_time & (F.col("new_cart") | F.col("is_new")))
+        return lookup(carts, events.bounding(purchases, factor=4), keys).where(in_time)

@@ -30,7 +30,7 @@ class EventLedger:
         """`events` and the recorded ones on dates within `margin` of them, each once, flagged `is_new`."""
         copies = events.select(*self._columns).withColumn("is_new", F.lit(True))
         if self._table.exists():
-            recorded = self._table.read_dates(_dates_near(events, margin))
+            recorded = self._table.read_partitions(_dates_near(events, margin))
             copies = copies.unionByName(recorded.withColumn("is_new", F.lit(False)))
         # An aggregate, because Spark may move an anti join below the step that collapses the copies.
         return copies.groupBy(*self._columns).agg(F.bool_and("is_new").alias("is_new"))

@@ -1,7 +1,6 @@
 """The ingest and the silver load as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clickrefine.operators.refine import refine, valid_events
@@ -25,7 +24,7 @@ class FileIngest(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         if not self.raw.has_batch(batch):
             records = CheckedFiles(EventFiles.from_scan(rows)).records()
-            self.raw.append(records.withColumn("file_name", F.substring_index("file_name", "/", -1)), batch)
+            self.raw.append(records.withColumnRenamed("base_name", "file_name"), batch)
 
     def read(self) -> DataFrame:
         return self.raw.read()

@@ -17,6 +17,7 @@ from clickrefine.sources.tables import ParquetTable
 from clickrefine.streaming.job import StreamJob
 
 ALERT_THRESHOLDS = (100, 1000, SESSION_CAP)
+_DAY = timedelta(days=1)
 
 
 class SessionAlerts(StreamJob):
@@ -61,13 +62,17 @@ class LiveVisits(StreamJob):
 
     Spark's `session_window` cannot emit updates and gathers each user's events on one task. Instead,
     a micro-batch is reduced to short spans, which are merged with the stored visits of their users.
+    Visits are stored by their first date, so only those near the batch's dates are read, and the few that last
+    longer than a day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = VISIT_GAP):
         super().__init__(spark, folder)
         self.gap = gap
         columns = "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, events bigint, purchases bigint"
-        self._visits = KeyedTable(spark, f"{folder}/visits", columns, ["user_id", "started_at"])
+        is_short = F.col("ended_at") <= F.col("started_at") + _DAY
+        shard = F.when(is_short, F.expr("string(date(started_at))")).otherwise("long")
+        self._visits = KeyedTable(spark, f"{folder}/visits", columns, ["user_id", "started_at", "ended_at"], shard)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_events(stream).where(has_user()).select("user_id", "event_time", "event_type")
@@ -83,23 +88,24 @@ class LiveVisits(StreamJob):
                 count_action("purchase").alias("purchases"),
             )
         )
-        spans = fresh.rows.unionByName(self._visits.read_matching(fresh, ["user_id"]), allowMissingColumns=True)
+        reach = [F.col("started_at") - self.gap - _DAY, F.col("ended_at") + self.gap]
+        near_dates = F.sequence(*(time.cast("date") for time in reach)).cast("array<string>")
+        stored = self._visits.read_matching(fresh, ["user_id"], F.array_append(near_dates, "long"))
+        spans = fresh.rows.unionByName(stored, allowMissingColumns=True)
         was_stored = F.col("slot").isNull()
         merged = (
             number_visits(spans, self.gap)
             .groupBy("user_id", "visit_no")
             .agg(
-                F.min("started_at").alias("new_start"),
-                F.collect_list(F.when(was_stored, F.col("started_at"))).alias("old_starts"),
-                F.max("ended_at").alias("ended_at"),
+                F.expr("struct(min(started_at) AS started_at, max(ended_at) AS ended_at) AS new_span"),
+                F.collect_list(F.when(was_stored, F.struct("started_at", "ended_at"))).alias("old_spans"),
                 F.sum("events").alias("events"),
                 F.sum("purchases").alias("purchases"),
                 F.bool_or(~was_stored).alias("changed"),
             )
         )
-        starts = F.explode(F.array_union(F.array("new_start"), "old_starts"))
-        changes = merged.where("changed").withColumn("started_at", starts)
-        self._visits.upsert(changes, batch, delete_where=F.col("started_at") != F.col("new_start"))
+        changes = merged.where("changed").select("*", F.inline(F.array_union(F.array("new_span"), "old_spans")))
+        self._visits.upsert(changes, batch, delete_where=F.struct("started_at", "ended_at") != F.col("new_span"))
 
     def read(self) -> DataFrame:
         return self._visits.read()

@@ -1,6 +1,6 @@
 """Live counts over time windows, kept in Spark's state store and mirrored into tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrefine.functions.events import action, amount, is_action
@@ -26,7 +26,8 @@ class HourlyTraffic(StreamJob):
         super().__init__(spark, folder)
         self.lateness = lateness
         columns = "hour_start timestamp_ntz, event_type string, events bigint, amount double"
-        self._counts = KeyedTable(spark, f"{folder}/counts", columns, ["hour_start", "event_type"])
+        keys = ["hour_start", "event_type"]
+        self._counts = KeyedTable(spark, f"{folder}/counts", columns, keys, _month("hour_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         time = F.col("event_time")
@@ -65,7 +66,8 @@ class TrendingProducts(StreamJob):
         super().__init__(spark, folder)
         self.count, self.length, self.slide = count, length, slide
         columns = "window_start timestamp_ntz, rank_no int, product_id bigint, views bigint"
-        self._ranking = KeyedTable(spark, f"{folder}/ranking", columns, ["window_start", "rank_no"])
+        keys = ["window_start", "rank_no"]
+        self._ranking = KeyedTable(spark, f"{folder}/ranking", columns, keys, _month("window_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -87,3 +89,7 @@ class TrendingProducts(StreamJob):
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["window_start"], [F.desc("views"), "product_id"], self.count)
+
+
+def _month(time: str) -> Column:
+    return F.trunc(F.col(time).cast("date"), "month")

@@ -6,12 +6,13 @@ from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from clickrefine.operators.enrich import truncate_times
 from clickrefine.operators.refine import refine
 from clickrefine.plans.dimensions import ProductDimension, UserProfiles
-from clickrefine.plans.loads import load_silver
+from clickrefine.plans.loads import dropped_sessions, load_silver, load_with_lookback
 from clickrefine.plans.maintenance import backfill, compact, layout_report, reconcile, reset
 from clickrefine.plans.rehearsal import rehearse
 from clickrefine.schema import ARRIVAL_SCHEMA, SILVER_SCHEMA
@@ -19,6 +20,7 @@ from clickrefine.sources.datasets import raw_events
 from clickrefine.sources.jdbc import Database, JdbcTable
 from clickrefine.sources.marks import MarkStore
 from clickrefine.sources.tables import ParquetTable, raw_table, silver_table
+from clickrefine.sources.warehouse import Warehouse
 from tests.builders import HEADER, at, event, raw_frame, record, silver_frame, values
 from tests.comparison import assert_rows
 
@@ -109,6 +111,54 @@ def test_a_mark_on_the_arrival_number_misses_no_late_row(spark, tables, marks):
         load_silver(raw, silver, marks)
 
 
+def test_a_repeated_load_by_arrival_doubles_nothing(spark, tables, marks):
+    raw, silver = tables
+    raw.append(views_at(spark, 0, 0))
+    fail_before_the_mark(raw, silver, marks, mark_expression="load_no")
+    raw.append(views_at(spark, 0, 1, load_no=2))
+    load_silver(raw, silver, marks, mark_expression="load_no")
+    assert (silver.count(), marks.get().value) == (4, "2")
+
+
+def test_a_load_of_only_untimed_rows_is_reported_once(spark, in_files, marks):
+    raw, silver = in_files
+    raw.append(raw_frame(spark, [event(event_time=None)]))
+    assert [load_silver(raw, silver, marks, mark_expression="load_no").rows_untimed for _ in range(2)] == [1, 0]
+
+
+def test_a_lookback_adds_recent_late_rows_once_and_keeps_a_crawler_out(spark, tables, marks, tmp_path):
+    raw, silver = tables
+    dropped = dropped_sessions(spark, str(tmp_path / "dropped"))
+
+    def load():
+        return load_with_lookback(raw, silver, marks, dropped, timedelta(hours=5), session_cap=4)
+
+    raw.append(views_at(spark, 10).union(views_at(spark, 1, 2, 3, 8, 9, user_session="crawler")))
+    assert load().rows_written == 1
+    raw.append(views_at(spark, 5, 5.5, 10, 11).union(views_at(spark, 10.5, user_session="crawler")))
+    with patch.object(MarkStore, "save", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        load()
+    assert [load().rows_written for _ in range(2)] == [0, 0]
+    assert values(silver.read(), "event_time") == [at(hours=hour) for hour in (5.5, 10, 10, 10.5, 11)]
+
+    raw.replace(views_at(spark, 7))
+    assert (load().rows_written, marks.get().value) == (1, str(at(hours=11))), "the mark never falls"
+
+
+def test_a_warehouse_takes_what_fits_and_a_retry_doubles_nothing(spark, tables, marks, tmp_path):
+    raw, silver = tables
+    warehouse = Warehouse.around(spark, silver, str(tmp_path / "unfit"))
+    raw.append(raw_frame(spark, [event("view", at(seconds=0.25)), event("view", at(days=-30_000), user_id=-1)]))
+    load_silver(raw, warehouse, marks, full=True)
+    raw.append(raw_frame(spark, [event("view", at(seconds=0.5)), event("view", at(seconds=0.75), user_id=-1)]))
+    fail_before_the_mark(raw, warehouse, marks)
+    load_silver(raw, warehouse, marks)
+    unfit = [(at(days=-30_000), "time_out_of_range"), (at(seconds=0.75), "negative_user_id")]
+    assert_rows(warehouse.read_outcomes().select("event_time", "outcome"), [(at(), "loaded")] * 2 + unfit)
+    assert marks.get().value == "2024-03-04 12:00:00.75"
+    assert backfill(raw, warehouse, marks.get()).row_count == 0
+
+
 def test_an_unfinished_full_load_must_be_repeated_before_anything_else(spark, in_files, marks):
     _, silver = in_files
     load_silver(views_at(spark, 0), silver, marks)
@@ -162,6 +212,14 @@ def test_a_backfill_adds_missed_copies_once_and_leaves_new_rows_to_the_next_load
     assert values(silver.read(), "event_time") == values(source, "event_time")
 
 
+@pytest.mark.parametrize("conversion", [None, truncate_times])
+def test_after_a_full_load_a_backfill_adds_nothing_however_far_it_looks(spark, in_files, marks, shop_dir, conversion):
+    raw, silver = raw_events(spark, shop_dir), dataclasses.replace(in_files[1], conversion=conversion)
+    load_silver(raw, silver, marks, full=True)
+    for lookback in (timedelta(days=7), None):
+        assert backfill(raw, silver, marks.get(), lookback=lookback).row_count == 0
+
+
 def test_a_rehearsal_on_ten_thousand_ordered_events_loses_none(spark, tmp_path, marks):
     file = tmp_path / "events.csv"
     file.write_text("\n".join([HEADER, *(record(n, at(seconds=n)) for n in range(10_000))]))
@@ -211,11 +269,32 @@ def test_a_database_read_is_balanced_despite_a_stray_clock(spark, in_database):
 
 
 def test_a_warehouse_table_can_keep_whole_seconds(spark, in_database):
-    silver = dataclasses.replace(in_database[1], layout=truncate_times)
+    silver = dataclasses.replace(in_database[1], conversion=truncate_times)
     silver.replace(silver_frame(spark, [event("view", at(seconds=0.75))]))
     assert values(silver.read(), "event_time") == [at()]
 
 
+def test_a_database_table_is_created_with_the_types_given(spark, database):
+    table = JdbcTable(database, "numbers", spark.range(1).schema, column_types={"id": "SMALLINT NOT NULL"})
+    assert [table.append(spark.range(3), "once") for _ in range(2)] == [3, 0]
+    with pytest.raises(Exception, match="SMALLINT"):
+        table.append(spark.range(99_999, 100_000))
+    assert table.count() == 3
+
+
+def test_rows_for_a_database_are_computed_by_more_tasks_than_it_has_connections(spark, database):
+    table = JdbcTable(database, "tasks", spark.range(1).schema)
+    task_number = F.udf(lambda: TaskContext.get().partitionId(), "long").asNondeterministic()
+    table.append(spark.range(0, 12, 1, 12).select(task_number().alias("id")))
+    assert values(database.query("SELECT * FROM tasks"), "id") == list(range(12))
+
+
+def test_a_refusal_is_not_taken_for_a_missing_table(database):
+    assert not JdbcTable(database, "absent", SILVER_SCHEMA).exists()
+    with pytest.raises(Exception, match="(?i)syntax"):
+        JdbcTable(database, "not a name", SILVER_SCHEMA).exists()
+
+
 def test_an_unreachable_database_stops_a_load_before_it_reads(spark, in_database, marks):
     nowhere = JdbcTable(Database(spark, "jdbc:derby:memory:never_created"), "silver", SILVER_SCHEMA)
     with pytest.raises(ConnectionError):

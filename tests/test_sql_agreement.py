@@ -7,6 +7,7 @@ from clickrefine.graph import queries as graph
 from clickrefine.operators import queries as operators
 from clickrefine.plans import queries as plans
 from clickrefine.quality import queries as quality
+from clickrefine.scratch import stage
 from clickrefine.sources import queries as sources
 from clickrefine.statements import statement
 from tests.comparison import assert_matches_sql, assert_scalable_plan
@@ -80,6 +81,8 @@ STATEMENTS = {
     plans.incremental_load: "silver_above_mark",
     plans.incremental_load_restart: "silver_by_time_mark",
     plans.incremental_load_by_arrival: "silver_by_delivery",
+    plans.incremental_load_with_lookback: "silver_with_lookback",
+    plans.warehouse_load: "warehouse_outcomes",
 }
 SIZE_DEPENDENT = (
     quality.rejected_events,
@@ -94,9 +97,9 @@ SIZE_DEPENDENT = (
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_agrees_with_its_statement(spark, awkward_dir, query):
+def test_query_agrees_with_its_statement(spark, awkward_dir, written_plans, query):
     result = query(spark, awkward_dir)
-    assert_scalable_plan(result)
+    assert_scalable_plan(result, written_plans)
     assert_matches_sql(result, statement(STATEMENTS[query]), awkward_dir)
 
 
@@ -106,6 +109,12 @@ def test_query_agrees_when_nothing_fits_a_broadcast(spark, awkward_dir, as_if_hu
     assert_matches_sql(query(spark, awkward_dir), statement(STATEMENTS[query]), awkward_dir)
 
 
+def test_the_plan_check_sees_a_staged_cross_join(spark, written_plans):
+    result = stage(spark.range(2).crossJoin(spark.range(2).toDF("other"))).rows
+    with pytest.raises(AssertionError):
+        assert_scalable_plan(result, written_plans)
+
+
 def test_run_metrics_agree_apart_from_the_elapsed_time(spark, awkward_dir):
     metrics = plans.run_metrics(spark, awkward_dir)
     assert_matches_sql(metrics.drop("seconds"), statement("run_counts"), awkward_dir)

@@ -1,3 +1,4 @@
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -5,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickrefine.operators.refine import refine
+from clickrefine.plans.loads import load_silver
 from clickrefine.plans.maintenance import compact, layout_report
-from clickrefine.schema import SILVER_SCHEMA
-from clickrefine.scratch import shared_folder, stage, temporary_stages
-from clickrefine.sources import keyed
+from clickrefine.plans.queries import incremental_load
+from clickrefine.schema import ARRIVAL_SCHEMA, SILVER_SCHEMA
+from clickrefine.scratch import shared_folder, stage, stage_outcome, temporary_stages
+from clickrefine.sources import keyed, queries
 from clickrefine.sources.cursor import Mark
 from clickrefine.sources.keyed import KeyedTable
 from clickrefine.sources.marks import MarkStore
@@ -75,6 +79,59 @@ def test_reading_above_a_mark_skips_older_date_folders(spark, tmp_path):
     assert any("PartitionFilters" in line and ">= 2024-03-04" in line for line in plan_of(above).splitlines())
 
 
+def test_reading_above_a_load_number_skips_earlier_loads(spark, tmp_path):
+    raw = raw_table(spark, str(tmp_path), ARRIVAL_SCHEMA)
+    for load_no in (1, 2):
+        raw.append(raw_frame(spark, [event(load_no=load_no)]))
+    above = raw.read_above(Mark(expression="load_no", value="1"))
+    assert values(above, "load_no") == [2]
+    assert any("PartitionFilters" in line and "> 1" in line for line in plan_of(above).splitlines())
+
+
+def test_queries_skip_the_old_dates_of_a_data_folder_and_a_load_scans_twice(spark, tmp_path, written_plans):
+    raw = raw_table(spark, str(tmp_path / "raw_events.parquet"), ARRIVAL_SCHEMA)
+    raw.replace(raw_frame(spark, [event("view", at(days=day)) for day in range(-2, 3)]))
+    columns = "hwm_name string, hwm_expression string, hwm_value timestamp_ntz, batch_id bigint"
+    frame(spark, columns, [("events_hwm", "event_time", at(), 1)]).write.parquet(str(tmp_path / "hwm_store.parquet"))
+    scans = [plan_of(queries.events_above_mark(spark, str(tmp_path)))]
+    assert incremental_load(spark, str(tmp_path)).count() == 2
+    # The second run finds nothing, and stops after one scan.
+    scans += [plan for plan in written_plans if "raw_events.parquet" in plan]
+    assert len(scans) == 1 + 2 + 1
+    assert all(plan.count("PartitionFilters: [isnotnull(event_date") == 1 for plan in scans)
+
+
+@pytest.mark.parametrize("by_load", [False, True])
+def test_the_files_of_a_busy_date_cover_separate_times_and_share_a_flood(spark, tmp_path, configure, by_load):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 50_000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 12)
+    times = [at(days=-9000), *(at(seconds=n * n / 500) for n in range(4000)), *[at(hours=1)] * 2000]
+    events = raw_frame(spark, [event("view", time, user_session=str(n % 9)) for n, time in enumerate(times)])
+    silver = silver_table(spark, str(tmp_path / "silver"))
+    if by_load:
+        load_silver(events.repartition(16), silver, MarkStore(spark, str(tmp_path / "marks")))
+    else:
+        silver.replace(refine(events.repartition(16)))
+    files = silver.read_located().groupBy("file_path").agg(F.min("event_time"), F.max("event_time"), F.count("*"))
+    spans = sorted(row[1:] for row in files.collect())
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert sum(rows for *_, rows in spans) == len(times)
+    assert max(rows for *_, rows in spans) < 1000
+
+
+def test_replacing_partitions_leaves_the_other_files_alone(spark, tmp_path):
+    raw = raw_table(spark, str(tmp_path))
+    raw.append(raw_frame(spark, [event("view", time) for time in (None, at(), at(days=1))]), "first")
+    untouched = raw.read_partitions([at(days=1).date()]).inputFiles()
+    raw.replace_partitions([None, at().date()], raw_frame(spark, [event("cart")]))
+    assert_rows(raw.read().select("event_time", "event_type"), [(at(), "cart"), (at(days=1), "view")])
+    assert set(untouched) < set(raw.read().inputFiles())
+    assert len(raw.unused_folders()) == 2
+    with pytest.raises(RuntimeError, match="rewrite"):
+        raw.append(raw_frame(spark, []), "first")
+
+
 def test_silver_files_are_ordered_by_time_then_product(spark, tmp_path):
     events = [event("view", at(hours=-5 * (n % 11)), product_id=-n) for n in range(99)]
     silver_table(spark, str(tmp_path)).replace(silver_frame(spark, events))
@@ -107,6 +164,20 @@ def test_a_keyed_table_inserts_updates_deletes_and_folds(spark, tmp_path, monkey
     assert table.has_batch("0")
 
 
+def test_a_batch_of_one_key_reads_and_folds_only_its_own_shard(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, total bigint", ["id"])
+    table.upsert(spark.range(500).withColumn("total", F.lit(1)))
+    first_files = set(table.read().inputFiles())
+    for _ in range(20):
+        table.accumulate(spark.range(1).withColumn("total", F.lit(1)), {"total": F.sum})
+    match = table.read_matching(stage(spark.range(1)), ["id"])
+    assert_rows(match, [(0, 21)])
+    files = [Path(file) for file in match.inputFiles() if "shard=" in file]
+    assert len({file.parent.name for file in files}) == 1
+    assert len(files) < keyed.FOLD_AFTER
+    assert len(first_files - set(table.read().inputFiles())) == 1
+
+
 def test_own_marks_take_over_from_inherited_ones(spark, tmp_path):
     columns = "hwm_name string, hwm_expression string, hwm_value timestamp_ntz, batch_id bigint"
     set_back = frame(spark, columns, [("a/b", "event_time", at(days=9), 1), ("a/b", "event_time", at(), 2)])
@@ -139,6 +210,15 @@ def test_a_block_removes_what_it_staged_and_nothing_else(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_only_the_outcome_of_staged_steps_stays(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with temporary_stages():
+        assert stage_outcome(lambda: stage(spark.range(3)).rows).rows.count() == 3
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
