@@ -11,7 +11,6 @@ from itertools import count, islice
 from operator import attrgetter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -47,14 +47,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and report where each piece lies."""
-    return packing_report(table(spark, data_dir, "documents"))
+    return packed(table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """One row per packed piece of `docs`, with a checksum of its ids."""
+def packed(docs: DataFrame) -> DataFrame:
+    """One row per packed piece of `docs`, with its `ids` and their checksum."""
     pieces = packing.pieces_of(packing.pack(docs, end_id=END_OF_DOCUMENT_ID))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

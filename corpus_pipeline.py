@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clickrefine.llm.language import UNDETERMINED, fit_languages, identify_languages
 from clickrefine.llm.near_duplicates import drop_near_duplicates
-from clickrefine.llm.queries import packing_report, table
 from clickrefine.llm.quality_rules import drop_poor_quality
+from clickrefine.llm.queries import packed, table
 from clickrefine.llm.substrings import remove_repeats
 from clickrefine.scratch import stage_outcome
 
@@ -56,8 +56,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, a null text as its end mark alone, and list the pieces."""
-    return packing_report(docs)
+    """Pack every row into sequences of 2048 tokens, a null text as its end mark alone. Gives one row per piece."""
+    return packed(docs)
 
 
 STAGES = [
