@@ -1,6 +1,6 @@
 """Connecting the similar documents within groups of any size, without listing their pairs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Protocol
 
@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 from clickrefine.graph.components import relabel
 from clickrefine.llm.kernels.arrays import combine
 from clickrefine.llm.tasks import Batches, Columns, map_batches, sorted_groups, with_computed
-from clickrefine.operators.joins import Salting, lookup, lookup_counted
+from clickrefine.operators.joins import Salting, count_measures, lookup, lookup_counted
 from clickrefine.scratch import Staged, stage
 
 # One side of a tile holds about this many bytes of payload, or this many documents, whichever is less.
 TILE_BYTES = 4 * 1024 * 1024
-TILE_DOCUMENTS = 512
+TILE_DOCUMENTS = 256
+# A group that needs no more tiles than this is not worth thinning out first.
+FEW_TILES = 32
 LINKS_PER_TASK = 1_000_000
 
+# Of some documents (doc_id), those that may have a partner among them, with their `size` and their `reach`, the
+# greatest size that such a partner could have.
+Prospects = Callable[[DataFrame], DataFrame]
+
 
 class Similarity(Protocol):
     """A symmetric test on the payloads of two documents."""
@@ -31,7 +37,9 @@ class Similarity(Protocol):
         """Whether each of the `chosen` payloads is similar to each of the others."""
 
 
-def link_within_groups(members: DataFrame, documents: Staged, similarity: Similarity) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, documents: Staged, similarity: Similarity, prospects: Prospects
+) -> DataFrame:
     """Links (a, b) that connect whatever all the similar pairs within each group would connect.
 
     `members` is (group, doc_id). `documents` is (doc_id, payload, standing), where a higher standing marks a
@@ -39,17 +47,14 @@ def link_within_groups(members: DataFrame, documents: Staged, similarity: Simila
 
     Each member is first compared with the member of highest standing, its group's pivot. Those that resemble the
     pivot are connected through it and need no comparing with each other, so a group of near copies costs one
-    comparison per member. Each other member, a stray, is compared with the whole group in tiles of bounded size,
-    and a tile gives only a spanning forest of what it finds.
+    comparison per member. Each other member `asks` for partners, and is compared with the group in tiles of
+    bounded size, which give only a spanning forest of what they find. In a large group, the `prospects` first
+    rule out the members that can have no partner.
     """
     weight = F.sum(F.greatest(F.octet_length("payload") / TILE_BYTES, F.lit(1 / TILE_DOCUMENTS)))
     traits = documents.rows.groupBy("doc_id").agg(F.max("standing").alias("standing"), weight.alias("weight"))
     weighed = members.join(traits, "doc_id")
-    groups = weighed.groupBy("group").agg(
-        F.max_by("doc_id", "standing").alias("pivot"),
-        F.count("*").alias("count"),
-        F.ceil(F.sum("weight")).alias("columns"),
-    )
+    groups = weighed.groupBy("group").agg(F.max_by("doc_id", "standing").alias("pivot"), F.count("*").alias("count"))
     placed = stage(lookup_counted(weighed.drop("standing"), groups, ["group"]).where("doc_id != pivot")).rows
 
     payloads, asked = documents.narrowed("doc_id", "payload"), placed.select("doc_id", "pivot")
@@ -60,8 +65,8 @@ def link_within_groups(members: DataFrame, documents: Staged, similarity: Simila
 
     # A group of two has been settled by the comparison with its pivot.
     others = placed.where("count > 2").join(spokes.join_side(), ["doc_id", "pivot"], "left")
-    judged = others.select("group", "doc_id", "weight", "columns", F.col("near").isNull().alias("is_stray"))
-    tiled = _tiled(judged).join(payloads.rows, "doc_id")
+    roles = others.selectExpr("group", "doc_id", "weight", "near IS NULL AS asks", "true AS answers")
+    tiled = _tiled(roles, prospects).join(payloads.rows, "doc_id")
     tiles = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile")
     forests = map_batches(tiles, partial(_span_tiles, similarity), "a long, b long")
     return spokes.rows.select("doc_id", "pivot").toDF("a", "b").unionByName(forests)
@@ -74,14 +79,16 @@ def components(links: DataFrame) -> DataFrame:
     holds, so that a node can merge with any that it reaches within the task, and few iterations are needed.
     """
     merges: list[Staged] = []
-    remaining = stage(links.where("a != b").distinct())
-    while remaining.row_count:
-        dealt = remaining.rows.repartition(remaining.row_count // LINKS_PER_TASK + 1)
-        offers = map_batches(dealt, partial(_contract, len(merges)), "doc_id long, root long, lot long")
+    remaining = stage(links.where("a != b"))
+    while True:
+        tasks = remaining.row_count // LINKS_PER_TASK + 1
+        contract = partial(_contract, len(merges))
+        offers = map_batches(remaining.rows.repartition(tasks), contract, "doc_id long, root long, lot long")
         merges.append(stage(offers.groupBy("doc_id").agg(F.min_by("root", "lot").alias("root"))))
+        # Links are left over only between the parts that different tasks have joined up.
+        if tasks == 1:
+            break
         remaining = stage(relabel(remaining.rows, merges[-1], "a", "b").where("a != b").distinct())
-    if not merges:
-        return remaining.rows.toDF("doc_id", "component_id")
 
     roots = merges.pop()
     for merge in reversed(merges):
@@ -90,22 +97,53 @@ def components(links: DataFrame) -> DataFrame:
     return lookup_counted(roots.rows, least, ["root"]).select("doc_id", "component_id")
 
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """The members of groups with strays, once for each `tile` that needs them.
+def _tiled(members: DataFrame, prospects: Prospects) -> DataFrame:
+    """The members once for each `tile` that needs them.
 
-    A group's tiles form a grid. Its strays are dealt over the rows and all its members over the columns.
+    A group's tiles form a grid. The members that ask are dealt over its rows, and those that answer over its columns.
     """
-    rows = F.ceil(F.sum(F.when(F.col("is_stray"), F.col("weight"))))
-    grids = members.groupBy("group").agg(rows.alias("rows"), F.count("*").alias("count")).where("rows > 0")
+    gridded, most_tiles = _with_grids(members)
+    if most_tiles > FEW_TILES:
+        staged, is_large = stage(gridded).rows, F.col("rows") * F.col("columns") > FEW_TILES
+        thinned, _ = _with_grids(_thinned(staged.where(is_large).select(members.columns), prospects))
+        gridded = staged.where(~is_large).unionByName(thinned)
+
     row, column = F.pmod(F.xxhash64("doc_id", F.lit("row")), "rows"), F.pmod(F.xxhash64("doc_id"), "columns")
-    down = F.sequence(column, (F.col("rows") - 1) * F.col("columns") + column, F.col("columns"))
     across = F.sequence(row * F.col("columns"), (row + 1) * F.col("columns") - 1)
-    tiles = F.when(F.col("is_stray"), F.array_union(down, across)).otherwise(down)
-    spread = lookup_counted(members, grids, ["group"]).withColumn("tile", F.explode(tiles))
-    in_own_row = F.col("is_stray") & (F.expr("tile div columns") == row)
+    down = F.sequence(column, (F.col("rows") - 1) * F.col("columns") + column, F.col("columns"))
+    tiles = (F.when(F.col(role), line).otherwise(F.array()) for role, line in (("asks", across), ("answers", down)))
+    spread = gridded.withColumn("tile", F.explode(F.array_union(*tiles)))
+    in_own_row = F.col("asks") & (F.expr("tile div columns") == row)
     return spread.select("group", "tile", "doc_id", in_own_row.alias("asks"))
 
 
+def _with_grids(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members of the groups that need tiles, with their `rows` and `columns`, and the most that one needs."""
+    sizes = members.groupBy("group").agg(
+        F.expr("ceil(sum(if(asks, weight, 0))) AS rows"),
+        F.expr("ceil(sum(if(answers, weight, 0))) AS columns"),
+        F.count("*").alias("count"),
+    )
+    grids = stage(sizes.where("rows * columns > 0"), tiles=F.expr("max(rows * columns)"), **count_measures("count"))
+    gridded = lookup(members, grids, ["group"], hot_keys=lambda: Salting.of_counts(grids, ["group"], "count"))
+    return gridded, grids.measures["tiles"] or 0
+
+
+def _thinned(members: DataFrame, prospects: Prospects) -> DataFrame:
+    """Take its role from each member that is out of reach of all members with the other role, or they of it."""
+    known = stage(members.join(prospects(members.select("doc_id")), "doc_id")).rows
+    extremes = known.groupBy("group").agg(
+        *(F.expr(f"min(if({role}, size, NULL)) AS least_that_{role}") for role in ("asks", "answers")),
+        *(F.expr(f"max(if({role}, reach, NULL)) AS reach_that_{role}") for role in ("asks", "answers")),
+        F.count("*").alias("count"),
+    )
+    roles = {
+        role: F.expr(f"{role} AND reach >= least_that_{other} AND size <= reach_that_{other}")
+        for role, other in (("asks", "answers"), ("answers", "asks"))
+    }
+    return lookup_counted(known, extremes, ["group"]).withColumns(roles).select(members.columns)
+
+
 def _span_tiles(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
     found = set()
     for tile in sorted_groups(batches, ["group", "tile"]):

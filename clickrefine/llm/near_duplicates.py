@@ -10,6 +10,7 @@
 import hashlib
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.llm.kernels import setsketch
-from clickrefine.llm.kernels.arrays import from_binary, to_binary
+from clickrefine.llm.kernels.arrays import from_binary, to_binary, to_lists
 from clickrefine.llm.kernels.shingles import intersection_sizes, shingle_sets
 from clickrefine.llm.linking import components, link_within_groups
 from clickrefine.llm.tasks import Columns, unused_name, whole_text, with_computed
@@ -80,7 +81,7 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
 
         originals = sets.rows.where("count > 1").selectExpr("digest", "doc_id AS b", "count")
         copies = lookup_counted(linkable.selectExpr("digest", "doc_id AS a"), originals, ["digest"]).select("a", "b")
-        clusters = stage_outcome(lambda: _clusters(sets.rows.select("doc_id", "sketch"), settings))
+        clusters = stage_outcome(lambda: _clusters(texts, sets.rows.select("doc_id", "sketch"), settings))
         reached = components(copies.unionByName(_verified_links(texts, clusters, settings)))
         joined = lookup(documents.select("doc_id", "n_shingles"), reached, ["doc_id"], "left")
         return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -101,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     return single.drop(repeats).to(docs.schema.toNullable())
 
 
-def _clusters(sketches: DataFrame, settings: Settings) -> DataFrame:
+def _clusters(texts: DataFrame, sketches: DataFrame, settings: Settings) -> DataFrame:
     """(doc_id, group, standing) of the documents that their sketches show to be possibly linked."""
     band_bytes = settings.band_registers * np.dtype(setsketch.REGISTER).itemsize
     bands = [f"xxhash64({n}, substring(sketch, {1 + n * band_bytes}, {band_bytes}))" for n in range(settings.bands)]
@@ -114,7 +115,8 @@ def _clusters(sketches: DataFrame, settings: Settings) -> DataFrame:
     standings = stage(members.groupBy("doc_id").agg(standing.alias("standing")))
     payloads = sketches.withColumnRenamed("sketch", "payload")
     documents = stage(lookup(payloads, standings, ["doc_id"], rarely_found=True))
-    links = link_within_groups(members.select("group", "doc_id"), documents, _BySketch(settings))
+    prospects = partial(_prospects, texts, settings)
+    links = link_within_groups(members.select("group", "doc_id"), documents, _BySketch(settings), prospects)
     return components(links).withColumnRenamed("component_id", "group").join(standings.join_side(), "doc_id")
 
 
@@ -124,7 +126,40 @@ def _verified_links(texts: DataFrame, clusters: Staged, settings: Settings) -> D
 
     clustered = lookup(texts, clusters.narrowed("doc_id", "standing"), ["doc_id"], rarely_found=True).distinct()
     documents = stage(with_computed(clustered, full_sets, "payload binary", "text").drop("text"))
-    return link_within_groups(clusters.rows.select("group", "doc_id"), documents, _BySet(settings.min_percent))
+    members, prospects = clusters.rows.select("group", "doc_id"), partial(_prospects, texts, settings)
+    return link_within_groups(members, documents, _BySet(settings.min_percent), prospects)
+
+
+def _prospects(texts: DataFrame, settings: Settings, ids: DataFrame) -> DataFrame:
+    """See `linking.Prospects`. A shingle that no other of these documents has lies in no intersection.
+
+    That settles the usual crowds without any comparison: pages that share boilerplate but not their content, and
+    copies of one text that are each changed a little too much, in their own ways.
+    """
+
+    def full_sets(column: pa.Array) -> Columns:
+        offsets, shingles = shingle_sets(column, settings.shingle_words)
+        return np.diff(offsets), to_lists(offsets, shingles.view(np.int64))
+
+    chosen = lookup(texts, ids.distinct(), ["doc_id"], "left_semi", rarely_found=True).distinct()
+    sets = with_computed(chosen, full_sets, "size long, shingles array<long>", "text").drop("text")
+    numbered = stage(sets.withColumn("row_no", F.monotonically_increasing_id())).rows
+    unshared = (
+        numbered.select("row_no", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("row_no")
+        .count()
+    )
+    percent = settings.min_percent
+    return (
+        numbered.join(unshared, "row_no", "left")
+        .withColumn("reach", F.expr(f"(size - coalesce(count, 0)) * {100 + percent} div {percent} - size"))
+        .where(f"100 * reach >= {percent} * size")
+        .groupBy("doc_id")
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    )
 
 
 @dataclass(frozen=True)

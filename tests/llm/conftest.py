@@ -30,4 +30,5 @@ def library_tokenizer() -> Tokenizer:
 def tiny_tiles(monkeypatch, as_if_huge):
     """Makes small groups need many tiles, and few links many tasks."""
     monkeypatch.setattr(linking, "TILE_DOCUMENTS", 8)
+    monkeypatch.setattr(linking, "FEW_TILES", 2)
     monkeypatch.setattr(linking, "LINKS_PER_TASK", 60)

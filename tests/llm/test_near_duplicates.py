@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from clickrefine.llm import linking
 from clickrefine.llm.kernels import setsketch
 from clickrefine.llm.kernels.arrays import offsets_of
 from clickrefine.llm.linking import components
@@ -63,6 +64,17 @@ def test_a_loose_crowd_and_shared_boilerplate_over_many_tiles(spark, draw, tiny_
     assert_matches_brute_force(spark, draw, [*crowd, *offshoots, *signed, *[crowd[0]] * 60])
 
 
+def test_a_crowd_of_distant_copies_is_settled_without_tiles(spark, draw, monkeypatch):
+    def refuse(similarity, batches):
+        assert not list(batches)
+        yield from ()
+
+    monkeypatch.setattr(linking, "FEW_TILES", 0)
+    monkeypatch.setattr(linking, "_span_tiles", refuse)
+    original = prose(draw, 150)
+    assert_matches_brute_force(spark, draw, [edited(draw, original, edits) for edits in [0, *[1, 7, 9] * 100]])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, draw):
     text, other = prose(draw, 200), prose(draw, 200)
     staying = [(1, text), (None, text), (None, text), (4, None), (5, None), (6, other), (6, "its second text")]
