@@ -5,6 +5,7 @@ returns the columns of the documents table. Cheap filters come first, and whole
 cut, so that a copy is not left behind as an empty shell.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from clickrefine.llm.near_duplicates import drop_near_duplicates
 from clickrefine.llm.quality_rules import drop_poor_quality
 from clickrefine.llm.queries import packed, table
 from clickrefine.llm.substrings import remove_repeats
-from clickrefine.scratch import stage_outcome
+from clickrefine.scratch import stage_outcome, temporary_stages
+from clickrefine.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -75,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage_outcome(partial(apply, spark, docs, sf_dir)).rows
     return docs
+
+
+@temporary_stages()
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder to create for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickrefine.llm import queries
+from clickrefine.llm.__main__ import main
 from clickrefine.statements import statement
 from tests.comparison import assert_matches_sql, assert_rows, assert_scalable_plan
 from tests.llm import brute_force
@@ -84,3 +85,8 @@ def test_empty_tables_give_no_rows(spark, shop_dir, tmp_path, query):
     for name in TABLES:
         pq.write_table(pq.read_schema(f"{shop_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_a_report_is_written_from_the_command_line(spark, shop_dir, tmp_path):
+    main(["token_counts", shop_dir, str(tmp_path / "counts.parquet")])
+    assert len(read(str(tmp_path), "counts")) == len(read(shop_dir, "documents"))
