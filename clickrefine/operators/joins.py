@@ -98,7 +98,8 @@ def lookup(
     if rarely_found and how in ("inner", "left_semi"):
         facts = _sieved(facts, staged, keys)
     join_keys = replace(salting, keys=keys).join_keys
-    return salting.spread(facts).join(salting.replicate(staged.rows), join_keys, how).drop("_salt")
+    joined = salting.spread(facts).join(salting.replicate(staged.rows), join_keys, how)
+    return joined.drop("_salt") if salting.hot_hashes else joined
 
 
 def lookup_counted(

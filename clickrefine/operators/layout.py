@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 SILVER_ORDER = ("event_date", "event_time", "product_id")
 
 _QUANTILES = 1024
-_SECONDS = "double(bigint(event_time - TIMESTAMP_NTZ '0001-01-01'))"
+_SECONDS = "bigint(event_time - TIMESTAMP_NTZ '0001-01-01')"
 _ROW_BYTES = 100
 _ROWS_WORTH_A_TASK = 20_000
 
@@ -42,28 +42,29 @@ class TimeRanges:
     def measure() -> Column:
         """The aggregate that gives the quantiles."""
         shares = f"from_json('{np.linspace(0, 1, _QUANTILES + 1).tolist()}', 'array<double>')"
-        return F.expr(f"percentile_approx({_SECONDS}, {shares}, {8 * _QUANTILES})")
+        return F.expr(f"percentile_approx({_SECONDS}, {shares}, {2 * _QUANTILES})")
 
     def __call__(self, silver: DataFrame) -> DataFrame:
-        """Send each row to the task for its share of the way through the rows, which is interpolated from its time.
+        """Send each row to the task for its range, found by bisection. A second that fills several ranges is a
+        flood, and is spread over them by input partition.
 
-        A second that spans several quantiles is a flood. Its rows are spread over that span by input partition.
+        Rows that need more tasks than the quantiles can balance are left to `sorted_layout` after all.
         """
-        times, firsts, repeats = np.unique(self.quantiles, return_index=True, return_counts=True)
-        steps = len(times).bit_length()
-        padded = np.append(times, np.full(2**steps - len(times), times[-1] + 1))
-        time, first, flood = (f"from_json('{row.tolist()}', 'array<double>')" for row in (padded, firsts, repeats - 1))
-
-        placed = silver.selectExpr("*", f"least(greatest({_SECONDS}, {times[0]}D), {times[-1]}D) AS _time", "0 AS _at")
-        for step in (2**power for power in reversed(range(steps))):
-            placed = placed.withColumn("_at", F.expr(f"if(_time >= {time}[_at + {step}], _at + {step}, _at)"))
-        origin = "pmod(spark_partition_id() * 0.618034D, 1)"
-        onward = f"{flood}[_at] + (_time - {time}[_at]) / ({time}[_at + 1] - {time}[_at])"
-        position = f"{first}[_at] + if(_time = {time}[_at], {flood}[_at] * {origin}, {onward})"
         tasks = self._tasks(silver.sparkSession)
-        task = F.expr(f"least(int(({position}) * {tasks} / {_QUANTILES}), {tasks - 1})")
-        dealt = placed.select(*silver.columns, task.alias("_task")).repartitionById(tasks, "_task")
-        return dealt.drop("_task").sortWithinPartitions(*SILVER_ORDER)
+        if 2 * tasks > _QUANTILES:
+            return sorted_layout(silver)
+        starts = np.take(self.quantiles, np.arange(tasks) * _QUANTILES // tasks)
+        seconds, firsts, spans = np.unique(starts, return_index=True, return_counts=True)
+        second, first, span = (f"from_json('{row.tolist()}', 'array<bigint>')" for row in (seconds, firsts, spans))
+
+        placed = silver.selectExpr("*", f"{_SECONDS} AS _second", "0 AS _at")
+        for power in reversed(range((len(seconds) - 1).bit_length())):
+            further = f"_at + {2**power}"
+            placed = placed.withColumn("_at", F.expr(f"if(_second >= get({second}, {further}), {further}, _at)"))
+        within_span = f"""CASE WHEN _second > {second}[_at] THEN {span}[_at] - 1
+            WHEN _second = {second}[_at] THEN spark_partition_id() % {span}[_at] ELSE 0 END"""
+        dealt = placed.selectExpr(*silver.columns, f"int({first}[_at] + {within_span}) AS _task")
+        return dealt.repartitionById(tasks, "_task").drop("_task").sortWithinPartitions(*SILVER_ORDER)
 
     def _tasks(self, spark: SparkSession) -> int:
         size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrefine.analytics.sessions import ACTION_COUNTS
 from clickrefine.functions.events import count_action, has_session, has_user, revenue
 from clickrefine.operators.joins import lookup
 from clickrefine.scratch import Staged, stage, temporary_stages
@@ -20,18 +21,16 @@ from clickrefine.sources.tables import ParquetTable, literal_rows
 
 log = logging.getLogger(__name__)
 
-_COUNTS = {"views": "view", "carts": "cart", "removals": "remove_from_cart", "purchases": "purchase"}
-
 
 def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     """The `daily_product_totals` of expired events, in a folder per date."""
-    columns = f"event_date date, product_id bigint, {' bigint, '.join(_COUNTS)} bigint, revenue double"
+    columns = f"event_date date, product_id bigint, {' bigint, '.join(ACTION_COUNTS)} bigint, revenue double"
     return KeyedTable(spark, path, columns, ["event_date", "product_id"], shard=F.col("event_date"))
 
 
 def daily_product_totals(silver: DataFrame) -> DataFrame:
     """The events of each type, and the revenue, per date and product."""
-    counts = [count_action(action).alias(name) for name, action in _COUNTS.items()]
+    counts = [count_action(action).alias(name) for name, action in ACTION_COUNTS.items()]
     return silver.groupBy("event_date", "product_id").agg(*counts, revenue().alias("revenue"))
 
 
@@ -39,7 +38,7 @@ def totals_by_tier(silver: ParquetTable, summary: KeyedTable) -> DataFrame:
     """The `daily_product_totals` of all events ever stored, with the `tier` that holds them now."""
     tiers = {"summary": summary.read(), "silver": daily_product_totals(silver.read())}
     old, recent = (rows.withColumn("tier", F.lit(tier)) for tier, rows in tiers.items())
-    return old.unionByName(recent).select("event_date", "product_id", "tier", *_COUNTS, "revenue")
+    return old.unionByName(recent).select("event_date", "product_id", "tier", *ACTION_COUNTS, "revenue")
 
 
 @temporary_stages()
@@ -53,7 +52,7 @@ def expire(silver: ParquetTable, summary: KeyedTable, cutoff: date) -> None:
     if dates := _dates_before(silver, cutoff):
         batch = f"expiry {silver.version()} {cutoff}"
         totals = daily_product_totals(silver.read_partitions(dates))
-        summary.accumulate(totals, dict.fromkeys([*_COUNTS, "revenue"], F.sum), batch)
+        summary.accumulate(totals, dict.fromkeys([*ACTION_COUNTS, "revenue"], F.sum), batch)
         _drop_summarised(silver, batch)
     log.info("Expired %d dates before %s", len(dates), cutoff)
 
