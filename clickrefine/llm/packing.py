@@ -21,7 +21,7 @@ from clickrefine.llm.tasks import Batches, Columns, map_batches, whole_text
 from clickrefine.scratch import stage
 
 ID_BYTES = 4
-LEFTOVERS_PER_TASK = 4096
+LEFTOVERS_PER_TASK = 1024
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCES = """sequence_id long, is_open boolean, n_tokens long, ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
