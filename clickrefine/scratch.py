@@ -99,8 +99,7 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     )
     with _releasing_shuffles(spark):
         observed.write.parquet(folder)
-    if (block := _staged_in_block.get()) is not None:
-        block.append(Folder(spark, folder))
+    _remove_later(Folder(spark, folder))
     seen = observation.get
     return Staged(
         rows=spark.read.schema(rows.schema).parquet(folder),
@@ -131,11 +130,18 @@ def stage_outcome(build: Callable[[], DataFrame]) -> Staged:
     with temporary_stages():
         outcome = stage(build())
         folder = _staged_in_block.get().pop()
-    if (block := _staged_in_block.get()) is not None:
-        block.append(folder)
+    _remove_later(folder)
     return outcome
 
 
+def _remove_later(staged: Folder) -> None:
+    """When the enclosing `temporary_stages` block ends or, outside of one, the application."""
+    if (block := _staged_in_block.get()) is not None:
+        block.append(staged)
+    else:
+        staged.file_system.deleteOnExit(staged.path)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, have Spark free a query's shuffle files as soon as it ends."""
