@@ -2,5 +2,5 @@
 
 The operators take a DataFrame with a `text` column and, where documents have to be told apart, an integer
 `doc_id`. A null text counts as empty, and bytes that are not UTF-8 count as U+FFFD. An operator that adds
-columns keeps all others, and replaces one that has the name of a column it adds.
+columns keeps all others, and replaces one that has the name of a column it adds. No text is ever cut short.
 """

@@ -30,8 +30,9 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add `ids`, the tokens of the whole `text`, as the tokenizers library gives them without added tokens.
 
-    A null or empty text has none. A special token that is spelled out in a text becomes its id. Every row is
-    encoded, repeated or not. `tokenizer_file` defaults to `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`.
+    A null or empty text has none, and a long one is not truncated. A special token that is spelled out in a text
+    becomes its id. Every row is encoded, repeated or not, so an empty table stays empty. A column `ids` is replaced
+    and all others stay. `tokenizer_file` defaults to `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`.
     """
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     return with_computed(docs, lambda texts: [to_lists(*tokenizer.value.encode(texts))], "ids array<int>", whole_text())
@@ -41,7 +42,7 @@ def decode(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add `decoded`, the text that the column `ids` spells, special tokens included.
 
     Null ids and those outside the vocabulary spell nothing, so a null or empty list gives ''. Bytes that form
-    no character, as where a sequence was cut, become U+FFFD.
+    no character, as where a sequence was cut, become U+FFFD. Rows and columns are treated as in `encode`.
     """
     tokenizer = broadcast_tokenizer(rows.sparkSession, tokenizer_file)
     spelled = with_computed(rows, lambda ids: [tokenizer.value.decode(ids)], "decoded binary", "ids")

@@ -5,7 +5,7 @@ if there is one; or a run of white space, whose last character is left to whatev
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,7 +80,7 @@ def _join_contractions(data: np.ndarray, edges: np.ndarray, cuts: np.ndarray) ->
         cuts[found + 1 + len(ending)] = True
 
 
-def _find(texts: Texts, tokens: Sequence[bytes]):
+def _find(texts: Texts, tokens: Sequence[bytes]) -> Iterator[tuple[int, int]]:
     """The byte range of each occurrence of a token, leftmost and longest first."""
     content = texts.data.tobytes()
     present = sorted((token for token in tokens if token in content), key=len, reverse=True)

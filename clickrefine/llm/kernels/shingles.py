@@ -7,7 +7,7 @@ import pyarrow as pa
 from clickrefine.llm.kernels.arrays import offsets_of, owners_of, ranges, run_offsets
 from clickrefine.llm.kernels.text import Texts, window_hashes
 
-_SLAB_COLUMNS = 2048
+_SLAB_CELLS = 1 << 22
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,9 +35,11 @@ def intersection_sizes(offsets: np.ndarray, elements: np.ndarray, chosen: np.nda
     is_shared = np.bincount(codes) > 1
     entries = np.flatnonzero(is_shared[codes])
     owners, columns = owners_of(offsets)[entries], (np.cumsum(is_shared) - 1)[codes[entries]]
-    sizes, slabs = np.zeros((len(chosen), len(offsets) - 1), np.int64), columns // _SLAB_COLUMNS
+    sets = len(offsets) - 1
+    sizes, width = np.zeros((len(chosen), sets), np.int64), min(_SLAB_CELLS // sets, is_shared.sum()) + 1
+    slabs = columns // width
     for slab in range(slabs.max(initial=-1) + 1):
-        incidence, inside = np.zeros((len(offsets) - 1, _SLAB_COLUMNS), np.float32), np.flatnonzero(slabs == slab)
-        incidence[owners[inside], columns[inside] % _SLAB_COLUMNS] = 1
+        incidence, inside = np.zeros((sets, width), np.float32), np.flatnonzero(slabs == slab)
+        incidence[owners[inside], columns[inside] % width] = 1
         sizes += (incidence[chosen] @ incidence.T).astype(np.int64)
     return sizes

@@ -95,6 +95,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     the letters times the probability that those spans are in that language. Letters of a script that no learned
     language uses add nothing to it, so a text of only those gets the commonest language with score 0. A text that
     is null or has no letter is `und` with score 0, as is every text if the model knows no language.
+
+    Every word of a text is labelled, however long it is. Columns with the three names are replaced, all others
+    stay, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, lambda texts: _identify(texts, shared.value, switch_penalty), _RESULT, whole_text())

@@ -60,7 +60,9 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     `component_id` is the least id that a document reaches through links, and `kept` says that this is its own.
     Words are separated by ASCII white space and compared with A to Z in lower case. A text of fewer words than a
     shingle is one shingle. A null text, or one without words, has none and is linked with nothing, and so is a row
-    with a null id, which is kept. Rows that share an id share the links of all their texts.
+    with a null id, which is kept. Rows that share an id share the links of all their texts, and repeated rows
+    get the same result. A similarity exactly at the threshold links. Texts of any length are compared whole, and
+    an empty table gives no rows.
     """
 
     def sketch(texts: pa.Array) -> Columns:

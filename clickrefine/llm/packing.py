@@ -47,7 +47,8 @@ def pack(
     tokens of which document lie at which offset. Sequence ids are unique, but not consecutive.
 
     A document is cut only if it is longer than a sequence, or to fill one that would otherwise be more than
-    `max_padding` empty. Only the last sequence of each merging task may be emptier.
+    `max_padding` empty. Only the last sequence of each merging task may be emptier. Of windows that fit equally
+    well, the one that has waited longest is taken. An empty table gives no sequences.
     """
     if length < 1 or open_windows < 1:
         raise ValueError("length and open_windows must be positive.")

@@ -78,7 +78,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Every row is compared with every example, exactly, and nothing is shuffled. Examples that tie with the last
     neighbour vote too. A text that resembles none, such as a null or empty one, gets the mean of all labels, or
-    0.5 if the model has no examples.
+    0.5 if the model has no examples. A text counts whole however long it is, and repeated rows are each scored.
+    Columns with the two names are replaced, all others stay, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = with_computed(docs, lambda texts: [shared.value.scores(texts)], "score double", whole_text())

@@ -53,14 +53,15 @@ def judge_quality(docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
 
     A row that fails a fixed rule has no distance and is not kept. Another is kept within the distance that would
     hold the share `confidence` of normally distributed peers. Repeated rows all count and get the same verdict,
-    the id plays no part, and other columns are ignored. The texts are read once.
+    the id plays no part, and other columns are ignored. The texts are read once and whole, and their length is no
+    reason to reject them once they have `MIN_WORDS`. An empty table gives no rows.
     """
     measured = stage(measure(docs.select("doc_id", "lang", "source", "text")).drop("text")).rows
     return _judged(measured, _fit(measured), confidence)
 
 
 def drop_poor_quality(docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged. Texts are measured twice, so that none is shuffled."""
+    """The rows that `judge_quality` keeps, with all their columns. Texts are measured twice, so that none is shuffled."""
     estimates = _fit(stage(measure(docs.select("lang", "source", "text")).drop("text")).rows)
     wrapped = docs.select(F.struct("*").alias("row")).select("row", "row.lang", "row.source", "row.text")
     return _judged(measure(wrapped), estimates, confidence).where("kept").select("row.*")

@@ -48,6 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     A text that is null or shorter than a window stays as it is. Rows that are equal in id and text are one document
     and get the same result. Different texts under one id are ordered by their hashes, and null ids come last.
+    A text of any length is searched whole. Columns with the added names are replaced, all others stay, and an empty
+    table stays empty.
     """
     if window < 1:
         raise ValueError("window must be positive.")

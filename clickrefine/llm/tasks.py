@@ -108,8 +108,9 @@ def _prepare(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for file in sorted(_LIBRARY.rglob("*.py")):
             archive.writestr(file.relative_to(_LIBRARY.parent).as_posix(), file.read_bytes())
-    folder = new_folder(spark, "code")
-    name = f"{folder.rpartition('/')[2]}.zip"
-    Folder(spark, folder).create(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    path = new_folder(spark, "code")
+    folder, name = Folder(spark, path), f"{path.rpartition('/')[2]}.zip"
+    folder.create(name, content.getvalue())
+    folder.file_system.deleteOnExit(folder.path)
+    spark.sparkContext.addPyFile(f"{path}/{name}")
     _supplied.add(spark.sparkContext)

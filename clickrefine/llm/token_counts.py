@@ -22,7 +22,8 @@ def count_tokens(
 ) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row, whether its id is null or repeated. Other columns are ignored.
 
-    `n_tokens` is the number of ids that `bpe.encode` would give, so a null or empty text has 0.
+    `n_tokens` is the number of ids that `bpe.encode` would give for the whole text, however long. A null or empty
+    text has 0, and an empty table gives no rows.
 
     The pre-token frequencies of each document are joined to the piece counts of the corpus's vocabulary.
     Frequent pre-tokens, which would be the hot keys of that join, are broadcast and summed on the spot; only the

@@ -77,7 +77,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `severity`, the expected grade; `grade`, the median one; `score`, the probability of a grade above 0;
     and `toxic`, which is whether that is at least 0.5.
 
-    Every row is scored on its whole text, without a shuffle. A null or empty text scores like a harmless one.
+    Every row is scored on its whole text, without a shuffle. A null or empty text scores like a harmless one,
+    and repeated rows score alike. If two grades tie for the median, it is the higher. Columns with the four names
+    are replaced, all others stay, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, data_dir) and works on all that the one before it kept. Every stage but the last
 returns the columns of the documents table. Cheap filters come first, and whole copies go before passages are
 cut, so that a copy is not left behind as an empty shell.
+
+All stages read texts whole, however long, and give no rows for an empty table. The filters pass further columns
+on unchanged, whatever their names. Repeated rows are treated alike, except that `near_dedup` keeps one of them.
 """
 
 import argparse
