@@ -24,7 +24,7 @@ from clickrefine.scratch import Staged, stage
 # The vector components in a block. Each side is copied once per block of the other, so larger blocks shuffle less.
 BLOCK_VALUES = 1 << 20
 TILE_QUERIES = 256
-TILE_CANDIDATES = 4096
+TILE_CANDIDATES = 2048
 _CODE_RANGE = 127
 
 # A score and the negated id of its candidate, so that the greater entry is the nearer one.
@@ -39,7 +39,8 @@ def nearest_neighbours(
     Both sides have `vec_id` and `embedding`, and other columns are ignored. A query does not find the candidate of
     its own id, ties go to the smaller id, and with fewer than `k` candidates all are returned. A row takes no part
     if its id is null, or its vector is null, empty or zero or holds a null or non-finite number. Of rows that share
-    an id, the least vector stands for it. Vectors of different lengths are not compared.
+    an id, the least vector stands for it. Vectors of different lengths are not compared. If either side is empty
+    there are no rows.
     """
     if k < 1:
         raise ValueError("k must be positive.")
@@ -83,7 +84,9 @@ def _usable(vectors: DataFrame) -> Staged:
 
 @dataclass(frozen=True)
 class _Vectors:
-    """Vectors in order of their ids. Each is within `errors` of its `codes` times its `scales`, in length."""
+    """Vectors in order of their ids. Divided by its scale, each has the length `norms` and lies within `errors` of
+    its `codes`.
+    """
 
     ids: np.ndarray
     values: np.ndarray
@@ -98,10 +101,9 @@ class _Vectors:
         values = rows["embedding"].flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(rows), -1)
         scales = np.maximum(np.abs(values).max(axis=1) / _CODE_RANGE, np.finfo(np.float64).tiny)
         scaled = values / scales[:, None]
-        codes = np.rint(scaled).astype(np.int8)
-        norms = np.linalg.norm(scaled, axis=1) * scales
-        # The last term covers the rounding of the scores themselves.
-        errors = np.linalg.norm(scaled - codes, axis=1) * scales + 1e-9 * norms
+        codes, norms = np.rint(scaled).astype(np.int8), np.linalg.norm(scaled, axis=1)
+        # The last term covers the rounding of the bounds themselves.
+        errors = np.linalg.norm(scaled - codes, axis=1) + (values.shape[1] + 4) * np.finfo(np.float32).eps * norms
         return cls(rows["vec_id"].to_numpy(), values, codes, scales, norms, errors)
 
     def __getitem__(self, rows: slice | np.ndarray) -> "_Vectors":
@@ -121,30 +123,47 @@ def _search(queries: _Vectors, candidates: _Vectors, k: int) -> Iterator[Columns
     candidate_tiles = candidates.first_copies(k + 1).tiles(TILE_CANDIDATES)
     for asking in queries.tiles(TILE_QUERIES):
         heaps: list[list[Entry]] = [[] for _ in asking.ids]
+        bars = np.full(len(heaps), -np.inf)
         for tile in candidate_tiles:
-            bars = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-            with np.errstate(all="ignore"):
-                for heap, query, hopeful in zip(heaps, asking.values, _survivors(asking, tile, bars, k)):
-                    # A running sum adds in one fixed order, so that equal vectors get equal scores.
-                    scores = np.cumsum(tile.values[hopeful] * query, axis=1)[:, -1]
-                    best = np.argsort(-scores, kind="stable")[:k]
-                    for entry in _entries(scores[best].tolist(), tile.ids[hopeful][best].tolist()):
-                        (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, entry)
+            for row, entry in _best_pairs(asking, tile, bars, k):
+                heap = heaps[row]
+                (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, entry)
+                if len(heap) == k:
+                    bars[row] = heap[0][0]
         yield asking.ids, [[s for s, _ in heap] for heap in heaps], [[-n for _, n in heap] for heap in heaps]
 
 
+@np.errstate(all="ignore")
+def _best_pairs(queries: _Vectors, candidates: _Vectors, bars: np.ndarray, k: int) -> Iterator[tuple[int, Entry]]:
+    """Each query's best `k` of a tile, exactly scored, if they reach the `bars` that it has set already."""
+    rows, columns = np.divmod(np.flatnonzero(_survivors(queries, candidates, bars, k)), len(candidates.ids))
+    scores, step = np.zeros(len(rows)), BLOCK_VALUES // queries.values.shape[1] + 1
+    for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+        # A running sum adds in one fixed order, so that equal vectors get equal scores.
+        scores[part] = np.cumsum(queries.values[rows[part]] * candidates.values[columns[part]], axis=1)[:, -1]
+    good = np.flatnonzero((scores >= bars[rows]) & (queries.ids[rows] != candidates.ids[columns]))
+    good = good[np.lexsort((-scores[good], rows[good]))]
+    best = good[np.arange(len(good)) - np.searchsorted(rows[good], rows[good]) < k]
+    return zip(rows[best].tolist(), _entries(scores[best].tolist(), candidates.ids[columns[best]].tolist()))
+
+
 def _survivors(queries: _Vectors, candidates: _Vectors, bars: np.ndarray, k: int) -> np.ndarray:
-    """The pairs of a tile that may be among a query's best `k`, given `bars` that it has reached already."""
-    # The integer products are exact in floats, for which there is a fast matrix routine.
-    exact = np.float32 if queries.codes.shape[1] * _CODE_RANGE**2 < 2**24 else np.float64
-    products = queries.codes.astype(exact) @ candidates.codes.astype(exact).T
-    estimates = products * np.outer(queries.scales, candidates.scales)
-    margins = np.column_stack([queries.errors, queries.norms + queries.errors]) @ [candidates.norms, candidates.errors]
-    others = queries.ids[:, None] != candidates.ids
-    if len(candidates.ids) >= k:
-        lower = np.where(others & np.isfinite(estimates), estimates - margins, -np.inf)
-        bars = np.fmax(bars, np.partition(lower, -k, axis=1)[:, -k])
-    return others & ~(estimates + margins < bars[:, None])
+    """The pairs whose upper bound reaches the query's bar or, while it has none, its k-th best lower bound.
+
+    A product of codes is off by at most e|x| + (|q| + e)f, where e and f are the errors of q and x. Two more columns
+    make that part of the matrix product. It is taken in floats only because those have a fast routine.
+    """
+    offered = np.column_stack([candidates.codes, candidates.norms, candidates.errors]).astype(np.float32)
+
+    def bounds(sign: int) -> np.ndarray:
+        asked = np.column_stack([queries.codes, sign * queries.errors, sign * (queries.norms + queries.errors)])
+        return (asked.astype(np.float32) @ offered.T) * candidates.scales
+
+    bars = bars / queries.scales
+    if np.isneginf(bars).any() and len(candidates.ids) > k:
+        # One more than k, as one of them may be the query itself.
+        bars = np.maximum(bars, np.partition(bounds(-1), -k - 1, axis=1)[:, -k - 1])
+    return bounds(1) >= bars[:, None]
 
 
 def _merge(batches: Batches, k: int) -> Iterator[Columns]:
