@@ -1,5 +1,6 @@
 """Small bookkeeping files, on whichever file system Spark is set up to reach."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,14 @@ class Folder:
         self.path = self._hadoop_path(path)
         self.file_system = self.path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, name: str) -> "Folder":
+        inner = copy.copy(self)
+        inner.path = self._hadoop_path(self.path, name)
+        return inner
+
+    def has(self, name: str) -> bool:
+        return self.file_system.exists(self._hadoop_path(self.path, name))
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted, without those that Spark treats as hidden."""
         if not self.file_system.exists(self.path):

@@ -61,7 +61,7 @@ def _drop_summarised(silver: ParquetTable, batch: str) -> None:
     if not batch or silver.has_batch(batch):
         return
     _, version, cutoff = batch.split()
-    if any(marker.mode != "append" for marker in silver.history()[int(version) :]):
+    if any(marker.mode != "append" for marker in silver.history(since=int(version))):
         raise RuntimeError(f"{silver.path} was rewritten during an unfinished expiry of the dates before {cutoff}.")
     nothing = literal_rows(silver.spark, [], silver.schema)
     silver.replace_partitions(_dates_before(silver, date.fromisoformat(cutoff)), nothing, batch, as_of=int(version))

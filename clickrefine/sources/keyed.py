@@ -42,8 +42,9 @@ class KeyedTable:
         return self._log.has_batch(batch)
 
     def last_batch(self) -> str:
-        """The latest label that changes were applied with, or ''."""
-        return next((marker.batch for marker in reversed(self._log.history()) if marker.batch), "")
+        """The label of the latest changes, which at most one fold can have followed."""
+        recent = self._log.history(since=self._log.version() - 2)
+        return next((marker.batch for marker in reversed(recent) if marker.mode == "append"), "")
 
     def read(self) -> DataFrame:
         return self._latest(self._log.read())

@@ -4,10 +4,11 @@ Spark's overwrite mode clears the target before it writes, and its append mode d
 is run twice. So each write goes to a new folder, and a marker file then publishes it:
 
     silver/write=000001-3f9c1a2b/event_date=2024-03-01/part-....parquet
-    silver/_published/000001-3f9c1a2b.replace.events_hwm-1
+    silver/_published/0/000001-3f9c1a2b.replace.events_hwm-1
 
-The latest marker lists the folders that make up the table. A table has one writer at a time. Nothing is
-ever deleted: `unused_folders` lists what may go.
+The latest marker lists the folders that make up the table, and each earlier label has a file of its own, so no
+step goes through a table's whole history. A table has one writer at a time. Nothing is ever deleted:
+`unused_folders` lists what may go.
 """
 
 import dataclasses
@@ -15,6 +16,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 from typing import NamedTuple, Protocol
 from urllib.parse import quote, unquote
 
@@ -30,6 +32,7 @@ from clickrefine.sources.cursor import Mark
 
 Step = Callable[[DataFrame], DataFrame]
 
+MARKERS_PER_PAGE = 1000
 # Spark's name for the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -86,6 +89,9 @@ class Marker(NamedTuple):
         return f"{self.name}.{self.mode}.{quote(self.batch, safe='')}"
 
 
+_NO_WRITE = Marker("0", "", "")
+
+
 class _Write(NamedTuple):
     """What is in force of a write: its `partitions`, and whether those are still `whole`."""
 
@@ -111,31 +117,32 @@ class ParquetTable:
     conversion: Step | None = None
 
     def check(self) -> None:
-        self.history()
+        self._latest()
 
     def exists(self) -> bool:
         return self.version() > 0
 
-    def history(self) -> list[Marker]:
-        """The writes published so far, oldest first."""
-        markers = (Marker(*unquote(name).split(".", 2)) for name in self._markers().names())
-        return sorted(markers, key=lambda marker: _version_of(marker.name))
-
     def version(self) -> int:
-        return len(self.history())
+        """The number of writes published so far."""
+        return _version_of(self._latest().name)
+
+    def history(self, since: int = 0) -> list[Marker]:
+        """The writes published after version `since`, oldest first."""
+        pages = range(max(since, 0) // MARKERS_PER_PAGE, self.version() // MARKERS_PER_PAGE + 1)
+        return [marker for page in pages for marker in self._markers(page) if _version_of(marker.name) > since]
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write with this label was ever published."""
-        return any(marker.batch == batch for marker in self.history())
+        return self._latest().batch == batch or self._labels().has(_label_file(batch))
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows."""
-        return [folder for write in self._in_force(self.history()) for folder in self._folders_of(write)]
+        return [folder for write in self._in_force(self._latest()) for folder in self._folders_of(write)]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, for a retention job to remove."""
-        in_force, unused = {write.name: write for write in self._in_force(self.history())}, []
-        for entry in Folder(self.spark, self.path).names():
+        in_force, unused = {write.name: write for write in self._in_force(self._latest())}, []
+        for entry in self._root.names():
             folder, write = f"{self.path}/{entry}", in_force.get(entry.removeprefix("write="))
             if write and not write.whole:
                 unused += [f"{folder}/{name}" for name in self._partitions_in(folder) if name not in write.partitions]
@@ -145,7 +152,7 @@ class ParquetTable:
 
     def writes_by_partition(self) -> Counter[str]:
         """For each partition value, as text, the number of writes that hold some of its rows."""
-        writes = self._in_force(self.history())
+        writes = self._in_force(self._latest())
         return Counter(name.partition("=")[2] for write in writes for name in write.partitions)
 
     def count(self) -> int:
@@ -161,7 +168,7 @@ class ParquetTable:
 
     def read_partitions(self, values: Collection[object]) -> DataFrame:
         """The rows of some partitions. No other folder is even listed."""
-        wanted, writes = self._partition_names(values), self._in_force(self.history())
+        wanted, writes = self._partition_names(values), self._in_force(self._latest())
         folders = [f"{self._folder(write.name)}/{name}" for write in writes for name in wanted & set(write.partitions)]
         return self._scan(sorted(folders)).select(*self.schema.names)
 
@@ -181,29 +188,29 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame, batch: str = "", expected_rows: int | None = None) -> int:
         """Make `rows` the only rows. With `expected_rows`, the new files are counted first."""
-        return self._write(rows, self.history(), "replace", batch, [], expected_rows)
+        return self._write(rows, self._latest(), "replace", batch, [], expected_rows)
 
     def append(self, rows: DataFrame, batch: str = "") -> int:
         """Add `rows`. They take the place of an earlier append with the same `batch` label."""
-        history = self.history()
-        writes = self._in_force(history)
+        latest = self._latest()
+        writes = self._in_force(latest)
         kept = [w for w in writes if not (batch and (w.batch, w.mode, w.whole) == (batch, "append", True))]
-        if batch and kept == writes and any(marker.batch == batch for marker in history):
+        if batch and kept == writes and self.has_batch(batch):
             raise RuntimeError(f"Batch {batch} is part of a rewrite of {self.path}; only a full load can repeat it.")
-        return self._write(rows, history, "append", batch, kept)
+        return self._write(rows, latest, "append", batch, kept)
 
     def replace_partitions(
         self, values: Collection[object], rows: DataFrame, batch: str = "", as_of: int | None = None
     ) -> int:
         """Put `rows` in place of some partitions, or of what those held in version `as_of`. Others are untouched."""
-        history, replaced, kept = self.history(), self._partition_names(values), []
-        for write in self._in_force(history):
+        latest, replaced, kept = self._latest(), self._partition_names(values), []
+        for write in self._in_force(latest):
             rest = [name for name in write.partitions if name not in replaced]
             if rest == write.partitions or (as_of is not None and _version_of(write.name) > as_of):
                 kept.append(write)
             elif rest:
                 kept.append(write._replace(partitions=rest, whole=False))
-        return self._write(rows, history, "patch", batch, kept)
+        return self._write(rows, latest, "patch", batch, kept)
 
     def store_batch(self, rows: DataFrame, start: Mark, end: Mark, full: bool) -> int:
         if not full and self.has_batch(end.next_batch):
@@ -214,24 +221,21 @@ class ParquetTable:
         return mark
 
     def _write(
-        self,
-        rows: DataFrame,
-        history: list[Marker],
-        mode: str,
-        batch: str,
-        kept: list[_Write],
-        expected_rows: int | None = None,
+        self, rows: DataFrame, latest: Marker, mode: str, batch: str, kept: list[_Write], expected: int | None = None
     ) -> int:
-        marker = Marker(f"{len(history) + 1:06d}-{uuid.uuid4().hex[:8]}", mode, batch)
+        marker = Marker(f"{_version_of(latest.name) + 1:06d}-{uuid.uuid4().hex[:8]}", mode, batch)
         folder, rows = self._folder(marker.name), self.as_stored(rows)
         if self.layout:
             rows = self.layout(rows)
         # Counted last: earlier, the sampling pass of a range layout would be counted as well.
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by).parquet(folder)
-        if expected_rows is not None and (stored := self._scan([folder]).count()) != expected_rows:
-            raise RowCountMismatch(f"{self.path} is unchanged: wrote {stored} rows, not {expected_rows}.")
-        self._markers().create(marker.file_name, json.dumps([*kept, _Write(*marker, self._partitions_in(folder))]))
+        if expected is not None and (stored := self._scan([folder]).count()) != expected:
+            raise RowCountMismatch(f"{self.path} is unchanged: wrote {stored} rows, not {expected}.")
+        if latest.batch and not self._labels().has(_label_file(latest.batch)):
+            self._labels().create(_label_file(latest.batch))
+        in_force = json.dumps([*kept, _Write(*marker, self._partitions_in(folder))])
+        self._page(_version_of(marker.name) // MARKERS_PER_PAGE).create(marker.file_name, in_force)
         return written.get["rows"]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -239,8 +243,11 @@ class ParquetTable:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
-    def _in_force(self, history: list[Marker]) -> list[_Write]:
-        return [_Write(*write) for write in json.loads(self._markers().read(history[-1].file_name))] if history else []
+    def _in_force(self, latest: Marker) -> list[_Write]:
+        if latest == _NO_WRITE:
+            return []
+        listed = self._page(_version_of(latest.name) // MARKERS_PER_PAGE).read(latest.file_name)
+        return [_Write(*write) for write in json.loads(listed)]
 
     def _folders_of(self, write: _Write) -> list[str]:
         folder = self._folder(write.name)
@@ -252,13 +259,32 @@ class ParquetTable:
     def _partition_names(self, values: Collection[object]) -> set[str]:
         return {f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in values}
 
-    def _markers(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_published")
+    def _latest(self) -> Marker:
+        pages = sorted(map(int, (self._root / "_published").names()), reverse=True)
+        return next((marker for page in pages for marker in reversed(self._markers(page))), _NO_WRITE)
+
+    def _markers(self, page: int) -> list[Marker]:
+        markers = (Marker(*unquote(name).split(".", 2)) for name in self._page(page).names())
+        return sorted(markers, key=lambda marker: _version_of(marker.name))
+
+    def _page(self, number: int) -> Folder:
+        return self._root / f"_published/{number}"
+
+    def _labels(self) -> Folder:
+        return self._root / "_earlier_batches"
+
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/write={name}"
 
 
+def _label_file(batch: str) -> str:
+    return f"batch-{quote(batch, safe='')}"
+
+
 def _version_of(write_name: str) -> int:
     return int(write_name.partition("-")[0])
 

@@ -1,6 +1,6 @@
 from itertools import pairwise
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +12,7 @@ from clickrefine.plans.maintenance import compact, layout_report
 from clickrefine.plans.queries import incremental_load
 from clickrefine.schema import ARRIVAL_SCHEMA, SILVER_SCHEMA
 from clickrefine.scratch import shared_folder, stage, stage_outcome, temporary_stages
-from clickrefine.sources import keyed, queries
+from clickrefine.sources import keyed, queries, tables
 from clickrefine.sources.cursor import Mark
 from clickrefine.sources.keyed import KeyedTable
 from clickrefine.sources.marks import MarkStore
@@ -65,6 +65,18 @@ def test_a_repeated_batch_takes_the_place_of_its_earlier_attempt(spark, table):
     assert values(table.read(), "id") == [0, 1, 2]
 
 
+def test_a_write_lists_only_the_last_page_of_a_long_history(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MARKERS_PER_PAGE", 2)
+    for number in range(5):
+        table.append(spark.range(number, number + 1), f"_{number}")
+    assert [marker.batch for marker in table.history(since=2)] == ["_2", "_3", "_4"]
+    with patch.object(ParquetTable, "_markers", autospec=True, side_effect=ParquetTable._markers) as listed:
+        assert [table.has_batch(label) for label in ("_0", "_4", "_5")] == [True, True, False]
+        table.append(spark.range(9, 10), "_0")
+    assert {call.args[1] for call in listed.call_args_list} == {2}
+    assert values(table.read(), "id") == [1, 2, 3, 4, 9]
+
+
 def test_publishing_again_replaces_the_earlier_version(spark, tmp_path):
     publish(spark.range(5), "figures", str(tmp_path))
     assert values(publish(spark.range(2), "figures", str(tmp_path)), "id") == [0, 1]
