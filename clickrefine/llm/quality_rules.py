@@ -61,7 +61,7 @@ def judge_quality(docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
 
 
 def drop_poor_quality(docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns. Texts are measured twice, so that none is shuffled."""
+    """The rows that `judge_quality` keeps, with all their columns. Texts are measured twice, but not shuffled."""
     estimates = _fit(stage(measure(docs.select("lang", "source", "text")).drop("text")).rows)
     wrapped = docs.select(F.struct("*").alias("row")).select("row", "row.lang", "row.source", "row.text")
     return _judged(measure(wrapped), estimates, confidence).where("kept").select("row.*")
