@@ -2,7 +2,7 @@
 
 A document's peers are those of the same `lang` and `source` that pass the fixed rules, and null is a language
 or source like any other. What is usual for them is estimated robustly, so junk among them does not become the
-norm. A document is rejected if its Mahalanobis distance from that estimate is too great.
+norm, and copies count once. A document is rejected if its Mahalanobis distance from that estimate is too great.
 """
 
 import numpy as np
@@ -52,24 +52,29 @@ def judge_quality(docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """For every row: doc_id, lang, source, the columns of `measure`, `distance` and `kept`.
 
     A row that fails a fixed rule has no distance and is not kept. Another is kept within the distance that would
-    hold the share `confidence` of normally distributed peers. Repeated rows all count and get the same verdict,
+    hold the share `confidence` of normally distributed peers. Repeated rows all get the same verdict,
     the id plays no part, and other columns are ignored. The texts are read once and whole, and their length is no
     reason to reject them once they have `MIN_WORDS`. An empty table gives no rows.
     """
-    measured = stage(measure(docs.select("doc_id", "lang", "source", "text")).drop("text")).rows
-    return _judged(measured, _fit(measured), confidence)
+    measured = _staged_statistics(docs.select("doc_id", "lang", "source", "text"))
+    return _judged(measured.drop("text_hash"), _fit(measured), confidence)
 
 
 def drop_poor_quality(docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns. Texts are measured twice, but not shuffled."""
-    estimates = _fit(stage(measure(docs.select("lang", "source", "text")).drop("text")).rows)
+    estimates = _fit(_staged_statistics(docs.select("lang", "source", "text")))
     wrapped = docs.select(F.struct("*").alias("row")).select("row", "row.lang", "row.source", "row.text")
     return _judged(measure(wrapped), estimates, confidence).where("kept").select("row.*")
 
 
+def _staged_statistics(docs: DataFrame) -> DataFrame:
+    return stage(measure(docs).withColumn("text_hash", F.xxhash64("text")).drop("text")).rows
+
+
 def _fit(measured: DataFrame) -> Staged:
     family = F.to_json(F.struct("lang")).alias("family")
-    return _ESTIMATOR.fit(measured.where("NOT base_failed").select(_peers(), family, _vector()))
+    points = measured.where("NOT base_failed").select(_peers(), family, _vector(), "text_hash")
+    return _ESTIMATOR.fit(stage(points.distinct().drop("text_hash")).rows)
 
 
 def _judged(measured: DataFrame, estimates: Staged, confidence: float) -> DataFrame:

@@ -39,7 +39,7 @@ class Estimator:
     """
 
     tolerances: Sequence[float]
-    coverage: float = 0.7
+    coverage: float = 0.6
     least_rows: int = 30
 
     def fit(self, points: DataFrame) -> Staged:

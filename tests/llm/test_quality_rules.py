@@ -59,6 +59,12 @@ def test_a_document_is_judged_against_its_own_source(spark, draw):
     assert values(judged.where("NOT kept"), "doc_id") == [-9, -4, -3, -2, -1]
 
 
+def test_junk_does_not_become_the_norm_by_being_copied(spark, draw):
+    texts = [*(prose(draw, 90) for _ in range(200)), *(listing(draw) for _ in range(100)), *[listing(draw)] * 2000]
+    judged = judge_quality(documents(spark, [(n, text, "north", "news") for n, text in enumerate(texts)], PEERS))
+    assert values(judged.where("kept"), "doc_id") == list(range(200))
+
+
 def test_null_keys_identical_rows_and_clashing_columns(spark, draw, long_text):
     sound = [(None, prose(draw, 90), None, None, "a", 1, 2)] * 30 + [(1, long_text, "x", None, "b", 3, 4)]
     rows = [*sound, *((2, text, None, "s", "c", 5, 6) for text in ODD_TEXTS)]
