@@ -36,6 +36,8 @@ _FILES = {
     "ids.csv": [HEADER, record("9223372036854775807.9"), record("-9223372036854775808.9"), record("-0.9")],
     "overflow.csv": [HEADER, record(1), record("9223372036854775808")],
     "surplus.csv": [HEADER, record("x") + ",", record(2, "2024-02-30 10:00:00")],
+    "_hidden.csv": [HEADER, record(11)],
+    ".sub/folder=1.csv.gz": [HEADER, record(12)],
     "blank.csv": ["", ""],
 }
 

@@ -69,6 +69,25 @@ def test_a_salvaged_late_record_reaches_silver_by_its_arrival_number(run, tmp_pa
     assert run("incremental", *site)["rows_written"] == 1
 
 
+def test_loose_files_a_lookback_an_erasure_and_an_expiry(spark, run, tmp_path):
+    punctual, late, config = (tmp_path / name for name in ("punctual.csv", "late.csv", "site.toml"))
+    punctual.write_text("\n".join([HEADER, record(1)]))
+    late.write_text('event_time,event_type,product_id,brand\n2024-03-03,view,2,"two\nlines"')
+    config.write_text(
+        f"raw.path = '{tmp_path}/raw'\nsilver.path = '{tmp_path}/silver'\nload.state_dir = '{tmp_path}/state'"
+    )
+    spark.range(7, 8).toDF("user_id").write.parquet(str(tmp_path / "requests"))
+    site = ("--config", config)
+
+    for file in (punctual, late):
+        run("load-csv", *site, file, "--append", "--multiline", "--dates-alone")
+        assert run("incremental", *site, "--lookback-hours", 48)["rows_written"] == 1
+    assert run("erase", *site, tmp_path / "requests")["silver_rows"] == 1
+    run("expire", *site, "2024-03-04")
+    assert run("counts", *site) == {"source_rows": 1, "target_rows": 0, "difference": 1}
+    assert values(Installation.from_file(spark, str(config)).summary.read(), "product_id") == [2]
+
+
 def test_a_model_takes_its_cutoff_from_the_command_line(spark, run, shop_dir, tmp_path):
     run("report", "demand_forecast", shop_dir, tmp_path / "forecast", "--cutoff", "2024-04-01")
     assert values(spark.read.parquet(str(tmp_path / "forecast")), "event_date")[0] == date(2024, 4, 1)

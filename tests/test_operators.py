@@ -76,6 +76,12 @@ def test_lookup_equals_a_plain_join(spark, at_any_size, how):
     assert_rows(lookup(facts, dimension, ["key"], how), facts.join(dimension, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_sieve_loses_no_match(spark, as_if_huge, how):
+    facts, dimension = spark.range(-5000, 5000), spark.range(-4000, 9000, 17).withColumn("label", F.lit("found"))
+    assert_rows(lookup(facts, dimension, ["id"], how, rarely_found=True), facts.join(dimension, "id", how).collect())
+
+
 def test_lookup_broadcasts_only_what_it_measured_as_small(spark, request, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 64)
     assert "BroadcastHashJoin" in plan_of(lookup(spark.range(9), spark.range(3), ["id"]))
