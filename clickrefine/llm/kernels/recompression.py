@@ -5,7 +5,9 @@ and right symbols, and names each left one that is followed by a right one toget
 what they stand for and the division is a hash of the name, so all tasks agree on both without a dictionary.
 
 Whether a symbol forms depends on a few neighbouring words, its context. A symbol whose context lies within a
-window is interior to it: every other occurrence of that window has the same symbol in the same place.
+window is interior to it: every other occurrence of that window has the same symbol in the same place. So symbols of
+a low level reveal where a window may be repeated. At a high level it is the other way round: a context holds many
+windows, and a symbol that occurs twice proves that all of them do.
 """
 
 from dataclasses import dataclass
@@ -33,6 +35,9 @@ class Symbols:
         positions = np.arange(len(hashes), dtype=np.int32)
         return cls(hashes, hashes, positions, positions + 1)
 
+    def raised(self, phases: int) -> "Symbols":
+        return self.with_runs_named().with_pairs_named().raised(phases - 1) if phases else self
+
     def with_runs_named(self) -> "Symbols":
         """It takes both neighbours to know that a run is whole, so the outermost runs are left out."""
         bounds = run_offsets(self.names)[1:-1]
@@ -52,28 +57,42 @@ class Symbols:
         return Symbols(names, combine(self.contexts[at], self.contexts[at + 1]), self.first[at], self.end[at + 1])
 
 
-def phases_for(width: int) -> int:
-    """The most phases after which a usual context takes no more than half a window.
+def levels(words: Spans, width: int) -> tuple[Symbols, Symbols]:
+    """The highest level whose usual context takes half a window of `width` words, and that where it takes five."""
+    low, high = (_phases_within(context) for context in (width / 2, 5 * width))
+    symbols = Symbols.of_words(words.hashes).raised(low)
+    return symbols, symbols.raised(high - low)
 
-    A phase widens the context by three symbols, and makes symbols a third longer.
-    """
+
+def _phases_within(words: float) -> int:
+    """A phase widens the context by three symbols, and makes symbols a third longer."""
     phases, context = 0, 1.0
-    while (context := context + 3 * (4 / 3) ** phases) <= width / 2:
+    while (context := context + 3 * (4 / 3) ** phases) <= words:
         phases += 1
     return phases
 
 
-def anchors(words: Spans, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def passages(words: Spans, symbols: Symbols, width: int) -> tuple[np.ndarray, ...]:
+    """The contexts of high-level symbols, as a 128-bit name in two halves, the first window and the number of windows.
+
+    Neighbouring contexts overlap widely, so only those are taken whose name is less than both its neighbours'.
+    """
+    names = symbols.contexts
+    taken = 1 + np.flatnonzero((names[1:-1] < names[:-2]) & (names[1:-1] < names[2:]))
+    first, end = symbols.first[taken], symbols.end[taken]
+    usable = (end - first >= width) & (words.owners[first] == words.owners[end - 1])
+    first, end = first[usable], end[usable]
+    totals = np.cumsum(np.append(np.uint64(0), window_hashes(words.hashes, 2)))
+    return names[taken[usable]], totals[end - 1] - totals[first], first, end - first - width + 1
+
+
+def anchors(words: Spans, symbols: Symbols, width: int) -> tuple[np.ndarray, ...]:
     """Give every window of `width` words a key that depends on its words alone, and that its neighbours share.
 
-    The key is the least context among the window's interior symbols of the top level. A window that has none,
-    as within a long run, is its own key. Returns the key, first window and number of windows of each stretch.
+    The key is the least context among the window's interior `symbols`. A window that has none, as within a long
+    run, is its own key. Returns the key, first window and number of windows of each stretch.
     """
     starts = words.window_starts(width)
-    symbols = Symbols.of_words(words.hashes)
-    for _ in range(phases_for(width)):
-        symbols = symbols.with_runs_named().with_pairs_named()
-
     low = np.cumsum(np.bincount(symbols.first + 1, minlength=len(words) + 1))[starts]
     high = np.cumsum(np.bincount(symbols.end, minlength=len(words) + 1))[starts + width]
     bare = low >= high

@@ -1,12 +1,14 @@
 """Removing passages that the corpus has said before.
 
-1. Recompression gives each stretch of windows an anchor, a high-level symbol that equal windows share.
-2. Only the anchors, about one for seven words, are counted over the corpus. A window under an anchor that occurs
-   once is no repeat, which settles most of the text.
-3. The other windows are verified by 128-bit fingerprints, and the earliest occurrence of each is found.
+Every text is parsed by recompression. Three rounds over the whole corpus then compare ever finer symbols.
 
-Every step that brings equal passages together is an aggregate, so a passage in a third of all documents costs no
-more than a rare one.
+1. A high-level symbol stands for a passage of several windows. Wherever it occurs but first, all of these are
+   repeats. That settles the bulk of long repeats.
+2. A low-level symbol, an anchor, is shared by all equal windows. There is about one for seven words, and a window
+   under an anchor that occurs once is no repeat. That settles most other text.
+3. The windows that are still in doubt are compared one by one, by 128-bit fingerprints.
+
+Equal symbols meet in aggregates and salted joins, so a passage may lie in a third of all documents.
 """
 
 from collections.abc import Iterator
@@ -26,11 +28,11 @@ from clickrefine.llm.kernels.arrays import (
     offsets_of,
     owners_of,
     ranges,
-    run_offsets,
     to_binary,
     to_lists,
 )
-from clickrefine.llm.kernels.text import Texts, window_hashes
+from clickrefine.llm.kernels.stretches import Stretches
+from clickrefine.llm.kernels.text import Spans, Texts, window_hashes
 from clickrefine.llm.tasks import Batches, Columns, map_batches, unused_name, whole_text, with_computed
 from clickrefine.operators.joins import Salting, lookup, lookup_counted
 from clickrefine.scratch import Staged, stage, stage_outcome
@@ -76,90 +78,117 @@ def _joined(docs: DataFrame, findings: Staged, identity: list[str], how: str) ->
 
 def _removals(docs: DataFrame, window: int) -> DataFrame:
     """(id_hash, text_hash, removed) of the documents that lose words."""
-    texts = docs.select("doc_id", *_identity(), whole_text().alias("text"))
-    suspects = stage_outcome(lambda: _suspects(texts, window))
 
-    def fingerprints(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            words = Texts.of(batch["text"]).words()
-            owners, starts = _windows(batch["stretches"])
-            at = words.offsets[owners] + starts
-            high = window_hashes(words.hashes, window)[at].view(np.int64)
-            low = window_hashes(mix(~words.hashes), window)[at].view(np.int64)
-            fresh = ~pd.Series(high + owners).duplicated().to_numpy()
-            yield high[fresh], low[fresh], batch["rank"].to_numpy()[owners[fresh]], starts[fresh]
-
-    def repeated_spans(stretches: pa.ListArray, originals: pa.ListArray) -> Columns:
-        owners, starts = _windows(stretches)
-        offsets, original_starts = from_lists(originals)
-        is_original = np.isin(owners << 32 | starts, owners_of(offsets) << 32 | original_starts.to_numpy(), True)
-        repeats = (owners << 32 | starts)[~is_original]
-        bounds = run_offsets(np.cumsum(np.diff(repeats, prepend=0) > window))
-        first, last = repeats[bounds[:-1]], repeats[bounds[1:] - 1]
-        spans = {"start": first & 0xFFFFFFFF, "end": (last & 0xFFFFFFFF) + window}
-        return [to_lists(np.searchsorted(first >> 32, np.arange(len(stretches) + 1)), spans)]
-
-    examined = _joined(texts, suspects, ["id_hash", "text_hash"], "inner").select("rank", "stretches", "text")
-    originals = (
-        map_batches(examined, fingerprints, "high long, low long, rank long, start int")
-        .groupBy("high", "low")
-        .agg(F.min("rank").alias("rank"), F.min_by("start", "rank").alias("start"))
-        .groupBy("rank")
-        .agg(F.collect_list("start").alias("originals"))
-    )
-    judged = suspects.rows.join(originals, "rank", "left")
-    spans = with_computed(judged, repeated_spans, f"removed {_SPANS}", "stretches", "originals")
+    def repeated_words(proven: pa.ListArray, doubtful: pa.ListArray, originals: pa.ListArray) -> Columns:
+        repeats = Stretches.of(proven) | (Stretches.of(doubtful) - Stretches.of(originals))
+        return [repeats.lengthened(window - 1).to_column(len(proven))]
+
+    texts = docs.select("doc_id", *_identity(), whole_text().alias("text"))
+    suspects = stage_outcome(lambda: _suspects(_parsed(texts, window)))
+    judged = suspects.rows.join(_original_windows(texts, suspects, window), "rank", "left")
+    spans = with_computed(judged, repeated_words, f"removed {_SPANS}", "proven", "doubtful", "originals")
     return spans.where(F.size("removed") > 0).select("id_hash", "text_hash", "removed")
 
 
-def _suspects(texts: DataFrame, window: int) -> DataFrame:
-    """The documents with `stretches` of windows under a shared anchor, and a `rank` that rises in their order."""
+def _parsed(texts: DataFrame, window: int) -> DataFrame:
+    """Each row with a `row_no`, and its `passages` and `anchors` with the windows from `start` to `end` under them."""
 
-    def anchor(column: pa.Array) -> Columns:
+    def parse(column: pa.Array) -> Columns:
         words = Texts.of(column).words()
-        keys, firsts, counts = recompression.anchors(words, window)
-        starts = firsts - words.offsets[words.owners[firsts]]
-        entries = {"anchor": keys.view(np.int64), "start": starts, "windows": counts}
-        return [to_lists(np.searchsorted(firsts, words.offsets), entries)]
-
-    def join_up(stretches: pa.ListArray) -> Columns:
-        owners, starts = _windows(stretches)
-        bounds = run_offsets(owners, starts - np.arange(len(starts)))
-        entries = {"start": starts[bounds[:-1]], "windows": np.diff(bounds)}
-        return [to_lists(np.searchsorted(owners[bounds[:-1]], np.arange(len(stretches) + 1)), entries)]
-
-    anchored = with_computed(texts, anchor, "anchors array<struct<anchor: long, start: int, windows: int>>", "text")
-    numbered = stage(anchored.drop("text").withColumn("row_no", F.monotonically_increasing_id())).rows
-    anchors = numbered.select("row_no", F.inline("anchors"))
+        low_level, high_level = recompression.levels(words, window)
+
+        def listed(fields: list[str], *found: np.ndarray) -> pa.ListArray:
+            *names, firsts, counts = found
+            starts = firsts - words.offsets[words.owners[firsts]]
+            entries = {field: name.view(np.int64) for field, name in zip(fields, names)}
+            return to_lists(np.searchsorted(firsts, words.offsets), entries | {"start": starts, "end": starts + counts})
+
+        return (
+            listed(["high", "low"], *recompression.passages(words, high_level, window)),
+            listed(["anchor"], *recompression.anchors(words, low_level, window)),
+        )
+
+    schema = """passages array<struct<high: long, low: long, start: int, end: int>>,
+        anchors array<struct<anchor: long, start: int, end: int>>"""
+    parsed = with_computed(texts, parse, schema, "text").drop("text")
+    return stage(parsed.withColumn("row_no", F.monotonically_increasing_id())).rows
+
+
+def _suspects(parsed: DataFrame) -> DataFrame:
+    """The documents with `proven` or `doubtful` repeats of windows, and a `rank` that rises in their order."""
+
+    def join_up(proven: pa.ListArray, shared: pa.ListArray) -> Columns:
+        settled = Stretches.of(proven).merged()
+        return settled.to_column(len(proven)), (Stretches.of(shared) - settled).to_column(len(proven))
+
+    span = F.struct("start", "end")
     gathered = (
-        lookup_counted(anchors, anchors.groupBy("anchor").count().where("count > 1"), ["anchor"], "left_semi")
+        _later_passages(parsed)
+        .select("row_no", span.alias("proven"))
+        .unionByName(_shared_anchors(parsed).select("row_no", span.alias("shared")), allowMissingColumns=True)
         .groupBy("row_no")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("stretches"))
-        .join(numbered.groupBy("doc_id", "id_hash", "text_hash").agg(F.min("row_no").alias("row_no")), "row_no")
+        .agg(*(F.collect_list(name).alias(name) for name in ("proven", "shared")))
+        .join(parsed.groupBy("doc_id", "id_hash", "text_hash").agg(F.min("row_no").alias("row_no")), "row_no")
     )
-    joined = stage(with_computed(gathered, join_up, "stretches array<struct<start: int, windows: int>>", "stretches"))
-    ordered = joined.rows.orderBy(F.asc_nulls_last("doc_id"), "text_hash")
-    return ordered.select("id_hash", "text_hash", F.monotonically_increasing_id().alias("rank"), "stretches")
+    joined = with_computed(gathered, join_up, f"proven {_SPANS}, doubtful {_SPANS}", "proven", "shared")
+    ordered = stage(joined.drop("shared")).rows.orderBy(F.asc_nulls_last("doc_id"), "text_hash")
+    return ordered.select("id_hash", "text_hash", F.monotonically_increasing_id().alias("rank"), "proven", "doubtful")
+
+
+def _later_passages(parsed: DataFrame) -> DataFrame:
+    place = F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "start")
+    passages = parsed.select("row_no", "doc_id", "text_hash", F.inline("passages"))
+    repeated = passages.groupBy("high").count().where("count > 1")
+    shared = stage(lookup_counted(passages, repeated, ["high"], "left_semi", rarely_found=True)).rows
+    earliest = shared.groupBy("high", "low").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
+    return lookup_counted(shared, earliest, ["high", "low"]).where(place > F.col("earliest"))
+
 
+def _shared_anchors(parsed: DataFrame) -> DataFrame:
+    anchors = parsed.select("row_no", F.inline("anchors"))
+    return lookup_counted(anchors, anchors.groupBy("anchor").count().where("count > 1"), ["anchor"], "left_semi")
 
-def _windows(stretches: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the start of each window in a column of stretches."""
-    offsets, entries = from_lists(stretches)
-    counts = entries.field("windows").to_numpy()
-    return np.repeat(owners_of(offsets), counts), ranges(entries.field("start").to_numpy(), counts)
+
+def _original_windows(texts: DataFrame, suspects: Staged, window: int) -> DataFrame:
+    """By `rank`, the doubtful windows that are the earliest of their words. No proven repeat could be earlier."""
+
+    def fingerprints(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            words = Texts.of(batch["text"]).words()
+            _, first, end = _in_batch(batch["doubtful"], words)
+            at = ranges(first, end - first)
+            high = window_hashes(words.hashes, window).view(np.int64)
+            low = window_hashes(mix(~words.hashes), window).view(np.int64)
+            at = at[~pd.Series(high[at] + words.owners[at]).duplicated().to_numpy()]
+            yield high[at], low[at], batch["rank"].take(words.owners[at]), at - words.offsets[words.owners[at]]
+
+    doubts = suspects.narrowed("id_hash", "text_hash", "rank", "doubtful")
+    examined = _joined(texts, doubts, ["id_hash", "text_hash"], "inner").select("rank", "doubtful", "text")
+    return (
+        map_batches(examined, fingerprints, "high long, low long, rank long, start int")
+        .groupBy("high", "low")
+        .agg(F.min("rank").alias("rank"), F.min_by("start", "rank").alias("start"))
+        .groupBy("rank")
+        .agg(F.collect_list("start").alias("originals"))
+    )
 
 
 def _cut(column: pa.Array, removed: pa.ListArray) -> Columns:
     """The numbers of words and of removed words, and what is left of each text that loses some."""
     texts = Texts.of(column)
     words = texts.words()
-    offsets, spans = from_lists(removed)
-    owners = owners_of(offsets)
-    first, end = (words.offsets[owners] + spans.field(name).to_numpy() for name in ("start", "end"))
+    offsets, first, end = _in_batch(removed, words)
     # A span takes the white space behind it along, up to the next word or the end of the text.
-    byte_ends = np.minimum(np.append(words.starts, len(texts.data))[end], texts.offsets[owners + 1])
+    byte_ends = np.minimum(np.append(words.starts, len(texts.data))[end], texts.offsets[owners_of(offsets) + 1])
     byte_starts = words.starts[first]
     sizes = np.diff(texts.offsets) - list_sums(byte_ends - byte_starts, offsets)
     rest = to_binary(offsets_of(sizes), texts.data[~covered(byte_starts, byte_ends, len(texts.data))])
     changed = pa.array(np.arange(len(texts)), mask=np.diff(offsets) == 0)
     return words.counts, list_sums(end - first, offsets), rest.take(changed).view(pa.string())
+
+
+def _in_batch(spans: pa.ListArray, words: Spans) -> tuple[np.ndarray, ...]:
+    """The offsets of a column of spans, and their starts and ends counted among all the words of the batch."""
+    offsets, entries = from_lists(spans)
+    origins = words.offsets[owners_of(offsets)]
+    return offsets, origins + entries.field("start").to_numpy(), origins + entries.field("end").to_numpy()

@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from clickrefine.llm.kernels.arrays import ranges
-from clickrefine.llm.kernels.recompression import anchors
+from clickrefine.llm.kernels.recompression import anchors, levels, passages
+from clickrefine.llm.kernels.stretches import Stretches
 from clickrefine.llm.kernels.text import Texts
 from clickrefine.llm.substrings import remove_repeats
 from tests.comparison import assert_rows
@@ -28,7 +29,7 @@ def patchwork(draw: random.Random, count: int) -> list[str]:
 @pytest.mark.parametrize("width", [1, 3, 8, 20, 50])
 def test_every_window_has_an_anchor_and_equal_windows_the_same(draw, width):
     spans = Texts.of(pa.array(patchwork(draw, 600))).words()
-    keys, firsts, counts = anchors(spans, width)
+    keys, firsts, counts = anchors(spans, levels(spans, width)[0], width)
     starts, all_words, seen = ranges(firsts, counts), spans.strings().to_pylist(), {}
     assert starts.tolist() == spans.window_starts(width).tolist()
     for start, key, stretch in zip(starts, np.repeat(keys, counts), np.repeat(firsts, counts)):
@@ -39,10 +40,35 @@ def test_every_window_has_an_anchor_and_equal_windows_the_same(draw, width):
 
 
 def test_anchors_are_sparse_and_rarely_shared_by_chance(long_text):
-    keys, _, _ = anchors(Texts.of(pa.array([long_text])).words(), 20)
+    spans = Texts.of(pa.array([long_text])).words()
+    keys, _, _ = anchors(spans, levels(spans, 20)[0], 20)
     assert len(set(keys.tolist())) == len(keys) < 400_000 / 6
 
 
+@pytest.mark.parametrize("width", [1, 3, 20])
+def test_high_level_symbols_of_one_name_stand_for_the_same_words(draw, width):
+    spans = Texts.of(pa.array(patchwork(draw, 600) * 2)).words()
+    all_words, seen = spans.strings().to_pylist(), {}
+    for name, check, first, windows in zip(*passages(spans, levels(spans, width)[1], width)):
+        content = (check, all_words[first : first + windows + width - 1])
+        assert seen.setdefault(name, content) == content
+    assert seen
+
+
+def test_high_level_symbols_prove_most_of_a_long_repeat_wherever_it_lies(draw):
+    passage = " ".join(words(draw, 5000))
+    spans = Texts.of(pa.array([passage, " ".join([*words(draw, 77), passage, "end"])])).words()
+    names, _, firsts, counts = passages(spans, levels(spans, 20)[1], 20)
+    proven = (firsts >= 5000) & np.isin(names, names[firsts < 5000])
+    assert len(set(ranges(firsts[proven], counts[proven]))) > 4800
+
+
+def test_stretches_are_combined_without_being_spelled_out():
+    vast = Stretches.of(pa.array([[{"start": 0, "end": 2 * 10**9}], None, [{"start": 5, "end": 6}] * 2]))
+    rest = (vast - Stretches.of(pa.array([[0, 7, 8, 9, 20], [1], []]))).lengthened(2).to_column(3).to_pylist()
+    assert [[tuple(span.values()) for span in row] for row in rest] == [[(1, 9), (10, 2 * 10**9 + 2)], [], [(5, 8)]]
+
+
 @pytest.mark.parametrize("width", [4, 20])
 def test_removal_matches_brute_force(spark, draw, at_any_size, width):
     texts = [*ODD_TEXTS, *patchwork(draw, 300)]
