@@ -3,19 +3,22 @@
 Every block of queries meets every block of candidates in one task. There, products of the integer codes bound
 each score from both sides. A pair is recomputed in double precision only if its upper bound reaches the query's
 k-th best lower bound, so the result is that of a brute-force search. Nothing is broadcast.
+
+The blocks of queries are taken only as many at a time as keep the cluster busy. That way the copies of blocks
+that lie on disk at any moment stay in proportion to the input.
 """
 
 import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.llm.tasks import Batches, Columns, map_batches, sorted_groups
@@ -46,10 +49,14 @@ def nearest_neighbours(
         raise ValueError("k must be positive.")
     asking, offered = _usable(queries), _usable(candidates)
     rows, columns = ((side.measures["values"] or 0) // block_values + 1 for side in (asking, offered))
+    at_once = 2 * queries.sparkSession.sparkContext.defaultParallelism // columns + 1
+    placed = asking.rows.withColumn("row", _block(rows)), offered.rows.withColumn("column", _block(columns))
+    passes = (_joined(*placed, range(rows)[first : first + at_once], columns, k) for first in range(0, rows, at_once))
+    return reduce(DataFrame.unionByName, (stage(found).rows for found in passes))
+
 
-    def spread(side: Staged, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        placed = side.rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1).cast("long"))))
+def _joined(queries: DataFrame, candidates: DataFrame, rows: range, columns: int, k: int) -> DataFrame:
+    """The result for the queries in some `rows` of the grid of blocks."""
 
     def search(batches: Batches) -> Iterator[Columns]:
         for block in sorted_groups(batches, grid):
@@ -58,17 +65,19 @@ def nearest_neighbours(
                 yield from _search(_Vectors.of(block.filter(is_query)), _Vectors.of(block.filter(~is_query)), k)
 
     grid = ["length", "row", "column"]
-    blocks = spread(asking, "row", rows, "column", columns).withColumn("is_query", F.lit(True))
-    blocks = blocks.unionByName(spread(offered, "column", columns, "row", rows).withColumn("is_query", F.lit(False)))
-    found = map_batches(
-        blocks.repartition(*grid).sortWithinPartitions(*grid),
-        search,
-        "query_id long, scores array<double>, vec_ids array<long>",
-    )
+    chosen = queries.where(F.col("row").between(rows[0], rows[-1]))
+    across = chosen.selectExpr("*", "true AS is_query", f"explode(sequence(0L, {columns - 1}L)) AS column")
+    down = candidates.selectExpr("*", "false AS is_query", f"explode(sequence({rows[0]}L, {rows[-1]}L)) AS row")
+    blocks = across.unionByName(down).repartition(*grid).sortWithinPartitions(*grid)
+    found = map_batches(blocks, search, "query_id long, scores array<double>, vec_ids array<long>")
     by_query = found.repartition("query_id").sortWithinPartitions("query_id")
     return map_batches(by_query, partial(_merge, k=k), "query_id long, rank int, vec_id long, score double")
 
 
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+
+
 def _usable(vectors: DataFrame) -> Staged:
     low, high, infinity = F.array_min("embedding"), F.array_max("embedding"), float("inf")
     whole = F.size(F.array_compact("embedding")) == F.size("embedding")

@@ -34,7 +34,7 @@ def mostly_copies(generator):
     return generator.integers(1, 3, (600, 3)).astype(float)
 
 
-@pytest.mark.parametrize("block_values", [400, 10**6])
+@pytest.mark.parametrize("block_values", [200, 10**6])
 @pytest.mark.parametrize("make", [spread, of_all_sizes, alike_when_quantised, mostly_copies])
 def test_the_result_is_that_of_brute_force(spark, make, block_values):
     vectors = dict(enumerate(make(np.random.default_rng(6)).tolist(), -40))
