@@ -19,7 +19,7 @@ from clickrefine.scratch import Staged, stage
 TILE_BYTES = 4 * 1024 * 1024
 TILE_DOCUMENTS = 256
 # A group that needs no more tiles than this is not worth thinning out first.
-FEW_TILES = 16
+FEW_TILES = 64
 LINKS_PER_TASK = 1_000_000
 
 # Of some documents (doc_id), those that may have a partner among them, with their `size` and their `reach`, the
