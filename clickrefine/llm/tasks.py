@@ -19,7 +19,7 @@ from clickrefine.llm.kernels.arrays import run_offsets
 from clickrefine.scratch import new_folder
 
 # A kernel needs some tens of bytes of memory for each byte of text. A longer text is a batch of its own.
-BATCH_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parents[1]
 
