@@ -60,6 +60,7 @@ def test_a_loose_crowd_and_shared_boilerplate_over_many_tiles(spark, draw, tiny_
     original, boilerplate = prose(draw, 150), prose(draw, 60)
     crowd = [edited(draw, original, draw.randrange(9)) for _ in range(60)]
     offshoots = [edited(draw, text, 3) for text in crowd[:25]]
+    offshoots += [" ".join(text.split()[draw.randrange(45) :]) for text in crowd[25:]]
     signed = [f"{prose(draw, draw.randrange(4, 40))} {boilerplate}" for _ in range(40)]
     assert_matches_brute_force(spark, draw, [*crowd, *offshoots, *signed, *[crowd[0]] * 60])
 
