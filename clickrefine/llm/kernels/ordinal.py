@@ -19,6 +19,9 @@ class SparseRows:
     def times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
 
+    def scaled(self, by_column: np.ndarray) -> "SparseRows":
+        return SparseRows(self.shape, self.rows, self.columns, self.values * by_column[self.columns])
+
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 

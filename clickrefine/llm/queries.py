@@ -21,8 +21,8 @@ from clickrefine.llm.toxicity import fit_toxicity, score_toxicity
 
 END_OF_DOCUMENT_ID = 1
 TOKEN_LIMIT = 512
-# Toxic examples are graded mild, moderate from the first of these numbers of abusive terms, and then severe.
-SEVERITY_STEPS = (6, 15)
+# Toxic examples are graded mild, moderate or severe.
+SEVERITY_GRADES = 3
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 
@@ -87,7 +87,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, and its expected severity from 0 to 3."""
     docs, held_out = _texts(spark, data_dir), in_fold(10, 0)
-    model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out), severe_from=SEVERITY_STEPS)
+    model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out), flag_grades=SEVERITY_GRADES)
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", "toxic", "score", "severity", "grade", held_out.alias("held_out"))
 

@@ -4,7 +4,7 @@ All grades share one weight per term and differ in their thresholds. Weights are
 scaled by their length, so abuse cannot be hidden in a long or otherwise friendly text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,8 @@ from clickrefine.llm.tasks import Batches, Columns, map_batches, whole_text, wit
 from clickrefine.scratch import Staged, stage, temporary_stages
 
 STEM_LETTERS = (4, 5)
+# A term is judged as if it had also been seen in this many average examples.
+PRIOR_EXAMPLES = 4
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,10 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     *,
-    severe_from: Sequence[int] = (),
+    flag_grades: int = 1,
     max_examples: int = 20_000,
     max_terms: int = 2000,
-    penalty: float = 0.5,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of the documents that `labels` (doc_id, `label`) grades, 0 being clean.
 
@@ -58,18 +60,17 @@ def fit_toxicity(
     `penalty` drives the weights of needless terms to 0. See `labelled_sample` for null and repeated labels.
     Without two different grades to learn from, the model gives every text the one there is, or 0.
 
-    For labels that only say yes or no, `severe_from` supplies the grades. A first fit finds the abusive terms,
-    and a flagged example then rises by one grade at each of these numbers of their occurrences.
+    For labels that only say yes or no, `flag_grades` above 1 supplies the grades. A first fit weighs the abuse in
+    each flagged example, and ranks them into that many grades of equal size. Examples that tie share a grade.
     """
     sample = labelled_sample(docs, labels, label, max_examples).withColumn("label", F.round("label"))
     examples = stage(sample, mean=F.avg("label"))
     terms = _telling_terms(examples, max_terms)
     counts, grades = _gathered(examples.rows, terms)
     model = _fitted(terms, counts, grades, penalty)
-    if severe_from:
-        abuse = counts.times(np.isin(terms, model.terms[model.weights >= 1]))
-        grades = np.where(grades > 0, grades + np.searchsorted(severe_from, abuse, side="right"), grades)
-        model = _fitted(terms, counts, grades, penalty)
+    if flag_grades > 1 and len(model.terms):
+        abuse = _damped(counts).times(pd.Series(model.weights, model.terms).reindex(terms, fill_value=0).to_numpy())
+        model = _fitted(terms, counts, _graded(abuse, grades > 0, flag_grades), penalty)
     return model
 
 
@@ -129,8 +130,27 @@ def _fitted(terms: np.ndarray, counts: SparseRows, grades: np.ndarray, penalty:
     levels, ranks = np.unique(grades, return_inverse=True)
     if len(levels) < 2:
         return ToxicityModel(terms[:0], np.zeros(0), np.append(levels, 0)[:1], np.zeros(0))
-    weights, cuts = ordinal.fit(_damped(counts), ranks, penalty)
-    return ToxicityModel(terms[weights > 0], weights[weights > 0], levels, cuts)
+    ratios = _log_ratios(counts, ranks > 0)
+    weights, cuts = ordinal.fit(_damped(counts).scaled(ratios), ranks, penalty)
+    return ToxicityModel(terms[weights > 0], (weights * ratios)[weights > 0], levels, cuts)
+
+
+def _log_ratios(counts: SparseRows, flagged: np.ndarray) -> np.ndarray:
+    """How much likelier each term is in flagged examples than in others, as a logarithm of at least 0.
+
+    Scaling features by it (Wang and Manning, 2012) puts the penalty on the terms that clean texts use too.
+    """
+
+    def frequencies(among: np.ndarray) -> np.ndarray:
+        return np.bincount(counts.columns, among[counts.rows], counts.shape[1]) / among.mean() + PRIOR_EXAMPLES
+
+    return np.log(frequencies(flagged) / frequencies(~flagged)).clip(0)
+
+
+def _graded(abuse: np.ndarray, flagged: np.ndarray, grades: int) -> np.ndarray:
+    ordered = np.sort(abuse[flagged])
+    twice_the_rank = np.searchsorted(ordered, abuse) + np.searchsorted(ordered, abuse, side="right")
+    return np.where(flagged, 1 + twice_the_rank * grades // (2 * len(ordered)), 0)
 
 
 def _damped(counts: SparseRows) -> SparseRows:

@@ -52,18 +52,32 @@ def test_flags_are_graded_by_how_much_abuse_a_text_holds(spark, draw):
     counts = draw.choices([0, 1, 4, 12], [6, 1, 1, 1], k=900)
     rows = [(n, prose(draw, 30) + " zib" * count, int(count > 0), count) for n, count in enumerate(counts)]
     docs = documents(spark, rows, "toxic int, insults int")
-    scored = score_toxicity(docs, fit_toxicity(docs, docs, severe_from=(3, 10))).toPandas()
+    scored = score_toxicity(docs, fit_toxicity(docs, docs, flag_grades=3)).toPandas()
     assert scored.groupby("insults").severity.mean().tolist() == pytest.approx([0, 1, 2, 3], abs=0.3)
 
 
+def test_grading_flags_does_not_hide_mild_abuse_even_if_some_flags_are_wrong(spark, draw):
+    insults = [f"z{first}{second}k" for first in "aiou" for second in "bpv"]
+    counts = [draw.randint(2, 30) if draw.random() < 0.15 else 0 for _ in range(3000)]
+    rows = [
+        (n, " ".join([prose(draw, 60), *draw.choices(insults, k=count)]), int(count > 0 or draw.random() < 0.005))
+        for n, count in enumerate(counts)
+    ]
+    docs = documents(spark, rows, "toxic int")
+    unseen = [(n, " ".join([prose(draw, 60), *draw.sample(insults, n % 2 * 2)])) for n in range(400)]
+    found = score_toxicity(documents(spark, unseen), fit_toxicity(docs, docs, flag_grades=3)).toPandas()
+    assert (found.toxic == (found.doc_id % 2 == 1)).mean() >= 0.99
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = documents(spark, [(None, text, "stale") for text in ODD_TEXTS], "severity string")
     assert_rows(score_toxicity(docs, model).selectExpr("grade", "toxic", "severity < 0.1"), [(0, False, True)] * 12)
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+@pytest.mark.parametrize("flag_grades", [1, 3])
 @pytest.mark.parametrize(("label", "grade"), [(None, 0), (0, 0), (2, 2)])
-def test_labels_without_contrast_give_one_grade_to_all(spark, label, grade):
+def test_labels_without_contrast_give_one_grade_to_all(spark, label, grade, flag_grades):
     docs = documents(spark, [(1, "a", label), (2, None, label)], "truth int")
-    scored = score_toxicity(docs, fit_toxicity(docs, docs, "truth"))
+    scored = score_toxicity(docs, fit_toxicity(docs, docs, "truth", flag_grades=flag_grades))
     assert_rows(scored.select("severity", "toxic"), [(grade, grade > 0)] * 2)
