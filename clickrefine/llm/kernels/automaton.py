@@ -20,6 +20,8 @@ _START = 0
 # A row of the table is cut into pages of 1024 bits, which a copied state shares with its original.
 _PAGE_SHIFT = 10
 _PAGE_BITS = 1 << _PAGE_SHIFT
+# With no more words than this left, a step on arrays costs more than a step for each of them.
+FEW_WORDS = 24
 
 Merge = tuple[int, int, int]
 
@@ -68,6 +70,12 @@ class Transitions:
         cells = self.pages[self.page_numbers[states, columns >> _PAGE_SHIFT], (columns & (_PAGE_BITS - 1)) >> 3]
         return ((cells >> (columns & 7)) & 1).astype(bool) & (tokens != NO_TOKEN)
 
+    def may_follow(self, previous: int, token: int) -> bool:
+        """`has_arc` for one token, from the state that `previous` leads to."""
+        page, bit = divmod(self.column.item(token), _PAGE_BITS)
+        cell = self.pages.item(self.page_numbers.item(self.target.item(previous), page), bit >> 3)
+        return bool(cell >> (bit & 7) & 1)
+
 
 def _columns(merges: Sequence[Merge], token_count: int) -> tuple[list[int], list[int]]:
     """Order the table's columns so that whatever a gadget removes is one range of them.
@@ -142,13 +150,14 @@ def spell(words: Texts, transitions: Transitions, trie: LabelTrie) -> tuple[np.n
 
     All words advance together. Each takes the longest label that its state has an arc for, and steps back
     from a dead end. As every prefix has one path only, no position is entered twice and the work is linear.
+    The last few words, which may be very long, are finished one by one.
     """
     longest = np.append(trie.longest_labels(words), NO_TOKEN)
     taken = np.full(len(words.data), NO_TOKEN)
     entered_by = taken.copy()
     at, end = words.offsets[:-1].copy(), words.offsets[1:]
     token = longest[at]
-    while len(at):
+    while len(at) > FEW_WORDS:
         stuck = np.flatnonzero(token == NO_TOKEN)
         undone = entered_by[at[stuck]]
         at[stuck] -= trie.lengths[undone]
@@ -163,5 +172,19 @@ def spell(words: Texts, transitions: Transitions, trie: LabelTrie) -> tuple[np.n
         token = np.where(moves, longest[at], trie.next_shorter[token])
         going = np.flatnonzero(going)
         at, end, token = at[going], end[going], token[going]
+
+    for here, word_end, label in zip(at.tolist(), end.tolist(), token.tolist()):
+        while here < word_end:
+            previous = entered_by.item(here)
+            if label == NO_TOKEN:
+                taken[here] = NO_TOKEN
+                here, label = here - trie.lengths.item(previous), trie.next_shorter.item(previous)
+            elif transitions.may_follow(previous, label):
+                taken[here] = label
+                here += trie.lengths.item(label)
+                if here < word_end:
+                    entered_by[here], label = label, longest.item(here)
+            else:
+                label = trie.next_shorter.item(label)
     positions = np.flatnonzero(taken != NO_TOKEN)
     return np.searchsorted(positions, words.offsets), taken[positions].astype(np.int32)

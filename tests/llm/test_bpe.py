@@ -9,6 +9,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from clickrefine.llm import bpe
+from clickrefine.llm.kernels import automaton
 from clickrefine.llm.kernels.arrays import to_lists
 from tests.builders import frame
 from tests.comparison import assert_rows, plan_of
@@ -62,6 +63,19 @@ def test_any_merge_list_is_compiled_rightly(seed):
     assert_encodes_alike(with_merges(random_merges(random.Random(seed))), texts)
 
 
+@pytest.mark.parametrize("few_words", [0, 300, 10_000])
+def test_words_may_be_finished_one_by_one_from_any_step_on(monkeypatch, draw, few_words):
+    monkeypatch.setattr(automaton, "FEW_WORDS", few_words)
+    texts = ["".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(600)]
+    for _ in range(10):
+        assert_encodes_alike(with_merges(random_merges(draw)), texts)
+
+
+def test_very_long_words_are_encoded_as_the_library_does(library_tokenizer, draw):
+    alphabets = ("abcdefghijklmnopqrstuvwxyz", "ACGT", "0123456789", "=-", "=", "中文字")
+    assert_encodes_alike(library_tokenizer, [" " + "".join(draw.choices(signs, k=50_000)) for signs in alphabets])
+
+
 def test_the_automaton_accepts_only_what_the_merges_produce(draw):
     merges = random_merges(draw)
     library = with_merges(merges)
