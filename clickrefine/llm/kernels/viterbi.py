@@ -1,37 +1,69 @@
-"""The best labelling of many sequences at once, where every change of label costs the same."""
+"""The best labelling of many sequences at once, where every change of label costs the same.
+
+No label can trail the best by more than one change, so the recurrence soon forgets how it began. A long sequence
+is therefore cut into pieces that advance side by side, and a piece is redone until it starts from what the one
+before it ends with (Maleki, Musuvathi and Mytkowicz, 2014). The result is that of one pass from start to end.
+"""
 
 import numpy as np
 
 from clickrefine.llm.kernels.arrays import offsets_of, owners_of, ranges
 
+PIECE_LENGTH = 256
+_HOPEFUL_SWEEPS = 3
+
 
 def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
     """The label of each position that maximises the sum of `scores[label, position]` less `penalty` per change.
 
-    The sequences advance in step, longest first, so that those still running are always a prefix. A tie goes to
-    keeping the label, and then to the lower one.
+    A tie goes to keeping the label, and then to the lower one.
     """
-    lengths = np.diff(offsets)
+    totals = _totals(scores, offsets, penalty)
+    # For each label and position, the latest position up to there where a path does better to hold another label.
+    last_change = np.maximum.accumulate(np.where(totals < -penalty, np.arange(offsets[-1], dtype=np.int32), -1), axis=1)
+    opened = np.full(offsets[-1], -1)
+    starts, ends = offsets[:-1], offsets[1:]
+    while (going := starts < ends).any():
+        starts, last = starts[going], ends[going] - 1
+        labels = totals[:, last].argmax(axis=0)
+        ends = np.maximum(last_change[labels, last] + 1, starts)
+        opened[ends] = labels
+    firsts = np.flatnonzero(opened >= 0)
+    return np.repeat(opened[firsts], np.diff(firsts, append=offsets[-1]))
+
+
+def _totals(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
+    """The total of the best path that ends with each label at each position, relative to the greatest there."""
+    counts = -(-np.diff(offsets) // PIECE_LENGTH)
+    numbers = ranges(np.zeros_like(counts), counts)
+    starts, continues = np.repeat(offsets[:-1], counts) + numbers * PIECE_LENGTH, numbers > 0
+    lengths = np.diff(starts, append=offsets[-1])
+    totals, assumed = np.empty_like(scores), np.zeros((len(scores), len(starts)), scores.dtype)
+    due, sweeps = np.ones(len(starts), bool), 0
+    while due.any():
+        positions, found = _advanced(scores, starts[due], lengths[due], assumed[:, due], penalty)
+        totals[:, positions] = found
+        handed_on = np.where(continues, np.maximum(totals[:, starts - 1], -penalty), 0)
+        due, sweeps = (np.abs(handed_on - assumed) > 0).any(axis=0), sweeps + 1
+        if sweeps >= _HOPEFUL_SWEEPS:
+            # These pieces do not forget, so each waits for the one before it.
+            due &= ~(continues & np.roll(due, 1))
+        assumed[:, due] = handed_on[:, due]
+    return totals
+
+
+def _advanced(
+    scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, carried: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and totals of some pieces. They go longest first, so that those still running are a prefix."""
+    longest_first = np.argsort(-lengths, kind="stable")
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps = offsets_of(running)
-    longest_first = offsets[:-1][np.argsort(-lengths, kind="stable")]
-    positions = longest_first[ranges(np.zeros_like(running), running)] + owners_of(steps)
-    spans = list(zip(steps.tolist(), running.tolist()))
-
-    # Each column becomes the totals of the best paths that end there, relative to the greatest of them.
-    totals = scores[:, positions]
-    carried = np.zeros((len(scores), len(lengths)), scores.dtype)
-    for start, count in spans:
+    positions = starts[longest_first][ranges(np.zeros_like(running), running)] + owners_of(steps)
+    totals, carried = scores.take(positions, axis=1), carried.take(longest_first, axis=1)
+    for start, count in zip(steps.tolist(), running.tolist()):
         here = totals[:, start : start + count]
         here += carried[:, :count]
         here -= here.max(axis=0)
         carried = np.maximum(here, -penalty)
-
-    labels, keeps = totals.argmax(axis=0), totals >= -penalty
-    columns = np.arange(len(positions))
-    for (start, _), (after, count) in zip(spans[-2::-1], spans[:0:-1]):
-        following = labels[after : after + count]
-        np.copyto(labels[start : start + count], following, where=keeps[following, columns[start : start + count]])
-    path = np.empty_like(labels)
-    path[positions] = labels
-    return path
+    return positions, totals

@@ -99,6 +99,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     Every word of a text is labelled, however long it is. Columns with the three names are replaced, all others
     stay, and an empty table stays empty.
     """
+    if switch_penalty < 0:
+        raise ValueError("switch_penalty must not be negative.")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, lambda texts: _identify(texts, shared.value, switch_penalty), _RESULT, whole_text())
 

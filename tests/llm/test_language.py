@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from clickrefine.llm.kernels import viterbi
 from clickrefine.llm.kernels.arrays import offsets_of
 from clickrefine.llm.kernels.viterbi import best_paths
 from clickrefine.llm.language import fit_languages, identify_languages
@@ -32,6 +33,25 @@ def test_viterbi_finds_the_best_labelling_of_each_sequence():
         assert tuple(found[start:end]) == best
 
 
+@pytest.mark.parametrize("piece_length", [1, 7, 256])
+@pytest.mark.parametrize("penalty", [0, 3, 40, 10_000])
+def test_viterbi_in_pieces_equals_one_pass_even_in_ties(monkeypatch, piece_length, penalty):
+    def in_one_pass(scores):
+        totals, carried, path = [], 0, []
+        for column in scores.T:
+            totals.append(column + carried)
+            carried = np.maximum(totals[-1], totals[-1].max() - penalty)
+        for total in reversed(totals):
+            path.append(path[-1] if path and total[path[-1]] >= total.max() - penalty else total.argmax())
+        return path[::-1]
+
+    monkeypatch.setattr(viterbi, "PIECE_LENGTH", piece_length)
+    offsets = offsets_of(np.array([0, 600, 1, 0, 256, 257, 14, 0]))
+    scores = np.random.default_rng(2).integers(-3, 1, (4, offsets[-1])).astype(np.float32)
+    expected = [label for sequence in np.split(scores, offsets[1:-1], axis=1) for label in in_one_pass(sequence)]
+    assert best_paths(scores, offsets, penalty).tolist() == expected
+
+
 def test_unseen_texts_get_their_language(spark, model, draw):
     rows = [(n, prose(draw, 8, language), language) for n, language in enumerate(list(SYLLABLES) * 50)]
     found = identify_languages(documents(spark, rows, "lang string"), model).collect()
