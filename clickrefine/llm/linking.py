@@ -1,12 +1,12 @@
 """Connecting the similar documents within groups of any size, without listing their pairs."""
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.graph.components import relabel
@@ -20,10 +20,14 @@ TILE_BYTES = 4 * 1024 * 1024
 TILE_DOCUMENTS = 256
 # A group that needs no more tiles than this is not worth thinning out first.
 FEW_TILES = 64
+# A large group takes another pivot if the last one settled this share of the members that asked.
+CROWD_SHARE = 1 / 16
+PIVOT_DRAW = 16
 LINKS_PER_TASK = 1_000_000
+_ROLES = ("group", "doc_id", "weight", "asks", "answers")
 
-# Of some documents (doc_id), those that may have a partner among them, with their `size` and their `reach`, the
-# greatest size that such a partner could have.
+# Of some documents (doc_id, component_id), those that may have a partner among them in another component, with
+# their `size` and their `reach`, the greatest size that such a partner could have.
 Prospects = Callable[[DataFrame], DataFrame]
 
 
@@ -46,30 +50,28 @@ def link_within_groups(
     document that is likely to resemble more others.
 
     Each member is first compared with the member of highest standing, its group's pivot. Those that resemble the
-    pivot are connected through it and need no comparing with each other, so a group of near copies costs one
-    comparison per member. Each other member `asks` for partners, and is compared with the group in tiles of
-    bounded size, which give only a spanning forest of what they find. In a large group, the `prospects` first
-    rule out the members that can have no partner.
-    """
-    weight = F.sum(F.greatest(F.octet_length("payload") / TILE_BYTES, F.lit(1 / TILE_DOCUMENTS)))
-    traits = documents.rows.groupBy("doc_id").agg(F.max("standing").alias("standing"), weight.alias("weight"))
-    weighed = members.join(traits, "doc_id")
-    groups = weighed.groupBy("group").agg(F.max_by("doc_id", "standing").alias("pivot"), F.count("*").alias("count"))
-    placed = stage(lookup_counted(weighed.drop("standing"), groups, ["group"]).where("doc_id != pivot")).rows
+    pivot form a crowd. They are connected through it and need no comparing with each other, so a group of near
+    copies costs one comparison per member. Each other member `asks` for partners, and is compared with the group in
+    tiles of bounded size, which give only a spanning forest of what they find.
 
-    payloads, asked = documents.narrowed("doc_id", "payload"), placed.select("doc_id", "pivot")
-    pairs = asked.repartition("doc_id").distinct().join(payloads.rows, "doc_id")
-    pairs = lookup(pairs, payloads.renamed("pivot", "other"), ["pivot"], hot_keys=lambda: Salting.of(asked, ["pivot"]))
-    compared = with_computed(pairs, lambda *sides: [similarity.of_pairs(*sides)], "near boolean", "payload", "other")
-    spokes = stage(compared.where("near").select("doc_id", "pivot", "near"))
-
-    # A group of two has been settled by the comparison with its pivot.
-    others = placed.where("count > 2").join(spokes.join_side(), ["doc_id", "pivot"], "left")
-    roles = others.selectExpr("group", "doc_id", "weight", "near IS NULL AS asks", "true AS answers")
-    tiled = _tiled(roles, prospects).join(payloads.rows, "doc_id")
+    A large group first takes further pivots, one for each of its crowds. The `prospects` then rule out the members
+    that can have no partner, and those that can have none outside their own crowd.
+    """
+    around_pivots = partial(_around_pivots, documents, similarity)
+    roles, links = around_pivots(members.selectExpr("*", "true AS asks", "true AS answers"), F.col("standing"))
+    gridded, large = _small_and_large(roles)
+    if large is not None:
+        peeled, further = _peeled(large.withColumn("asked", F.col("asks")), around_pivots)
+        links = links.unionByName(further)
+        # Crowds have yet to be compared with each other. They do so in a group of their own.
+        crowds = peeled.where("NOT asks").withColumns({"group": F.xxhash64("group"), "asks": F.col("asked")})
+        for_loners = _thinned_grids(peeled, lambda ids: prospects(ids.withColumn("component_id", F.col("doc_id"))))
+        for_crowds = _thinned_grids(crowds, lambda ids: prospects(ids.join(components(links), "doc_id")))
+        gridded = gridded.unionByName(for_loners).unionByName(for_crowds)
+
+    tiled = _tiled(gridded).join(documents.rows.select("doc_id", "payload"), "doc_id")
     tiles = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile")
-    forests = map_batches(tiles, partial(_span_tiles, similarity), "a long, b long")
-    return spokes.rows.select("doc_id", "pivot").toDF("a", "b").unionByName(forests)
+    return links.unionByName(map_batches(tiles, partial(_span_tiles, similarity), "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -97,17 +99,81 @@ def components(links: DataFrame) -> DataFrame:
     return lookup_counted(roots.rows, least, ["root"]).select("doc_id", "component_id")
 
 
-def _tiled(members: DataFrame, prospects: Prospects) -> DataFrame:
-    """The members once for each `tile` that needs them.
+def _around_pivots(
+    documents: Staged, similarity: Similarity, members: DataFrame, merit: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Compare each group with its member of greatest `merit`.
 
-    A group's tiles form a grid. The members that ask are dealt over its rows, and those that answer over its columns.
+    Returns the other members, of which those that resemble it no longer ask, and their links (a, b) to it.
+    """
+    weight = F.sum(F.greatest(F.octet_length("payload") / TILE_BYTES, F.lit(1 / TILE_DOCUMENTS)))
+    traits = documents.rows.groupBy("doc_id").agg(F.max("standing").alias("standing"), weight.alias("weight"))
+    weighed = members.drop("weight", "count").join(traits, "doc_id")
+    groups = weighed.groupBy("group").agg(F.max_by("doc_id", merit).alias("pivot"), F.count("*").alias("count"))
+    placed = stage(lookup_counted(weighed.drop("standing"), groups, ["group"]).where("doc_id != pivot")).rows
+
+    payloads, asked = documents.narrowed("doc_id", "payload"), placed.select("doc_id", "pivot")
+    pairs = asked.repartition("doc_id").distinct().join(payloads.rows, "doc_id")
+    pairs = lookup(pairs, payloads.renamed("pivot", "other"), ["pivot"], hot_keys=lambda: Salting.of(asked, ["pivot"]))
+    compared = with_computed(pairs, lambda *sides: [similarity.of_pairs(*sides)], "near boolean", "payload", "other")
+    spokes = stage(compared.where("near").select("doc_id", "pivot", "near"))
+
+    # A group of two has been settled by the comparison with its pivot.
+    others = placed.where("count > 2").join(spokes.join_side(), ["doc_id", "pivot"], "left")
+    roles = others.withColumn("asks", F.expr("asks AND near IS NULL")).drop("pivot", "near", "count")
+    return roles, spokes.rows.select("doc_id", "pivot").toDF("a", "b")
+
+
+def _peeled(gridded: DataFrame, around_pivots: Callable) -> tuple[DataFrame, DataFrame]:
+    """Apply `around_pivots` to each group for as long as it is large and its pivots turn out to have crowds.
+
+    A pivot is the best of a few asking members drawn by lot, so it is likely to be of a crowd if there is one.
     """
+    drawn = F.pmod(F.xxhash64("doc_id"), F.col("rows") * TILE_DOCUMENTS) < PIVOT_DRAW
+    finished, links = [], []
+    while True:
+        others, spokes = around_pivots(gridded, F.struct("asks", drawn, "standing"))
+        sizes = others.groupBy("group").agg(_tiles_along("asks").alias("rows"), F.count("*").alias("count"))
+        resized = lookup_counted(others.withColumnRenamed("rows", "before"), sizes, ["group"])
+        goes_on = _is_large() & (F.col("rows") <= F.col("before") * (1 - CROWD_SHARE))
+        judged = stage(resized.withColumn("goes_on", goes_on).drop("before"), going=F.count_if("goes_on"))
+        finished.append(judged.rows.where("NOT goes_on"))
+        links.append(spokes)
+        if not judged.measures["going"]:
+            return reduce(DataFrame.unionByName, finished), reduce(DataFrame.unionByName, links)
+        gridded = judged.rows.where("goes_on")
+
+
+def _thinned_grids(members: DataFrame, prospects: Prospects) -> DataFrame:
+    small, large = _small_and_large(members.select(*_ROLES))
+    if large is None:
+        return small
+    thinned, _ = _with_grids(_thinned(large.select(*_ROLES), prospects))
+    return small.unionByName(thinned)
+
+
+def _small_and_large(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """With their grids, the members of the groups that need few tiles, and of the others if there are any."""
     gridded, most_tiles = _with_grids(members)
-    if most_tiles > FEW_TILES:
-        staged, is_large = stage(gridded).rows, F.col("rows") * F.col("columns") > FEW_TILES
-        thinned, _ = _with_grids(_thinned(staged.where(is_large).select(members.columns), prospects))
-        gridded = staged.where(~is_large).unionByName(thinned)
+    if most_tiles <= FEW_TILES:
+        return gridded, None
+    staged = stage(gridded).rows
+    return staged.where(~_is_large()), staged.where(_is_large())
 
+
+def _is_large() -> Column:
+    return F.col("rows") * F.col("columns") > FEW_TILES
+
+
+def _tiles_along(role: str) -> Column:
+    return F.expr(f"ceil(sum(if({role}, weight, 0)))")
+
+
+def _tiled(gridded: DataFrame) -> DataFrame:
+    """The members once for each `tile` that needs them.
+
+    A group's tiles form a grid. The members that ask are dealt over its rows, and those that answer over its columns.
+    """
     row, column = F.pmod(F.xxhash64("doc_id", F.lit("row")), "rows"), F.pmod(F.xxhash64("doc_id"), "columns")
     across = F.sequence(row * F.col("columns"), (row + 1) * F.col("columns") - 1)
     down = F.sequence(column, (F.col("rows") - 1) * F.col("columns") + column, F.col("columns"))
@@ -120,9 +186,7 @@ def _tiled(members: DataFrame, prospects: Prospects) -> DataFrame:
 def _with_grids(members: DataFrame) -> tuple[DataFrame, int]:
     """The members of the groups that need tiles, with their `rows` and `columns`, and the most that one needs."""
     sizes = members.groupBy("group").agg(
-        F.expr("ceil(sum(if(asks, weight, 0))) AS rows"),
-        F.expr("ceil(sum(if(answers, weight, 0))) AS columns"),
-        F.count("*").alias("count"),
+        _tiles_along("asks").alias("rows"), _tiles_along("answers").alias("columns"), F.count("*").alias("count")
     )
     grids = stage(sizes.where("rows * columns > 0"), tiles=F.expr("max(rows * columns)"), **count_measures("count"))
     gridded = lookup(members, grids, ["group"], hot_keys=lambda: Salting.of_counts(grids, ["group"], "count"))
@@ -131,7 +195,7 @@ def _with_grids(members: DataFrame) -> tuple[DataFrame, int]:
 
 def _thinned(members: DataFrame, prospects: Prospects) -> DataFrame:
     """Take its role from each member that is out of reach of all members with the other role, or they of it."""
-    known = stage(members.join(prospects(members.select("doc_id")), "doc_id")).rows
+    known = stage(members.join(prospects(members.select("doc_id").distinct()), "doc_id")).rows
     extremes = known.groupBy("group").agg(
         *(F.expr(f"min(if({role}, size, NULL)) AS least_that_{role}") for role in ("asks", "answers")),
         *(F.expr(f"max(if({role}, reach, NULL)) AS reach_that_{role}") for role in ("asks", "answers")),

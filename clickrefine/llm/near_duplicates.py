@@ -133,31 +133,27 @@ def _verified_links(texts: DataFrame, clusters: Staged, settings: Settings) -> D
 
 
 def _prospects(texts: DataFrame, settings: Settings, ids: DataFrame) -> DataFrame:
-    """See `linking.Prospects`. A shingle that no other of these documents has lies in no intersection.
+    """See `linking.Prospects`. A shingle that only one component has lies in no intersection between two.
 
-    That settles the usual crowds without any comparison: pages that share boilerplate but not their content, and
-    copies of one text that are each changed a little too much, in their own ways.
+    That settles the usual large groups without any comparison: pages that share boilerplate but not their content,
+    copies of one text that are each changed a little too much, and the copies of two texts that almost link.
     """
 
     def full_sets(column: pa.Array) -> Columns:
         offsets, shingles = shingle_sets(column, settings.shingle_words)
         return np.diff(offsets), to_lists(offsets, shingles.view(np.int64))
 
-    chosen = lookup(texts, ids.distinct(), ["doc_id"], "left_semi", rarely_found=True).distinct()
+    chosen = lookup(texts, ids, ["doc_id"], rarely_found=True).distinct()
     sets = with_computed(chosen, full_sets, "size long, shingles array<long>", "text").drop("text")
     numbered = stage(sets.withColumn("row_no", F.monotonically_increasing_id())).rows
-    unshared = (
-        numbered.select("row_no", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("row_no")
-        .count()
-    )
+    entries = numbered.select("row_no", "component_id", F.explode("shingles").alias("shingle"))
+    crosses = F.min("component_id") < F.max("component_id")
+    common = entries.groupBy("shingle").agg(crosses.alias("crosses"), F.count("*").alias("count")).where("crosses")
+    shared = lookup_counted(entries, common, ["shingle"], "left_semi", rarely_found=True).groupBy("row_no").count()
     percent = settings.min_percent
     return (
-        numbered.join(unshared, "row_no", "left")
-        .withColumn("reach", F.expr(f"(size - coalesce(count, 0)) * {100 + percent} div {percent} - size"))
+        numbered.join(shared, "row_no")
+        .withColumn("reach", F.expr(f"count * {100 + percent} div {percent} - size"))
         .where(f"100 * reach >= {percent} * size")
         .groupBy("doc_id")
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))

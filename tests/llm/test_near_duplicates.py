@@ -31,6 +31,19 @@ def assert_matches_brute_force(spark, draw, texts: list[str | None]) -> None:
     assert_rows(near_duplicates(documents(spark, texts.items())), expected)
 
 
+@pytest.fixture
+def no_tiles(monkeypatch):
+    """Takes every group for a large one, and fails if any member is left to be compared in tiles."""
+
+    def refuse(similarity, batches):
+        assert not list(batches)
+        yield from ()
+
+    monkeypatch.setattr(linking, "FEW_TILES", 0)
+    monkeypatch.setattr(linking, "TILE_DOCUMENTS", 8)
+    monkeypatch.setattr(linking, "_span_tiles", refuse)
+
+
 def test_the_sketch_of_a_union_is_the_maximum_of_the_sketches():
     elements = random_elements(5000)
     empty, one, some, others, union = sketches([elements[:0], elements[:1], elements[1:300], elements[200:], elements])
@@ -65,17 +78,26 @@ def test_a_loose_crowd_and_shared_boilerplate_over_many_tiles(spark, draw, tiny_
     assert_matches_brute_force(spark, draw, [*crowd, *offshoots, *signed, *[crowd[0]] * 60])
 
 
-def test_a_crowd_of_distant_copies_is_settled_without_tiles(spark, draw, monkeypatch):
-    def refuse(similarity, batches):
-        assert not list(batches)
-        yield from ()
-
-    monkeypatch.setattr(linking, "FEW_TILES", 0)
-    monkeypatch.setattr(linking, "_span_tiles", refuse)
+def test_a_crowd_of_distant_copies_is_settled_without_tiles(spark, draw, no_tiles):
     original = prose(draw, 150)
     assert_matches_brute_force(spark, draw, [edited(draw, original, edits) for edits in [0, *[1, 7, 9] * 100]])
 
 
+def test_crowds_that_almost_link_are_settled_without_tiles(spark, draw, no_tiles):
+    common = prose(draw, 320)
+    originals = [f"{common} {prose(draw, 72)}" for _ in range(3)]
+    texts = [edited(draw, original, edits) for original in originals for edits in [*[1] * 80, 25, 25]]
+    assert_matches_brute_force(spark, draw, texts)
+
+
+def test_one_link_between_the_fringes_of_two_crowds_joins_them(spark, draw, tiny_tiles):
+    crowds = [edited(draw, numbered_words(start, start + 400), 1) for start in (0, 80, 160) for _ in range(40)]
+    # Each links with one crowd only, but the two share 336 of 436 shingles.
+    fringes = [numbered_words(20, 410), numbered_words(70, 460)]
+    assert len(set(brute_force.duplicate_groups(dict(enumerate(crowds + fringes))).values())) == 2
+    assert_matches_brute_force(spark, draw, crowds + fringes)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, draw):
     text, other = prose(draw, 200), prose(draw, 200)
     staying = [(1, text), (None, text), (None, text), (4, None), (5, None), (6, other), (6, "its second text")]
