@@ -25,6 +25,12 @@ from clickrefine.session import build_session
 from clickrefine.settings import Installation
 from clickrefine.sources.csv import CsvFormat, EventFiles
 from clickrefine.sources.tables import ParquetTable, Table
+from clickrefine.streaming.carts import CartConversions, OpenCarts
+from clickrefine.streaming.dedupe import FirstCopies
+from clickrefine.streaming.job import StreamJob
+from clickrefine.streaming.loads import FileIngest, SilverFeed
+from clickrefine.streaming.sessions import LiveVisits, SessionAlerts
+from clickrefine.streaming.traffic import HourlyTraffic, TrendingProducts
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -32,6 +38,17 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
 }
+STREAMS: dict[str, type[StreamJob]] = {
+    "csv_load": FileIngest,
+    "silver_load": SilverFeed,
+    "dedupe": FirstCopies,
+    "hourly_traffic": HourlyTraffic,
+    "trending_products": TrendingProducts,
+    "heavy_sessions": SessionAlerts,
+    "user_visits": LiveVisits,
+    "open_carts": OpenCarts,
+    "cart_conversion": CartConversions,
+}
 
 
 @temporary_stages()
@@ -136,6 +153,17 @@ def _report(spark: SparkSession, name: str, data_dir: str, output: str, **option
     return {"output": output}
 
 
+def _stream(
+    spark: SparkSession, name: str, arrivals: str, folder: str, max_files: int | None, output: str | None
+) -> dict:
+    """Bring a streaming job up to date with the files that have arrived since its last run."""
+    job = STREAMS[name](spark, folder)
+    job.catch_up(job.watch(arrivals, max_files))
+    if output:
+        job.read().write.parquet(output)
+    return {"folder": folder, "output": output}
+
+
 def _extent(text: str) -> Extent:
     return Fraction(text) if "/" in text else int(text)
 
@@ -172,6 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, parents=[configured]).add_argument("--days", type=int, help="how far to look back")
     add("history", _history, parents=[configured]).add_argument("--last", type=int, default=100)
 
+    stream = add("stream", _stream)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("arrivals", help="folder in which the files appear")
+    stream.add_argument("folder", help="where the job keeps its tables and its checkpoint")
+    stream.add_argument("--max-files", type=int, help="files per micro-batch; not for the two loads")
+    stream.add_argument("--output", help="folder to create for the present result")
+
     listing = "\n".join(f"  {name}: {function.__doc__}" for name, function in REPORTS.items())
     report = add("report", _report, epilog=f"names:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     report.add_argument("name", choices=REPORTS, metavar="name")

@@ -9,9 +9,13 @@ from clickrefine.schema import ARRIVAL_SCHEMA
 from clickrefine.scratch import temporary_stages
 
 
-def arriving_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of raw events in the Parquet files that appear in or below `folder`."""
-    return spark.readStream.schema(ARRIVAL_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
+def arriving_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The stream of raw events in the Parquet files that appear in or below `folder`.
+
+    With `max_files`, a backlog is taken oldest first in micro-batches of that many files.
+    """
+    bounds = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(ARRIVAL_SCHEMA).options(recursiveFileLookup=True, **bounds).parquet(folder)
 
 
 def arriving_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +36,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def watch(self, arrivals: str, max_files: int | None = None) -> DataFrame:
+        """The stream that this job takes from the folder `arrivals`. `max_files` bounds what a failure repeats."""
+        return arriving_events(self.spark, arrivals, max_files)
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""

@@ -8,7 +8,7 @@ from clickrefine.plans.ingest import CheckedFiles
 from clickrefine.schema import RAW_SCHEMA, SESSION_CAP, extended
 from clickrefine.sources.csv import EventFiles, locate_lines
 from clickrefine.sources.tables import raw_table, silver_table
-from clickrefine.streaming.job import StreamJob
+from clickrefine.streaming.job import StreamJob, arriving_text
 
 
 class FileIngest(StreamJob):
@@ -18,6 +18,11 @@ class FileIngest(StreamJob):
         super().__init__(spark, folder)
         self.raw = raw_table(spark, f"{folder}/raw", extended(RAW_SCHEMA, file_name=StringType()))
 
+    def watch(self, arrivals: str, max_files: int | None = None) -> DataFrame:
+        if max_files is not None:
+            raise ValueError("A bound on the files of a micro-batch could separate a file's parts from its header.")
+        return arriving_text(self.spark, arrivals)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return locate_lines(stream)
 
@@ -42,6 +47,11 @@ class SilverFeed(StreamJob):
         self.session_cap = session_cap
         self.silver = silver_table(spark, f"{folder}/silver")
 
+    def watch(self, arrivals: str, max_files: int | None = None) -> DataFrame:
+        if max_files is not None:
+            raise ValueError("A bound on the files of a micro-batch could split a load, and let its crawlers in.")
+        return super().watch(arrivals)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_events(stream)
 

@@ -2,12 +2,13 @@ import json
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickrefine.cli import main
 from clickrefine.settings import Installation
 from clickrefine.sources.marks import MarkStore
-from tests.builders import HEADER, at, record, values
+from tests.builders import HEADER, at, event, raw_arrow, record, values
 
 
 @pytest.fixture
@@ -110,3 +111,20 @@ def test_database_secrets_come_from_the_environment_and_are_not_shown(spark, tmp
     assert site.raw.schema.names[-1] == site.mark_expression == "load_no"
     assert site.silver.database.properties["password"] == "not-a-real-password"
     assert "not-a-real-password" not in repr(site)
+
+
+def test_a_stream_works_off_a_backlog_in_bounded_batches_and_resumes(spark, run, tmp_path):
+    arrivals, job = tmp_path / "arrivals", tmp_path / "job"
+    arrivals.mkdir()
+    for number in range(3):
+        pq.write_table(raw_arrow([event(product_id=number), event(product_id=9)]), arrivals / f"{number}.parquet")
+    run("stream", "dedupe", arrivals, job, "--max-files", 2)
+    run("stream", "dedupe", arrivals, job, "--output", tmp_path / "result")
+    assert sorted(path.name for path in job.glob("checkpoint/commits/[0-9]*")) == ["0", "1"]
+    assert values(spark.read.parquet(str(tmp_path / "result")), "product_id") == [0, 1, 2, 9]
+
+
+@pytest.mark.parametrize("name", ["csv_load", "silver_load"])
+def test_a_streaming_load_refuses_a_bound_that_could_split_a_delivery(run, tmp_path, name):
+    with pytest.raises(ValueError, match="micro-batch"):
+        run("stream", name, tmp_path, tmp_path / "job", "--max-files", 2)
