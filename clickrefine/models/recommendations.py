@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.functions.events import has_user, is_action
@@ -16,6 +16,11 @@ ACTION_WEIGHTS = {"view": 1.0, "cart": 3.0, "purchase": 5.0}
 HALF_LIFE_DAYS = 14
 POPULARITY_WEIGHT = 10.0
 
+# A product's links are fetched in arrays of this many, so that weak ones are dropped before any shuffle.
+PAGE_LINKS = 64
+# The candidates of a user are split into one part for every so many products that the user has met.
+PRODUCTS_PER_PART = 10_000
+
 
 def recommend(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The `count` best new products for each user, learned from the events before `cutoff`.
@@ -23,46 +28,63 @@ def recommend(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     A product scores by the best reason to recommend it. One reason is its popularity. The others are its links:
     the user's interest in a product, times the share of shoppers' moves from that product that lead to it.
 
-    Every link counts, yet a hub's links are not all sent to every user who met it. Each list of reasons is in
-    order of score, and its first `count` entries beyond the number of products that the user has met include
-    `count` new ones. No later entry could displace those.
+    Every link counts, yet few are sent to a user. Each list of reasons is in order of score, and its first `count`
+    entries beyond the number of products that the user has met include `count` new ones. No later entry could
+    displace those. Two such lists, the popular products and the links of the most promising product, give a first
+    choice. Its last place is a bar that every other link must reach before it is shuffled.
     """
     history = events.where(has_user() & (F.col("event_date") < cutoff))
     weight = F.coalesce(*(F.when(is_action(name), value) for name, value in ACTION_WEIGHTS.items()), F.lit(0.0))
     fading = F.pow(0.5, F.datediff(F.lit(cutoff), "event_date") / HALF_LIFE_DAYS)
     interests = stage(history.groupBy("user_id", "product_id").agg(F.log1p(F.sum(weight * fading)).alias("interest")))
+    depths = stage(interests.rows.groupBy("user_id").agg((F.count("*") + count).alias("depth")), most=F.max("depth"))
+    pages, profiles = _links(history)
+    met = stage(lookup(stage(lookup(interests.rows, profiles, ["product_id"], "left")).rows, depths, ["user_id"])).rows
+    sources = met.where(F.col("total").isNotNull())
+
+    promise = _link_score(F.get("rungs", count.bit_length()))
+    leads = stage(top_per_group(sources, ["user_id"], [promise.desc(), F.desc("interest"), "product_id"], 1)).rows
+    first_reasons = _linked_products(leads, pages, F.size("rungs")).unionByName(_popular_products(interests, depths))
+    first_choice = stage(_best_of_each_part(first_reasons, met, count)).rows
+
+    last_places = first_choice.where(F.col("rank_no") == count)
+    bars = last_places.groupBy("user_id").agg(F.min(_standing()).alias("bar"))
+    reaching = F.filter("rungs", lambda rung: F.isnull("bar") | (-_link_score(rung) <= F.col("bar.shortfall")))
+    hopeful = lookup(sources, bars, ["user_id"], "left").withColumn("rungs", F.size(reaching)).where("rungs > 0")
+    linked = _linked_products(stage(hopeful).rows, pages, F.col("rungs"), "bar")
+    better = linked.where(F.isnull("bar") | (_standing() < F.col("bar"))).drop("bar")
+    finalists = _best_of_each_part(better.unionByName(first_choice.select(*better.columns)), met, count)
+    if (depths.measures["most"] or 0) > PRODUCTS_PER_PART:
+        finalists = top_per_group(finalists, ["user_id"], _best_first(), count)
+    return finalists.select("user_id", "rank_no", "product_id", "score")
 
-    depths = interests.bounding(interests.rows.groupBy("user_id").agg((F.count("*") + count).alias("depth")))
-    already_met = interests.rows.select("user_id", "product_id", F.lit(float("inf")).alias("score"))
-    candidates = (
-        _linked_products(history, interests, depths)
-        .unionByName(_popular_products(interests, depths))
-        .unionByName(already_met)
-        .groupBy("user_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .where(F.col("score") < float("inf"))
-        # Single precision hides the order of summing, so that equal scores tie in every run.
-        .withColumn("score", F.col("score").cast("float").cast("double"))
-    )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), *tie_order("product_id")], count)
-    return best.select("user_id", "rank_no", "product_id", "score")
 
+def _links(history: DataFrame) -> tuple[Staged, Staged]:
+    """Each product's `links` in pages, the strongest first, and its profile.
 
-def _linked_products(history: DataFrame, interests: Staged, depths: Staged) -> DataFrame:
-    """For each user and product of interest, the user's `depth` strongest links of that product."""
+    A profile holds the links' `total` weight and, as `rungs`, the weights in places 1, 2, 4, 8 and so on.
+    """
     moves = stage(
         between_products(view_steps(history))
         .selectExpr("stack(2, source, target, target, source) AS (product_id, neighbour)", "weight")
         .groupBy("product_id", "neighbour")
         .agg(F.sum("weight").alias("weight"))
     )
-    totals = moves.rows.groupBy("product_id").agg(F.sum("weight").alias("total"), F.count("*").alias("links"))
-    sources = lookup(lookup(interests.rows, depths, ["user_id"]), moves.bounding(totals), ["product_id"])
-    places = numbered_copies(sources, F.least("depth", "links"), "place")
     ranked = number_by_frequency(moves.rows, "neighbour", "weight", "place", within=["product_id"])
-    score = F.col("interest") * F.col("weight") / F.col("total")
-    linked = lookup(places, ranked, ["product_id", "place"])
-    return linked.select("user_id", F.col("neighbour").alias("product_id"), score.alias("score"))
+    paged = ranked.groupBy("product_id", _page(F.col("place")).alias("page"))
+    pages = stage(paged.agg(F.collect_list(F.struct("place", "neighbour", "weight")).alias("links")))
+    rungs = F.sort_array(F.collect_list(F.when(F.bit_count("place") == 1, F.col("weight"))), asc=False)
+    by_product = pages.rows.select("product_id", F.inline("links")).groupBy("product_id")
+    return pages, stage(by_product.agg(F.sum("weight").alias("total"), rungs.alias("rungs")))
+
+
+def _linked_products(sources: DataFrame, pages: Staged, rungs: Column, *carried: str) -> DataFrame:
+    """For each user and product of interest, the links ahead of the rung after the first `rungs`, `depth` at most."""
+    wanted = sources.withColumn("reach", F.least("depth", F.pow(2, rungs).cast("long") - 1))
+    wanted = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), _page(F.col("reach")))))
+    linked = lookup(wanted, pages, ["product_id", "page"]).select("*", F.inline("links")).where("place <= reach")
+    score = _link_score(F.col("weight"))
+    return linked.select("user_id", "depth", F.col("neighbour").alias("product_id"), score.alias("score"), *carried)
 
 
 def _popular_products(interests: Staged, depths: Staged) -> DataFrame:
@@ -70,5 +92,43 @@ def _popular_products(interests: Staged, depths: Staged) -> DataFrame:
     audiences = stage(interests.rows.groupBy("product_id").agg(F.count("*").alias("users")))
     chart = number_by_frequency(audiences.rows, "product_id", "users", "place")
     places = numbered_copies(depths.rows, F.col("depth"), "place")
-    score = POPULARITY_WEIGHT * F.col("users") / interests.row_count
-    return lookup(places, chart, ["place"]).select("user_id", "product_id", score.alias("score"))
+    score = _rounded(POPULARITY_WEIGHT * F.col("users") / interests.row_count)
+    listed = lookup(places, chart.where(F.col("place") <= (depths.measures["most"] or 0)), ["place"])
+    return listed.select("user_id", "depth", "product_id", score.alias("score"))
+
+
+def _best_of_each_part(reasons: DataFrame, met: DataFrame, count: int) -> DataFrame:
+    """In each part of a user's candidates, the `count` best that the user has not `met`, after a single shuffle."""
+    already_met = met.select("user_id", "depth", "product_id", F.lit(float("inf")).alias("score"))
+    candidates = (
+        reasons.unionByName(already_met)
+        .withColumn("part", F.pmod(F.xxhash64("product_id"), F.ceil(F.col("depth") / PRODUCTS_PER_PART)))
+        .repartition("user_id", "part")
+        .groupBy("user_id", "part", "depth", "product_id")
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") < float("inf"))
+    )
+    return top_per_group(candidates, ["user_id", "part"], _best_first(), count)
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), *tie_order("product_id")]
+
+
+def _standing() -> Column:
+    """A value that rises along `_best_first`."""
+    bucket, product = tie_order("product_id")
+    return F.struct((-F.col("score")).alias("shortfall"), bucket.alias("bucket"), product)
+
+
+def _page(place: Column) -> Column:
+    return F.floor((place - 1) / PAGE_LINKS)
+
+
+def _link_score(weight: Column) -> Column:
+    return _rounded(F.col("interest") * weight / F.col("total"))
+
+
+def _rounded(score: Column) -> Column:
+    """Single precision hides the order of summing, so that equal scores tie in every run."""
+    return score.cast("float").cast("double")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -161,6 +162,30 @@ def test_recommendations_are_the_best_over_all_links_however_weak(spark):
         assert found.score[found.user_id == user].tolist() == pytest.approx(best)
 
 
+def long_walks(spark):
+    draw = random.Random(9)
+    events = [
+        event("view", at(minutes=minute), user_id=user, user_session=str(user), product_id=draw.randrange(300))
+        for user in range(1, 31)
+        for minute in range(150)
+    ]
+    return silver_frame(spark, events)
+
+
+def test_recommendations_do_not_join_a_row_for_every_link_of_every_product_met(spark):
+    events = long_walks(spark)
+    with patch.object(recommendations, "lookup", wraps=recommendations.lookup) as lookup:
+        assert recommendations.recommend(events, CUTOFF).count() == 300
+    assert max(call.args[0].count() for call in lookup.call_args_list) <= events.count()
+
+
+def test_recommendations_do_not_depend_on_the_size_of_pages_and_parts(spark, monkeypatch):
+    expected = recommendations.recommend(long_walks(spark), CUTOFF).collect()
+    monkeypatch.setattr(recommendations, "PAGE_LINKS", 3)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_PART", 20)
+    assert_rows(recommendations.recommend(long_walks(spark), CUTOFF), expected)
+
+
 def test_the_forecast_learns_from_history_of_any_age(spark):
     years_ago = [event("view", at(weeks=-100 - week)) for week in range(3)] * 4
     assert values(demand.forecast_views(silver_frame(spark, years_ago), CUTOFF), "forecast_views") == [0] * 6 + [4]
