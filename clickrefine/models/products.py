@@ -1,5 +1,7 @@
 """What the company that a product keeps says about it."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ SESSION_VOTES, BRAND_VOTES, PRICE_BAND_VOTES = 10_000, 20_000, 1_000
 ABSTAINING_SAY = 8
 
 MIN_BLOCKS = 8
-RATINGS_PER_BLOCK = 2_000_000
+# About 200 MB of packed ratings, which a task holds at once.
+RATINGS_PER_BLOCK = 16_000_000
 
 
 def predict_categories(events: DataFrame, held_out: Column) -> DataFrame:
@@ -92,24 +95,28 @@ def embed_products(
     products = stage(number_by_frequency(viewed, "product_id", "views", "id"))
     company = (
         relabel(between_products(steps), products.narrowed("product_id", "id"), "source", "target")
-        .selectExpr("stack(2, source, target, target, source) AS (user, item)", "weight")
-        .groupBy("user", "item")
+        .groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b"))
         .agg(F.log1p(F.sum("weight")).alias("rating"))
     )
-    ratings = stage(company)
+    pairs = stage(company)
     zeros = F.array_repeat(F.lit(0.0), dimensions)
-    if not ratings.row_count:
+    if not pairs.row_count:
         return products.rows.select("product_id", "views", zeros.alias("vector"))
 
-    blocks = MIN_BLOCKS + ratings.row_count // RATINGS_PER_BLOCK
-    factorisation = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
-    model = factorisation.fit(ratings.rows)
+    ratings = pairs.rows.selectExpr("stack(2, a, b, b, a) AS (user, item)", "rating")
+    factorisation = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, seed=seed)
+    model = factorisation.setNumBlocks(factor_blocks(2 * pairs.row_count)).fit(ratings)
     vectors = model.userFactors.withColumn("length", F.sqrt(_dot(F.col("features"), F.col("features"))))
     unit = F.when(F.col("length") > 0, F.transform("features", lambda value: value / F.col("length")))
     embedded = products.rows.join(vectors, "id", "left")
     return embedded.select("product_id", "views", F.coalesce(unit, zeros).alias("vector"))
 
 
+def factor_blocks(ratings: int) -> int:
+    """As few blocks as a task's memory allows, because every pass of ALS sends nearly every vector to every block."""
+    return max(MIN_BLOCKS, math.ceil(ratings / RATINGS_PER_BLOCK))
+
+
 def similar_products(embeddings: DataFrame, product_id: int, count: int = 10) -> DataFrame:
     """The products whose vectors from `embed_products` are closest to that of one product."""
     is_it = F.col("product_id") == product_id

@@ -252,6 +252,18 @@ def test_nearest_embeddings_share_a_category_that_training_never_saw(spark, shop
     assert values(closest, "product_id") == [found.product_id[nearest[0]]]
 
 
+def test_ten_times_the_ratings_do_not_multiply_the_copies_of_each_vector():
+    assert products.factor_blocks(70_000_000) == products.factor_blocks(7_000_000)
+    assert products.factor_blocks(10**9) * products.RATINGS_PER_BLOCK >= 10**9
+
+
+def test_a_pair_of_products_is_staged_once_for_both_directions(spark):
+    events = [event("view", at(minutes=minute), product_id=item) for minute, item in enumerate([1, 2, 1])]
+    with patch.object(products, "stage", wraps=products.stage) as stage:
+        products.embed_products(silver_frame(spark, events), dimensions=2, iterations=1)
+    assert values(stage.call_args.args[0], "rating") == [pytest.approx(np.log1p(2))]
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_models_cope_with_next_to_nothing(spark, count):
     events, cutoff = silver_frame(spark, [event()] * count), date(2024, 3, 5)
