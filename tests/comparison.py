@@ -1,6 +1,7 @@
 """Comparing a Spark result with SQL that DuckDB runs over the same files."""
 
 import io
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
@@ -61,6 +62,11 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(column: str, plans: Iterable[str], node: str = "Exchange") -> int:
+    """How many shuffles, or other nodes, of `plans` carry `column`."""
+    return len(re.findall(rf"\) {node}\nInput .*\b{column}#", "".join(plans)))
+
+
 def assert_scalable_plan(result: DataFrame, earlier_plans: Iterable[str] = ()) -> None:
     """No join of every row with every other, and no Python called row by row."""
     plans = "".join([plan_of(result), *earlier_plans])
