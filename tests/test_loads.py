@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from clickrefine.operators.enrich import truncate_times
+from clickrefine.operators.multiset import missing_rows
 from clickrefine.operators.refine import refine
 from clickrefine.plans.dimensions import ProductDimension, UserProfiles
 from clickrefine.plans.loads import dropped_sessions, load_silver, load_with_lookback
@@ -22,7 +23,7 @@ from clickrefine.sources.marks import MarkStore
 from clickrefine.sources.tables import ParquetTable, raw_table, silver_table
 from clickrefine.sources.warehouse import Warehouse
 from tests.builders import HEADER, at, event, raw_frame, record, silver_frame, values
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, shuffles_of
 
 
 @pytest.fixture
@@ -323,3 +324,16 @@ def test_a_profile_merge_that_failed_halfway_counts_once(spark, tmp_path):
     profiles.merge(views_at(spark, 0), "first")
     profiles.merge(views_at(spark, 1, event_type="purchase"), "second")
     assert_rows(profiles.read(), [(7, at(), at(hours=1), 2, 1, 1, 2.5)])
+
+
+def test_a_lookback_compares_only_the_rows_that_may_be_stored(spark, in_files, marks, tmp_path, written_plans):
+    _, silver = in_files
+    dropped = dropped_sessions(spark, str(tmp_path / "dropped"))
+    silver.append(silver_frame(spark, []))
+    written_plans.clear()
+    load_with_lookback(views_at(spark, 1, 2), silver, marks, dropped, timedelta(hours=5))
+    assert shuffles_of("brand", written_plans) == 1
+    with patch("clickrefine.plans.loads.missing_rows", wraps=missing_rows) as compare:
+        load_with_lookback(views_at(spark, 1, 2, 2, 3, 4), silver, marks, dropped, timedelta(hours=5))
+    assert compare.call_args.args[0].count() == 3
+    assert values(silver.read(), "event_time") == [at(hours=hour) for hour in (1, 2, 2, 3, 4)]
