@@ -1,7 +1,7 @@
 """How rows are spread over the files of the raw and silver tables."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ _ROWS_WORTH_A_TASK = 20_000
 
 def dated_layout(events: DataFrame) -> DataFrame:
     """Add `event_date` and gather each date's events. Spark splits busy dates by size and packs quiet ones."""
-    return events.withColumn("event_date", F.col("event_time").cast("date")).hint("rebalance", "event_date")
+    return _dated(events).hint("rebalance", "event_date")
 
 
 def sorted_layout(silver: DataFrame) -> DataFrame:
@@ -28,7 +28,20 @@ def sorted_layout(silver: DataFrame) -> DataFrame:
     The input partition breaks ties, which lets a flood of identical events spread over several tasks.
     """
     ranges = silver.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*SILVER_ORDER, "_origin")
-    return ranges.drop("_origin").sortWithinPartitions(*SILVER_ORDER)
+    return _sorted(ranges.drop("_origin"))
+
+
+def in_place(layout: Callable[[DataFrame], DataFrame] | None) -> Callable[[DataFrame], DataFrame] | None:
+    """What is left to do of `layout` when each task holds rows of one file that it has arranged before."""
+    return _dated if layout is dated_layout else _sorted if layout is sorted_layout else layout
+
+
+def _dated(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", F.col("event_time").cast("date"))
+
+
+def _sorted(silver: DataFrame) -> DataFrame:
+    return silver.sortWithinPartitions(*SILVER_ORDER)
 
 
 @dataclass(frozen=True)

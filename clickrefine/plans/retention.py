@@ -6,7 +6,7 @@ but stay on disk until the owner of the storage removes the table's `unused_fold
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +90,12 @@ def erase_users(raw: ParquetTable, silver: ParquetTable, requests: DataFrame) ->
     finds the same sessions when it is repeated.
     """
     users = stage(requests.where(has_user()).select(F.col("user_id").cast("long").alias("user_id")).distinct())
-    own_events = lookup(raw.read().where(has_session()), users, ["user_id"], "left_semi")
-    sessions = stage(own_events.select("user_session").distinct())
+    own_events = lookup(raw.read().where(has_session()), users, ["user_id"], "left_semi", rarely_found=True)
+    own_sessions = stage(own_events.select("user_session").distinct())
+    # Only the few sessions with an anonymous event can erase more than the users' ids do.
+    visitors = raw.read().select("user_id", "user_session").unionByName(silver.read().select("user_id", "user_session"))
+    anonymous = visitors.where(has_session() & ~has_user().eqNullSafe(True)).select("user_session")
+    sessions = stage(lookup(anonymous, own_sessions, ["user_session"], "left_semi", rarely_found=True).distinct())
     silver_rows, raw_rows = (_erase(table, users, sessions) for table in (silver, raw))
     erasure = Erasure(raw_rows, silver_rows, [*raw.unused_folders(), *silver.unused_folders()])
     log.info("Erased %d raw rows and %d silver rows", raw_rows, silver_rows)
@@ -101,11 +105,16 @@ def erase_users(raw: ParquetTable, silver: ParquetTable, requests: DataFrame) ->
 def _erase(table: ParquetTable, users: Staged, sessions: Staged) -> int:
     def flagged(events: DataFrame) -> DataFrame:
         for keys, flag in ((users, "of_user"), (sessions, "of_session")):
-            marked = keys.bounding(keys.rows.withColumn(flag, F.lit(True)), factor=2)
+            marked = replace(keys, rows=keys.rows.withColumn(flag, F.lit(True)))
             events = lookup(events, marked, keys.rows.columns, "left")
         return events.withColumn("erased", F.when(has_user(), F.col("of_user")).otherwise(F.col("of_session")))
 
+    def remaining(events: DataFrame) -> DataFrame:
+        return flagged(events).where("erased IS NULL")
+
     by_date = dict(flagged(table.read()).where("erased").groupBy(F.expr("string(date(event_time))")).count().collect())
-    if by_date:
-        table.replace_partitions(by_date, flagged(table.read_partitions(by_date)).where("erased IS NULL"))
+    if by_date and users.fits_broadcast and sessions.fits_broadcast:
+        table.filter_partitions(by_date, remaining)
+    elif by_date:
+        table.replace_partitions(by_date, remaining(table.read_partitions(by_date)))
     return sum(by_date.values())

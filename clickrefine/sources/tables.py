@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrefine.folders import Folder
-from clickrefine.operators.layout import dated_layout, sorted_layout
+from clickrefine.operators.layout import dated_layout, in_place, sorted_layout
 from clickrefine.schema import RAW_SCHEMA, SILVER_SCHEMA
-from clickrefine.scratch import new_folder
+from clickrefine.scratch import COMPRESSION, new_folder, sortable_splits
 from clickrefine.sources.cursor import Mark
 
 Step = Callable[[DataFrame], DataFrame]
@@ -113,7 +113,7 @@ class ParquetTable:
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    layout: Step | None = None
+    layout: Step | None = dataclasses.field(default=None, compare=False)
     conversion: Step | None = None
 
     def check(self) -> None:
@@ -212,6 +212,15 @@ class ParquetTable:
                 kept.append(write._replace(partitions=rest, whole=False))
         return self._write(rows, latest, "patch", batch, kept)
 
+    def filter_partitions(self, values: Collection[object], keep: Step) -> int:
+        """Leave in some partitions only the rows that pass `keep`, a step that must not shuffle them.
+
+        Each file is rewritten on its own, which preserves the layout without arranging the rows again.
+        """
+        table = dataclasses.replace(self, layout=in_place(self.layout))
+        with sortable_splits(self.spark, file_by_file=True):
+            return table.replace_partitions(values, keep(self.read_partitions(values)))
+
     def store_batch(self, rows: DataFrame, start: Mark, end: Mark, full: bool) -> int:
         if not full and self.has_batch(end.next_batch):
             raise RuntimeError(f"Mark {start.name} is several batches behind {self.path}; restore its store.")
@@ -229,7 +238,8 @@ class ParquetTable:
             rows = self.layout(rows)
         # Counted last: earlier, the sampling pass of a range layout would be counted as well.
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by).parquet(folder)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by)
+        writer.parquet(folder, compression=COMPRESSION)
         if expected is not None and (stored := self._scan([folder]).count()) != expected:
             raise RowCountMismatch(f"{self.path} is unchanged: wrote {stored} rows, not {expected}.")
         if latest.batch and not self._labels().has(_label_file(latest.batch)):

@@ -4,10 +4,11 @@ from unittest.mock import patch
 
 import pytest
 
+from clickrefine.plans.maintenance import layout_report
 from clickrefine.plans.retention import erase_users, expire, summary_table, totals_by_tier
 from clickrefine.sources.tables import ParquetTable, raw_table, silver_table
 from tests.builders import at, event, frame, raw_frame, silver_frame, values
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, shuffles_of
 
 MONDAY, TUESDAY = at().date(), at(days=1).date()
 
@@ -53,3 +54,15 @@ def test_an_erasure_takes_the_user_and_the_anonymous_events_of_their_sessions(sp
     for table in (raw, silver):
         assert values(spark.read.parquet(*table.read().inputFiles()), "product_id") == [2, 2, 2]
     assert erase_users(raw, silver, requests).raw_rows == 0
+
+
+def test_an_erasure_keeps_the_order_of_files_without_shuffling_events(spark, silver, tmp_path, written_plans):
+    raw = raw_table(spark, str(tmp_path / "raw"))
+    events = [event("view", at(minutes=-n), user_id=n % 3 + 1) for n in range(30)]
+    raw.append(raw_frame(spark, events))
+    silver.append(silver_frame(spark, [*events, event(user_id=None)]))
+    written_plans.clear()
+    erasure = erase_users(raw, silver, frame(spark, "user_id int", [[1]]))
+    assert (erasure.raw_rows, erasure.silver_rows) == (10, 11)
+    assert shuffles_of("brand", written_plans) == 0
+    assert_rows(layout_report(silver).select("row_count", "out_of_order", "file_count"), [(20, 0, 1)])
