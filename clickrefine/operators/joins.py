@@ -36,9 +36,14 @@ class Salting:
     @classmethod
     def of(cls, facts: DataFrame, keys: Sequence[str]) -> "Salting":
         """Find the hot keys of `facts`, in one pass of a frequent-items sketch."""
+        return cls.with_total(facts, keys)[0]
+
+    @classmethod
+    def with_total(cls, facts: DataFrame, keys: Sequence[str]) -> tuple["Salting", int]:
+        """`of`, and the number of facts from the same pass."""
         hashes = facts.select(F.xxhash64(*keys).alias("key"))
         frequent, total = hashes.agg(F.expr(f"approx_top_k(key, {HOT_KEYS})"), F.count("*")).first()
-        return cls(keys, [key for key, count in frequent if count > max(HOT_ROWS, total / HOT_KEYS)])
+        return cls(keys, [key for key, count in frequent if count > max(HOT_ROWS, total / HOT_KEYS)]), total
 
     @classmethod
     def of_counts(cls, counts: Staged, keys: Sequence[str], count: str) -> "Salting":

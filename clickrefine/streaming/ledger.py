@@ -1,7 +1,7 @@
 """A stream's memory of every distinct event, for jobs that may drop nothing for lateness.
 
 Without a watermark, Spark's state store would keep all events ever seen on the executors, and would
-send every copy of a hot event to one task. A table in date folders does neither: copies collapse
+send every copy of a hot event to one task. A table in date folders does neither: such copies collapse
 before the shuffle, and a micro-batch reads only the dates that it touches.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickrefine.operators.copies import aggregate_copies
 from clickrefine.schema import RAW_SCHEMA
 from clickrefine.sources.tables import raw_table
 
@@ -33,7 +34,7 @@ class EventLedger:
             recorded = self._table.read_partitions(_dates_near(events, margin))
             copies = copies.unionByName(recorded.withColumn("is_new", F.lit(False)))
         # An aggregate, because Spark may move an anti join below the step that collapses the copies.
-        return copies.groupBy(*self._columns).agg(F.bool_and("is_new").alias("is_new"))
+        return aggregate_copies(copies, self._columns, F.bool_and("is_new").alias("is_new"))
 
     def record(self, compared: DataFrame, batch: str) -> None:
         """Add the new ones among the events that `compare` returned."""

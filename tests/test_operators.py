@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrefine.operators.cooccurrence import shared_baskets, stripes
+from clickrefine.operators.copies import aggregate_copies
 from clickrefine.operators.joins import Salting, asof_join, lookup
 from clickrefine.operators.multiset import missing_rows, numbered_copies
 from clickrefine.operators.ranking import number_by_frequency, top_per_group
@@ -148,3 +149,11 @@ def test_numbers_by_frequency_have_no_gaps(spark, draw):
     rows = number_by_frequency(counts, "key", "n", "place").orderBy("place").collect()
     assert [row.place for row in rows] == list(range(1, 301))
     assert [row.n for row in rows] == sorted((row.n for row in rows), reverse=True)
+
+
+def test_copies_are_counted_in_floods_and_with_nulls(spark, draw, at_any_size):
+    rows = [(draw.choice([None, at(minutes=draw.randrange(900))]), draw.choice([None, "", "a"])) for _ in range(200)]
+    rows += [(at(), "flood")] * 300
+    events = frame(spark, "event_time timestamp_ntz, user_session string", rows)
+    counted = aggregate_copies(events, events.columns, F.count("*").alias("copies"))
+    assert_rows(counted, [(*row, copies) for row, copies in Counter(rows).items()])
