@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clickrefine.functions.events import session_key
+from clickrefine.operators.copies import aggregate_copies
 from clickrefine.operators.joins import lookup
 from clickrefine.schema import RAW_COLUMNS
 
@@ -50,9 +51,8 @@ def _profile(rows: DataFrame, name: str) -> DataFrame:
 
 def collapse_copies(raw: DataFrame) -> DataFrame:
     """One row per distinct event, with its number of copies and the first and last load that had one."""
-    return raw.groupBy(*RAW_COLUMNS).agg(
-        F.count("*").alias("copies"), F.min("load_no").alias("first_load"), F.max("load_no").alias("last_load")
-    )
+    loads = F.min("load_no").alias("first_load"), F.max("load_no").alias("last_load")
+    return aggregate_copies(raw, RAW_COLUMNS, F.count("*").alias("copies"), *loads)
 
 
 def conflicting_attributes(raw: DataFrame) -> DataFrame:

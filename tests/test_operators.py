@@ -13,8 +13,9 @@ from clickrefine.operators.joins import Salting, asof_join, lookup
 from clickrefine.operators.multiset import missing_rows, numbered_copies
 from clickrefine.operators.ranking import number_by_frequency, top_per_group
 from clickrefine.operators.running import running, with_rows_below
+from clickrefine.quality.profiling import collapse_copies
 from clickrefine.scratch import stage
-from tests.builders import at, frame
+from tests.builders import at, event, frame, raw_frame
 from tests.comparison import assert_rows, plan_of
 
 
@@ -157,3 +158,10 @@ def test_copies_are_counted_in_floods_and_with_nulls(spark, draw, at_any_size):
     events = frame(spark, "event_time timestamp_ntz, user_session string", rows)
     counted = aggregate_copies(events, events.columns, F.count("*").alias("copies"))
     assert_rows(counted, [(*row, copies) for row, copies in Counter(rows).items()])
+
+
+def test_collapsed_events_of_a_visit_stay_together(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    events = raw_frame(spark, [event(product_id=n, load_no=load) for n in range(50) for load in (1, 3)])
+    found = collapse_copies(events).select("copies", "first_load", "last_load", F.spark_partition_id())
+    assert_rows(found, [(2, 1, 3, 0)] * 50)
