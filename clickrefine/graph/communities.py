@@ -1,12 +1,14 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrefine.graph.components import relabel
-from clickrefine.operators.joins import lookup
+from clickrefine.graph.resident import join_strategy, resident
+from clickrefine.operators.joins import Salting
 from clickrefine.scratch import Staged, stage
 
 # The share of the nodes with a better community that move in one sweep. Were it all, two could swap for ever.
@@ -44,65 +46,83 @@ def _move_nodes(graph: Staged, members: Staged, tolerance: float) -> Staged | No
     Moves that are each good can be bad together. So a sweep is kept only if the modularity measured after it is
     higher, and is otherwise tried again with half as many nodes, down to the `keenest` one alone.
     """
-
-    def assessed(rows: Staged) -> Staged:
-        keenest = F.max_by("node", F.struct("gain", "node"))
-        return stage(_best_moves(graph, rows), modularity=F.sum("fit") / 2, promise=F.sum("gain"), keenest=keenest)
-
-    first = best = assessed(members)
-    share, sweeps = MOVING_SHARE, count()
-    while best.measures["promise"] > tolerance and share * best.row_count > 0.01:
-        trial = assessed(best.bounding(_moved(best, graph.measures["total"], share, next(sweeps))))
-        if trial.measures["modularity"] > best.measures["modularity"] + 1e-12:
-            best, share = trial, min(2 * share, MOVING_SHARE)
-        else:
-            share /= 2
+    total, strategy = graph.measures["total"], join_strategy(members)
+    # Two links of no weight lead from each node to its present community and to the one that it started in.
+    own = members.rows.selectExpr("node", "node AS neighbour", "0 AS weight", "explode(array(false, true)) AS homeward")
+    links = graph.rows.where(F.col("node") != F.col("neighbour")).withColumn("homeward", F.lit(False)).unionByName(own)
+    hubs = Salting.of(graph.rows, ["node"])
+
+    with resident(links, "neighbour", members) as meet:
+
+        def assessed(rows: DataFrame) -> Staged:
+            keenest = F.max_by("node", F.struct("gain", "node"))
+            moves = _best_moves(meet, _with_volumes(rows, strategy), hubs, float(total), strategy)
+            return stage(moves, modularity=F.sum("fit") / 2, promise=F.sum("gain"), keenest=keenest)
+
+        first = best = assessed(members.rows)
+        share, sweeps = MOVING_SHARE, count()
+        while best.measures["promise"] > tolerance and share * best.row_count > 0.01:
+            trial = assessed(_moved(best, total, share, next(sweeps), strategy))
+            if trial.measures["modularity"] > best.measures["modularity"] + 1e-12:
+                best, share = trial, min(2 * share, MOVING_SHARE)
+            else:
+                share /= 2
     return None if best is first else best
 
 
-def _moved(moves: Staged, total: int, share: float, sweep: int) -> DataFrame:
+def _moved(moves: Staged, total: int, share: float, sweep: int, strategy: str) -> DataFrame:
     """The members after a hashed `share` of the nodes have made their best move.
 
     A community loses its appeal as it grows. Where more nodes are drawn to one than would still want to join it,
     as to a hub that everything links to, correspondingly fewer move.
     """
     drawn = F.sum(F.when(F.col("gain") > 0, F.col("degree"))).alias("drawn")
-    demand = moves.bounding(moves.rows.groupBy("option").agg(drawn))
+    demand = moves.rows.groupBy("option").agg(drawn).hint(strategy)
     room = F.col("gain") * float(total) ** 2 / (2 * F.col("degree"))
     chance = share * F.least(F.lit(1.0), (room / 2 + F.col("degree")) / F.col("drawn"))
     lot = F.xxhash64("node", F.lit(sweep)) / 2.0**64 + 0.5
     moving = (F.col("gain") > 0) & (lot < chance) | (F.col("node") == moves.measures["keenest"])
     community = F.when(moving, F.col("option")).otherwise(F.col("community"))
-    return lookup(moves.rows, demand, ["option"]).select("node", community.alias("community"), "degree")
+    return moves.rows.join(demand, "option").select("node", community.alias("community"), "degree")
+
+
+def _with_volumes(members: DataFrame, strategy: str) -> DataFrame:
+    """Add the `volume` and `size` of each member's community, and those of its home, which it started in."""
+    sizes = members.groupBy("community").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
+    homes = sizes.toDF("node", "home_volume", "home_size")
+    joined = members.join(sizes.hint(strategy), "community").join(homes.hint(strategy), "node", "left")
+    return stage(joined.fillna(0, ["home_volume", "home_size"])).rows
 
 
-def _best_moves(graph: Staged, members: Staged) -> DataFrame:
+def _best_moves(
+    meet: Callable[[DataFrame], DataFrame], members: DataFrame, hubs: Salting, total: float, strategy: str
+) -> DataFrame:
     """Each member with its `fit` to its community, its best `option`, and the modularity that moving would `gain`.
 
     Half the sum of the fits differs from the modularity by a constant. A node may always return to the community
     that it started in, which may stand empty. Of two lone nodes only the smaller may join the other.
+
+    Each link learns all about its neighbour's community where it lies, and is then shuffled once, to its node.
     """
-    total = float(graph.measures["total"])
-    sizes = members.rows.groupBy("community").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
-    volumes = members.bounding(sizes)
-    outward = graph.rows.where(F.col("node") != F.col("neighbour"))
+    offers = meet(members.withColumnRenamed("node", "neighbour").drop("degree")).selectExpr(
+        "node",
+        "weight",
+        "if(homeward, node, community) AS option",
+        "if(homeward, home_volume, volume) AS option_volume",
+        "if(homeward, home_size, size) = 1 AS option_is_lone",
+    )
     ties = (
-        lookup(outward, members.narrowed("node", "community").renamed("neighbour", "option"), ["neighbour"])
-        .select("node", "option", "weight")
-        .union(members.rows.select("node", F.explode(F.array("community", "node")), F.lit(0)))
-        .groupBy("node", "option")
+        hubs.spread(offers, by=F.xxhash64("option"))
+        .repartition(*hubs.join_keys)
+        .groupBy(*hubs.join_keys, "option", "option_volume", "option_is_lone")
         .agg(F.sum("weight").alias("weight"))
     )
-    if not members.fits_broadcast:
-        # Each of the next joins would otherwise compute the ties again, to look for hot keys.
-        ties = stage(ties).rows
-    options = lookup(lookup(ties, members, ["node"]), volumes, ["community"])
-    options = lookup(options, volumes.renamed("option", "option_volume", "option_size"), ["option"], "left")
-    options = options.fillna(0, ["option_volume", "option_size"])
+    choosers = hubs.replicate(members.select("node", "community", "degree", "volume"))
+    options = ties.join(choosers.hint(strategy), hubs.join_keys)
 
     stays = F.col("option") == F.col("community")
     others_volume = F.col("option_volume") - F.when(stays, F.col("degree")).otherwise(0)
-    both_alone = F.expr("volume = degree AND option_size = 1")
+    both_alone = F.expr("volume = degree AND option_is_lone")
     return (
         options.where(~both_alone | F.expr("(option_volume, option) >= (volume, community)"))
         .withColumn("fit", 2 / total * (F.col("weight") - F.col("degree") * (others_volume / total)))

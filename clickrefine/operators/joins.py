@@ -56,11 +56,12 @@ class Salting:
     def join_keys(self) -> list[str]:
         return [*self.keys, "_salt"] if self.hot_hashes else list(self.keys)
 
-    def spread(self, facts: DataFrame) -> DataFrame:
-        """Give each fact one salt."""
+    def spread(self, facts: DataFrame, by: Column | None = None) -> DataFrame:
+        """Give each fact one salt. Facts that agree in the number `by`, if one is given, get the same."""
         if not self.hot_hashes:
             return facts
-        return facts.withColumn("_salt", F.spark_partition_id() % self._salts())
+        number = F.spark_partition_id() if by is None else by
+        return facts.withColumn("_salt", F.pmod(number, self._salts()).cast("int"))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Give each dimension row every salt of its key."""

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ from clickrefine.graph.communities import find_communities
 from clickrefine.graph.components import connected_components
 from clickrefine.graph.walks import absorption_chances, page_rank
 from tests.builders import at, event, frame, silver_frame
-from tests.comparison import ask
+from tests.comparison import ask, shuffles_of
 
 VIEW_STEPS = """
     SELECT product_id AS source, category_id,
@@ -157,3 +158,13 @@ def test_each_purchase_chance_is_the_mean_over_its_moves(spark, awkward_dir):
 )
 def test_no_events_give_no_rows(spark, job):
     assert job(silver_frame(spark, [])).collect() == []
+
+
+def test_a_sweep_shuffles_the_links_once_and_does_not_stage_them(spark, as_if_huge, written_plans):
+    found = find_communities(frame(spark, "a bigint, b bigint, weight bigint", [(1, 2, 1)]))
+    assert groups_of(found, "community") == [[1, 2]]
+    with_ties = [plan for plan in written_plans if "option#" in plan and "weight#" in plan]
+    assert with_ties
+    for plan in with_ties:
+        assert "gain#" in plan
+        assert len(re.findall(r"\) Exchange\nInput (?=.*\boption#).*\bweight#", plan)) == 1
