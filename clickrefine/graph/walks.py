@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrefine.operators.joins import Salting, lookup
+from clickrefine.graph.resident import resident
+from clickrefine.operators.joins import lookup
 from clickrefine.scratch import Staged, stage
 
 STEPS_PER_CHECK = 6
@@ -62,7 +63,7 @@ def absorption_chances(states: DataFrame, steps: DataFrame, tolerance: float = 1
     state = stage(start, residual=_length("value"), solution=_length("chance"))
     terms = steps.selectExpr("next_node AS source", "node AS target", "chance AS weight")
     directions = DIRECTIONS
-    with _stationary(terms, terms, state) as meet:
+    with _stationary(terms, state) as meet:
         while state.row_count and (residual := state.measures["residual"]) > tolerance * state.measures["solution"]:
             goal = max(residual * _RUN_REDUCTION, tolerance * state.measures["solution"] / 2)
             improved = _reduce_residual(state, meet, directions, goal).withColumn("value", F.col("chance"))
@@ -116,27 +117,10 @@ def _length(name: str) -> Column:
 
 
 @contextmanager
-def _stationary(matrix: DataFrame, terms: DataFrame, values: Staged) -> Iterator[Meeting]:
-    """Keep `matrix`, which consists mostly of `terms`, in place for many multiplications.
-
-    Rows like `values` are broadcast to it if their measured size allows. Otherwise the matrix is partitioned
-    by source once, hubs salted, and the values meet it there.
-    """
-    if values.fits_broadcast:
-        salting, strategy = Salting(["source"], hot_hashes=[]), "broadcast"
-    else:
-        salting, strategy = Salting.of(terms, ["source"]), "shuffle_hash"
-        matrix = salting.spread(matrix).repartition(*salting.join_keys)
-
-    def meet(rows: DataFrame) -> DataFrame:
-        sources = salting.replicate(rows.selectExpr("node AS source", "value"))
-        return matrix.join(sources.hint(strategy), salting.join_keys)
-
-    matrix.persist()
-    try:
-        yield meet
-    finally:
-        matrix.unpersist()
+def _stationary(matrix: DataFrame, values: Staged) -> Iterator[Meeting]:
+    """Keep `matrix` in place for many multiplications with rows like `values`."""
+    with resident(matrix, "source", values) as meet:
+        yield lambda rows: meet(rows.selectExpr("node AS source", "value"))
 
 
 @contextmanager
@@ -146,7 +130,7 @@ def _affine_map(terms: DataFrame, constants: Staged) -> Iterator[Callable[[DataF
     A node's constant travels on a term to itself, which also yields its `previous` value without another join.
     """
     own_terms = constants.rows.selectExpr("node AS source", "node AS target", "value AS constant")
-    with _stationary(terms.unionByName(own_terms, allowMissingColumns=True), terms, constants) as meet:
+    with _stationary(terms.unionByName(own_terms, allowMissingColumns=True), constants) as meet:
 
         def advance(values: DataFrame, scale: float) -> DataFrame:
             value = F.sum(F.coalesce(scale * F.col("constant"), F.col("weight") * F.col("value"))).alias("value")

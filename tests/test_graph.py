@@ -168,3 +168,11 @@ def test_a_sweep_shuffles_the_links_once_and_does_not_stage_them(spark, as_if_hu
     for plan in with_ties:
         assert "gain#" in plan
         assert len(re.findall(r"\) Exchange\nInput (?=.*\boption#).*\bweight#", plan)) == 1
+
+
+def test_page_rank_does_not_broadcast_many_values_at_every_step(spark, written_plans):
+    size = 40_000
+    ring = spark.range(size).selectExpr("id AS source", f"(id + 1) % {size} AS target", "1 AS weight")
+    scores = page_rank(spark.range(size).toDF("node"), ring)
+    assert tuple(scores.agg(F.min("score"), F.max("score")).first()) == pytest.approx((1 / size, 1 / size))
+    assert shuffles_of("value", written_plans, "BroadcastExchange") == 0
