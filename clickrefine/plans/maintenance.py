@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrefine.operators.clean import heavy_sessions, without_sessions
-from clickrefine.operators.multiset import missing_rows
+from clickrefine.operators.multiset import few_missing_rows
 from clickrefine.operators.refine import refine, valid_events
 from clickrefine.schema import RAW_COLUMNS, SESSION_CAP
 from clickrefine.scratch import Staged, stage
@@ -69,7 +69,7 @@ def backfill(
     stored = without_sessions(mark.rows_not_above(silver.read_above(start)), heavy)
     differing = _daily_checksums(wanted).subtract(_daily_checksums(stored))
     on_those_dates = F.col("event_date").isin([day["event_date"] for day in differing.collect()])
-    lacking = missing_rows(*(rows.where(on_those_dates).select(*RAW_COLUMNS) for rows in (wanted, stored)))
+    lacking = few_missing_rows(*(rows.where(on_those_dates).select(*RAW_COLUMNS) for rows in (wanted, stored)))
     added = stage(refine(lacking, session_cap=None))
     if added.row_count:
         silver.append(added.rows)

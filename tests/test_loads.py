@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from clickrefine.operators import multiset
 from clickrefine.operators.enrich import truncate_times
 from clickrefine.operators.multiset import missing_rows
 from clickrefine.operators.refine import refine
@@ -337,3 +338,12 @@ def test_a_lookback_compares_only_the_rows_that_may_be_stored(spark, in_files, m
         load_with_lookback(views_at(spark, 1, 2, 2, 3, 4), silver, marks, dropped, timedelta(hours=5))
     assert compare.call_args.args[0].count() == 3
     assert values(silver.read(), "event_time") == [at(hours=hour) for hour in (1, 2, 2, 3, 4)]
+
+
+def test_one_late_event_does_not_make_a_backfill_shuffle_its_whole_date(spark, in_files, marks):
+    _, silver = in_files
+    load_silver(views_at(spark, *range(1, 10)), silver, marks)
+    with patch.object(multiset, "numbered_copies", wraps=multiset.numbered_copies) as repeat:
+        added = backfill(views_at(spark, *range(10)), silver, marks.get())
+    assert values(added.rows, "event_time") == [at()]
+    assert repeat.call_args.args[0].count() == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickrefine.operators.cooccurrence import shared_baskets, stripes
 from clickrefine.operators.copies import aggregate_copies
 from clickrefine.operators.joins import Salting, asof_join, lookup
-from clickrefine.operators.multiset import missing_rows, numbered_copies
+from clickrefine.operators.multiset import few_missing_rows, missing_rows, numbered_copies
 from clickrefine.operators.ranking import number_by_frequency, top_per_group
 from clickrefine.operators.running import running, with_rows_below
 from clickrefine.quality.profiling import collapse_copies
@@ -165,3 +165,9 @@ def test_collapsed_events_of_a_visit_stay_together(spark, configure):
     events = raw_frame(spark, [event(product_id=n, load_no=load) for n in range(50) for load in (1, 3)])
     found = collapse_copies(events).select("copies", "first_load", "last_load", F.spark_partition_id())
     assert_rows(found, [(2, 1, 3, 0)] * 50)
+
+
+def test_few_missing_rows_counts_copies_and_tells_where_a_null_is(spark, at_any_size):
+    wanted = frame(spark, "a string, b string", [("x", None), ("y", "y"), *[("z", "z")] * 5])
+    present = frame(spark, "a string, b string", [(None, "x"), ("y", "y"), ("y", "y"), ("z", "z")])
+    assert_rows(few_missing_rows(wanted, present), [("x", None), *[("z", "z")] * 4])
