@@ -1,16 +1,21 @@
 """Keeping the stored tables in order: count checks, backfills, compaction and a fresh start."""
 
 import logging
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from clickrefine.operators.clean import heavy_sessions, without_sessions
 from clickrefine.operators.multiset import few_missing_rows
 from clickrefine.operators.refine import refine, valid_events
-from clickrefine.schema import RAW_COLUMNS, SESSION_CAP
+from clickrefine.schema import RAW_COLUMNS, SESSION_CAP, extended
 from clickrefine.scratch import Staged, stage
 from clickrefine.sources.cursor import MARK_NAME, Mark
 from clickrefine.sources.marks import MarkStore
@@ -98,14 +103,37 @@ def layout_report(silver: ParquetTable) -> DataFrame:
     key = F.struct("event_time", "product_id")
     as_stored = Window.partitionBy("file_path").orderBy("row_index")
     return (
-        silver.read_located()
+        _ends_of_ordered_runs(silver.read_located())
         .withColumn("misplaced", key < F.lag(key).over(as_stored))
         .groupBy("event_date")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("rows").alias("row_count"),
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.count_if("misplaced").alias("out_of_order"),
             F.count_distinct("file_path").alias("file_count"),
         )
     )
+
+
+def _ends_of_ordered_runs(located: DataFrame) -> DataFrame:
+    """The first and last row of each run that is stored in order. Each counts the `rows` from it up to the next.
+
+    The rows in between are checked by the task that reads them, so a file that is in order sends on next to nothing.
+    """
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            row, earlier = batch.slice(1), batch.slice(0, len(batch) - 1)
+
+            def holds(comparison: Callable[[pa.Array, pa.Array], pa.Array], name: str) -> np.ndarray:
+                return comparison(row[name], earlier[name]).fill_null(False).to_numpy(zero_copy_only=False)
+
+            adjoins = holds(pc.equal, "file_path") & (np.diff(batch["row_index"].to_numpy()) == 1)
+            ties_in_order = holds(pc.equal, "event_time") & holds(pc.greater_equal, "product_id")
+            follows = adjoins & holds(pc.equal, "event_date") & (holds(pc.greater, "event_time") | ties_in_order)
+            kept = np.flatnonzero(~(np.append(False, follows) & np.append(follows, False)))
+            yield batch.take(kept).append_column("rows", pa.array(np.diff(kept, append=len(batch))))
+
+    keys = located.select("file_path", "row_index", "event_date", "event_time", "product_id")
+    return keys.mapInArrow(ends, extended(keys.schema.toNullable(), rows=LongType()))

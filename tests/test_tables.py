@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 from pathlib import Path
 from unittest.mock import MagicMock, patch
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickrefine.operators.refine import refine
 from clickrefine.plans.loads import load_silver
-from clickrefine.plans.maintenance import compact, layout_report
+from clickrefine.plans.maintenance import _ends_of_ordered_runs, compact, layout_report
 from clickrefine.plans.queries import incremental_load
 from clickrefine.schema import ARRIVAL_SCHEMA, SILVER_SCHEMA
 from clickrefine.scratch import shared_folder, stage, stage_outcome, temporary_stages
@@ -237,3 +238,19 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_the_layout_report_shuffles_only_the_ends_of_an_ordered_file(spark, tmp_path):
+    silver = silver_table(spark, str(tmp_path))
+    silver.replace(silver_frame(spark, [event("view", at(seconds=n // 2), product_id=n % 3) for n in range(500)]))
+    assert_rows(_ends_of_ordered_runs(silver.read_located()).select("row_index", "rows"), [(0, 499), (499, 1)])
+
+
+def test_the_layout_report_finds_disorder_within_and_between_batches(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    draw = random.Random(7)
+    keys = [(at(seconds=n // 4 - (draw.random() < 0.1)), draw.choice([n, n, 0])) for n in range(300)]
+    table = ParquetTable(spark, str(tmp_path), SILVER_SCHEMA)
+    table.append(silver_frame(spark, [event("view", time, product_id=item) for time, item in keys]).coalesce(1))
+    misplaced = sum(later < earlier for earlier, later in pairwise(keys))
+    assert_rows(layout_report(table), [(at().date(), 300, min(keys)[0], max(keys)[0], misplaced, 1)])
