@@ -22,12 +22,14 @@ def dated_layout(events: DataFrame) -> DataFrame:
     return _dated(events).hint("rebalance", "event_date")
 
 
-def sorted_layout(silver: DataFrame) -> DataFrame:
+def sorted_layout(silver: DataFrame, row_count: int | None = None) -> DataFrame:
     """Order by time, then product, within files and across them. Spark scans once more to find the ranges.
 
+    Their number follows `row_count`, which is counted unless given, so that a task's sort does not grow with the table.
     The input partition breaks ties, which lets a flood of identical events spread over several tasks.
     """
-    ranges = silver.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*SILVER_ORDER, "_origin")
+    tasks = _tasks(silver.sparkSession, silver.count() if row_count is None else row_count)
+    ranges = silver.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, *SILVER_ORDER, "_origin")
     return _sorted(ranges.drop("_origin"))
 
 
@@ -63,9 +65,9 @@ class TimeRanges:
 
         Rows that need more tasks than the quantiles can balance are left to `sorted_layout` after all.
         """
-        tasks = self._tasks(silver.sparkSession)
+        tasks = _tasks(silver.sparkSession, self.row_count)
         if 2 * tasks > _QUANTILES:
-            return sorted_layout(silver)
+            return sorted_layout(silver, self.row_count)
         starts = np.take(self.quantiles, np.arange(tasks) * _QUANTILES // tasks)
         seconds, firsts, spans = np.unique(starts, return_index=True, return_counts=True)
         second, first, span = (f"from_json('{row.tolist()}', 'array<bigint>')" for row in (seconds, firsts, spans))
@@ -79,8 +81,9 @@ class TimeRanges:
         dealt = placed.selectExpr(*silver.columns, f"int({first}[_at] + {within_span}) AS _task")
         return dealt.repartitionById(tasks, "_task").drop("_task").sortWithinPartitions(*SILVER_ORDER)
 
-    def _tasks(self, spark: SparkSession) -> int:
-        size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-        task_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
-        to_fill_the_cores = min(spark.sparkContext.defaultParallelism, self.row_count / _ROWS_WORTH_A_TASK)
-        return math.ceil(max(self.row_count * _ROW_BYTES / task_bytes, to_fill_the_cores))
+
+def _tasks(spark: SparkSession, row_count: int) -> int:
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+    to_fill_the_cores = min(spark.sparkContext.defaultParallelism, row_count / _ROWS_WORTH_A_TASK)
+    return math.ceil(max(row_count * _ROW_BYTES / task_bytes, to_fill_the_cores, 1))

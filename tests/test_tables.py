@@ -254,3 +254,11 @@ def test_the_layout_report_finds_disorder_within_and_between_batches(spark, tmp_
     table.append(silver_frame(spark, [event("view", time, product_id=item) for time, item in keys]).coalesce(1))
     misplaced = sum(later < earlier for earlier, later in pairwise(keys))
     assert_rows(layout_report(table), [(at().date(), 300, min(keys)[0], max(keys)[0], misplaced, 1)])
+
+
+def test_the_number_of_sorted_ranges_follows_the_rows(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 50_000)
+    configure("spark.sql.shuffle.partitions", 2)
+    silver = silver_table(spark, str(tmp_path))
+    silver.replace(silver_frame(spark, [event("view", at(seconds=n)) for n in range(5000)]))
+    assert max(values(silver.read_located().groupBy("file_path").count(), "count")) < 1000
