@@ -5,7 +5,7 @@ but stay on disk until the owner of the storage removes the table's `unused_fold
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -90,31 +90,53 @@ def erase_users(raw: ParquetTable, silver: ParquetTable, requests: DataFrame) ->
     finds the same sessions when it is repeated.
     """
     users = stage(requests.where(has_user()).select(F.col("user_id").cast("long").alias("user_id")).distinct())
-    own_events = lookup(raw.read().where(has_session()), users, ["user_id"], "left_semi", rarely_found=True)
-    own_sessions = stage(own_events.select("user_session").distinct())
+    tally = _tally_candidates(raw, silver, users)
+    own_visits = tally.rows.where(F.col("in_raw") & F.col("of_user") & has_session())
+    own_sessions = tally.bounding(own_visits.select("user_session").distinct())
     # Only the few sessions with an anonymous event can erase more than the users' ids do.
-    visitors = raw.read().select("user_id", "user_session").unionByName(silver.read().select("user_id", "user_session"))
-    anonymous = visitors.where(has_session() & ~has_user().eqNullSafe(True)).select("user_session")
+    anonymous = tally.rows.where("of_user IS NULL").select("user_session")
     sessions = stage(lookup(anonymous, own_sessions, ["user_session"], "left_semi", rarely_found=True).distinct())
-    silver_rows, raw_rows = (_erase(table, users, sessions) for table in (silver, raw))
+
+    erased = _flagged(tally.rows, sessions, "of_session").where("of_user OR of_session")
+    raw_dates, silver_dates = {}, {}
+    for in_raw, day, rows in erased.groupBy("in_raw", F.col("day").cast("string")).agg(F.sum("count")).collect():
+        (raw_dates if in_raw else silver_dates)[day] = rows
+    _erase(silver, silver_dates, users, sessions)
+    _erase(raw, raw_dates, users, sessions)
+
+    raw_rows, silver_rows = sum(raw_dates.values()), sum(silver_dates.values())
     erasure = Erasure(raw_rows, silver_rows, [*raw.unused_folders(), *silver.unused_folders()])
     log.info("Erased %d raw rows and %d silver rows", raw_rows, silver_rows)
     return erasure
 
 
-def _erase(table: ParquetTable, users: Staged, sessions: Staged) -> int:
-    def flagged(events: DataFrame) -> DataFrame:
-        for keys, flag in ((users, "of_user"), (sessions, "of_session")):
-            marked = replace(keys, rows=keys.rows.withColumn(flag, F.lit(True)))
-            events = lookup(events, marked, keys.rows.columns, "left")
-        return events.withColumn("erased", F.when(has_user(), F.col("of_user")).otherwise(F.col("of_session")))
+def _tally_candidates(raw: ParquetTable, silver: ParquetTable, users: Staged) -> Staged:
+    """Count the events that may have to go, per table, day and session: those `of_user`, and anonymous ones.
+
+    This one scan shows the sessions to erase, the dates to rewrite and the number of rows that each loses.
+    """
+    raw_events, silver_events = (
+        table.read().select(F.lit(in_raw).alias("in_raw"), "event_time", "user_id", "user_session")
+        for table, in_raw in ((raw, True), (silver, False))
+    )
+    events = _flagged(raw_events.unionByName(silver_events), users, "of_user")
+    candidates = events.where(F.when(has_user(), F.col("of_user")).otherwise(has_session()))
+    day = F.col("event_time").cast("date").alias("day")
+    return stage(candidates.groupBy("in_raw", day, "user_session", "of_user").count())
+
 
+def _erase(table: ParquetTable, dates: Collection[str | None], users: Staged, sessions: Staged) -> None:
     def remaining(events: DataFrame) -> DataFrame:
-        return flagged(events).where("erased IS NULL")
-
-    by_date = dict(flagged(table.read()).where("erased").groupBy(F.expr("string(date(event_time))")).count().collect())
-    if by_date and users.fits_broadcast and sessions.fits_broadcast:
-        table.filter_partitions(by_date, remaining)
-    elif by_date:
-        table.replace_partitions(by_date, remaining(table.read_partitions(by_date)))
-    return sum(by_date.values())
+        flagged = _flagged(_flagged(events, users, "of_user"), sessions, "of_session")
+        return flagged.where(F.when(has_user(), F.col("of_user")).otherwise(F.col("of_session")).isNull())
+
+    if dates and users.fits_broadcast and sessions.fits_broadcast:
+        table.filter_partitions(dates, remaining)
+    elif dates:
+        table.replace_partitions(dates, remaining(table.read_partitions(dates)))
+
+
+def _flagged(rows: DataFrame, keys: Staged, flag: str) -> DataFrame:
+    """Add the column `flag`: true for the rows that match one of `keys`, null for the others."""
+    marked = replace(keys, rows=keys.rows.withColumn(flag, F.lit(True)))
+    return lookup(rows, marked, keys.rows.columns, "left")

@@ -67,6 +67,11 @@ def shuffles_of(column: str, plans: Iterable[str], node: str = "Exchange") -> in
     return len(re.findall(rf"\) {node}\nInput .*\b{column}#", "".join(plans)))
 
 
+def scans_of(path: str, plans: Iterable[str]) -> int:
+    """How many scans of `plans` read files at or below `path`."""
+    return len(re.findall(rf"Location: .*{re.escape(path)}\b", "".join(plans)))
+
+
 def assert_scalable_plan(result: DataFrame, earlier_plans: Iterable[str] = ()) -> None:
     """No join of every row with every other, and no Python called row by row."""
     plans = "".join([plan_of(result), *earlier_plans])

@@ -82,6 +82,24 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch, configure, written_plans) -> list[str]:
+    """`written_plans`, and also the plan of everything that is collected, counted or tested for rows."""
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    frame_type = type(spark.range(0))
+
+    def recording(action):
+        def record_and_run(rows):
+            written_plans.append(plan_of(rows))
+            return action(rows)
+
+        return record_and_run
+
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+    return written_plans
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch, configure):
     """Lowers every size limit, so that small inputs take the paths that are meant for large ones."""

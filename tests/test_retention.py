@@ -5,10 +5,10 @@ from unittest.mock import patch
 import pytest
 
 from clickrefine.plans.maintenance import layout_report
-from clickrefine.plans.retention import erase_users, expire, summary_table, totals_by_tier
+from clickrefine.plans.retention import Erasure, erase_users, expire, summary_table, totals_by_tier
 from clickrefine.sources.tables import ParquetTable, raw_table, silver_table
 from tests.builders import at, event, frame, raw_frame, silver_frame, values
-from tests.comparison import assert_rows, shuffles_of
+from tests.comparison import assert_rows, scans_of, shuffles_of
 
 MONDAY, TUESDAY = at().date(), at(days=1).date()
 
@@ -66,3 +66,31 @@ def test_an_erasure_keeps_the_order_of_files_without_shuffling_events(spark, sil
     assert (erasure.raw_rows, erasure.silver_rows) == (10, 11)
     assert shuffles_of("brand", written_plans) == 0
     assert_rows(layout_report(silver).select("row_count", "out_of_order", "file_count"), [(20, 0, 1)])
+
+
+def test_an_erasure_scans_each_table_once_to_search_and_once_to_rewrite(spark, silver, tmp_path, executed_plans):
+    raw = raw_table(spark, str(tmp_path / "raw"))
+    events = [event(), event(user_id=None), event(user_id=8)]
+    raw.append(raw_frame(spark, events))
+    silver.append(silver_frame(spark, events))
+    erase_users(raw, silver, frame(spark, "user_id int", [[7]]))
+    assert [scans_of(table.path, executed_plans) for table in (raw, silver)] == [2, 2]
+
+
+def test_an_erasure_counts_copies_and_follows_only_named_sessions_of_raw_rows(spark, silver, tmp_path, at_any_size):
+    raw = raw_table(spark, str(tmp_path / "raw"))
+    erased = [event(), event(user_session=None), event(event_time=None, user_id=None)] * 2
+    staying = [event(product_id=2, user_id=None, user_session=session) for session in (None, "", "S", "silver only")]
+    only_in_silver = [event(user_session="silver only"), event("view", at(days=1), user_id=0)]
+    raw.append(raw_frame(spark, erased + staying))
+    silver.append(silver_frame(spark, erased + staying + only_in_silver))
+    erasure = erase_users(raw, silver, frame(spark, "user_id int", [[7]]))
+    assert (erasure.raw_rows, erasure.silver_rows) == (6, 6)
+    assert [values(table.read(), "product_id") for table in (raw, silver)] == [[2] * 4] * 2
+
+
+def test_an_erasure_without_tables_or_without_requests_changes_nothing(spark, silver, tmp_path):
+    raw = raw_table(spark, str(tmp_path / "raw"))
+    assert erase_users(raw, silver, frame(spark, "user_id int", [[7]])) == Erasure(0, 0, [])
+    raw.append(raw_frame(spark, [event(), event(user_id=None)]))
+    assert erase_users(raw, silver, frame(spark, "user_id int", [])) == Erasure(0, 0, [])
