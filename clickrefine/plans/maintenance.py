@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -50,31 +51,60 @@ def reset(raw: Table, silver: Table, marks: MarkStore, mark_name: str = MARK_NAM
     marks.save(mark.moved_to(None))
 
 
+@dataclass(frozen=True)
+class ExpectedSilver:
+    """The `rows` that a full load would store between two marks, their `checksums`, and the `heavy` sessions."""
+
+    start: Mark
+    end: Mark
+    session_cap: int
+    heavy: Staged
+    rows: DataFrame
+    checksums: frozenset[Row]
+
+
+def expected_silver(
+    raw: Table | DataFrame,
+    silver: Table,
+    mark: Mark,
+    session_cap: int = SESSION_CAP,
+    lookback: timedelta | None = None,
+) -> ExpectedSilver:
+    """What `backfill` compares `silver` with. It takes two scans of `raw`, and depends on no stored row."""
+    start = _backfill_start(mark, lookback)
+    loaded = silver.as_stored(refine(mark.rows_not_above(read_above(raw, start)), session_cap=None))
+    heavy = heavy_sessions(valid_events(read_above(raw, Mark())), session_cap)
+    rows = without_sessions(start.rows_above(loaded), heavy)
+    return ExpectedSilver(start, mark, session_cap, heavy, rows, _daily_checksums(rows))
+
+
 def backfill(
     raw: Table | DataFrame,
     silver: Table,
     mark: Mark,
     session_cap: int = SESSION_CAP,
     lookback: timedelta | None = None,
+    *,
+    expected: ExpectedSilver | None = None,
 ) -> Staged:
     """Append the rows that a full load would store and `silver` lacks, and return them.
 
     Rows above `mark` are left to the next incremental load, which would otherwise double them.
     Nothing is removed. Only the dates whose checksums differ are compared row by row. A `lookback` limits
     the comparison to that long before the mark. Sessions are always counted over all raw rows.
+
+    Backfills from the same raw rows can share what `expected_silver` found in them. Silver is read anew each time.
     """
-    if mark.expression != "event_time":
-        raise ValueError(f"A backfill needs a mark on event_time, not on {mark.expression}.")
-    start = Mark() if lookback is None else mark.moved_back(lookback)
-    loaded = silver.as_stored(refine(mark.rows_not_above(read_above(raw, start)), session_cap=None))
+    start = _backfill_start(mark, lookback)
+    expected = expected or expected_silver(raw, silver, mark, session_cap, lookback)
+    if (expected.start, expected.end, expected.session_cap) != (start, mark, session_cap):
+        raise ValueError("The expected rows are those of another mark, lookback or session cap.")
 
     # Heavy sessions that earlier batches let in are set aside too, or their dates would always differ.
-    heavy = heavy_sessions(valid_events(read_above(raw, Mark())), session_cap)
-    wanted = without_sessions(start.rows_above(loaded), heavy)
-    stored = without_sessions(mark.rows_not_above(silver.read_above(start)), heavy)
-    differing = _daily_checksums(wanted).subtract(_daily_checksums(stored))
-    on_those_dates = F.col("event_date").isin([day["event_date"] for day in differing.collect()])
-    lacking = few_missing_rows(*(rows.where(on_those_dates).select(*RAW_COLUMNS) for rows in (wanted, stored)))
+    stored = without_sessions(mark.rows_not_above(silver.read_above(start)), expected.heavy)
+    differing = expected.checksums - _daily_checksums(stored)
+    on_those_dates = F.col("event_date").isin([F.lit(day["event_date"]).cast("date") for day in sorted(differing)])
+    lacking = few_missing_rows(*(rows.where(on_those_dates).select(*RAW_COLUMNS) for rows in (expected.rows, stored)))
     added = stage(refine(lacking, session_cap=None))
     if added.row_count:
         silver.append(added.rows)
@@ -82,9 +112,17 @@ def backfill(
     return added
 
 
-def _daily_checksums(silver: DataFrame) -> DataFrame:
+def _backfill_start(mark: Mark, lookback: timedelta | None) -> Mark:
+    if mark.expression != "event_time":
+        raise ValueError(f"A backfill needs a mark on event_time, not on {mark.expression}.")
+    return Mark() if lookback is None else mark.moved_back(lookback)
+
+
+def _daily_checksums(silver: DataFrame) -> frozenset[Row]:
+    """One row per date. The date is text, as Python's dates end with the year 9999."""
     checksum = F.sum(F.xxhash64(*RAW_COLUMNS).cast("decimal(38,0)"))
-    return silver.groupBy("event_date").agg(F.count("*"), checksum)
+    days = silver.groupBy("event_date").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+    return frozenset(days.withColumn("event_date", F.col("event_date").cast("string")).collect())
 
 
 def compact(silver: ParquetTable, mark: Mark | None = None) -> None:

@@ -13,7 +13,7 @@ from clickrefine.plans.dimensions import ProductDimension, UserProfiles
 from clickrefine.plans.history import RunLog
 from clickrefine.plans.ingest import QUARANTINE_SCHEMA, load_leniently
 from clickrefine.plans.loads import dropped_sessions, load_silver, load_with_lookback
-from clickrefine.plans.maintenance import backfill, layout_report, reconcile
+from clickrefine.plans.maintenance import backfill, expected_silver, layout_report, reconcile
 from clickrefine.scratch import new_folder
 from clickrefine.sources.csv import EventFiles
 from clickrefine.sources.cursor import Mark
@@ -130,7 +130,9 @@ def late_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     for visible in snapshots(raw):
         load_silver(visible, silver, marks)
     mark = marks.get() or Mark()
-    return backfill(raw, silver, mark).rows.unionByName(backfill(raw, silver, mark).rows)
+    expected = expected_silver(raw, silver, mark)
+    first, second = (backfill(raw, silver, mark, expected=expected) for _ in range(2))
+    return first.rows.unionByName(second.rows)
 
 
 def silver_layout(spark: SparkSession, data_dir: str) -> DataFrame:
